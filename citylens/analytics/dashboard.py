@@ -11,6 +11,7 @@ from citylens.functions.dates import season
 from citylens.functions.numbers import total
 from citylens.model.cities import COORDINATES, on_the_globe, with_location
 from citylens.model.star import climate_dimension
+from citylens.operators.skew import join_lookup
 from citylens.schemas import DAILY_MEASURES
 from citylens.session import materialise
 
@@ -122,7 +123,7 @@ def city_comparison(days: DataFrame, locations: DataFrame) -> DataFrame:
     )
     cities = materialise(with_location(figures, locations))
     countries = cities.groupBy("pays").agg(F.avg("temperature_mean").alias("country_mean"))
-    return cities.join(countries, "pays").select(
+    return join_lookup(cities, countries, ["pays"]).select(
         "ville",
         "pays",
         *COORDINATES,

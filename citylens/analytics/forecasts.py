@@ -16,7 +16,7 @@ from citylens.functions.climate import PLAUSIBLE_TEMPERATURES, amplitude
 from citylens.functions.dates import SECONDS_PER_DAY, utc_day
 from citylens.model.daily import with_temperature
 from citylens.operators.regression import fit_least_squares
-from citylens.session import materialise
+from citylens.session import stage
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ def forecast_next_day(history: DataFrame, test_from: dt.date) -> Backtest:
     previous, median = F.col("previous"), F.sort_array("last_three")[1]
     start = F.when(F.abs(previous - median) > MAX_SWING, median).otherwise(previous)
     pulls = {f"pull_{span}": _clipped(F.col(f"mean_{span}") - F.col("start")) for span in spans}
-    examples = materialise(lagged.withColumn("start", start).drop("last_three", "follows")).withColumns(
+    examples = stage(lagged.withColumn("start", start).drop("last_three", "follows")).withColumns(
         pulls | {"move": _clipped(F.col("actual") - F.col("start"))}
     )
 
@@ -108,7 +108,7 @@ def predict_rain_tomorrow(history: DataFrame, test_from: dt.date) -> Backtest:
     days = history.where(F.isnotnull("precipitation")).withColumn(
         "wet", (F.col("precipitation") > 0).cast("double")
     )
-    examples = materialise(
+    examples = stage(
         days.select("ville", "date", "wet", *[f.alias(name) for name, f in features.items()], _follows_a_day())
         .where("follows")
         .drop("follows")
@@ -146,7 +146,7 @@ def estimate_daily_mean(snapshots: DataFrame, history: DataFrame, test_from: dt.
         for cycles in (1, 2)
         for name, wave in (("cos", F.cos), ("sin", F.sin))
     }
-    examples = materialise(
+    examples = stage(
         snapshots.where(local_time.isNotNull() & F.col("temperature").between(*PLAUSIBLE_TEMPERATURES))
         .withColumn("local_date", utc_day(local_time))
         .join(actuals, ["ville", "local_date"], "left")

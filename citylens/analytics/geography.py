@@ -9,6 +9,7 @@ from citylens.model.daily import with_temperature
 from citylens.operators.components import connected_components
 from citylens.operators.neighbours import Metric, nearest_neighbours
 from citylens.operators.numbering import RANK_DECIMALS
+from citylens.operators.skew import join_lookup
 from citylens.session import materialise
 
 GREAT_CIRCLE_KM = Metric(chord_to_km, RANK_DECIMALS)
@@ -26,9 +27,9 @@ def _neighbours_with_history(places: DataFrame, n_neighbours: int) -> DataFrame:
     theirs = measured.selectExpr("ville AS neighbour", "temperature_mean AS neighbour_temperature_mean")
     pairs = nearest_neighbours(places, measured, n_neighbours, GREAT_CIRCLE_KM)
     return (
-        pairs.withColumnRenamed("distance", "distance_km")
+        join_lookup(pairs, theirs, ["neighbour"])
+        .withColumnRenamed("distance", "distance_km")
         .join(places, "ville")
-        .join(theirs, "neighbour")
         .select("ville", "rank", "neighbour", "distance_km", "temperature_mean", "neighbour_temperature_mean")
     )
 
@@ -52,5 +53,5 @@ def climate_regions(
     members = cities.join(components, "ville", "left").select(
         "ville", "temperature_mean", F.coalesce("component", "ville").alias("region")
     )
-    sizes = materialise(members.groupBy("region").agg(F.count("*").alias("n_cities")))
-    return members.join(sizes, "region").select(*members.columns, "n_cities")
+    sizes = members.groupBy("region").agg(F.count("*").alias("n_cities"))
+    return join_lookup(members, sizes, ["region"]).select(*members.columns, "n_cities")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from citylens.functions.climate import PLAUSIBLE_TEMPERATURES
 from citylens.functions.dates import SECONDS_PER_DAY, utc_day
 from citylens.functions.text import plain_form
-from citylens.model.daily import FROM_HISTORY, FROM_SNAPSHOT, conform_snapshots, with_temperature
+from citylens.model.daily import FROM_HISTORY, FROM_SNAPSHOT, snapshot_days, with_temperature
 from citylens.operators.medians import with_group_median
 from citylens.operators.reconcile import best_per_key, descending, finite_measures, has_key
 from citylens.schemas import DAY_KEY, SNAPSHOT_KEY
-from citylens.session import materialise
+from citylens.session import stage
 from citylens.sources.responses import parse_archive, parse_current
 from citylens.sources.services import ARCHIVE, CURRENT
 
@@ -80,7 +80,7 @@ def landed_data_quality(readings: DataFrame, history_rows: DataFrame) -> DataFra
 
 def source_disagreement(snapshots: DataFrame, history: DataFrame) -> DataFrame:
     """Per city, how far the snapshots that win a day are from the archive days that they displace."""
-    winners = best_per_key(conform_snapshots(snapshots, ["seq"]), DAY_KEY, ["seq"])
+    winners = snapshot_days(snapshots)
     displaced = with_temperature(history.join(winners, list(DAY_KEY), "left_semi")).select(
         *DAY_KEY, F.col("temperature").alias("archived"), (F.col("precipitation") > 0).alias("rained")
     )
@@ -160,7 +160,7 @@ def suspect_days(
         .join(locations.where(F.isnotnull("pays")), "ville")
         .select(*DAY_KEY, "pays", "temperature", (F.col("temperature") - normal).alias("anomaly"))
     )
-    compared = with_group_median(materialise(anomalies), ["pays", "date"], "anomaly").select(
+    compared = with_group_median(stage(anomalies), ["pays", "date"], "anomaly").select(
         *anomalies.columns, F.col("median").alias("country_anomaly"), F.col("n_values").alias("n_cities")
     )
     stands_out = F.abs(F.col("anomaly") - F.col("country_anomaly")) > degrees

@@ -110,7 +110,6 @@ def daily_normals(history: DataFrame, half_width: int = 7) -> DataFrame:
     }
     positions = (
         with_temperature(history)
-        .repartition("ville")
         .groupBy("ville", position.alias("position"))
         .agg(
             *[value.alias(name) for name, value in sums.items()],
@@ -121,11 +120,12 @@ def daily_normals(history: DataFrame, half_width: int = 7) -> DataFrame:
     windows = (
         positions.withColumn("shift", F.explode(F.lit(list(range(-half_width, half_width + 1)))))
         .groupBy("ville", F.pmod(F.col("position") + F.col("shift"), F.lit(_POSITIONS)).alias("centre"))
-        .agg(*[F.sum(name).alias(name) for name in sums], (F.min("lowest") < F.max("highest")).alias("varies"))
+        .agg(*[F.sum(name).alias(name) for name in sums], (F.max("highest") - F.min("lowest")).alias("span"))
     )
 
     n, day = F.col("n_days"), F.date_add(new_year, "centre")
-    scatter = F.when(F.col("varies"), F.col("squares") - F.col("total") * F.col("total") / n)
+    # No value is farther than the span from the mean, which caps the noise left by nearly equal values.
+    scatter = F.expr("least(squares - total * total / n_days, n_days * span * span)")
     return windows.where(n > 0).select(
         "ville",
         F.month(day).alias("mois"),

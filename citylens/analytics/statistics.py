@@ -8,8 +8,8 @@ from citylens.functions.climate import stability_scores
 from citylens.functions.numbers import total, varies
 from citylens.model.daily import REVISION_ORDER, with_temperature
 from citylens.operators.reconcile import best_per_key, descending, finite_measures, has_key
+from citylens.operators.skew import join_lookup
 from citylens.schemas import DAY_KEY
-from citylens.session import materialise
 
 EXTREMES = ("temp_max", "temp_min")
 FALLS = ("precipitation", "pluie", "neige")
@@ -48,13 +48,10 @@ def analysis_as_of(snapshots: DataFrame, history_rows: DataFrame) -> DataFrame:
 
     clocks = turns.groupBy("ville").agg(F.collect_list("date_extraction").alias("taken"))
     missed = F.size(F.filter("taken", lambda taken: taken < F.col("date_import")))
-    imports = (
-        rows.select("ville", "date_import")
-        .distinct()
-        .join(clocks, "ville")
-        .select("ville", "date_import", (missed + 1).alias("first_turn"), F.size("taken").alias("n_turns"))
+    imports = join_lookup(rows.select("ville", "date_import").distinct(), clocks, ["ville"]).select(
+        "ville", "date_import", (missed + 1).alias("first_turn"), F.size("taken").alias("n_turns")
     )
-    seen = rows.join(materialise(imports).where("first_turn <= n_turns"), ["ville", "date_import"])
+    seen = join_lookup(rows, imports.where("first_turn <= n_turns"), ["ville", "date_import"])
     revisions = finite_measures(best_per_key(seen, [*DAY_KEY, "first_turn"], descending(*REVISION_ORDER)))
 
     superseded_at = F.lead("first_turn").over(Window.partitionBy(*DAY_KEY).orderBy("first_turn"))

@@ -38,7 +38,6 @@ def robust_trend(history: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> Data
     by_year = F.sort_array(F.collect_list(F.when(F.isnotnull("mean"), F.struct("annee", "mean"))))
     return (
         _monthly_means(history, min_days)
-        .repartition("ville")
         .groupBy("ville", "mois")
         .agg(by_year.alias("means"))
         .select("ville", F.explode_outer(F.flatten(F.transform("means", slopes_from))).alias("slope"))

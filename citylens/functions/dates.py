@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# The English names of the months and of the days of the week.
+MONTHS = "January February March April May June July August September October November December".split()
+WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 # Season names by calendar quarter. They apply to both hemispheres.
 SEASONS = ("Hiver", "Printemps", "Été", "Automne")
 
@@ -42,8 +46,19 @@ def clock_seconds(clock: Column) -> Column:
 
 
 def date_key(date: Column | str) -> Column:
-    """The key of a date in the star schema."""
-    return F.date_format(date, "yyyyMMdd")
+    """A date's key in the star schema, yyyyMMdd. ``date_format`` would go through the session's zone."""
+    digits = F.year(date).cast("long") * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
+    return F.lpad(digits.cast("string"), F.greatest(F.length(digits), F.lit(8)), "0")
+
+
+def month_name(date: Column | str) -> Column:
+    """The English name of a date's month."""
+    return F.element_at(F.lit(MONTHS), F.month(date))
+
+
+def weekday_name(date: Column | str) -> Column:
+    """The English name of a date's day of the week."""
+    return F.lit(WEEKDAYS)[F.weekday(date)]
 
 
 def season(date: Column | str) -> Column:

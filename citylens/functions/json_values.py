@@ -24,7 +24,7 @@ def parse_object(text: Column, schema: str) -> Column:
 
 def json_number(value: Column, kind: str = "double") -> Column:
     """A JSON number as ``kind``. Strings and booleans, which a cast would convert, give null."""
-    return F.nullif(F.to_json(value), F.lit("null")).try_cast(kind)
+    return F.when(~F.is_variant_null(value), F.to_json(value).try_cast(kind))
 
 
 def json_text(value: Column) -> Column:

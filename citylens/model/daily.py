@@ -1,8 +1,8 @@
 """From landed rows, with their reruns and revisions, to one row per city and day.
 
-Raw rows are only ever shuffled by city *and* day, after each task has dropped its own losers, so a city
-that is fetched over and over is spread across the cluster. From then on the calendar bounds the rows of
-a city, which is what makes per-city windows safe everywhere else.
+History is shuffled once, by city, and every later per-city aggregate, window and join reuses that
+partitioning. A city that was fetched over and over is first reduced by city *and* day, across the
+cluster. From then on the calendar bounds the rows of a city, which is what makes per-city windows safe.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from citylens import schemas
 from citylens.functions.climate import climate_category, midpoint_temperature
 from citylens.functions.dates import utc_day
 from citylens.operators.reconcile import best_per_key, conform, descending, finite_measures, has_key
+from citylens.operators.skew import shrink_large_groups
 from citylens.operators.versions import collapse_versions
 from citylens.schemas import DAY_KEY, SNAPSHOT_KEY
 
@@ -22,6 +23,17 @@ FROM_SNAPSHOT, FROM_HISTORY = "current", "historical"
 # The columns that order the deliveries of an archive day, oldest first.
 REVISION_ORDER = ("date_import", "seq")
 
+# A city with more rows than this has over 25 years of days, or else many repeats.
+_MUCH_FETCHED_ROWS = 10_000
+
+
+def _newest_revisions(rows: DataFrame) -> DataFrame:
+    return best_per_key(rows, DAY_KEY, descending(*REVISION_ORDER))
+
+
+def _bounded_per_city(rows: DataFrame) -> DataFrame:
+    return shrink_large_groups(rows.where(has_key(DAY_KEY)), "ville", _newest_revisions, _MUCH_FETCHED_ROWS)
+
 
 def latest_snapshots(readings: DataFrame) -> DataFrame:
     """The reading that arrived last for each city and run day."""
@@ -31,7 +43,7 @@ def latest_snapshots(readings: DataFrame) -> DataFrame:
 
 def latest_history(rows: DataFrame) -> DataFrame:
     """The newest revision of each city's day."""
-    return finite_measures(best_per_key(rows.where(has_key(DAY_KEY)), DAY_KEY, descending(*REVISION_ORDER)))
+    return finite_measures(_newest_revisions(_bounded_per_city(rows).repartition("ville")))
 
 
 def history_revisions(rows: DataFrame) -> DataFrame:
@@ -71,6 +83,11 @@ def conform_snapshots(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return _classified(days, FROM_SNAPSHOT)
 
 
+def snapshot_days(snapshots: DataFrame) -> DataFrame:
+    """The snapshots that win their day: of those observed on one day, the first to arrive."""
+    return best_per_key(conform_snapshots(snapshots, keep=["seq"]), DAY_KEY, ["seq"]).drop("seq")
+
+
 def conform_history(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """History rows in the shape of a day."""
     days = conform(history, schemas.DAYS, keep).where(has_key(DAY_KEY))
@@ -85,12 +102,14 @@ def unified_daily(snapshots: DataFrame, history: DataFrame, first_by: str = "seq
     Of two snapshots observed on one day, that with the lower ``first_by`` wins. ``history`` may still
     hold revisions: the same shuffle that prefers snapshots also picks the newest of them.
     """
-    revision = [name for name in REVISION_ORDER if name in history.columns]
+    revision = REVISION_ORDER if set(REVISION_ORDER) <= set(history.columns) else ()
+    if revision:
+        history = _bounded_per_city(history)
     candidates = conform_snapshots(snapshots.withColumn("_turn", F.col(first_by)), ["_turn"]).unionByName(
         conform_history(history, revision), allowMissingColumns=True
     )
     order = [F.asc_nulls_last("_turn"), *descending(*revision)]
-    return best_per_key(candidates, DAY_KEY, order).select(schemas.DAYS.names)
+    return best_per_key(candidates.repartition("ville"), DAY_KEY, order).select(schemas.DAYS.names)
 
 
 def observed_keys(snapshots: DataFrame, history: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from citylens import schemas
 from citylens.functions.climate import CLIMATE_CATEGORIES, amplitude
-from citylens.functions.dates import date_key, season
+from citylens.functions.dates import date_key, month_name, season, weekday_name
 from citylens.model.cities import with_location
 from citylens.operators.numbering import number_rows
 
@@ -29,10 +29,10 @@ def date_dimension(days: DataFrame) -> DataFrame:
         "date",
         F.dayofmonth("date").alias("jour"),
         F.month("date").alias("mois"),
-        F.date_format("date", "MMMM").alias("mois_nom"),
+        month_name("date").alias("mois_nom"),
         F.year("date").alias("annee"),
         season("date").alias("saison"),
-        F.date_format("date", "EEEE").alias("jour_semaine"),
+        weekday_name("date").alias("jour_semaine"),
     )
 
 

@@ -8,13 +8,14 @@ number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylens.operators.skew import join_lookup
 from citylens.session import materialise
 
 
 def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
     """Add ``lowest``: the smallest neighbour of the node at ``end``, or that node if it has none below."""
     lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, end, "left").withColumn("lowest", F.coalesce("lowest", end))
+    return join_lookup(edges, lowest, [end], "left").withColumn("lowest", F.coalesce("lowest", end))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylens.operators.skew import HOT_KEY_ROWS, split_by_size
-from citylens.session import materialise
+from citylens.operators.skew import HOT_KEY_ROWS, join_lookup, split_by_size
 
 _SKETCH_ACCURACY = 10_000
 
@@ -21,13 +20,13 @@ def _bracketed_medians(rows: DataFrame, key: list[str], value: str) -> DataFrame
     Values on either side of the bracket are merely counted, as minus and plus infinity.
     """
     bounds = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _SKETCH_ACCURACY)
-    brackets = materialise(rows.groupBy(key).agg(bounds.alias("bracket")))
+    brackets = rows.groupBy(key).agg(bounds.alias("bracket"))
     clamped = (
         F.when(F.col(value) < F.col("bracket")[0], -math.inf)
         .when(F.col(value) > F.col("bracket")[1], math.inf)
         .otherwise(F.col(value))
     )
-    tallies = rows.join(brackets, key).groupBy(*key, clamped.alias("candidate")).count()
+    tallies = join_lookup(rows, brackets, key).groupBy(*key, clamped.alias("candidate")).count()
 
     group = Window.partitionBy(key)
     placed = tallies.withColumns(
@@ -35,7 +34,7 @@ def _bracketed_medians(rows: DataFrame, key: list[str], value: str) -> DataFrame
     )
     half = F.col("n_values") / 2
     middle = placed.where((F.col("through") >= half) & (F.col("through") - F.col("count") <= half))
-    return materialise(middle.groupBy(*key, "n_values").agg(F.avg("candidate").alias("median")))
+    return middle.groupBy(*key, "n_values").agg(F.avg("candidate").alias("median"))
 
 
 def with_group_median(
@@ -48,6 +47,6 @@ def with_group_median(
         return some.withColumns({"median": F.median(value).over(group), "n_values": F.count("*").over(group)})
 
     def hot(some: DataFrame) -> DataFrame:
-        return some.join(_bracketed_medians(some, list(key), value), list(key))
+        return join_lookup(some, _bracketed_medians(some, list(key), value), key)
 
     return split_by_size(rows, key, ordinary, hot, hot_key_rows)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.operators.reconcile import top_per_key
+from citylens.operators.skew import join_lookup
 from citylens.session import materialise
 
 SAMPLE_SHARE = 1 / 8
@@ -203,6 +204,6 @@ def nearest_neighbours(
 
     order = ["closeness", "neighbour"]
     found = top_per_key(search.run(vectors, reach), ["vector"], order, k + 1)
-    named = points.select("ville", "vector").join(materialise(found), "vector")
+    named = join_lookup(points.select("ville", "vector"), found, ["vector"])
     others = named.where(F.col("ville") != F.col("neighbour"))
     return top_per_key(others, ["ville"], order, k).select("ville", "rank", "neighbour", "distance")

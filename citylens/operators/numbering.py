@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.operators.reconcile import Order
+from citylens.operators.skew import join_lookup
 from citylens.session import materialise
 
 # Values that agree to this many decimals are tied, so the order of a sum cannot change a rank.
@@ -35,7 +36,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
         return numbered
 
     before = numbered.groupBy(*within).agg((F.min(name) - 1).alias("_before"))
-    return numbered.join(before, list(within)).select(
+    return join_lookup(numbered, before, within).select(
         *rows.columns, (F.col(name) - F.col("_before")).alias(name)
     )
 
@@ -44,4 +45,6 @@ def rank_cities(rows: DataFrame, by: str, *, highest_first: bool, within: Sequen
     """Add ``rank``: 1..n by the column ``by``, nulls last, ties by city name in code-point order."""
     value = F.round(by, RANK_DECIMALS)
     order = value.desc_nulls_last() if highest_first else value.asc_nulls_last()
-    return number_rows(rows, [order, "ville"], "rank", within).withColumn("rank", F.col("rank").cast("int"))
+    # The range sort reads its input twice, the first time for a sample.
+    ranked = number_rows(materialise(rows), [order, "ville"], "rank", within)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))

@@ -10,6 +10,8 @@ from citylens.functions.numbers import finite, parse_number
 
 Order = Sequence[Column | str]
 
+INSERTED, REPLACED, KEPT = "inserted", "replaced", "kept"
+
 
 def descending(*names: str) -> list[Column]:
     """An order that puts the highest values first and nulls last."""
@@ -45,7 +47,7 @@ def upsert_with_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[st
     paired = incoming.select(*key, values.alias("new")).join(
         stored.select(*key, values.alias("old")), list(key), "full"
     )
-    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("replaced")
+    change = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), KEPT).otherwise(REPLACED)
     winners = paired.select(*key, F.coalesce("new", "old").alias("row"), change.alias("change"))
     return winners.select(*key, "row.*", "change")
 

@@ -1,4 +1,8 @@
-"""Finding the keys that are too large for one task."""
+"""Handling keys that hold too many rows for one task.
+
+A sample finds them. It only decides which of two equivalent methods a key gets, so it can affect the
+running time and nothing else.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -10,25 +14,71 @@ from citylens.session import materialise
 # The number of rows from which a key counts as hot.
 HOT_KEY_ROWS = 200_000
 
-# A key of that size is sampled this often on average; one twice the size is as good as never missed.
-_EXPECTED_DRAWS = 100
+# The most keys that are ever collected or broadcast. No other key can hold over 0.1% of the rows.
+MAX_LISTED_KEYS = 1_000
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A key at the threshold is sampled this often on average; one thrice the size is as good as never missed.
+_EXPECTED_DRAWS = 25
 
 Method = Callable[[DataFrame], DataFrame]
 
 
+def _large_keys(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
+    """The keys with about ``min_rows`` rows or more, and the estimate ``n_rows``."""
+    fraction = min(1.0, _EXPECTED_DRAWS / min_rows)
+    draws = rows.select(*key).sample(fraction, seed=0).groupBy(*key)
+    return draws.agg((F.count("*") / fraction).alias("n_rows")).where(F.col("n_rows") >= min_rows)
+
+
+def _largest(keys: DataFrame) -> DataFrame:
+    return keys.orderBy(F.desc("n_rows")).limit(MAX_LISTED_KEYS)
+
+
+def shrink_large_groups(rows: DataFrame, group: str, shrink: Method, min_rows: int) -> DataFrame:
+    """Make ``rows`` safe to shuffle by the non-null ``group``, by applying ``shrink`` to large groups.
+
+    All other rows pass through without a shuffle, unless hot groups are too many to list.
+    """
+    large = _largest(_large_keys(rows, [group], min_rows)).collect()
+    if not large:
+        return rows
+    if len(large) == MAX_LISTED_KEYS and large[-1].n_rows >= HOT_KEY_ROWS:
+        return shrink(rows)
+    is_large = F.col(group).isin([row[group] for row in large])
+    return rows.where(~is_large).unionByName(shrink(rows.where(is_large)))
+
+
 def split_by_size(
     rows: DataFrame, key: Sequence[str], ordinary: Method, hot: Method, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Apply ``hot`` to the rows of very large keys and the cheaper ``ordinary`` to all others.
-
-    Both methods must give the same result. A sample only decides which of them a key gets, so it can
-    affect the running time and nothing else. Keys must not be null.
-    """
-    fraction = min(1.0, _EXPECTED_DRAWS / hot_key_rows)
-    draws = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
-    hot_keys = materialise(draws.where(F.col("count") >= fraction * hot_key_rows).drop("count"))
+    """Apply ``hot`` to the rows of hot, non-null keys and the cheaper ``ordinary`` to all others."""
+    key = list(key)
+    hot_keys = materialise(_large_keys(rows, key, hot_key_rows).select(key))
     if hot_keys.isEmpty():
         return ordinary(rows)
-    return ordinary(rows.join(hot_keys, list(key), "left_anti")).unionByName(
-        hot(rows.join(hot_keys, list(key), "left_semi"))
+    marked = join_lookup(rows, hot_keys.withColumn("_hot", F.lit(True)), key, "left")
+    return ordinary(marked.where(F.isnull("_hot")).drop("_hot")).unionByName(
+        hot(marked.where("_hot").drop("_hot"))
     )
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` with a few rows per key (inner or left).
+
+    The lookup is measured, and broadcast only if it is small. Otherwise the rows of each hot key are
+    spread over as many salts as they need, and only that key's lookup rows are repeated for each.
+    """
+    key = list(key)
+    lookup = materialise(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+
+    hot_keys = _largest(_large_keys(rows, key, HOT_KEY_ROWS))
+    needs = F.broadcast(materialise(hot_keys.select(*key, F.ceil(F.col("n_rows") / HOT_KEY_ROWS).alias("_salt"))))
+    n_salts = F.coalesce("_salt", F.lit(1))
+    salted = rows.join(needs, key, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+    repeated = lookup.join(needs, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylens.operators.numbering import number_rows
-from citylens.operators.skew import HOT_KEY_ROWS, split_by_size
-from citylens.session import materialise
+from citylens.operators.skew import HOT_KEY_ROWS, join_lookup, split_by_size
 
 
 def collapse_versions(
@@ -56,7 +55,7 @@ def collapse_versions(
     def hot(some: DataFrame) -> DataFrame:
         placed = number_rows(some, [time, tie_break], "place", within=key)
         earlier = placed.select(*key, (F.col("place") + 1).alias("place"), F.col("state").alias("previous"))
-        changes = placed.join(earlier, [*key, "place"], "left").where(changed)
+        changes = placed.join(earlier.hint("merge"), [*key, "place"], "left").where(changed)
         starts = number_rows(changes, ["place"], "version", within=key)
         later = starts.select(
             *key,
@@ -64,8 +63,8 @@ def collapse_versions(
             F.col(time).alias("valid_to"),
             F.col("place").alias("next_place"),
         )
-        sizes = materialise(some.groupBy(key).agg(F.count("*").alias("last_place")))
-        return starts.join(later, [*key, "version"], "left").join(sizes, key).select(result)
+        sizes = some.groupBy(key).agg(F.count("*").alias("last_place"))
+        return join_lookup(starts.join(later.hint("merge"), [*key, "version"], "left"), sizes, key).select(result)
 
     states = rows.select(*key, time, tie_break, F.struct(*values).alias("state"))
     return split_by_size(states, key, ordinary, hot, hot_key_rows)

@@ -10,7 +10,8 @@ from citylens import tables
 from citylens.functions.text import slug
 from citylens.model.cities import located_cities, unlocated_cities
 from citylens.operators.reconcile import best_per_key, descending
-from citylens.session import cached, concurrently
+from citylens.operators.skew import join_lookup
+from citylens.session import cached, concurrently, spread
 from citylens.sources.folders import write_files
 from citylens.sources.landing_files import render_history_files, render_snapshot_files
 from citylens.sources.responses import accepted, archive_days, parse_archive, parse_current, rejected
@@ -42,14 +43,14 @@ def extract_current(draft: Draft, responses: DataFrame, csv_folder: str | None =
 
     With ``csv_folder``, each extracted snapshot is also delivered there as ``<run day>_<ville>.csv``.
     """
-    with cached(parse_current(responses)) as parsed:
+    with cached(parse_current(spread(responses))) as parsed:
         served = accepted(parsed)
 
         def land() -> None:
             draft.keep_best(tables.CURRENT_LANDING, served)
             if csv_folder:
                 key = list(tables.CURRENT_LANDING.key)
-                landed = draft.read(tables.CURRENT_LANDING).join(served, key, "left_semi")
+                landed = draft.read(tables.CURRENT_LANDING).join(served.select(key).distinct(), key)
                 write_files(render_snapshot_files(landed), csv_folder)
 
         outcome, *_ = concurrently(
@@ -76,7 +77,7 @@ def extract_history(
     An extract replaces the slug's earlier one whole, even if it is shorter or empty; other slugs stay.
     With ``csv_folder``, each extracted slug is also delivered there as ``<slug>_historical.csv``.
     """
-    wanted = responses.join(located_cities(city_list, locations), "ville", "left_semi")
+    wanted = join_lookup(spread(responses), located_cities(city_list, locations).select("ville"), ["ville"])
     dated = F.filter("days", lambda day: day["date"].isNotNull())
     with cached(parse_archive(wanted)) as parsed:
         extracts = accepted(parsed).withColumns(
@@ -86,7 +87,7 @@ def extract_history(
         def land() -> None:
             draft.keep_best(tables.HISTORY_LANDING, extracts)
             if csv_folder:
-                landed = draft.read(tables.HISTORY_LANDING).join(extracts, "slug", "left_semi")
+                landed = draft.read(tables.HISTORY_LANDING).join(extracts.select("slug").distinct(), "slug")
                 write_files(render_history_files(landed), csv_folder)
 
         outcome, *_ = concurrently(
@@ -111,8 +112,7 @@ def rebuild_history(draft: Draft, responses: DataFrame) -> None:
     A day's import time is that of its response, and its ``seq`` is the response's id.
     """
     history = tables.HISTORICAL_GLOBAL
-    once = best_per_key(responses, ["response_id"], ["response_id"])
-    days = archive_days(accepted(parse_archive(once))).withColumnsRenamed(
+    days = archive_days(accepted(parse_archive(spread(responses)))).withColumnsRenamed(
         {"fetched_at": "date_import", "response_id": "seq"}
     )
     draft.overwrite(history, best_per_key(days, history.key, descending(*history.precedence, "day_index")))

@@ -10,9 +10,9 @@ from citylens import tables
 from citylens.analytics.statistics import climate_analysis
 from citylens.functions.dates import clock_literal
 from citylens.model.daily import latest_history, latest_snapshots, without_key
-from citylens.operators.reconcile import descending, finite_measures, has_key, upsert_with_changes
+from citylens.operators.reconcile import KEPT, descending, finite_measures, has_key, upsert_with_changes
 from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
-from citylens.session import cached, concurrently
+from citylens.session import cached, concurrently, stage
 from citylens.sources import landing_files
 from citylens.sources.folders import TextFolder
 from citylens.sources.landing_files import HISTORY_FILES, SNAPSHOT_FILES, FileKind
@@ -59,14 +59,18 @@ def merge_history(draft: Draft, folder: str, run_time: dt.datetime) -> None:
 
 def upsert_history(draft: Draft, history_rows: DataFrame) -> DataFrame:
     """Fold landed batches into ``historical_global`` and return it with each row's ``change``."""
-    stored = draft.read(HISTORICAL_GLOBAL)
-    keyed = finite_measures(history_rows.where(has_key(HISTORICAL_GLOBAL.key)))
-    concurrently(
-        draft.spark,
-        lambda: draft.upsert(HISTORICAL_GLOBAL, keyed, descending(*HISTORICAL_GLOBAL.precedence)),
-        lambda: quarantine_history_rows(draft, history_rows),
-    )
-    return upsert_with_changes(stored, latest_history(history_rows), HISTORICAL_GLOBAL.key)
+    table = HISTORICAL_GLOBAL
+
+    def store() -> DataFrame:
+        touched = draft.touched(table, history_rows)
+        untouched = draft.read(table, draft.partitions(table) - set(touched))
+        stored = draft.read_with_lineage(table, touched)
+        merged = stage(upsert_with_changes(stored, latest_history(history_rows), table.key))
+        draft.replace(table, merged, touched)
+        return merged.drop(*table.lineage.names).unionByName(untouched.withColumn("change", F.lit(KEPT)))
+
+    changes, _ = concurrently(draft.spark, store, lambda: quarantine_history_rows(draft, history_rows))
+    return changes
 
 
 def analyse(draft: Draft) -> None:

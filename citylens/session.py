@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Weather compresses to about five bytes a row, so the default 4 MB is much work for a smallest task.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Results depend on none of its settings, time zone and ANSI mode included."""
-    builder = SparkSession.builder.appName("citylens").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("citylens")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @functools.cache
@@ -54,6 +60,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, for tables as long as the history: Parquet is far smaller than a checkpoint."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "staged")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan whose rows are costly to process. Large scans stay as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that reads them several times. Lost blocks are recomputed."""

@@ -20,6 +20,20 @@ WHOLE_FILES = "path string, modificationTime timestamp, length long, content bin
 _UNSTORABLE = re.compile(r"\A[._]|[%/:\x00-\x1f]|\.(?=_COPYING_\Z)")
 
 
+def small_file_session(spark: SparkSession) -> SparkSession:
+    """A twin of the session for scanning many tiny files; the caller's own settings stay as they are.
+
+    By default Spark packs only 32 files into a task, and looks up each streamed file in a task of its own.
+    """
+    twin = spark.newSession()
+    settings = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    settings["spark.sql.files.openCostInBytes"] = "128k"
+    settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = spark.sparkContext.defaultParallelism
+    for name, value in settings.items():
+        twin.conf.set(name, value)
+    return twin
+
+
 def _percent_decoded(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
@@ -40,7 +54,8 @@ class TextFolder:
     """The files of a folder at one moment."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._scan = spark.read.format("binaryFile").schema(WHOLE_FILES).load(path)
+        self._spark = spark
+        self._scan = small_file_session(spark).read.load(path, "binaryFile", WHOLE_FILES)
 
     def texts(self, wanted: Callable[[Column], Column]) -> DataFrame:
         """The non-empty files with a wanted name. Other files are never opened."""
@@ -50,7 +65,7 @@ class TextFolder:
         """Every ``file_name``. Scans pass over empty files, so this takes Spark's listing itself."""
         uris = pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())})
         last_segment = F.substring_index("uri", "/", -1)
-        return self._scan.sparkSession.createDataFrame(uris).select(_file_name(last_segment).alias("file_name"))
+        return self._spark.createDataFrame(uris).select(_file_name(last_segment).alias("file_name"))
 
     def empty_names(self) -> DataFrame:
         """The ``file_name`` of each empty file. No file is opened."""

@@ -157,4 +157,5 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def archive_days(extracts: DataFrame) -> DataFrame:
     """One row per validly dated day of accepted archive responses."""
-    return extracts.select("*", F.inline("days")).where(F.isnotnull("date")).drop("days", "bad_date")
+    # A plain inline makes Spark build the array twice, first to check that it is not empty.
+    return extracts.select("*", F.inline_outer("days")).where(F.isnotnull("date")).drop("days", "bad_date")

@@ -12,6 +12,7 @@ not touch, and nothing is ever deleted.
 """
 
 import copy
+import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Iterator
@@ -119,6 +120,10 @@ class Version:
         """Whether a table of this name was ever written, even without rows."""
         return name in self.folders
 
+    def partitions(self, table: Table) -> set[str]:
+        """The partitions of a table that are stored."""
+        return set(self.folders.get(table.name, ()))
+
     def locations(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table, or some partitions of it."""
         return [
@@ -143,7 +148,7 @@ class Version:
 
     def read_with_lineage(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, with the lineage columns. Only partitions written in layers need a shuffle."""
-        wanted = set(self.folders.get(table.name, {}) if partitions is None else partitions)
+        wanted = self.partitions(table) if partitions is None else set(partitions)
         layered = wanted & self._deeper_than(table, 1) if table.precedence else set()
         rows = self._scan(table, self.locations(table.name, wanted - layered))
         if layered:
@@ -159,7 +164,7 @@ class Draft(Version):
 
     def touched(self, table: Table, rows: DataFrame) -> list[str]:
         """The stored partitions that can share keys with ``rows``."""
-        return table.partitions_of(rows) if self.folders.get(table.name) else []
+        return table.partitions_of(rows) if self.partitions(table) else []
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> list[str]:
         """Drop ``partitions`` from the table, add ``rows``, and return the folders that they went to."""
@@ -178,7 +183,7 @@ class Draft(Version):
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.replace(table, rows, self.folders.get(table.name, {}).keys())
+        self.replace(table, rows, self.partitions(table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored."""
@@ -203,7 +208,9 @@ class Draft(Version):
         Made for frequent batches into a large table: only the batch is written, and a partition is
         rewritten once in ``MAX_LAYERS`` batches.
         """
-        self.append(table, table.winners(rows))
+        # A layer is short-lived, so its sorting is left to the compaction.
+        layer = dataclasses.replace(table, layout=Layout.AS_COMPUTED) if table.layout is Layout.SORTED else table
+        self.append(layer, table.winners(rows))
         self.compact(table, MAX_LAYERS)
 
     def compact(self, table: Table, layers: int = 1) -> None:

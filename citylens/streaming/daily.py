@@ -1,19 +1,22 @@
-"""The unified daily table, maintained from the snapshot stream and the history stream together."""
+"""The unified daily table, maintained from the snapshot stream and the history stream together.
+
+An archive day that a snapshot displaces stays in the table beneath it, because a rerun can still move
+that snapshot to another day. So history, which is most of the data, is written once and never looked up.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citylens import schemas
-from citylens.model.daily import observation_day, observed_keys, unified_daily
+from citylens.model import daily
+from citylens.model.daily import FROM_HISTORY, FROM_SNAPSHOT, REVISION_ORDER
 from citylens.operators.reconcile import has_key
-from citylens.plans.quarantine import quarantine_readings
-from citylens.schemas import DAY_KEY, LONG, SNAPSHOT_KEY, struct
-from citylens.session import concurrently, materialise
+from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
+from citylens.schemas import CLOCK, DAY_KEY, LONG, SNAPSHOT_KEY, struct
+from citylens.session import concurrently
 from citylens.sources.warehouse import Draft, Layout, Table, Version, Warehouse
-from citylens.streaming.history import fold_history
 from citylens.streaming.sink import fold_into
-from citylens.tables import HISTORICAL_GLOBAL
 
 LATEST_SNAPSHOTS = Table(
     "latest_snapshots",
@@ -22,42 +25,41 @@ LATEST_SNAPSHOTS = Table(
     partition="trunc(date_donnees, 'month')",
     precedence=("seq",),
 )
-
-# A day that has lost its only candidate is overwritten by a row without a source.
 _UNIFIED_DAILY = Table(
     "unified_daily",
     schemas.DAYS,
-    key=DAY_KEY,
-    partition="year(date)",
+    key=(*DAY_KEY, "source_type"),
+    partition=f"concat_ws('-', source_type, year(date), IF(source_type = '{FROM_SNAPSHOT}', month(date), NULL))",
     layout=Layout.AS_COMPUTED,
-    precedence=("version",),
-    lineage=struct(version=LONG),
+    precedence=REVISION_ORDER,
+    lineage=struct(date_import=CLOCK, seq=LONG),
 )
 
 
-def _fold(draft: Draft, batch: DataFrame) -> None:
-    """Update both sources, then decide again only the days that the batch can have changed."""
-    arrived = batch.where("is_reading").select(schemas.READINGS.names)
-    readings = arrived.where(has_key(SNAPSHOT_KEY))
-    history_rows = batch.where("NOT is_reading").select(schemas.HISTORY_ROWS.names)
-
-    # A rerun can be observed on another day than the snapshot it supersedes, which frees that day.
+def _fold_readings(draft: Draft, readings: DataFrame) -> list[str]:
+    """Update the snapshots and return the months that the new ones, or those they supersede, fall in."""
     stored = draft.read(LATEST_SNAPSHOTS, draft.touched(LATEST_SNAPSHOTS, readings))
     challenged = stored.join(readings.select(*SNAPSHOT_KEY).distinct(), list(SNAPSHOT_KEY), "left_semi")
-    affected, *_ = concurrently(
+    months, _ = concurrently(
         draft.spark,
-        lambda: materialise(observed_keys(challenged.unionByName(readings), history_rows).distinct()),
+        lambda: _UNIFIED_DAILY.partitions_of(daily.conform_snapshots(challenged.unionByName(readings))),
         lambda: draft.keep_best(LATEST_SNAPSHOTS, readings),
-        lambda: fold_history(draft, history_rows),
-        lambda: quarantine_readings(draft, arrived),
     )
+    return months
 
-    key = list(DAY_KEY)
-    snapshots = draft.read(LATEST_SNAPSHOTS).withColumn("date", observation_day())
-    history = draft.read(HISTORICAL_GLOBAL, draft.touched(HISTORICAL_GLOBAL, affected))
-    winners = unified_daily(snapshots.join(affected, key, "left_semi"), history.join(affected, key, "left_semi"))
-    days = affected.join(winners, key, "left")
-    draft.keep_best(_UNIFIED_DAILY, days.withColumn("version", F.lit(draft.number).cast("long")))
+
+def _fold(draft: Draft, batch: DataFrame) -> None:
+    readings = batch.where("is_reading").select(schemas.READINGS.names)
+    history_rows = batch.where("NOT is_reading").select(schemas.HISTORY_ROWS.names)
+    months, *_ = concurrently(
+        draft.spark,
+        lambda: _fold_readings(draft, readings.where(has_key(SNAPSHOT_KEY))),
+        lambda: draft.keep_best(_UNIFIED_DAILY, daily.conform_history(history_rows, keep=REVISION_ORDER)),
+        lambda: quarantine_readings(draft, readings),
+        lambda: quarantine_history_rows(draft, history_rows),
+    )
+    winners = daily.snapshot_days(draft.read(LATEST_SNAPSHOTS))
+    draft.replace(_UNIFIED_DAILY, winners.where(F.expr(_UNIFIED_DAILY.partition).isin(months)), months)
 
 
 def stream_daily_fact(
@@ -71,5 +73,8 @@ def stream_daily_fact(
 
 
 def read_daily_fact(version: Version) -> DataFrame:
-    """The days that ``stream_daily_fact`` has published."""
-    return version.read(_UNIFIED_DAILY).where(F.isnotnull("source_type"))
+    """The days that ``stream_daily_fact`` has published, without the displaced archive days."""
+    stored = version.read(_UNIFIED_DAILY)
+    observed = stored.where(F.col("source_type") == FROM_SNAPSHOT)
+    archived = stored.where(F.col("source_type") == FROM_HISTORY)
+    return archived.join(observed, list(DAY_KEY), "left_anti").unionByName(observed)

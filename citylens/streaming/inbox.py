@@ -5,12 +5,13 @@ import itertools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from citylens.session import concurrently
 from citylens.sources.control_files import ControlFolder
-from citylens.sources.folders import WHOLE_FILES, named_texts, write_files
+from citylens.sources.folders import WHOLE_FILES, named_texts, small_file_session, write_files
 
 # By default Spark ignores a file that is stamped a week before the newest one. Nothing is too late here.
 _ANY_AGE = "36500d"
@@ -35,8 +36,8 @@ class TextInbox:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         ControlFolder(spark, folder).create()
-        reader = spark.readStream.format("binaryFile").schema(WHOLE_FILES).option("maxFileAge", _ANY_AGE)
-        self.stream = named_texts(reader.load(folder))
+        reader = small_file_session(spark).readStream.option("maxFileAge", _ANY_AGE)
+        self.stream = named_texts(reader.load(folder, "binaryFile", WHOLE_FILES))
 
     def deliver(self, rows: DataFrame) -> None:
         """Let the files in ``rows`` arrive."""
@@ -47,11 +48,10 @@ Feed = tuple[ParquetInbox | TextInbox, list[DataFrame]]
 
 
 def in_deliveries(rows: DataFrame, arrival: Column, n: int) -> list[DataFrame]:
-    """Cut ``rows`` into ``n`` successive parts of about equal size by a numeric, non-null ``arrival``."""
-    arrival = arrival.cast("double")
+    """Cut ``rows`` into ``n`` successive parts of about equal size by a whole-numbered, non-null ``arrival``."""
     bounds = rows.select(arrival.alias("at")).approxQuantile("at", [part / n for part in range(1, n)], 0.01)
-    edges = [float("-inf"), *(bounds or [0.0] * (n - 1)), float("inf")]
-    return [rows.where((arrival > low) & (arrival <= high)) for low, high in itertools.pairwise(edges)]
+    reached = [F.lit(True), *[arrival > int(bound) for bound in bounds or [0] * (n - 1)], F.lit(False)]
+    return [rows.where(this & ~following) for this, following in itertools.pairwise(reached)]
 
 
 def replay(spark: SparkSession, start: Callable[[], StreamingQuery], *feeds: Feed) -> None:

@@ -8,7 +8,7 @@ from citylens import schemas, tables
 from citylens.model.daily import without_key
 from citylens.operators.reconcile import has_key
 from citylens.schemas import LONG, struct
-from citylens.session import concurrently
+from citylens.session import cached, concurrently
 from citylens.sources.folders import TextFolder
 from citylens.sources.landing_files import SNAPSHOT_FILES, audit_files, split_files, typed_records
 from citylens.sources.responses import accepted, parse_current, rejected
@@ -36,11 +36,12 @@ def stream_response_ingest(
     """
 
     def fold(draft: Draft, parsed: DataFrame) -> None:
-        concurrently(
-            draft.spark,
-            lambda: draft.append_new(ACCEPTED_RESPONSES, accepted(parsed)),
-            lambda: draft.append_new(tables.REJECTED_CURRENT, rejected(parsed)),
-        )
+        with cached(parsed):
+            concurrently(
+                draft.spark,
+                lambda: draft.append_new(ACCEPTED_RESPONSES, accepted(parsed)),
+                lambda: draft.append_new(tables.REJECTED_CURRENT, rejected(parsed)),
+            )
 
     return fold_into(warehouse, "response_ingest", parse_current(responses), fold, interval)
 
@@ -55,12 +56,14 @@ def stream_merge_current(warehouse: Warehouse, texts: DataFrame, interval: str |
 
     def fold(draft: Draft, files: DataFrame) -> None:
         records = typed_records(files.where(SNAPSHOT_FILES.wanted(F.col("file_name"))), SNAPSHOT_FILES)
-        concurrently(
-            draft.spark,
-            lambda: draft.keep_best(tables.CURRENT_GLOBAL, records.where(has_key(SNAPSHOT_FILES.required))),
-            lambda: draft.append_new(_REJECTED, without_key(records, SNAPSHOT_FILES.required)),
-            lambda: _list_skipped(draft, files),
-        )
+        usable = records.where(has_key(SNAPSHOT_FILES.required))
+        with cached(files):
+            concurrently(
+                draft.spark,
+                lambda: draft.keep_best(tables.CURRENT_GLOBAL, usable),
+                lambda: draft.append_new(_REJECTED, without_key(records, SNAPSHOT_FILES.required)),
+                lambda: _list_skipped(draft, files),
+            )
 
     return fold_into(warehouse, "merge_current", split_files(texts), fold, interval)
 

@@ -77,18 +77,26 @@ def stream_record_alerts(
     warehouse: Warehouse, readings: DataFrame, records: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one alert per city, run day and kind of ``monthly_records`` broken, at its most extreme value."""
-    temperature, record = F.col("temperature"), F.col("previous_record")
-    breaches = (
-        finite_measures(readings)
-        .withColumn("mois", F.month("date_donnees"))
-        .join(records.unpivot(["ville", "mois"], ["high", "low"], "kind", "previous_record"), ["ville", "mois"])
-        .where(F.when(F.col("kind") == "high", temperature > record).otherwise(temperature < record))
+
+    def alert(kind: str, extreme: str, broken: Column) -> Column:
+        fields = F.lit(kind).alias("kind"), F.col(extreme).alias("temperature"), F.col(kind).alias("previous_record")
+        return F.when(broken, F.struct(*fields))
+
+    alerts = F.array(
+        alert("high", "highest", F.col("highest") > F.col("high")),
+        alert("low", "lowest", F.col("lowest") < F.col("low")),
     )
 
     def fold(draft: Draft, batch: DataFrame) -> None:
-        draft.keep_best(RECORD_ALERTS, batch)
+        # Only a day's extremes meet the records, so a city that floods the stream cannot skew the join.
+        days = batch.groupBy(*schemas.SNAPSHOT_KEY, F.month("date_donnees").alias("mois")).agg(
+            F.max("temperature").alias("highest"), F.min("temperature").alias("lowest")
+        )
+        raised = days.join(records, ["ville", "mois"]).select("*", F.inline(F.array_compact(alerts)))
+        draft.keep_best(RECORD_ALERTS, raised)
 
-    return fold_into(warehouse, "record_alerts", breaches.select(RECORD_ALERTS.schema.names), fold, interval)
+    temperatures = finite_measures(readings.select(*schemas.SNAPSHOT_KEY, "temperature"))
+    return fold_into(warehouse, "record_alerts", temperatures, fold, interval)
 
 
 def stream_country_windows(
