@@ -11,8 +11,7 @@ from citylens.operators.neighbours import nearest_neighbours
 from citylens.operators.reconcile import has_key
 from citylens.operators.standardise import with_zscores
 from citylens.schemas import TEXT, doubles, struct
-from citylens.session import materialise
-from citylens.sources.warehouse import no_rows
+from citylens.session import materialise, no_rows
 
 CLIMATE_MAP = struct(struct(ville=TEXT), doubles("pc1", "pc2", "share1", "share2"))
 MIN_CITIES_FOR_MAP = 3

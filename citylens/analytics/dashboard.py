@@ -141,7 +141,6 @@ def dashboard_cube(days: DataFrame, locations: DataFrame) -> DataFrame:
     additive = ("n_days", "n_temperatures", "temperature_sum", "rainy_days")
     sums = [F.sum(name).alias(name) for name in additive]
     axes = ["annee", "mois", "climat_id"]
-    subsets = [[axis for bit, axis in enumerate(axes) if mask >> bit & 1] for mask in range(2 ** len(axes))]
 
     cells = days.groupBy("ville", *_year_and_month(), "climat_id").agg(
         F.count("*").alias("n_days"),
@@ -149,7 +148,10 @@ def dashboard_cube(days: DataFrame, locations: DataFrame) -> DataFrame:
         F.sum("temperature").alias("temperature_sum"),
         days_above("precipitation").alias("rainy_days"),
     )
-    per_city = cells.groupingSets([["ville", *subset] for subset in subsets], "ville", *axes).agg(*sums)
+    # Unlike `cube`, exploding keeps the partitioning by city, so this step needs no shuffle of its own.
+    for axis in axes:
+        cells = cells.withColumn(axis, F.explode(F.array(axis, F.lit(None))))
+    per_city = cells.groupBy("ville", *axes).agg(*sums)
     per_country = (
         with_location(per_city, locations).groupBy("pays", *axes).agg(*sums, F.count("*").alias("n_cities"))
     )

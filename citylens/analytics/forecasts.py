@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citylens.functions.climate import PLAUSIBLE_TEMPERATURES, amplitude
 from citylens.functions.dates import SECONDS_PER_DAY, utc_day
-from citylens.model.daily import with_temperature
+from citylens.model.daily import with_temperature, within_span
 from citylens.operators.regression import fit_least_squares
 from citylens.session import stage
 
@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 # Differences beyond this many degrees come from faulty readings, and weigh only this much in a fit.
 MAX_SWING = 15.0
 
-# The daily range, in degrees, assumed for a city without history.
+# A city's usual daily range is taken over this period; without history there, it is this many degrees.
+RANGE_PERIOD = dt.timedelta(days=90)
 USUAL_AMPLITUDE = 9.0
 
 
@@ -130,15 +131,17 @@ def estimate_daily_mean(snapshots: DataFrame, history: DataFrame, test_from: dt.
     The model learns the shape of the daily cycle over the local hour, scaled by the city's usual daily
     range before ``test_from``. Errors are mean absolute.
     """
-    archive = with_temperature(history)
-    actuals = archive.selectExpr("ville", "date AS local_date", "temperature AS actual")
+    local_time = F.try_add("timestamp_donnees", "timezone")
+    actuals = with_temperature(history.where(within_span(snapshots, utc_day(local_time)))).selectExpr(
+        "ville", "date AS local_date", "temperature AS actual"
+    )
+    lately = (F.col("date") >= test_from - RANGE_PERIOD) & (F.col("date") < test_from)
     ranges = (
-        archive.where((F.col("date") < test_from) & amplitude().between(0, 2 * MAX_SWING))
+        history.where(lately & amplitude().between(0, 2 * MAX_SWING))
         .groupBy("ville")
         .agg(F.avg(amplitude()).alias("usual_range"))
     )
 
-    local_time = F.try_add("timestamp_donnees", "timezone")
     angle = 2 * math.pi * F.pmod(local_time, F.lit(SECONDS_PER_DAY)) / SECONDS_PER_DAY
     scale = F.coalesce("usual_range", F.lit(USUAL_AMPLITUDE))
     features = {"constant": F.lit(1.0)} | {

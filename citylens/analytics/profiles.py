@@ -40,8 +40,8 @@ def profile_long(profile: DataFrame) -> DataFrame:
     return profile.select("ville", F.inline(F.array(axes)))
 
 
-def distinctive_cities(profile: DataFrame) -> DataFrame:
-    """Cities of a ``climate_profile`` by distance from the average city, with their strongest trait."""
+def distinctiveness(profile: DataFrame) -> DataFrame:
+    """Per complete ``climate_profile``, the distance from the average city and the strongest trait."""
     traits = [
         F.struct(
             F.round(F.abs(score), RANK_DECIMALS).alias("strength"),
@@ -52,12 +52,16 @@ def distinctive_cities(profile: DataFrame) -> DataFrame:
         for axis, (metric, _, score) in enumerate(AXES)
     ]
     distance = F.sqrt(squared_distance(SCORES, [0.0] * len(SCORES)))
-    cities = (
+    return (
         profile.where(has_key(SCORES))
         .select("ville", distance.alias("distance"), F.greatest(*traits).alias("strongest"))
         .select("ville", "distance", "strongest.trait", "strongest.trait_zscore")
     )
-    return rank_cities(cities, "distance", highest_first=True)
+
+
+def distinctive_cities(profile: DataFrame) -> DataFrame:
+    """Cities of a ``climate_profile`` from the most unusual to the most average."""
+    return rank_cities(distinctiveness(profile), "distance", highest_first=True)
 
 
 def climate_clusters(summary: DataFrame, n_clusters: int = 5) -> DataFrame:
@@ -70,8 +74,8 @@ def climate_clusters(summary: DataFrame, n_clusters: int = 5) -> DataFrame:
     distances = F.array([F.sqrt(squared_distance(SCORES, centre)) for centre in centres])
     return scores.withColumn("group", group).select(
         *scores.columns,
-        F.lit(numbers.tolist())[F.col("group")].cast("int").alias("cluster"),
-        distances[F.col("group")].cast("double").alias("distance"),
+        F.get(F.lit(numbers.tolist()), "group").cast("int").alias("cluster"),
+        F.get(distances, "group").cast("double").alias("distance"),
     )
 
 

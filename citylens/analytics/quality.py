@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citylens.functions.climate import PLAUSIBLE_TEMPERATURES
 from citylens.functions.dates import SECONDS_PER_DAY, utc_day
 from citylens.functions.text import plain_form
-from citylens.model.daily import FROM_HISTORY, FROM_SNAPSHOT, snapshot_days, with_temperature
+from citylens.model import daily
 from citylens.operators.medians import with_group_median
 from citylens.operators.reconcile import best_per_key, descending, finite_measures, has_key
 from citylens.schemas import DAY_KEY, SNAPSHOT_KEY
@@ -73,15 +73,16 @@ def _row_quality(rows: DataFrame, source: str, run_day: Column, key: Sequence[st
 
 def landed_data_quality(readings: DataFrame, history_rows: DataFrame) -> DataFrame:
     """Per source and run day, the raw rows with missing or repeated keys and missing or absurd values."""
-    return _row_quality(readings, FROM_SNAPSHOT, F.col("date_donnees"), SNAPSHOT_KEY).union(
-        _row_quality(history_rows, FROM_HISTORY, F.col("date_import").cast("date"), DAY_KEY)
+    return _row_quality(readings, daily.FROM_SNAPSHOT, F.col("date_donnees"), SNAPSHOT_KEY).union(
+        _row_quality(history_rows, daily.FROM_HISTORY, F.col("date_import").cast("date"), DAY_KEY)
     )
 
 
 def source_disagreement(snapshots: DataFrame, history: DataFrame) -> DataFrame:
     """Per city, how far the snapshots that win a day are from the archive days that they displace."""
-    winners = snapshot_days(snapshots)
-    displaced = with_temperature(history.join(winners, list(DAY_KEY), "left_semi")).select(
+    winners = daily.snapshot_days(snapshots)
+    overlap = daily.within_span(snapshots, daily.observation_day())
+    displaced = daily.with_temperature(history.where(overlap)).select(
         *DAY_KEY, F.col("temperature").alias("archived"), (F.col("precipitation") > 0).alias("rained")
     )
     difference = F.col("temperature") - F.col("archived")
@@ -155,7 +156,7 @@ def suspect_days(
     """Days whose departure from the city's normal is over ``degrees`` from its country's median departure."""
     normal = F.avg("temperature").over(Window.partitionBy("ville", F.month("date")))
     anomalies = (
-        with_temperature(history)
+        daily.with_temperature(history)
         .where(F.isnotnull("temperature"))
         .join(locations.where(F.isnotnull("pays")), "ville")
         .select(*DAY_KEY, "pays", "temperature", (F.col("temperature") - normal).alias("anomaly"))

@@ -42,8 +42,8 @@ def yearly_summary(days: DataFrame) -> DataFrame:
     )
 
 
-def _across_years(years: DataFrame) -> DataFrame:
-    """Every year weighs the same here, however few days it has."""
+def across_years(years: DataFrame) -> DataFrame:
+    """Mean and spread of each city's annual means. Every year weighs the same, however few days it has."""
     return years.groupBy("ville").agg(
         F.count("temperature_mean").cast("int").alias("n_years"),
         F.avg("temperature_mean").alias("heat"),
@@ -64,12 +64,12 @@ def warming_trend(summary: DataFrame) -> DataFrame:
 
 def heat_ranking(years: DataFrame) -> DataFrame:
     """Cities of a ``yearly_summary`` from coolest to warmest by the mean of their annual means."""
-    return rank_cities(_across_years(years).drop("annual_std"), "heat", highest_first=False)
+    return rank_cities(across_years(years).drop("annual_std"), "heat", highest_first=False)
 
 
 def interannual_stability(years: DataFrame) -> DataFrame:
     """Cities of a ``yearly_summary`` by how little their annual mean varies."""
-    return rank_cities(_across_years(years).drop("heat"), "annual_std", highest_first=False)
+    return rank_cities(across_years(years).drop("heat"), "annual_std", highest_first=False)
 
 
 def annual_means(years: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def annual_pivot(days: DataFrame, years: Sequence[int]) -> DataFrame:
 def annual_series(years: DataFrame, n_cities: int = 7) -> DataFrame:
     """A ``yearly_summary`` as one row per year, with a pair of columns for each of the warmest cities."""
     years = materialise(years)
-    by_heat = _across_years(years).where(F.isnotnull("heat"))
+    by_heat = across_years(years).where(F.isnotnull("heat"))
     warmest = by_heat.orderBy(F.round("heat", RANK_DECIMALS).desc(), "ville").take(n_cities)
     names = [row.ville for row in warmest] + [None] * (n_cities - len(warmest))
     columns = []

@@ -81,8 +81,9 @@ def current_anomalies(snapshots: DataFrame, history: DataFrame) -> DataFrame:
 
     A baseline holds at most 31 values per year of history, so it travels as an array.
     """
+    months = snapshots.agg(F.collect_set(F.month("date_donnees"))).first()[0]
     baselines = (
-        with_temperature(history)
+        with_temperature(history.where(F.month("date").isin(months)))
         .groupBy("ville", F.month("date").alias("mois"))
         .agg(
             F.collect_list("temperature").alias("baseline"),

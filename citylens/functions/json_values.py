@@ -3,23 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = '"end of document"'
+_END_MARK = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: Column, schema: str) -> Column:
     """The JSON object in ``text`` as a struct of ``schema``; null for anything but one whole object.
 
-    A nested value of the wrong shape becomes null on its own. Spark's parser stops after the first
+    A nested value of the wrong shape becomes null on its own. Spark's parsers stop after the first
     value, so the text is parsed inside an array whose second element must be the end mark.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
 
     def unframe(frame: Column) -> Column:
-        complete = F.to_json(F.try_variant_get(frame, "$[1]", "variant")) == _END_MARK
+        complete = F.try_variant_get(frame, "$[1]", "string") == _END_MARK
         return F.when(complete, F.try_variant_get(frame, "$[0]", schema))
 
     # The lambda binds the parsed frame, which would otherwise be parsed once per use.
-    return F.transform(F.array(framed), unframe)[0]
+    parsed = F.transform(F.array(F.try_parse_json(framed)), unframe)[0]
+
+    # A variant cannot hold a repeated key. Such an object is still JSON, and its last value counts.
+    is_object = text.rlike(r"\A\s*\{") & (F.get(F.from_json(framed, "array<string>", _STRICT), 1) == _END_MARK)
+    return F.coalesce(parsed, F.when(is_object, F.from_json(text, schema, _STRICT)))
 
 
 def json_number(value: Column, kind: str = "double") -> Column:

@@ -31,7 +31,8 @@ def _newest_revisions(rows: DataFrame) -> DataFrame:
     return best_per_key(rows, DAY_KEY, descending(*REVISION_ORDER))
 
 
-def _bounded_per_city(rows: DataFrame) -> DataFrame:
+def bounded_per_city(rows: DataFrame) -> DataFrame:
+    """Keyed history rows that are safe to shuffle by city: much-fetched cities lose their old revisions."""
     return shrink_large_groups(rows.where(has_key(DAY_KEY)), "ville", _newest_revisions, _MUCH_FETCHED_ROWS)
 
 
@@ -43,7 +44,7 @@ def latest_snapshots(readings: DataFrame) -> DataFrame:
 
 def latest_history(rows: DataFrame) -> DataFrame:
     """The newest revision of each city's day."""
-    return finite_measures(_newest_revisions(_bounded_per_city(rows).repartition("ville")))
+    return finite_measures(_newest_revisions(bounded_per_city(rows).repartition("ville")))
 
 
 def history_revisions(rows: DataFrame) -> DataFrame:
@@ -59,6 +60,12 @@ def with_temperature(history: DataFrame) -> DataFrame:
     return history.withColumn("temperature", midpoint_temperature())
 
 
+def within_span(rows: DataFrame, day: Column) -> Column:
+    """Whether ``date`` lies between the first and last ``day`` of ``rows``: a filter that scans can use."""
+    first, last = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
+    return F.col("date").between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+
+
 def without_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that cannot be placed because part of ``key`` is null, with a ``reason``."""
     reasons = [F.when(F.isnull(name), f"no {name}") for name in key]
@@ -104,7 +111,7 @@ def unified_daily(snapshots: DataFrame, history: DataFrame, first_by: str = "seq
     """
     revision = REVISION_ORDER if set(REVISION_ORDER) <= set(history.columns) else ()
     if revision:
-        history = _bounded_per_city(history)
+        history = bounded_per_city(history)
     candidates = conform_snapshots(snapshots.withColumn("_turn", F.col(first_by)), ["_turn"]).unionByName(
         conform_history(history, revision), allowMissingColumns=True
     )

@@ -51,7 +51,9 @@ def all_requests(city_list: DataFrame, locations: DataFrame, as_of: dt.date) ->
     current = current_requests(city_list).select(
         F.lit(CURRENT).alias("source"), "ville", "timeout_s", "query_string"
     )
-    archive = archive_requests(city_list, locations, as_of).select(
+    # As doubles, coordinates near zero would be written with an exponent.
+    plain = {name: F.col(name).try_cast("decimal(9, 6)") for name in COORDINATES}
+    archive = archive_requests(city_list, locations, as_of).withColumns(plain).select(
         F.lit(ARCHIVE).alias("source"), "ville", "timeout_s", _query_string(**{p: p for p in parameters})
     )
     return current.unionByName(archive)

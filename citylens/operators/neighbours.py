@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from citylens.operators.reconcile import top_per_key
 from citylens.operators.skew import join_lookup
-from citylens.session import materialise
+from citylens.schemas import DOUBLE, INT, TEXT, struct
+from citylens.session import materialise, no_rows
+
+NEIGHBOURS = struct(ville=TEXT, rank=INT, neighbour=TEXT, distance=DOUBLE)
 
 SAMPLE_SHARE = 1 / 8
 SAMPLES_PER_CELL = 32
@@ -43,12 +46,17 @@ EUCLIDEAN = Metric()
 
 
 class Cells:
-    """A k-d tree over a sample, used as the partitioning function."""
+    """A k-d tree over a sample, used as the partitioning function.
+
+    It cuts along the sample's principal axes, which separates correlated features with fewer cuts. Its
+    methods take points that ``turned`` has expressed in those axes.
+    """
 
     def __init__(self, sample: np.ndarray, samples_per_cell: int):
         depth = max(len(sample) // samples_per_cell, 1).bit_length() - 1
-        shuffled = np.random.default_rng(0).permutation(sample)
-        self.members = shuffled[None, : len(sample) >> depth << depth]
+        self.axes = np.linalg.eigh(np.atleast_2d(np.cov(sample.T)))[1] if depth else np.eye(sample.shape[1])
+        sample = np.random.default_rng(0).permutation(sample @ self.axes)
+        self.members = sample[None, : len(sample) >> depth << depth]
         self.splits = []
         for _ in range(depth):
             nodes, size, dimensions = self.members.shape
@@ -57,10 +65,15 @@ class Cells:
             ordered = np.take_along_axis(self.members, order[:, :, None], axis=1)
             self.splits.append((axes, ordered[np.arange(nodes), size // 2, axes]))
             self.members = ordered.reshape(2 * nodes, size // 2, dimensions)
+        self.sampled = np.bincount(self.home(sample), minlength=len(self))
 
     def __len__(self) -> int:
         return len(self.members)
 
+    def turned(self, vectors: pd.Series) -> np.ndarray:
+        """The vectors in the tree's axes. Distances between them stay the same."""
+        return np.stack(vectors) @ self.axes
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point lies in."""
         cell = np.zeros(len(points), dtype=np.int64)
@@ -130,15 +143,16 @@ class _Search:
 
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                yield batch.assign(cell=cells.home(np.stack(batch["vector"])))
+                yield batch.assign(cell=cells.home(cells.turned(batch["vector"])))
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for start in range(0, len(batch), _ROUTED_AT_ONCE):
                     some = batch.iloc[start : start + _ROUTED_AT_ONCE]
-                    points = np.stack(some["vector"])
+                    points = cells.turned(some["vector"])
                     radius = cells.radius(points, k)
-                    index, cell, gap = cells.within(points, reach * radius)
+                    has_enough = cells.sampled[cells.home(points)] >= k
+                    index, cell, gap = cells.within(points, np.where(has_enough, reach, 1.0) * radius)
                     yield some.iloc[index].assign(cell=cell, depth=gap / radius[index])
 
         placed = self.candidates.mapInPandas(place, "neighbour string, vector array<double>, cell long")
@@ -193,9 +207,12 @@ def nearest_neighbours(
     eligible = materialise(eligible.select(F.col("ville").alias("neighbour"), "vector"))
     vectors = points.select("vector").distinct()
 
-    count, numbers = eligible.agg(F.count("*"), F.sum(F.size("vector"))).first()
-    sample = eligible.select("vector").sample(min(SAMPLE_SHARE, MAX_SAMPLE_NUMBERS / (numbers or 1)), seed=0)
-    cells = Cells(np.array(sample.toArrow()["vector"].to_pylist()), max(SAMPLES_PER_CELL, k + 1))
+    count, dimensions = eligible.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if count == 0:
+        return no_rows(points.sparkSession, NEIGHBOURS)
+    share = min(SAMPLE_SHARE, MAX_SAMPLE_NUMBERS / (count * dimensions))
+    sample = eligible.select("vector").sample(share, seed=0).toArrow()["vector"].to_pylist()
+    cells = Cells(np.reshape(sample, (len(sample), dimensions)), max(SAMPLES_PER_CELL, k + 1))
     search = _Search(eligible, cells, k + 1, metric)
 
     reach = 1.0
@@ -206,4 +223,4 @@ def nearest_neighbours(
     found = top_per_key(search.run(vectors, reach), ["vector"], order, k + 1)
     named = join_lookup(points.select("ville", "vector"), found, ["vector"])
     others = named.where(F.col("ville") != F.col("neighbour"))
-    return top_per_key(others, ["ville"], order, k).select("ville", "rank", "neighbour", "distance")
+    return top_per_key(others, ["ville"], order, k).select(NEIGHBOURS.names)

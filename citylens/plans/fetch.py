@@ -13,8 +13,6 @@ from citylens.sources.services import FREE_TIER_RATES, Transport, fetch
 from citylens.sources.warehouse import Warehouse
 from citylens.tables import PAYLOADS
 
-_FETCHED_FOR = "fetched_for"
-
 
 def fetch_payloads(
     warehouse: Warehouse,
@@ -25,17 +23,21 @@ def fetch_payloads(
     rates: Mapping[str, float] | None = FREE_TIER_RATES,
     connections: int | None = None,
 ) -> DataFrame:
-    """Send a run's requests and return the stored answers. Repeating the last run sends nothing.
+    """Send a run's requests and return the stored answers. Repeating a run sends nothing.
 
     ``rates`` is the most requests per second for each service; None lifts the limit.
     """
     stamp = clock_literal(run_time)
-    if warehouse.latest().marks.get(_FETCHED_FOR) != run_time.isoformat():
+
+    def stored() -> DataFrame:
+        run_day = warehouse.latest().read(PAYLOADS, [run_time.date().isoformat()])
+        return run_day.where(F.col("fetched_at") == stamp)
+
+    if stored().isEmpty():
         answers = fetch(all_requests(city_list, locations, run_time.date()), transport, rates, connections)
         with warehouse.update() as draft:
-            draft.append_new(PAYLOADS, answers.withColumn("fetched_at", stamp))
-            draft.marks[_FETCHED_FOR] = run_time.isoformat()
-    return warehouse.latest().read(PAYLOADS, [run_time.date().isoformat()]).where(F.col("fetched_at") == stamp)
+            draft.append(PAYLOADS, answers.withColumn("fetched_at", stamp))
+    return stored()
 
 
 def as_responses(payloads: DataFrame, source: str) -> DataFrame:

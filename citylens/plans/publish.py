@@ -37,6 +37,12 @@ def write_star(
     )
 
 
+def write_merged_star(draft: Draft, locations: DataFrame) -> None:
+    """Replace the star by that of the two merged tables. Of two snapshots, the earlier run wins a day."""
+    snapshots, history = draft.read(tables.CURRENT_GLOBAL), draft.read(tables.HISTORICAL_GLOBAL)
+    write_star(draft, snapshots, history, locations, first_by="date_donnees")
+
+
 def star_locations(version: Version) -> dict[str, list[str]]:
     """The Parquet folders of each of the four star tables."""
     return {table.name: version.locations(table.name) for table in tables.STAR}
@@ -61,7 +67,7 @@ def load_history(warehouse: Warehouse, history_rows: DataFrame, locations: DataF
 
     Known cities keep their ids and new ones continue the numbering. Untouched years are not rewritten.
     """
-    days = daily.conform_history(history_rows, keep=daily.REVISION_ORDER)
+    days = daily.conform_history(daily.bounded_per_city(history_rows), keep=daily.REVISION_ORDER)
     with warehouse.update() as draft:
         known_cities, earlier_fact = draft.read(DIM_CITY), draft.read(FACT)
 

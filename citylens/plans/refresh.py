@@ -2,7 +2,7 @@
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from citylens.functions.dates import clock_literal
 from citylens.operators.reconcile import descending
 from citylens.plans.extract import extract_current, extract_history, landed_history
 from citylens.plans.merge import analyse
-from citylens.plans.publish import star_locations, write_star
+from citylens.plans.publish import star_locations, write_merged_star
 from citylens.plans.validate import validate_outputs
 from citylens.session import concurrently
 from citylens.sources.dataset import load
@@ -20,6 +20,8 @@ from citylens.tables import CURRENT_GLOBAL, CURRENT_LANDING, HISTORICAL_GLOBAL
 
 log = logging.getLogger(__name__)
 
+_PROGRESS = "daily_refresh"
+
 
 @dataclass(frozen=True)
 class DailyInputs:
@@ -33,7 +35,7 @@ class DailyInputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "DailyInputs":
         """The tables of these names in a data folder."""
-        return cls(**{name: load(spark, data_dir, name) for name in cls.__dataclass_fields__})
+        return cls(*[load(spark, data_dir, table.name) for table in fields(cls)])
 
 
 def _extract(draft: Draft, inputs: DailyInputs) -> None:
@@ -54,36 +56,30 @@ def _merge(draft: Draft, run_time: dt.datetime) -> None:
 
 
 def _publish(draft: Draft, locations: DataFrame) -> None:
-    snapshots, history = draft.read(CURRENT_GLOBAL), draft.read(HISTORICAL_GLOBAL)
-    concurrently(
-        draft.spark,
-        lambda: analyse(draft),
-        lambda: write_star(draft, snapshots, history, locations, first_by="date_donnees"),
-    )
+    concurrently(draft.spark, lambda: analyse(draft), lambda: write_merged_star(draft, locations))
     validate_outputs(draft, strict=True)
 
 
 def daily_refresh(warehouse: Warehouse, inputs: DailyInputs, run_time: dt.datetime) -> dict[str, list[str]]:
     """Run the day's three stages and return the locations of the star.
 
-    Each stage publishes its tables together with a mark of the run time. Running again with the same
-    time resumes after the last finished stage, so a retry reuses the landed extracts. A star that fails
-    validation is never published. Only one run can be active in a warehouse.
+    Each stage publishes its tables together with a mark of how far the run has come. The retry of a run
+    that did not finish resumes from that mark, and so reuses the landed extracts. Running a finished run
+    again changes only what new responses change. A star that fails validation is never published, and
+    only one run can be active in a warehouse.
     """
     stages = {
-        "extracted_for": lambda draft: _extract(draft, inputs),
-        "merged_for": lambda draft: _merge(draft, run_time),
-        "published_for": lambda draft: _publish(draft, inputs.city_locations),
+        "extract": lambda draft: _extract(draft, inputs),
+        "merge": lambda draft: _merge(draft, run_time),
+        "publish": lambda draft: _publish(draft, inputs.city_locations),
     }
+    marks = [f"{name} finished for {run_time.isoformat()}" for name in stages]
     with exclusive_run(warehouse):
-        pending = False
-        marks = warehouse.latest().marks
-        for mark, stage in stages.items():
-            pending = pending or marks.get(mark) != run_time.isoformat()
-            if not pending:
-                log.info("already %s %s", mark.replace("_", " "), run_time)
-                continue
+        reached = warehouse.latest().marks.get(_PROGRESS)
+        done = marks.index(reached) + 1 if reached in marks[:-1] else 0
+        for mark, stage in list(zip(marks, stages.values()))[done:]:
             with warehouse.update() as draft:
                 stage(draft)
-                draft.marks[mark] = run_time.isoformat()
-        return star_locations(warehouse.latest())
+                draft.marks[_PROGRESS] = mark
+            log.info(mark)
+        return star_locations(draft)

@@ -1,10 +1,13 @@
 """The climate study: every ranking and profile of a published star."""
 
+import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from citylens.analytics import profiles, rankings
+from citylens.operators.numbering import RANK_DECIMALS
 from citylens.plans.publish import read_view
 from citylens.session import concurrently, materialise
 from citylens.sources.warehouse import Version
@@ -29,20 +32,44 @@ class ClimateReport:
             .join(self.profile.select("ville", *profiles.SCORES), "ville")
         )
 
+    def conclusions(self, n_cities: int = 3) -> DataFrame:
+        """For each question of the study, the leading cities with their ``place`` and deciding ``value``."""
+        years = rankings.across_years(self.annual)
+        questions = {
+            "fastest warming": (self.trend, "trend", F.desc),
+            "steadiest years": (years, "annual_std", F.asc),
+            "most stable": (self.stability, "temperature_std", F.asc),
+            "warmest": (self.heat, "heat", F.desc),
+            "widest daily range": (self.stability, "amplitude_mean", F.desc),
+            "most distinctive": (profiles.distinctiveness(self.profile), "distance", F.desc),
+        }
+        answers = []
+        for question, (cities, measure, direction) in questions.items():
+            order = [direction(F.round("value", RANK_DECIMALS)), "ville"]
+            measured = cities.select("ville", F.col(measure).alias("value")).where(F.isnotnull("value"))
+            place = F.row_number().over(Window.orderBy(order)).alias("place")
+            leaders = measured.orderBy(order).limit(n_cities)
+            answers.append(leaders.select(F.lit(question).alias("question"), place, "ville", "value"))
+        return functools.reduce(DataFrame.union, answers)
 
-def climate_report(version: Version) -> ClimateReport:
-    """Run the study. The fact is summarised per city and per year, and all tables come from those two."""
-    days = read_view(version)
+
+def study(days: DataFrame) -> ClimateReport:
+    """Run the study. The days are summarised per city and per year, and all tables come from those two."""
     summary, annual = concurrently(
-        version.spark,
+        days.sparkSession,
         lambda: materialise(rankings.city_summary(days)),
         lambda: materialise(rankings.yearly_summary(days)),
     )
     stability, heat, trend, profile = concurrently(
-        version.spark,
+        days.sparkSession,
         lambda: rankings.stability_ranking(summary),
         lambda: rankings.heat_ranking(annual),
         lambda: rankings.warming_trend(summary),
         lambda: profiles.climate_profile(summary),
     )
     return ClimateReport(stability, annual, heat, trend, profile)
+
+
+def climate_report(version: Version) -> ClimateReport:
+    """Run the study on the stored fact and dimensions of a published star."""
+    return study(read_view(version))

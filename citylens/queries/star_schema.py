@@ -6,8 +6,10 @@ from citylens import schemas, tables
 from citylens.model import daily, star
 from citylens.plans import publish, report, validate
 from citylens.queries import inputs
+from citylens.session import concurrently, no_rows, stage
+from citylens.sources.csv_export import export_csv, read_export
 from citylens.sources.dataset import load
-from citylens.sources.warehouse import Version, no_rows
+from citylens.sources.warehouse import Version
 
 # Separate facts per source, which older consumers ask for but the unified star does not have.
 SPLIT_FACT_NAMES = ("fact_current", "fact_historical")
@@ -58,9 +60,14 @@ def fact_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact joined to its dimensions, as analysts query it."""
-    cities = dim_city(spark, data_dir)
-    fact = star.with_star_keys(inputs.days(spark, data_dir), cities).select(schemas.FACT.names)
-    return star.weather_view(fact, cities, dim_date(spark, data_dir)).select(
+    days, cities, dates = concurrently(
+        spark,
+        lambda: inputs.days(spark, data_dir),
+        lambda: dim_city(spark, data_dir),
+        lambda: stage(dim_date(spark, data_dir)),
+    )
+    fact = star.with_star_keys(days, cities).select(schemas.FACT.names)
+    return star.weather_view(fact, cities, dates).select(
         *schemas.DAY_KEY,
         *("ville_id", "pays", "latitude", "longitude", "annee", "mois", "mois_nom"),
         *("temperature", "temp_min", "temp_max", "precipitation", "amplitude_thermique", "source_type"),
@@ -82,3 +89,15 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's stability, heat and warming with their ranks, and its profile, from a published star."""
     return report.climate_report(_published(spark, data_dir)).overview()
+
+
+def study_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three leading cities for each question of the study."""
+    return report.study(inputs.days(spark, data_dir)).conclusions()
+
+
+def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact as a dashboard reads it, from a CSV export of all four star tables."""
+    version, target = _published(spark, data_dir), inputs.new_warehouse(spark)
+    export_csv(target, {table.name: version.read(table) for table in tables.STAR})
+    return read_export(target, tables.FACT.name, schemas.FACT)

@@ -21,20 +21,22 @@ class ControlFolder:
         self._fs.mkdirs(self._root)
         return self._fs.makeQualified(self._root).toUri().toASCIIString()
 
+    def _visible(self) -> dict:
+        statuses = self._fs.listStatus(self._root) if self._fs.exists(self._root) else []
+        entries = {status.getPath().getName(): status for status in statuses}
+        return {name: status for name, status in entries.items() if not name.startswith((".", "_"))}
+
     def names(self) -> list[str]:
         """The visible entries of the folder; none if it does not exist."""
-        if not self._fs.exists(self._root):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
-        return [name for name in names if not name.startswith((".", "_"))]
+        return list(self._visible())
 
     def exists(self, name: str) -> bool:
         """Whether the folder has such an entry."""
         return self._fs.exists(self._path(name))
 
-    def modified(self, name: str) -> float:
-        """When a file was last written, in epoch seconds of the storage's own clock."""
-        return self._fs.getFileStatus(self._path(name)).getModificationTime() / 1000
+    def modified(self) -> dict[str, float]:
+        """When each visible entry was last written, in epoch seconds of the storage's own clock."""
+        return {name: status.getModificationTime() / 1000 for name, status in self._visible().items()}
 
     def read(self, name: str) -> str:
         """The text of a file."""

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
@@ -15,13 +15,15 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Left to guess the line ending, the reader would also rewrite those inside fields.
+LINE_END = "\n"
+
 # A file with line breaks inside fields cannot be split between tasks, so none may grow large.
 RECORDS_PER_FILE = 1_000_000
 
@@ -45,19 +47,25 @@ def export_csv(target: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str,
     with target.update() as draft:
 
         def write(name: str) -> None:
-            folder = f"{name}/{uuid.uuid4().hex}"
+            folder = f"{name}.csv/{uuid.uuid4().hex}"
             writer = _blank_missing(tables[name]).write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-            writer.csv(f"{target.root}/{folder}")
+            writer.csv(f"{target.root}/{folder}", lineSep=LINE_END)
             draft.folders[f"{name}.csv"] = {WHOLE_TABLE: [folder]}
 
         concurrently(target.spark, *[lambda name=name: write(name) for name in tables])
     return {name: draft.locations(f"{name}.csv")[0] for name in tables}
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Read a CSV table. A header or a value that does not fit ``schema`` fails the job."""
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    lenient = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+    return spark.read.options(**DIALECT | strict | lenient | options).schema(schema).csv(path)
+
+
 def read_export(target: Warehouse, name: str, schema: StructType) -> DataFrame:
-    """Read the export in force. A header or a value that does not fit ``schema`` fails the job."""
+    """Read the export in force."""
     locations = target.latest().locations(f"{name}.csv")
     if not locations:
         raise FileNotFoundError(f"{target.root} holds no export of {name}")
-    reader = target.spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(locations)
+    return read_csv(target.spark, locations[0], schema, lineSep=LINE_END)

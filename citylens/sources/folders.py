@@ -4,6 +4,7 @@ Characters that storage or Spark's listing cannot take (``/``, ``:``, a leading
 percent-encoded in the stored name and decoded again on reading.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -17,6 +18,7 @@ from citylens.sources.control_files import ControlFolder
 
 WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
+_MAX_NAME_BYTES = 255
 _UNSTORABLE = re.compile(r"\A[._]|[%/:\x00-\x1f]|\.(?=_COPYING_\Z)")
 
 
@@ -34,6 +36,14 @@ def small_file_session(spark: SparkSession) -> SparkSession:
     return twin
 
 
+def _stored_name(name: str) -> str:
+    """A name too long for any file system keeps its two ends, which is what the merges look at."""
+    stored = _UNSTORABLE.sub(lambda match: f"%{ord(match.group()):02X}", name)
+    if len(stored.encode()) <= _MAX_NAME_BYTES:
+        return stored
+    return f"{stored[:30]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}~{stored[-20:]}"
+
+
 def _percent_decoded(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
@@ -87,8 +97,7 @@ def write_files(files: DataFrame, folder: str) -> None:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 with storage.open_output_stream(pending, compression=None) as stream:
                     stream.write(content.as_buffer())
-                stored = _UNSTORABLE.sub(lambda match: f"%{ord(match.group()):02X}", name)
-                storage.move(pending, f"{root}/{stored}")
+                storage.move(pending, f"{root}/{_stored_name(name)}")
             yield batch.select(["file_name"])
 
     written = files.select("file_name", "content").mapInArrow(write, "file_name string")

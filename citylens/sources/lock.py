@@ -32,8 +32,9 @@ def exclusive_run(warehouse: Warehouse, lease_seconds: float = 300.0) -> Iterato
     claims.write(own, "running")
     heartbeat.start()
     try:
-        expired = claims.modified(own) - lease_seconds
-        if any(name != own and claims.modified(name) > expired for name in claims.names()):
+        others = claims.modified()
+        now = others.pop(own)
+        if any(now - renewed < lease_seconds for renewed in others.values()):
             raise RunInProgress(f"another run is active in {warehouse.root}")
         yield
     finally:

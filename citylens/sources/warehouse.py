@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from citylens.operators.reconcile import Order, best_per_key, upsert
 from citylens.schemas import struct
+from citylens.session import no_rows
 from citylens.sources.control_files import ControlFolder
 
 PARTITION_COLUMN = "part"
@@ -36,12 +37,6 @@ WHOLE_TABLE = "all"
 MAX_LAYERS = 8
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
-    return spark.range(0).selectExpr(*nulls).where("false")
-
-
 class Layout(Enum):
     """How rows are arranged before they are written."""
 
@@ -254,6 +249,18 @@ class Warehouse:
         yield draft
         self._manifests.publish(self._manifest_name(draft.number), json.dumps(draft.manifest, indent=1))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and failed writes, for a retention policy to expire.
+
+        Ask while no run is active, and leave them long enough for readers of older versions to finish.
+        """
+        tables = self.latest().folders
+        used = {"/".join(f.split("/")[:2]) for parts in tables.values() for fs in parts.values() for f in fs}
+        written = [
+            f"{name}/{write}" for name in tables for write in ControlFolder(self.spark, f"{self.root}/{name}").names()
+        ]
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+
     def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
         """Write rows of a table to a new folder."""
         parts = None if table.partition is None else PARTITION_COLUMN

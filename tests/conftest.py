@@ -7,6 +7,7 @@ import pytest
 
 from citylens.session import CHECKPOINT_SETTING, build_session
 from citylens.sources.warehouse import Warehouse
+from tests.odd_data import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +27,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def test_data() -> Path:
-    """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> Path:
+    """Realistic weather of about a hundred cities."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_data", "odd_data"])
+def any_data(request) -> Path:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
