@@ -11,6 +11,7 @@ from citylens.functions.text import plain_form
 from citylens.model import daily
 from citylens.operators.medians import with_group_median
 from citylens.operators.reconcile import best_per_key, descending, finite_measures, has_key
+from citylens.operators.skew import join_lookup
 from citylens.schemas import DAY_KEY, SNAPSHOT_KEY
 from citylens.session import stage
 from citylens.sources.responses import parse_archive, parse_current
@@ -146,7 +147,7 @@ def city_name_matches(readings: DataFrame, history_rows: DataFrame, locations: D
         .groupBy("plain")
         .agg(F.count("*").cast("int").alias("n_candidates"), F.min("ville").alias("matched_ville"))
     )
-    matched = unknown.join(entries, "plain", "left").fillna({"n_candidates": 0})
+    matched = join_lookup(unknown, entries, ["plain"], "left").fillna({"n_candidates": 0})
     return matched.select("ville", "n_rows", "n_candidates", "matched_ville")
 
 

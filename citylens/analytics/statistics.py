@@ -1,6 +1,6 @@
 """All-time statistics per city, and the snapshots set beside them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylens import schemas
@@ -15,8 +15,8 @@ EXTREMES = ("temp_max", "temp_min")
 FALLS = ("precipitation", "pluie", "neige")
 
 
-def city_statistics(history: DataFrame, *more: Column) -> DataFrame:
-    """Per city: the span of its history, means, deviations, totals, ``more`` aggregates, and stability."""
+def city_statistics(history: DataFrame) -> DataFrame:
+    """Per city the span of its history, means, deviations and totals, and its stability score."""
     aggregates = [
         F.count("*").alias("n_days"),
         F.min("date").alias("first_date"),
@@ -26,7 +26,7 @@ def city_statistics(history: DataFrame, *more: Column) -> DataFrame:
         aggregates += [F.avg(name).alias(f"{name}_moyenne"), F.stddev_samp(name).alias(f"{name}_std")]
     for name in FALLS:
         aggregates += [F.avg(name).alias(f"{name}_moyenne"), total(name).alias(f"{name}_totale")]
-    return history.groupBy("ville").agg(*aggregates, *more).withColumns(stability_scores())
+    return history.groupBy("ville").agg(*aggregates).withColumns(stability_scores())
 
 
 def climate_analysis(snapshots: DataFrame, history: DataFrame) -> DataFrame:

@@ -24,9 +24,13 @@ from citylens.sources.dataset import load
 from citylens.sources.lock import RunInProgress, exclusive_run
 from citylens.sources.services import ARCHIVE, CURRENT, FREE_TIER_RATES, HttpTransport
 from citylens.sources.warehouse import Warehouse
+from citylens.streaming.history import stream_history_upsert
+from citylens.streaming.inbox import ParquetInbox, TextInbox
+from citylens.streaming.landing import stream_merge_current
 
 API_KEY_VARIABLE = "CITYLENS_API_KEY"
 EXPORTED_TABLES = (tables.CURRENT_GLOBAL, tables.HISTORICAL_GLOBAL, tables.CLIMATE_ANALYSIS, *tables.STAR)
+LAYERED_TABLES = (tables.CURRENT_LANDING, tables.HISTORY_LANDING, tables.CURRENT_GLOBAL, tables.HISTORICAL_GLOBAL)
 
 
 def _print_locations(locations: dict) -> None:
@@ -35,11 +39,14 @@ def _print_locations(locations: dict) -> None:
 
 
 def _live_inputs(spark: SparkSession, args: argparse.Namespace) -> DailyInputs:
-    api_key = os.environ.get(API_KEY_VARIABLE) or sys.exit(f"--live needs the service key in {API_KEY_VARIABLE}")
+    api_key = os.environ.get(API_KEY_VARIABLE)
+    if not api_key:
+        sys.exit(f"--live needs the service key in {API_KEY_VARIABLE}")
     listed = load(spark, args.data, "city_list"), load(spark, args.data, "city_locations")
     rates = {CURRENT: args.current_rate, ARCHIVE: args.archive_rate}
     warehouse = Warehouse(spark, args.warehouse)
-    payloads = fetch_payloads(warehouse, *listed, HttpTransport(api_key), args.run_time, rates)
+    with exclusive_run(warehouse):
+        payloads = fetch_payloads(warehouse, *listed, HttpTransport(api_key), args.run_time, rates)
     return DailyInputs(*listed, as_responses(payloads, CURRENT), as_responses(payloads, ARCHIVE))
 
 
@@ -65,6 +72,27 @@ def import_history(spark: SparkSession, args: argparse.Namespace) -> None:
         draft.upsert(tables.HISTORICAL_GLOBAL, history, descending("date_import"))
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold newly arrived history rows (Parquet) or snapshot files (CSV) into their merged table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.feed == "history":
+        job, inbox = stream_history_upsert, ParquetInbox(spark, args.inbox, schemas.HISTORY_ROWS)
+    else:
+        job, inbox = stream_merge_current, TextInbox(spark, args.inbox)
+    with exclusive_run(warehouse):
+        job(warehouse, inbox.stream, args.interval).awaitTermination()
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the layers that frequent batches left, and list the folders that are no longer needed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with exclusive_run(warehouse):
+        with warehouse.update() as draft:
+            for table in LAYERED_TABLES:
+                draft.compact(table)
+        print(*warehouse.unused_folders(), sep="\n")
+
+
 def star(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, validate and publish the star schema from the merged tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -110,6 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     today = dt.datetime.combine(dt.date.today(), dt.time())
     options = {
         "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
+        "feed": dict(choices=("history", "snapshots")),
+        "--inbox": dict(required=True, help="folder that the files arrive in"),
+        "--interval": dict(help="keep running, with a batch this often, such as '5 minutes'"),
         "--data": dict(required=True, help="folder of the input tables"),
         "--warehouse": dict(required=True, help="folder of the published tables"),
         "--run-time": dict(type=dt.datetime.fromisoformat, default=today, help="default: today at 00:00"),
@@ -126,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
         refresh: ["--data", "--warehouse", "--run-time", "--live", "--current-rate", "--archive-rate"],
         merge: ["--current-folder", "--history-folder", "--warehouse", "--run-time"],
         import_history: ["--csv", "--warehouse"],
+        watch: ["feed", "--inbox", "--warehouse", "--interval"],
+        compact: ["--warehouse"],
         star: ["--data", "--warehouse"],
         validate: ["--warehouse"],
         report: ["--warehouse", "--out"],

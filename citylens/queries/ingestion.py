@@ -84,7 +84,7 @@ def extract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = load(spark, data_dir, "archive_responses")
     warehouse = inputs.new_warehouse(spark)
     with warehouse.update() as draft:
-        extract.extract_history(draft, responses, *_listed(spark, data_dir), f"{warehouse.root}/historical")
+        extract.extract_history(draft, responses, *_listed(spark, data_dir), warehouse.path("historical"))
     return extract.landed_history(draft).select("slug", "day_index", *schemas.HISTORY_FILE.names)
 
 

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Weather compresses to about five bytes a row, so the default 4 MB is much work for a smallest task.
     "spark.sql.files.openCostInBytes": "512k",
+    # An archive response or extract is tens of kilobytes, and the default batch holds 4,096 of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 

@@ -1,14 +1,14 @@
 """Lossless CSV exports for spreadsheets and dashboards."""
 
-import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from citylens.session import concurrently
-from citylens.sources.warehouse import WHOLE_TABLE, Warehouse
+from citylens.sources.warehouse import Warehouse
 
 # RFC 4180 in UTF-8. Spark's defaults would trim text, escape with backslashes and drop microseconds.
 DIALECT = {
@@ -38,6 +38,10 @@ def _blank_missing(rows: DataFrame) -> DataFrame:
     return rows.withColumns(blanked)
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    _blank_missing(rows).write.options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+
+
 def export_csv(target: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, str]:
     """Export the named tables together, in place of their earlier exports, and return their folders.
 
@@ -45,14 +49,10 @@ def export_csv(target: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str,
     complete.
     """
     with target.update() as draft:
-
-        def write(name: str) -> None:
-            folder = f"{name}.csv/{uuid.uuid4().hex}"
-            writer = _blank_missing(tables[name]).write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-            writer.csv(f"{target.root}/{folder}", lineSep=LINE_END)
-            draft.folders[f"{name}.csv"] = {WHOLE_TABLE: [folder]}
-
-        concurrently(target.spark, *[lambda name=name: write(name) for name in tables])
+        writes = [
+            partial(draft.overwrite_with, f"{name}.csv", partial(_write, rows)) for name, rows in tables.items()
+        ]
+        concurrently(target.spark, *writes)
     return {name: draft.locations(f"{name}.csv")[0] for name in tables}
 
 

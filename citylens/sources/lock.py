@@ -20,7 +20,7 @@ def exclusive_run(warehouse: Warehouse, lease_seconds: float = 300.0) -> Iterato
     A run first writes its own claim and then looks for others, so two runs can never both go ahead. The
     claim is renewed while the run lives. That of a killed run simply expires and needs no cleaning up.
     """
-    claims = ControlFolder(warehouse.spark, f"{warehouse.root}/_runs")
+    claims = ControlFolder(warehouse.spark, warehouse.path("_runs"))
     own = uuid.uuid4().hex
     finished = threading.Event()
 

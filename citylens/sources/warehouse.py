@@ -12,12 +12,11 @@ not touch, and nothing is ever deleted.
 """
 
 import copy
-import dataclasses
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 from urllib.parse import unquote
 
@@ -37,6 +36,10 @@ WHOLE_TABLE = "all"
 MAX_LAYERS = 8
 
 
+def _new_folder(name: str) -> str:
+    return f"{name}/{uuid.uuid4().hex}"
+
+
 class Layout(Enum):
     """How rows are arranged before they are written."""
 
@@ -122,7 +125,7 @@ class Version:
     def locations(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table, or some partitions of it."""
         return [
-            f"{self.warehouse.root}/{folder}"
+            self.warehouse.path(folder)
             for partition, folders in sorted(self.folders.get(name, {}).items())
             if partitions is None or partition in partitions
             for folder in folders
@@ -163,8 +166,8 @@ class Draft(Version):
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> list[str]:
         """Drop ``partitions`` from the table, add ``rows``, and return the folders that they went to."""
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        path = f"{self.warehouse.root}/{folder}"
+        folder = _new_folder(table.name)
+        path = self.warehouse.path(folder)
         self.warehouse.write_folder(table, rows, path)
         if table.partition is None:
             written = {WHOLE_TABLE: folder}
@@ -174,12 +177,18 @@ class Draft(Version):
 
         kept = {part: old for part, old in self.folders.get(table.name, {}).items() if part not in partitions}
         self.folders[table.name] = kept | {part: [*kept.get(part, []), new] for part, new in written.items()}
-        return [f"{self.warehouse.root}/{new}" for new in written.values()]
+        return [self.warehouse.path(new) for new in written.values()]
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.replace(table, rows, self.partitions(table))
 
+    def overwrite_with(self, name: str, write: Callable[[str], None]) -> None:
+        """Make whatever ``write`` puts at a new path the whole table, for formats other than Parquet."""
+        folder = _new_folder(name)
+        write(self.warehouse.path(folder))
+        self.folders[name] = {WHOLE_TABLE: [folder]}
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored."""
         return self._scan(table, self.replace(table, rows, partitions=()))
@@ -204,7 +213,7 @@ class Draft(Version):
         rewritten once in ``MAX_LAYERS`` batches.
         """
         # A layer is short-lived, so its sorting is left to the compaction.
-        layer = dataclasses.replace(table, layout=Layout.AS_COMPUTED) if table.layout is Layout.SORTED else table
+        layer = replace(table, layout=Layout.AS_COMPUTED) if table.layout is Layout.SORTED else table
         self.append(layer, table.winners(rows))
         self.compact(table, MAX_LAYERS)
 
@@ -220,9 +229,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifests = ControlFolder(spark, f"{self.root}/_versions")
+        self._manifests = ControlFolder(spark, self.path("_versions"))
         self._seen = max((int(name.removesuffix(".json")) for name in self._manifests.names()), default=0)
 
+    def path(self, folder: str) -> str:
+        """The full path of a folder of the warehouse."""
+        return f"{self.root}/{folder}"
+
     @staticmethod
     def _manifest_name(number: int) -> str:
         return f"{number:010d}.json"
@@ -254,12 +267,13 @@ class Warehouse:
 
         Ask while no run is active, and leave them long enough for readers of older versions to finish.
         """
-        tables = self.latest().folders
-        used = {"/".join(f.split("/")[:2]) for parts in tables.values() for fs in parts.values() for f in fs}
-        written = [
-            f"{name}/{write}" for name in tables for write in ControlFolder(self.spark, f"{self.root}/{name}").names()
-        ]
-        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+        version = self.latest()
+        unused = []
+        for name in version.folders:
+            used = version.locations(name)
+            writes = [self.path(f"{name}/{write}") for write in ControlFolder(self.spark, self.path(name)).names()]
+            unused += [write for write in writes if not any(location.startswith(write) for location in used)]
+        return unused
 
     def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
         """Write rows of a table to a new folder."""

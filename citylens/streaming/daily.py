@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citylens import schemas
+from citylens.functions.dates import SECONDS_PER_DAY
 from citylens.model import daily
 from citylens.model.daily import FROM_HISTORY, FROM_SNAPSHOT, REVISION_ORDER
 from citylens.operators.reconcile import has_key
@@ -25,6 +26,8 @@ LATEST_SNAPSHOTS = Table(
     partition="trunc(date_donnees, 'month')",
     precedence=("seq",),
 )
+
+# Archive days are partitioned by year. Snapshot days, which each batch decides again, are kept by month.
 _UNIFIED_DAILY = Table(
     "unified_daily",
     schemas.DAYS,
@@ -36,16 +39,18 @@ _UNIFIED_DAILY = Table(
 )
 
 
-def _fold_readings(draft: Draft, readings: DataFrame) -> list[str]:
-    """Update the snapshots and return the months that the new ones, or those they supersede, fall in."""
+def _fold_readings(draft: Draft, readings: DataFrame) -> dict[str, int]:
+    """Update the snapshots. Returns the months that new or superseded ones fall in, with their first seconds."""
     stored = draft.read(LATEST_SNAPSHOTS, draft.touched(LATEST_SNAPSHOTS, readings))
     challenged = stored.join(readings.select(*SNAPSHOT_KEY).distinct(), list(SNAPSHOT_KEY), "left_semi")
+    first_second = F.unix_date(F.trunc("date", "month")).cast("long") * SECONDS_PER_DAY
+    days = daily.conform_snapshots(challenged.unionByName(readings))
     months, _ = concurrently(
         draft.spark,
-        lambda: _UNIFIED_DAILY.partitions_of(daily.conform_snapshots(challenged.unionByName(readings))),
+        days.select(F.expr(_UNIFIED_DAILY.partition), first_second).distinct().collect,
         lambda: draft.keep_best(LATEST_SNAPSHOTS, readings),
     )
-    return months
+    return dict(months)
 
 
 def _fold(draft: Draft, batch: DataFrame) -> None:
@@ -58,8 +63,9 @@ def _fold(draft: Draft, batch: DataFrame) -> None:
         lambda: quarantine_readings(draft, readings),
         lambda: quarantine_history_rows(draft, history_rows),
     )
-    winners = daily.snapshot_days(draft.read(LATEST_SNAPSHOTS))
-    draft.replace(_UNIFIED_DAILY, winners.where(F.expr(_UNIFIED_DAILY.partition).isin(months)), months)
+    recent = draft.read(LATEST_SNAPSHOTS).where(F.col("timestamp_donnees") >= min(months.values(), default=0))
+    winners = daily.snapshot_days(recent).where(F.expr(_UNIFIED_DAILY.partition).isin(list(months)))
+    draft.replace(_UNIFIED_DAILY, winners, months.keys())
 
 
 def stream_daily_fact(

@@ -4,15 +4,16 @@ A revision can come at any time, so no watermark could ever release the state of
 history itself, and it lives in the warehouse rather than in the executors' state stores.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citylens.analytics.dashboard import days_above
-from citylens.analytics.statistics import city_statistics
+from citylens.analytics.statistics import EXTREMES
+from citylens.functions.climate import stability_scores
 from citylens.operators.reconcile import finite_measures, has_key
 from citylens.plans.quarantine import quarantine_history_rows
-from citylens.schemas import DAY_KEY, LONG, TEXT, doubles, struct
+from citylens.schemas import DAY_KEY, DOUBLE, INT, LONG, TEXT, doubles, struct
 from citylens.session import concurrently
 from citylens.sources.warehouse import Draft, Layout, Table, Warehouse
 from citylens.streaming.sink import fold_into
@@ -31,9 +32,19 @@ CITY_STABILITY = Table(
     lineage=struct(version=LONG),
 )
 
+# What each year contributes to its city's score, so that a batch never reads the years that it leaves alone.
+_MOMENTS = struct(n=LONG, mean=DOUBLE, variance=DOUBLE)
+_CITY_YEARS = Table(
+    "city_year_moments",
+    struct(ville=TEXT, annee=INT, n_days=LONG, rainy_days=LONG, temp_max=_MOMENTS, temp_min=_MOMENTS),
+    key=("ville", "annee"),
+    layout=Layout.AS_COMPUTED,
+    precedence=("version",),
+    lineage=struct(version=LONG),
+)
+
 
-def fold_history(draft: Draft, rows: DataFrame) -> None:
-    """Let each day of ``historical_global`` take a newer revision from ``rows``; quarantine keyless ones."""
+def _fold_history(draft: Draft, rows: DataFrame) -> None:
     concurrently(
         draft.spark,
         lambda: draft.keep_best(HISTORICAL_GLOBAL, finite_measures(rows.where(has_key(DAY_KEY)))),
@@ -43,16 +54,59 @@ def fold_history(draft: Draft, rows: DataFrame) -> None:
 
 def stream_history_upsert(warehouse: Warehouse, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``historical_global`` at the newest revision of every day, however late it arrives."""
-    return fold_into(warehouse, "history_upsert", rows, fold_history, interval)
+    return fold_into(warehouse, "history_upsert", rows, _fold_history, interval)
 
 
-def stream_city_stability(warehouse: Warehouse, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the history current and score again the cities that each batch touches."""
+def _year_moments(days: DataFrame) -> DataFrame:
+    moments = [
+        F.struct(F.count(name).alias("n"), F.avg(name).alias("mean"), F.var_pop(name).alias("variance")).alias(name)
+        for name in EXTREMES
+    ]
+    return days.groupBy("ville", F.year("date").alias("annee")).agg(
+        F.count("*").alias("n_days"), days_above("precipitation").alias("rainy_days"), *moments
+    )
+
+
+def _scores(years: DataFrame) -> DataFrame:
+    """A city's scatter is that within its years plus that of the years around its overall mean."""
+    city = Window.partitionBy("ville")
+
+    def scatter(name: str) -> Column:
+        n, mean, variance = (F.col(name)[moment] for moment in _MOMENTS.names)
+        overall = F.try_divide(F.sum(n * mean).over(city), F.sum(n).over(city))
+        return n * (variance + (mean - overall) ** 2)
 
-    def fold(draft: Draft, batch: DataFrame) -> None:
-        fold_history(draft, batch)
-        days = draft.read(HISTORICAL_GLOBAL).join(batch.select("ville").distinct(), "ville", "left_semi")
-        scores = city_statistics(finite_measures(days), days_above("precipitation").alias("rainy_days"))
-        draft.keep_best(CITY_STABILITY, scores.withColumn("version", F.lit(draft.number).cast("long")))
+    def deviation(name: str) -> Column:
+        return F.sqrt(F.try_divide(F.sum(f"{name}_scatter"), F.sum(f"{name}.n") - 1))
 
-    return fold_into(warehouse, "city_stability", rows, fold, interval)
+    return (
+        years.withColumns({f"{name}_scatter": scatter(name) for name in EXTREMES})
+        .groupBy("ville")
+        .agg(
+            F.sum("n_days").alias("n_days"),
+            F.sum("rainy_days").alias("rainy_days"),
+            *[deviation(name).alias(f"{name}_std") for name in EXTREMES],
+        )
+        .withColumns(stability_scores())
+    )
+
+
+def _fold_scores(draft: Draft, rows: DataFrame) -> None:
+    years, _ = concurrently(
+        draft.spark, lambda: HISTORICAL_GLOBAL.partitions_of(rows), lambda: _fold_history(draft, rows)
+    )
+    # The first batch also scores whatever history the warehouse held before the job began.
+    is_first = not draft.has(_CITY_YEARS.name)
+
+    def of_touched_cities(table: DataFrame) -> DataFrame:
+        return table if is_first else table.join(rows.select("ville").distinct(), "ville", "left_semi")
+
+    version = F.lit(draft.number).cast("long")
+    days = finite_measures(of_touched_cities(draft.read(HISTORICAL_GLOBAL, None if is_first else years)))
+    draft.keep_best(_CITY_YEARS, _year_moments(days).withColumn("version", version))
+    draft.keep_best(CITY_STABILITY, _scores(of_touched_cities(draft.read(_CITY_YEARS))).withColumn("version", version))
+
+
+def stream_city_stability(warehouse: Warehouse, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep the history current and score again the cities that each batch touches."""
+    return fold_into(warehouse, "city_stability", rows, _fold_scores, interval)

@@ -13,8 +13,12 @@ from citylens.session import concurrently
 from citylens.sources.control_files import ControlFolder
 from citylens.sources.folders import WHOLE_FILES, named_texts, small_file_session, write_files
 
-# By default Spark ignores a file that is stamped a week before the newest one. Nothing is too late here.
-_ANY_AGE = "36500d"
+_SOURCE_OPTIONS = {
+    # By default Spark ignores a file that is stamped a week before the newest one. Nothing is too late here.
+    "maxFileAge": "36500d",
+    # A long backlog is worked off in several batches, each of which survives a later failure.
+    "maxFilesPerTrigger": 100_000,
+}
 
 
 class ParquetInbox:
@@ -23,7 +27,7 @@ class ParquetInbox:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self.folder = folder
         ControlFolder(spark, folder).create()
-        self.stream = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE).parquet(folder)
+        self.stream = spark.readStream.schema(schema).options(**_SOURCE_OPTIONS).parquet(folder)
 
     def deliver(self, rows: DataFrame) -> None:
         """Let ``rows`` arrive."""
@@ -36,7 +40,7 @@ class TextInbox:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         ControlFolder(spark, folder).create()
-        reader = small_file_session(spark).readStream.option("maxFileAge", _ANY_AGE)
+        reader = small_file_session(spark).readStream.options(**_SOURCE_OPTIONS)
         self.stream = named_texts(reader.load(folder, "binaryFile", WHOLE_FILES))
 
     def deliver(self, rows: DataFrame) -> None:

@@ -27,7 +27,7 @@ def fold_into(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", warehouse.path(f"_streams/{name}"))
         .trigger(**trigger)
         .foreachBatch(publish)
         .start()

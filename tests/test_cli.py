@@ -52,3 +52,16 @@ def test_failures_end_with_a_message(warehouse, odd_data, monkeypatch):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=API_KEY_VARIABLE):
         citylens("refresh", "--live", "--data", odd_data, "--warehouse", warehouse.root)
+
+
+def test_watching_and_compacting(warehouse, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for ville in ("Bern", "Oslo"):
+        (inbox / f"2025-01-01_{ville}.csv").write_text(f"ville\n{ville}\n")
+        citylens("watch", "snapshots", "--inbox", inbox, "--warehouse", warehouse.root)
+    citylens("compact", "--warehouse", warehouse.root)
+
+    assert warehouse.read(tables.CURRENT_GLOBAL).count() == 2
+    assert len(warehouse.latest().locations("current_global")) == 1
+    assert capsys.readouterr().out.count("/current_global/") == 2

@@ -117,3 +117,13 @@ def test_restart_reads_only_new_files(spark, warehouse, tmp_path):
     assert values(warehouse.read(tables.CURRENT_GLOBAL), "pays") == [("NO",)]
     assert values(warehouse.read(tables.SKIPPED_FILES["current"]), "status") == [("ignored",), ("unreadable",)]
     assert values(warehouse.read(tables.REJECTED_RECORDS["current"]), "reason") == [("no ville",)]
+
+
+def test_scores_include_the_history_stored_before_the_stream(spark, warehouse, history_rows):
+    stored = [history_row(0, ville, "2020-01-01", temp_min=1.0) for ville in "ab"]
+    with warehouse.update() as draft:
+        draft.overwrite(tables.HISTORICAL_GLOBAL, frame(spark, schemas.HISTORY, stored))
+    for year, low in ((2021, 2.0), (2022, 3.0)):
+        stream = history_rows.send(history_row(year, "a", f"{year}-01-01", temp_min=low))
+        history.stream_city_stability(warehouse, stream).awaitTermination()
+    assert values(warehouse.read(history.CITY_STABILITY), "ville", "temp_min_std") == [("a", 1), ("b", None)]
