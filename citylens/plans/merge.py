@@ -65,7 +65,8 @@ def upsert_history(draft: Draft, history_rows: DataFrame) -> DataFrame:
         touched = draft.touched(table, history_rows)
         untouched = draft.read(table, draft.partitions(table) - set(touched))
         stored = draft.read_with_lineage(table, touched)
-        merged = stage(upsert_with_changes(stored, latest_history(history_rows), table.key))
+        incoming = finite_measures(table.winners(history_rows.where(has_key(table.key))))
+        merged = stage(upsert_with_changes(stored, incoming, table.key))
         draft.replace(table, merged, touched)
         return merged.drop(*table.lineage.names).unionByName(untouched.withColumn("change", F.lit(KEPT)))
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from citylens import tables
 from citylens.model import daily, star
-from citylens.operators.reconcile import descending
+from citylens.operators.reconcile import descending, has_key
 from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
-from citylens.session import concurrently
+from citylens.schemas import DAY_KEY
+from citylens.session import concurrently, materialise
 from citylens.sources.warehouse import Draft, Version, Warehouse
 from citylens.tables import DIM_CITY, DIM_CLIMATE, DIM_DATE, FACT
 
@@ -24,8 +25,11 @@ def write_star(
     undated = daily.without_key(snapshots.withColumn("date", daily.observation_day()), ["date"])
 
     def cities_then_fact() -> None:
-        draft.overwrite(DIM_CITY, star.city_dimension(keys, locations))
-        days = daily.unified_daily(snapshots, history, first_by)
+        days, _ = concurrently(
+            draft.spark,
+            lambda: daily.unified_daily(snapshots, history, first_by),
+            lambda: draft.overwrite(DIM_CITY, star.city_dimension(keys, locations)),
+        )
         draft.overwrite(FACT, star.with_star_keys(days, draft.read(DIM_CITY)))
 
     concurrently(
@@ -62,28 +66,38 @@ def build_star(
     return star_locations(draft)
 
 
+def _append_cities(draft: Draft, keys: DataFrame, locations: DataFrame) -> None:
+    known = draft.read(DIM_CITY)
+    last_id = known.agg(F.max("ville_id")).first()[0] or 0
+    # An anti join would be pushed below the distinct and shuffle every raw row by its city.
+    new = keys.select("ville").distinct().join(known, "ville", "left").where(F.isnull("ville_id"))
+    draft.append(DIM_CITY, star.city_dimension(new, locations, after=last_id))
+
+
+def _append_dates(draft: Draft, keys: DataFrame) -> list[str]:
+    """Add the new dates, and return the partitions of the fact that all the dates fall in."""
+    dates = materialise(star.date_dimension(keys))
+    draft.append_new(DIM_DATE, dates)
+    return FACT.partitions_of(dates)
+
+
 def load_history(warehouse: Warehouse, history_rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Upsert history into the published star and return the fact with ``ville`` and each row's ``change``.
 
     Known cities keep their ids and new ones continue the numbering. Untouched years are not rewritten.
     """
-    days = daily.conform_history(daily.bounded_per_city(history_rows), keep=daily.REVISION_ORDER)
+    keyed = history_rows.where(has_key(DAY_KEY))
     with warehouse.update() as draft:
-        known_cities, earlier_fact = draft.read(DIM_CITY), draft.read(FACT)
-
-        def cities_then_fact() -> None:
-            last_id = known_cities.agg(F.max("ville_id")).first()[0] or 0
-            names = days.select("ville").distinct().join(known_cities, "ville", "left")
-            draft.append(DIM_CITY, star.city_dimension(names.where(F.isnull("ville_id")), locations, last_id))
-            draft.upsert(FACT, star.with_star_keys(days, draft.read(DIM_CITY)), descending(*daily.REVISION_ORDER))
-
-        concurrently(
+        earlier_fact = draft.read(FACT)
+        days, years, *_ = concurrently(
             warehouse.spark,
-            cities_then_fact,
-            lambda: draft.append_new(DIM_DATE, star.date_dimension(days)),
+            lambda: daily.conform_history(daily.bounded_per_city(keyed), keep=daily.REVISION_ORDER),
+            lambda: _append_dates(draft, keyed),
+            lambda: _append_cities(draft, keyed, locations),
             lambda: draft.append_new(DIM_CLIMATE, star.climate_dimension(draft.spark)),
             lambda: quarantine_history_rows(draft, history_rows),
         )
+        draft.upsert(FACT, star.with_star_keys(days, draft.read(DIM_CITY)), descending(*daily.REVISION_ORDER), years)
     changes = star.fact_changes(earlier_fact, draft.read(FACT))
     return changes.join(draft.read(DIM_CITY).select("ville_id", "ville"), "ville_id")
 

@@ -198,12 +198,14 @@ class Draft(Version):
         known = self.read(table, self.touched(table, rows))
         return self.append(table, table.winners(rows).join(known, list(table.key), "left_anti"))
 
-    def upsert(self, table: Table, rows: DataFrame, order: Order = ()) -> None:
+    def upsert(self, table: Table, rows: DataFrame, order: Order = (), touched: list[str] | None = None) -> None:
         """Insert or replace by key, rewriting the touched partitions.
 
-        An incoming row always beats the stored one; ``order`` picks among incoming rows.
+        An incoming row always beats the stored one; ``order`` picks among incoming rows. A caller that
+        knows all the partitions of ``rows`` saves a pass over them by naming those as ``touched``.
         """
-        touched = self.touched(table, rows)
+        if touched is None:
+            touched = self.touched(table, rows)
         self.replace(table, upsert(self.read_with_lineage(table, touched), rows, table.key, order), touched)
 
     def keep_best(self, table: Table, rows: DataFrame) -> None:

@@ -152,8 +152,9 @@ def _files(draw: random.Random, names: list[str], header: list[str], fields: lis
     ]
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    draw = random.Random(1)
+def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """The rows of all nine input tables."""
+    draw = random.Random(seed)
     numbers = ["1.5", "-3", "2e1", "", "n/a", "NaN", "inf", "12,5", "7f"]
     snapshot_fields = {
         "pays": ["NA", "", " FR "],
