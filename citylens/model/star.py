@@ -9,6 +9,7 @@ from citylens.functions.climate import CLIMATE_CATEGORIES, amplitude
 from citylens.functions.dates import date_key, month_name, season, weekday_name
 from citylens.model.cities import with_location
 from citylens.operators.numbering import number_rows
+from citylens.operators.skew import join_lookup
 
 FACT_KEY = ("ville_id", "date_id")
 UNKNOWN_KEY = -1
@@ -55,7 +56,8 @@ def with_star_keys(days: DataFrame, cities: DataFrame) -> DataFrame:
 
 def weather_view(fact: DataFrame, cities: DataFrame, dates: DataFrame) -> DataFrame:
     """The fact with its city, its calendar fields and its amplitude, without unresolved cities."""
-    return fact.join(cities, "ville_id").join(dates, "date_id").withColumn("amplitude_thermique", amplitude())
+    placed = fact.join(cities, "ville_id")
+    return join_lookup(placed, dates, ["date_id"]).withColumn("amplitude_thermique", amplitude())
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:

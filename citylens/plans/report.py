@@ -3,15 +3,19 @@
 import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.analytics import profiles, rankings
 from citylens.operators.numbering import RANK_DECIMALS
+from citylens.operators.reconcile import top_per_key
 from citylens.plans.publish import read_view
 from citylens.session import concurrently, materialise
 from citylens.sources.warehouse import Version
 
+# The sign that sorts the best answer to a question first.
+_LOWEST, _HIGHEST = 1, -1
+
 
 @dataclass(frozen=True)
 class ClimateReport:
@@ -36,21 +40,25 @@ class ClimateReport:
         """For each question of the study, the leading cities with their ``place`` and deciding ``value``."""
         years = rankings.across_years(self.annual)
         questions = {
-            "fastest warming": (self.trend, "trend", F.desc),
-            "steadiest years": (years, "annual_std", F.asc),
-            "most stable": (self.stability, "temperature_std", F.asc),
-            "warmest": (self.heat, "heat", F.desc),
-            "widest daily range": (self.stability, "amplitude_mean", F.desc),
-            "most distinctive": (profiles.distinctiveness(self.profile), "distance", F.desc),
+            "fastest warming": (self.trend, "trend", _HIGHEST),
+            "steadiest years": (years, "annual_std", _LOWEST),
+            "most stable": (self.stability, "temperature_std", _LOWEST),
+            "warmest": (self.heat, "heat", _HIGHEST),
+            "widest daily range": (self.stability, "amplitude_mean", _HIGHEST),
+            "most distinctive": (profiles.distinctiveness(self.profile), "distance", _HIGHEST),
         }
-        answers = []
-        for question, (cities, measure, direction) in questions.items():
-            order = [direction(F.round("value", RANK_DECIMALS)), "ville"]
-            measured = cities.select("ville", F.col(measure).alias("value")).where(F.isnotnull("value"))
-            place = F.row_number().over(Window.orderBy(order)).alias("place")
-            leaders = measured.orderBy(order).limit(n_cities)
-            answers.append(leaders.select(F.lit(question).alias("question"), place, "ville", "value"))
-        return functools.reduce(DataFrame.union, answers)
+        candidates = [
+            cities.where(F.isnotnull(measure)).select(
+                F.lit(question).alias("question"),
+                "ville",
+                F.col(measure).alias("value"),
+                (sign * F.round(measure, RANK_DECIMALS)).alias("standing"),
+            )
+            for question, (cities, measure, sign) in questions.items()
+        ]
+        everything = functools.reduce(DataFrame.union, candidates)
+        leaders = top_per_key(everything, ["question"], ["standing", "ville"], n_cities, "place")
+        return leaders.select("question", "place", "ville", "value")
 
 
 def study(days: DataFrame) -> ClimateReport:

@@ -8,6 +8,7 @@ from citylens.model import cities, requests
 from citylens.plans import extract
 from citylens.plans.fetch import fetch_payloads
 from citylens.queries import inputs
+from citylens.session import spread
 from citylens.sources.dataset import load
 from citylens.sources.responses import parse_archive, parse_current, rejected
 from citylens.sources.services import RecordedTransport
@@ -59,17 +60,17 @@ def fetch_recorded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined current-weather responses and why each cannot become a snapshot."""
-    return _quarantined(parse_current(load(spark, data_dir, "current_responses")), tables.REJECTED_CURRENT)
+    return _quarantined(parse_current(spread(load(spark, data_dir, "current_responses"))), tables.REJECTED_CURRENT)
 
 
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined archive responses and why each was dropped whole."""
-    return _quarantined(parse_archive(load(spark, data_dir, "archive_responses")), tables.REJECTED_ARCHIVE)
+    return _quarantined(parse_archive(spread(load(spark, data_dir, "archive_responses"))), tables.REJECTED_ARCHIVE)
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's extraction went, per service."""
-    return quality.ingest_summary(*_logs(spark, data_dir))
+    return quality.ingest_summary(*map(spread, _logs(spark, data_dir)))
 
 
 def extract_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from citylens import schemas, tables
 from citylens.model import daily, star
 from citylens.plans import publish, report, validate
 from citylens.queries import inputs
-from citylens.session import concurrently, no_rows, stage
+from citylens.session import concurrently, materialise, no_rows
 from citylens.sources.csv_export import export_csv, read_export
 from citylens.sources.dataset import load
 from citylens.sources.warehouse import Version
@@ -64,7 +64,7 @@ def weather_view(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: inputs.days(spark, data_dir),
         lambda: dim_city(spark, data_dir),
-        lambda: stage(dim_date(spark, data_dir)),
+        lambda: materialise(dim_date(spark, data_dir)),
     )
     fact = star.with_star_keys(days, cities).select(schemas.FACT.names)
     return star.weather_view(fact, cities, dates).select(

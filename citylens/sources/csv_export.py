@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType, TimestampNTZType
 
 from citylens.session import concurrently
 from citylens.sources.warehouse import Warehouse
@@ -18,7 +18,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 # Left to guess the line ending, the reader would also rewrite those inside fields.
@@ -28,18 +28,22 @@ LINE_END = "\n"
 RECORDS_PER_FILE = 1_000_000
 
 
-def _blank_missing(rows: DataFrame) -> DataFrame:
-    blanked = {}
+def _as_written(rows: DataFrame) -> DataFrame:
+    """Missing values become null, and clock times lose a fraction that is zero."""
+    written = {}
     for field in rows.schema:
+        value = F.col(field.name)
         if isinstance(field.dataType, (DoubleType, FloatType)):
-            blanked[field.name] = F.when(~F.isnan(field.name), F.col(field.name))
+            written[field.name] = F.when(~F.isnan(value), value)
         elif isinstance(field.dataType, StringType):
-            blanked[field.name] = F.nullif(F.col(field.name), F.lit(""))
-    return rows.withColumns(blanked)
+            written[field.name] = F.when(value != "", value)
+        elif isinstance(field.dataType, TimestampNTZType):
+            written[field.name] = value.cast("string")
+    return rows.withColumns(written)
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    _blank_missing(rows).write.options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    _as_written(rows).write.options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def export_csv(target: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, str]:
@@ -59,8 +63,7 @@ def export_csv(target: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str,
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read a CSV table. A header or a value that does not fit ``schema`` fails the job."""
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    lenient = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
-    return spark.read.options(**DIALECT | strict | lenient | options).schema(schema).csv(path)
+    return spark.read.options(**DIALECT | strict | options).schema(schema).csv(path)
 
 
 def read_export(target: Warehouse, name: str, schema: StructType) -> DataFrame:

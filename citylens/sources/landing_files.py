@@ -75,9 +75,10 @@ def split_files(texts: DataFrame) -> DataFrame:
         .when(header.isNull(), "the file has no header")
         .when(F.exists("lines", lambda line: F.size(line) != F.size(header)), "a record misfits the header")
     )
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     sound = F.isnull("problem")
     return (
-        texts.withColumn("content", F.ltrim(content, F.lit(_BYTE_ORDER_MARK)))
+        texts.withColumn("content", unmarked)
         .withColumn("lines", once(F.transform(F.regexp_extract_all(content, F.lit(_RECORD), 0), _fields)))
         .withColumn("problem", problem)
         .select(

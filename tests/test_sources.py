@@ -93,7 +93,7 @@ def test_damaged_files_are_ruled_out_whole(spark):
 
 
 def test_byte_order_mark_does_not_hide_the_first_column(spark):
-    records = typed_records(split(spark, '﻿"ville",neige\nOslo,2'), HISTORY_FILES)
+    records = typed_records(split(spark, '\ufeff"ville",neige\nOslo,2'), HISTORY_FILES)
     assert values(records, "ville", "neige") == [("Oslo", 2)]
 
 
@@ -186,3 +186,9 @@ def test_http_transport_tells_statuses_from_timeouts(monkeypatch):
     assert transport.send(request) == (429, None)
     with pytest.raises(TimeoutError):
         transport.send(request)
+
+
+def test_http_transport_runs_on_executors_and_keeps_its_key_out_of_errors(spark):
+    transport = HttpTransport("made-up-key", {CURRENT: "no-scheme"})
+    requests = spark.sql("SELECT 'current' AS source, 'Oslo' AS ville, 1 AS timeout_s, 'q=Oslo' AS query_string")
+    assert services.fetch(requests, transport).first() == ("current", "Oslo", "error", None, None, "ValueError")
