@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 
 from citylens import schemas, tables
 from citylens.operators.reconcile import descending, has_key
+from citylens.plans.extract import extract_current, extract_history, rebuild_history
 from citylens.plans.fetch import as_responses, fetch_payloads
 from citylens.plans.merge import merge_and_analyse
-from citylens.plans.publish import star_locations, write_merged_star
+from citylens.plans.publish import load_history, star_locations, write_merged_star
 from citylens.plans.refresh import DailyInputs, daily_refresh
 from citylens.plans.report import climate_report
 from citylens.plans.validate import InvalidOutput, validate_outputs
@@ -26,7 +27,7 @@ from citylens.sources.services import ARCHIVE, CURRENT, FREE_TIER_RATES, HttpTra
 from citylens.sources.warehouse import Warehouse
 from citylens.streaming.history import stream_history_upsert
 from citylens.streaming.inbox import ParquetInbox, TextInbox
-from citylens.streaming.landing import stream_merge_current
+from citylens.streaming.landing import list_empty_files, stream_merge_current
 
 API_KEY_VARIABLE = "CITYLENS_API_KEY"
 EXPORTED_TABLES = (tables.CURRENT_GLOBAL, tables.HISTORICAL_GLOBAL, tables.CLIMATE_ANALYSIS, *tables.STAR)
@@ -56,6 +57,17 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_locations(daily_refresh(Warehouse(spark, args.warehouse), inputs, args.run_time))
 
 
+def extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the data folder's responses and deliver them as CSV landing files."""
+    warehouse, inputs = Warehouse(spark, args.warehouse), DailyInputs.from_folder(spark, args.data)
+    listed = inputs.city_list, inputs.city_locations
+    with exclusive_run(warehouse), warehouse.update() as draft:
+        current = extract_current(draft, inputs.current_responses, args.current_folder)
+        history = extract_history(draft, inputs.archive_responses, *listed, args.history_folder)
+    if not (current.succeeded and history.succeeded):
+        sys.exit("a service gave no usable response for any city")
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge two folders of CSV landing files and rebuild the analysis table."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -72,15 +84,24 @@ def import_history(spark: SparkSession, args: argparse.Namespace) -> None:
         draft.upsert(tables.HISTORICAL_GLOBAL, history, descending("date_import"))
 
 
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the accumulated history by what the data folder's archive responses hold."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with exclusive_run(warehouse), warehouse.update() as draft:
+        rebuild_history(draft, load(spark, args.data, "archive_responses"))
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold newly arrived history rows (Parquet) or snapshot files (CSV) into their merged table."""
     warehouse = Warehouse(spark, args.warehouse)
-    if args.feed == "history":
-        job, inbox = stream_history_upsert, ParquetInbox(spark, args.inbox, schemas.HISTORY_ROWS)
-    else:
-        job, inbox = stream_merge_current, TextInbox(spark, args.inbox)
     with exclusive_run(warehouse):
-        job(warehouse, inbox.stream, args.interval).awaitTermination()
+        if args.feed == "history":
+            rows = ParquetInbox(spark, args.inbox, schemas.HISTORY_ROWS).stream
+            stream_history_upsert(warehouse, rows, args.interval).awaitTermination()
+        else:
+            texts = TextInbox(spark, args.inbox).stream
+            list_empty_files(warehouse, args.inbox)
+            stream_merge_current(warehouse, texts, args.interval).awaitTermination()
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,6 +123,14 @@ def star(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_locations(star_locations(draft))
 
 
+def load_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the data folder's history rows into the published star, keeping its city ids."""
+    warehouse = Warehouse(spark, args.warehouse)
+    rows, locations = load(spark, args.data, "history_rows"), load(spark, args.data, "city_locations")
+    with exclusive_run(warehouse):
+        load_history(warehouse, rows, locations).groupBy("change").count().show()
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail unless all four star tables exist and have rows."""
     validate_outputs(Warehouse(spark, args.warehouse).latest(), strict=True).show()
@@ -155,11 +184,14 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         refresh: ["--data", "--warehouse", "--run-time", "--live", "--current-rate", "--archive-rate"],
+        extract: ["--data", "--current-folder", "--history-folder", "--warehouse"],
         merge: ["--current-folder", "--history-folder", "--warehouse", "--run-time"],
         import_history: ["--csv", "--warehouse"],
+        rebuild: ["--data", "--warehouse"],
         watch: ["feed", "--inbox", "--warehouse", "--interval"],
         compact: ["--warehouse"],
         star: ["--data", "--warehouse"],
+        load_star: ["--data", "--warehouse"],
         validate: ["--warehouse"],
         report: ["--warehouse", "--out"],
         export: ["--warehouse", "--out"],

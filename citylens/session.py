@@ -1,5 +1,6 @@
 """The Spark session and what jobs need from it: shared scratch space, lineage cuts, parallel actions."""
 
+import atexit
 import functools
 import tempfile
 import uuid
@@ -32,8 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @functools.cache
-def _private_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="citylens-", ignore_cleanup_errors=True)
+def _private_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="citylens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _private_folder().name
+    return _private_folder()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -10,11 +10,12 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType, Tim
 from citylens.session import concurrently
 from citylens.sources.warehouse import Warehouse
 
-# RFC 4180 in UTF-8. Spark's defaults would trim text, escape with backslashes and drop microseconds.
+# RFC 4180 in UTF-8. Spark's defaults would trim text, escape with backslashes, and drop NULs and microseconds.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",

@@ -6,7 +6,9 @@ import pytest
 from citylens import schemas, tables
 from citylens.cli import API_KEY_VARIABLE, main
 from citylens.sources.csv_export import read_export
+from citylens.sources.dataset import load
 from citylens.sources.warehouse import Warehouse
+from tests.support import assert_same_table, defined
 
 
 def citylens(*arguments):
@@ -30,15 +32,22 @@ def test_daily_use(spark, warehouse, odd_data, tmp_path):
     assert "Oslo" in set(overview.ville) and len(overview) == warehouse.read(tables.DIM_CITY).count()
 
 
-def test_landing_files_to_star(warehouse, odd_data, tmp_path):
-    folder = tmp_path / "landing"
-    folder.mkdir()
-    (folder / "2025-01-01_Oslo.csv").write_text("ville,timestamp_donnees\nOslo,0\n")
-    (folder / "oslo_historical.csv").write_text("ville,date\nOslo,2025-01-01\n")
+def test_stage_by_stage_through_csv_files_equals_the_daily_job(warehouse, odd_data, tmp_path):
+    where = "--warehouse", warehouse.root
+    folders = "--current-folder", tmp_path / "current", "--history-folder", tmp_path / "historical"
+    citylens("extract", "--data", odd_data, *folders, *where)
+    with warehouse.update() as draft:
+        draft.overwrite(tables.HISTORICAL_GLOBAL, load(warehouse.spark, str(odd_data), "history_store"))
+    citylens("merge", *folders, *where)
+    citylens("star", "--data", odd_data, *where)
+    assert_same_table(warehouse.read(tables.FACT).toArrow(), defined("daily_refresh", odd_data))
 
-    citylens("merge", "--current-folder", folder, "--history-folder", folder, "--warehouse", warehouse.root)
-    citylens("star", "--data", odd_data, "--warehouse", warehouse.root)
-    assert warehouse.read(tables.FACT).count() == 2
+
+def test_rebuilding_and_loading(warehouse, odd_data, capsys):
+    for command in ("rebuild", "star", "load-star"):
+        citylens(command, "--data", odd_data, "--warehouse", warehouse.root)
+    assert warehouse.read(tables.HISTORICAL_GLOBAL).count() == len(defined("history_rebuild", odd_data))
+    assert "inserted" in capsys.readouterr().out
 
 
 def test_query_writes_parquet(spark, odd_data, tmp_path):

@@ -14,7 +14,18 @@ from citylens.plans.refresh import DailyInputs, daily_refresh
 from citylens.plans.validate import InvalidOutput, validate_outputs
 from citylens.queries.inputs import warehouse_with_history
 from citylens.sources.lock import RunInProgress, exclusive_run
-from tests.support import archive_body, clock, current_body, day, frame, history_row, reading, response, values
+from tests.support import (
+    archive_body,
+    clock,
+    current_body,
+    day,
+    frame,
+    history_row,
+    reading,
+    response,
+    settings,
+    values,
+)
 
 RUN_TIME = clock("2025-09-01")
 
@@ -69,19 +80,20 @@ def test_empty_extract_of_another_spelling_replaces_the_slug(spark, warehouse, i
     assert values(draft.read(tables.REJECTED_DAYS), "day_index", "reason") == [(1, '"never" is not a date')]
 
 
-def test_landing_files_merge_to_the_tables_of_the_daily_job(spark, warehouse, odd_data, folders):
-    inputs = DailyInputs.from_folder(spark, str(odd_data))
-    daily_refresh(warehouse, inputs, RUN_TIME)
-    direct = warehouse.latest()
+def test_stray_file_is_never_opened(spark, warehouse, folders):
+    (folders[0] / "2025-01-01_Oslo.csv").write_text("ville\nOslo")
+    (folders[0] / "backup.tar").write_text("too large to read" * 10)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}), warehouse.update() as draft:
+        merge.merge_current(draft, str(folders[0]))
+    assert values(draft.read(tables.SKIPPED_FILES["current"]), "file_name") == [("backup.tar",)]
+
 
-    current, historical = map(str, folders)
+def test_city_with_a_very_long_name_gets_a_landing_file(spark, warehouse, folders):
+    responses = frame(spark, schemas.RESPONSES, [response(1, "雪" * 100, current_body())])
     with warehouse.update() as draft:
-        draft.folders.clear()
-        extract.extract_current(draft, inputs.current_responses, current)
-        extract.extract_history(draft, inputs.archive_responses, inputs.city_list, inputs.city_locations, historical)
-    merge.merge_and_analyse(warehouse, current, historical, RUN_TIME)
-    for table in (tables.CURRENT_GLOBAL, tables.HISTORICAL_GLOBAL):
-        assert values(warehouse.read(table)) == values(direct.read(table)) != []
+        extract.extract_current(draft, responses, str(folders[0]))
+        merge.merge_current(draft, str(folders[0]))
+    assert values(draft.read(tables.CURRENT_GLOBAL)) == values(draft.read(tables.CURRENT_LANDING)) != []
 
 
 def test_merge_lists_what_it_left_out_and_can_be_repeated(warehouse, folders):

@@ -2,8 +2,10 @@
 
 import csv
 import io
+import itertools
 import json
 import math
+import re
 import time
 import urllib.error
 import urllib.request
@@ -19,7 +21,13 @@ from citylens import schemas
 from citylens.plans.fetch import as_responses, fetch_payloads
 from citylens.sources import services
 from citylens.sources.csv_export import export_csv, read_export
-from citylens.sources.landing_files import HISTORY_FILES, split_files, typed_records
+from citylens.sources.landing_files import (
+    HISTORY_FILES,
+    SNAPSHOT_FILES,
+    render_snapshot_files,
+    split_files,
+    typed_records,
+)
 from citylens.sources.responses import archive_days, parse_archive, parse_current
 from citylens.sources.services import ARCHIVE, CURRENT, HttpTransport
 from citylens.sources.warehouse import Warehouse
@@ -29,13 +37,17 @@ from tests.support import archive_body, clock, current_body, day, frame, reading
 AWKWARD_TEXT = st.text('a,"\r\n \\é#', max_size=6)
 
 
+def all_texts(alphabet, longest):
+    return ["".join(text) for n in range(1, longest + 1) for text in itertools.product(alphabet, repeat=n)]
+
+
 def judged(spark, parse, *bodies):
     log = [response(number, "Oslo", body) for number, body in enumerate(bodies)]
     return parse(frame(spark, schemas.RESPONSES, log)).orderBy("response_id")
 
 
 def split(spark, *contents):
-    files = [{"file_name": f"{number:03d}", "content": content} for number, content in enumerate(contents)]
+    files = [{"file_name": f"{number:06d}", "content": content} for number, content in enumerate(contents)]
     return split_files(frame(spark, schemas.PACKED_FILES, files)).orderBy("file_name")
 
 
@@ -52,6 +64,24 @@ def test_only_one_whole_json_object_is_accepted(spark):
     assert causes == [None] + ["syntax"] * len(broken)
 
 
+def test_damaged_json_is_judged_as_the_json_module_judges_it(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    sound = current_body()
+    bodies = [
+        sound[:at] + stray + sound[at + dropped :]
+        for at in range(len(sound) + 1)
+        for stray in ["", *'{}[]",:\\\'0-.e \n\x00']
+        for dropped in (0, 1)
+    ]
+    causes = [row.cause for row in judged(spark, parse_current, *bodies).select("cause").collect()]
+    assert [body for body, cause in zip(bodies, causes) if is_object(body) == (cause == "syntax")] == []
+
+
 def test_last_value_of_a_repeated_key_counts(spark):
     row = judged(spark, parse_current, current_body(None)[:-1] + ', "dt": 5}').first()
     assert (row.cause, row.timestamp_donnees, row.temperature, row.temp_min) == (None, 5, None, 19)
@@ -80,6 +110,25 @@ def test_files_are_split_as_the_csv_module_wrote_them(spark, files):
     assert [[row.header, *row.records] for row in split(spark, *contents).collect()] == files
 
 
+def test_every_short_text_is_judged_by_the_grammar_of_rfc_4180(spark):
+    field = r'("([^"]|"")*"|[^",\n]*)'
+    grammar = re.compile(rf"{field}([,\n]{field})*")
+    contents = all_texts('a",\n', 6)
+    for content, row in zip(contents, split(spark, *contents).collect(), strict=True):
+        lines = [line for line in csv.reader(io.StringIO(content)) if line]
+        if grammar.fullmatch(content) and len({len(line) for line in lines}) == 1:
+            assert [row.header, *row.records] == lines
+        else:
+            assert row.problem, content
+
+
+def test_rendered_landing_files_read_back_unchanged(spark):
+    texts = all_texts('a",\r\n\x00\\ #', 3)
+    snapshots = frame(spark, schemas.SNAPSHOTS, [reading(0, text, "2025-08-31", conditions=text) for text in texts])
+    records = typed_records(split_files(render_snapshot_files(snapshots)), SNAPSHOT_FILES)
+    assert values(records, *snapshots.columns) == values(snapshots)
+
+
 def test_long_quoted_files_do_not_exhaust_the_stack(spark):
     content = "a,b\n" + '"x""y",1\n' * 50_000 + '"' + 'z""\n' * 100_000 + '",2'
     assert split(spark, content).selectExpr("problem", "size(records)").first() == (None, 50_001)
@@ -112,6 +161,12 @@ def test_csv_export_loses_nothing(spark, tmp_path_factory, cells):
     assert read_export(target, "cells", schema).toArrow().to_pylist() == expected
 
 
+def test_csv_export_keeps_every_short_awkward_text(spark, warehouse):
+    texts = spark.createDataFrame([(text, text) for text in all_texts('a",\r\n\x00\\ #', 4)], "a string, b string")
+    export_csv(warehouse, {"texts": texts})
+    assert values(read_export(warehouse, "texts", texts.schema)) == values(texts)
+
+
 def test_export_takes_the_place_of_the_earlier_one(spark, warehouse):
     for seq in (1, 2):
         export_csv(warehouse, {"readings": frame(spark, schemas.READINGS, [reading(seq, "Oslo", "2025-08-31")])})
