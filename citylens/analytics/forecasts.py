@@ -7,6 +7,7 @@ its own past, so cities unseen in training need no special case.
 import datetime as dt
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,10 @@ log = logging.getLogger(__name__)
 # Differences beyond this many degrees come from faulty readings, and weigh only this much in a fit.
 MAX_SWING = 15.0
 
+# How much history before the first test day the features of the test days are given.
+TEMPERATURE_MEMORY = dt.timedelta(days=45)
+RAIN_MEMORY = dt.timedelta(days=365)
+
 # A city's usual daily range is taken over this period; without history there, it is this many degrees.
 RANGE_PERIOD = dt.timedelta(days=90)
 USUAL_AMPLITUDE = 9.0
@@ -38,11 +43,21 @@ class Backtest:
 
 
 def _backtest(what: str, predictions: DataFrame, model_loss: Column, baseline_loss: Column) -> Backtest:
+    predictions = stage(predictions)
     errors = predictions.agg(F.avg(model_loss), F.avg(baseline_loss)).first()
     log.info("%s: model %s, baseline %s", what, *errors)
     return Backtest(predictions, *errors)
 
 
+def _split(
+    history: DataFrame, examples: Callable[[DataFrame], DataFrame], test_from: dt.date, memory: dt.timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """Training and test examples. Each side reads only its own dates, so the examples are never stored."""
+    date = F.col("date")
+    test = examples(history.where(date >= test_from - memory)).where(date >= test_from)
+    return examples(history.where(date < test_from)), test
+
+
 def _clipped(value: Column, low: float = -MAX_SWING, high: float = MAX_SWING) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
@@ -61,13 +76,8 @@ def _follows_a_day() -> Column:
     return (F.datediff("date", _earlier("date")) == 1).alias("follows")
 
 
-def forecast_next_day(history: DataFrame, test_from: dt.date) -> Backtest:
-    """Forecast each day's temperature from earlier days. The baseline is yesterday's temperature.
-
-    The forecast starts from yesterday, or from the median of the last three days if yesterday was a
-    spike, and learns how far temperatures fall back towards their recent means. Errors are mean absolute.
-    """
-    spans = (10, 30)
+def _temperature_examples(history: DataFrame) -> DataFrame:
+    """Each day that follows another, with a ``start`` value, the pulls on it and the ``move`` that it made."""
     days = with_temperature(history).where(F.isnotnull("temperature"))
     lagged = days.select(
         "ville",
@@ -75,53 +85,60 @@ def forecast_next_day(history: DataFrame, test_from: dt.date) -> Backtest:
         F.col("temperature").alias("actual"),
         _earlier("temperature").alias("previous"),
         F.array([_earlier("temperature", rows) for rows in (1, 2, 3)]).alias("last_three"),
-        *[_past_mean("temperature", span).alias(f"mean_{span}") for span in spans],
+        _past_mean("temperature", 10).alias("short_mean"),
+        _past_mean("temperature", 30).alias("long_mean"),
         _follows_a_day(),
     ).where("follows")
 
     previous, median = F.col("previous"), F.sort_array("last_three")[1]
     start = F.when(F.abs(previous - median) > MAX_SWING, median).otherwise(previous)
-    pulls = {f"pull_{span}": _clipped(F.col(f"mean_{span}") - F.col("start")) for span in spans}
-    examples = stage(lagged.withColumn("start", start).drop("last_three", "follows")).withColumns(
-        pulls | {"move": _clipped(F.col("actual") - F.col("start"))}
+    targets = {"short_pull": "short_mean", "long_pull": "long_mean", "move": "actual"}
+    return lagged.withColumn("start", start).withColumns(
+        {name: _clipped(F.col(target) - F.col("start")) for name, target in targets.items()}
     )
 
-    model = fit_least_squares(examples.where(F.col("date") < test_from), list(pulls), "move")
-    predictions = examples.where(F.col("date") >= test_from).select(
-        "ville", "date", "actual", "previous", (F.col("start") + model.predict()).alias("predicted")
-    )
+
+def forecast_next_day(history: DataFrame, test_from: dt.date) -> Backtest:
+    """Forecast each day's temperature from earlier days. The baseline is yesterday's temperature.
+
+    The forecast starts from yesterday, or from the median of the last three days if yesterday was a
+    spike, and learns how far temperatures fall back towards their recent means. Errors are mean absolute.
+    """
+    training, test = _split(history, _temperature_examples, test_from, TEMPERATURE_MEMORY)
+    model = fit_least_squares(training, ["short_pull", "long_pull"], "move")
+    predicted = F.col("start") + model.predict()
+    predictions = test.select("ville", "date", "actual", "previous", predicted.alias("predicted"))
     losses = [F.abs(F.col(guess) - F.col("actual")) for guess in ("predicted", "previous")]
     return _backtest("next-day temperature, mean absolute error", predictions, *losses)
 
 
+def _rain_examples(history: DataFrame) -> DataFrame:
+    """Each day that follows another, whether it was ``wet``, and the wet shares of the days before."""
+    days = history.where(F.isnotnull("precipitation")).withColumn("wet", (F.col("precipitation") > 0).cast("double"))
+    return days.select(
+        "ville",
+        "date",
+        "wet",
+        F.lit(1.0).alias("constant"),
+        _earlier("wet").alias("yesterday"),
+        _past_mean("wet", 3).alias("last_three"),
+        _past_mean("wet", 30).alias("last_month"),
+        _past_mean("wet").alias("usually"),
+        _follows_a_day(),
+    ).where("follows")
+
+
 def predict_rain_tomorrow(history: DataFrame, test_from: dt.date) -> Backtest:
     """The chance that each day is rainy, from earlier days. The baseline is the training days' share.
 
     Least squares on the 0/1 outcome minimises the Brier score, which is also the error reported.
     """
-    features = {
-        "constant": F.lit(1.0),
-        "yesterday": _earlier("wet"),
-        "last_three": _past_mean("wet", 3),
-        "last_month": _past_mean("wet", 30),
-        "usually": _past_mean("wet"),
-    }
-    days = history.where(F.isnotnull("precipitation")).withColumn(
-        "wet", (F.col("precipitation") > 0).cast("double")
-    )
-    examples = stage(
-        days.select("ville", "date", "wet", *[f.alias(name) for name, f in features.items()], _follows_a_day())
-        .where("follows")
-        .drop("follows")
-    )
-
-    training = examples.where(F.col("date") < test_from)
-    model = fit_least_squares(training, list(features), "wet")
-    usual_share = training.agg(F.avg("wet")).first()[0]
-    predictions = examples.where(F.col("date") >= test_from).select(
-        "ville", "date", (F.col("wet") > 0).alias("rainy"), _clipped(model.predict(), 0, 1).alias("probability")
-    )
-    losses = [(guess - F.col("rainy").cast("double")) ** 2 for guess in (F.col("probability"), F.lit(usual_share))]
+    training, test = _split(history, _rain_examples, test_from, RAIN_MEMORY)
+    model = fit_least_squares(training, ["constant", "yesterday", "last_three", "last_month", "usually"], "wet")
+    probability = _clipped(model.predict(), 0, 1)
+    predictions = test.select("ville", "date", (F.col("wet") > 0).alias("rainy"), probability.alias("probability"))
+    outcome = F.col("rainy").cast("double")
+    losses = [(guess - outcome) ** 2 for guess in (F.col("probability"), F.lit(model.target_mean))]
     return _backtest("next-day rain, Brier score", predictions, *losses)
 
 

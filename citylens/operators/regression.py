@@ -14,9 +14,10 @@ WEIGHT_DECIMALS = 6
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight per feature column."""
+    """A weight per feature column, and the mean of the target in training (None without rows)."""
 
     weights: dict[str, float]
+    target_mean: float | None
 
     def predict(self) -> Column:
         """The weighted sum of the features."""
@@ -30,9 +31,9 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str, rid
     """
     names = [*features, target]
     pairs = list(itertools.combinations_with_replacement(range(len(names)), 2))
-    sums = rows.selectExpr(*[f"sum(`{names[i]}` * `{names[j]}`)" for i, j in pairs]).first()
+    mean, *sums = rows.selectExpr(f"avg(`{target}`)", *[f"sum(`{names[i]}` * `{names[j]}`)" for i, j in pairs]).first()
     products = np.zeros((len(names), len(names)))
     for (i, j), value in zip(pairs, sums):
         products[i, j] = products[j, i] = value or 0.0
     weights = np.linalg.solve(products[:-1, :-1] + ridge * np.eye(len(features)), products[:-1, -1])
-    return LinearModel(dict(zip(features, weights.round(WEIGHT_DECIMALS).tolist())))
+    return LinearModel(dict(zip(features, weights.round(WEIGHT_DECIMALS).tolist())), mean)

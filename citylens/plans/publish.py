@@ -1,5 +1,7 @@
 """Publishing the star schema, loading into it, and reading it back."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,9 +104,10 @@ def load_history(warehouse: Warehouse, history_rows: DataFrame, locations: DataF
     return changes.join(draft.read(DIM_CITY).select("ville_id", "ville"), "ville_id")
 
 
-def read_view(version: Version) -> DataFrame:
-    """The wide daily view of one version of the star."""
-    return star.weather_view(version.read(FACT), version.read(DIM_CITY), version.read(DIM_DATE))
+def read_view(version: Version, years: Collection[int] | None = None) -> DataFrame:
+    """The wide daily view of one version of the star. With ``years``, no other year's files are read."""
+    fact = version.read(FACT, None if years is None else [f"{year:04d}" for year in years])
+    return star.weather_view(fact, version.read(DIM_CITY), version.read(DIM_DATE))
 
 
 def register_views(version: Version) -> None:

@@ -5,14 +5,21 @@ from pyspark.sql import DataFrame
 from citylens import tables
 from citylens.model.daily import without_key
 from citylens.schemas import DAY_KEY, SNAPSHOT_KEY
-from citylens.sources.warehouse import Draft
+from citylens.session import cached
+from citylens.sources.warehouse import Draft, Table
+
+
+def _quarantine(draft: Draft, table: Table, rejects: DataFrame) -> None:
+    """The few rejects are cached, so that the many rows around them are scanned once."""
+    with cached(rejects):
+        draft.append_new(table, rejects)
 
 
 def quarantine_readings(draft: Draft, readings: DataFrame) -> None:
     """Quarantine the readings without a city or a run day."""
-    draft.append_new(tables.REJECTED_READINGS, without_key(readings, SNAPSHOT_KEY))
+    _quarantine(draft, tables.REJECTED_READINGS, without_key(readings, SNAPSHOT_KEY))
 
 
 def quarantine_history_rows(draft: Draft, history_rows: DataFrame) -> None:
     """Quarantine the history rows without a city or a date."""
-    draft.append_new(tables.REJECTED_HISTORY_ROWS, without_key(history_rows, DAY_KEY))
+    _quarantine(draft, tables.REJECTED_HISTORY_ROWS, without_key(history_rows, DAY_KEY))

@@ -1,7 +1,7 @@
 """The CSV files of the two landing folders.
 
 Each file has its own header, a damaged file is skipped whole, and a record's position breaks ties.
-Spark's CSV source offers none of this: it maps columns by position and judges each line alone. Landing
+Spark's CSV source offers none of this: it maps columns by position and checks each line alone. Landing
 files are small by design, one city each, so they are scanned whole and cut up by column expressions.
 """
 

@@ -77,7 +77,7 @@ def _verdict() -> list[Column | str]:
 
 
 def parse_current(responses: DataFrame) -> DataFrame:
-    """Judge each current-weather response and flatten it into the snapshot columns.
+    """Check each current-weather response and flatten it into the snapshot columns.
 
     The city is the requested one, never the name in the body. An optional value takes its default
     only when its key is absent.
@@ -114,7 +114,7 @@ def parse_current(responses: DataFrame) -> DataFrame:
 
 
 def parse_archive(responses: DataFrame) -> DataFrame:
-    """Judge each archive response and turn the parallel arrays of an accepted one into ``days``.
+    """Check each archive response and turn the parallel arrays of an accepted one into ``days``.
 
     A day has its position ``day_index``, its ``date`` and the five measures. Where the date is not
     valid it is null, and ``bad_date`` shows what was sent.

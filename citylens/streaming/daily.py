@@ -15,7 +15,7 @@ from citylens.model.daily import FROM_HISTORY, FROM_SNAPSHOT, REVISION_ORDER
 from citylens.operators.reconcile import has_key
 from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
 from citylens.schemas import CLOCK, DAY_KEY, LONG, SNAPSHOT_KEY, struct
-from citylens.session import concurrently
+from citylens.session import cached, concurrently
 from citylens.sources.warehouse import Draft, Layout, Table, Version, Warehouse
 from citylens.streaming.sink import fold_into
 
@@ -56,13 +56,14 @@ def _fold_readings(draft: Draft, readings: DataFrame) -> dict[str, int]:
 def _fold(draft: Draft, batch: DataFrame) -> None:
     readings = batch.where("is_reading").select(schemas.READINGS.names)
     history_rows = batch.where("NOT is_reading").select(schemas.HISTORY_ROWS.names)
-    months, *_ = concurrently(
-        draft.spark,
-        lambda: _fold_readings(draft, readings.where(has_key(SNAPSHOT_KEY))),
-        lambda: draft.keep_best(_UNIFIED_DAILY, daily.conform_history(history_rows, keep=REVISION_ORDER)),
-        lambda: quarantine_readings(draft, readings),
-        lambda: quarantine_history_rows(draft, history_rows),
-    )
+    with cached(readings):
+        months, *_ = concurrently(
+            draft.spark,
+            lambda: _fold_readings(draft, readings.where(has_key(SNAPSHOT_KEY))),
+            lambda: draft.keep_best(_UNIFIED_DAILY, daily.conform_history(history_rows, keep=REVISION_ORDER)),
+            lambda: quarantine_readings(draft, readings),
+            lambda: quarantine_history_rows(draft, history_rows),
+        )
     recent = draft.read(LATEST_SNAPSHOTS).where(F.col("timestamp_donnees") >= min(months.values(), default=0))
     winners = daily.snapshot_days(recent).where(F.expr(_UNIFIED_DAILY.partition).isin(list(months)))
     draft.replace(_UNIFIED_DAILY, winners, months.keys())

@@ -157,6 +157,7 @@ def test_star_keeps_its_city_ids_when_history_is_loaded(spark, warehouse, inputs
         assert values(fact, "ville_id", "ville", "change") == list(zip((1, 2), ("Oslo", "Bern"), changes))
         assert [warehouse.read(table).count() for table in tables.STAR] == [2, 2, 5, 2]
 
+    assert values(publish.read_view(warehouse.latest(), years=[2025]), "ville") == [("Bern",)]
     publish.register_views(warehouse.latest())
     assert values(spark.sql("SELECT ville, annee FROM weather_view")) == [("Bern", 2025), ("Oslo", 2024)]
 

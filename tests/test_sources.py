@@ -41,7 +41,7 @@ def all_texts(alphabet, longest):
     return ["".join(text) for n in range(1, longest + 1) for text in itertools.product(alphabet, repeat=n)]
 
 
-def judged(spark, parse, *bodies):
+def parsed(spark, parse, *bodies):
     log = [response(number, "Oslo", body) for number, body in enumerate(bodies)]
     return parse(frame(spark, schemas.RESPONSES, log)).orderBy("response_id")
 
@@ -53,18 +53,18 @@ def split(spark, *contents):
 
 def test_defaults_apply_to_absent_keys_but_not_to_nulls(spark):
     bodies = current_body(), current_body(sys=None, rain=None), current_body(sys={"country": None}, rain={"1h": None})
-    rows = judged(spark, parse_current, *bodies).select("cause", "pays", "precipitation").collect()
+    rows = parsed(spark, parse_current, *bodies).select("cause", "pays", "precipitation").collect()
     assert rows == [(None, "Inconnu", 0), (None, "Inconnu", 0), (None, None, None)]
 
 
 def test_only_one_whole_json_object_is_accepted(spark):
     sound = current_body()
     broken = [sound + tail for tail in ("x", "]", "}", sound, ",1")] + [json.dumps(sound), f"[{sound}]"]
-    causes = [row.cause for row in judged(spark, parse_current, f" {sound}\n", *broken).collect()]
+    causes = [row.cause for row in parsed(spark, parse_current, f" {sound}\n", *broken).collect()]
     assert causes == [None] + ["syntax"] * len(broken)
 
 
-def test_damaged_json_is_judged_as_the_json_module_judges_it(spark):
+def test_syntax_faults_agree_with_the_json_module(spark):
     def is_object(text):
         try:
             return isinstance(json.loads(text), dict)
@@ -78,24 +78,24 @@ def test_damaged_json_is_judged_as_the_json_module_judges_it(spark):
         for stray in ["", *'{}[]",:\\\'0-.e \n\x00']
         for dropped in (0, 1)
     ]
-    causes = [row.cause for row in judged(spark, parse_current, *bodies).select("cause").collect()]
+    causes = [row.cause for row in parsed(spark, parse_current, *bodies).select("cause").collect()]
     assert [body for body, cause in zip(bodies, causes) if is_object(body) == (cause == "syntax")] == []
 
 
 def test_last_value_of_a_repeated_key_counts(spark):
-    row = judged(spark, parse_current, current_body(None)[:-1] + ', "dt": 5}').first()
+    row = parsed(spark, parse_current, current_body(None)[:-1] + ', "dt": 5}').first()
     assert (row.cause, row.timestamp_donnees, row.temperature, row.temp_min) == (None, 5, None, 19)
 
 
 def test_rejection_names_the_missing_keys_and_keeps_the_body(spark):
     body = current_body(without="dt", weather=[])
-    row = judged(spark, parse_current, body).first()
+    row = parsed(spark, parse_current, body).first()
     assert (row.detail, row.body) == ("the body lacks dt, weather[0].description", body)
 
 
 def test_archive_days_keep_their_position_and_only_real_numbers(spark):
     body = archive_body(["2025-02-30", "2025-03-01T00:00", "2025-03-02"], [1, "2", 3])
-    days = archive_days(judged(spark, parse_archive, body))
+    days = archive_days(parsed(spark, parse_archive, body))
     assert values(days, "day_index", "date", "temp_max") == [(1, day("2025-03-01"), None), (2, day("2025-03-02"), 3)]
 
 
@@ -110,7 +110,7 @@ def test_files_are_split_as_the_csv_module_wrote_them(spark, files):
     assert [[row.header, *row.records] for row in split(spark, *contents).collect()] == files
 
 
-def test_every_short_text_is_judged_by_the_grammar_of_rfc_4180(spark):
+def test_every_short_text_is_read_by_the_grammar_of_rfc_4180(spark):
     field = r'("([^"]|"")*"|[^",\n]*)'
     grammar = re.compile(rf"{field}([,\n]{field})*")
     contents = all_texts('a",\n', 6)
