@@ -20,18 +20,27 @@ from citylens.session import materialise, no_rows
 
 NEIGHBOURS = struct(ville=TEXT, rank=INT, neighbour=TEXT, distance=DOUBLE)
 
-SAMPLE_SHARE = 1 / 8
-SAMPLES_PER_CELL = 32
+# The sample bounds the number of cells, and with it all that is collected or broadcast.
+SAMPLE_SHARE = 1 / 16
+SAMPLES_PER_CELL = 16
 MAX_SAMPLE_NUMBERS = 4_000_000
+
 TILE_ROWS = 2_000
 
 # An approximate search is tuned on this many points, once there are enough cells for it to save work.
 TUNING_POINTS = 1_000
 MIN_CELLS_TO_APPROXIMATE = 8
 
+# Spark adds the partition number to a seed. This one is far from that of the cells' sample.
+_TUNING_SEED = 2**31
+
 # Distances this close may tie once they are rounded, so searches reach this much farther.
 _TIE_SLACK = 1e-9
 _ROUTED_AT_ONCE = 256
+_NEAREST_FIRST = ("closeness", "neighbour")
+
+# Parallel arrays: a point's index, a cell to visit, and the cell's distance as a share of the point's radius.
+Visits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,64 +54,86 @@ class Metric:
 EUCLIDEAN = Metric()
 
 
-class Cells:
-    """A k-d tree over a sample, used as the partitioning function.
+class _Cells:
+    """The partitioning function: repeated median cuts of a sample, as in a k-d tree.
 
-    It cuts along the sample's principal axes, which separates correlated features with fewer cuts. Its
-    methods take points that ``turned`` has expressed in those axes.
+    It cuts along the sample's principal axes, which separates correlated features with fewer cuts. Points
+    are expressed in those axes by ``turned``.
     """
 
     def __init__(self, sample: np.ndarray, samples_per_cell: int):
         depth = max(len(sample) // samples_per_cell, 1).bit_length() - 1
-        self.axes = np.linalg.eigh(np.atleast_2d(np.cov(sample.T)))[1] if depth else np.eye(sample.shape[1])
-        sample = np.random.default_rng(0).permutation(sample @ self.axes)
-        self.members = sample[None, : len(sample) >> depth << depth]
-        self.splits = []
+        self._axes = np.linalg.eigh(np.atleast_2d(np.cov(sample.T)))[1] if depth else np.eye(sample.shape[1])
+        members = np.random.default_rng(0).permutation(sample @ self._axes)[None, : len(sample) >> depth << depth]
+        self._cuts = []
         for _ in range(depth):
-            nodes, size, dimensions = self.members.shape
-            axes = self.members.var(axis=1).argmax(axis=1)
-            order = self.members[np.arange(nodes), :, axes].argsort(axis=1)
-            ordered = np.take_along_axis(self.members, order[:, :, None], axis=1)
-            self.splits.append((axes, ordered[np.arange(nodes), size // 2, axes]))
-            self.members = ordered.reshape(2 * nodes, size // 2, dimensions)
-        self.sampled = np.bincount(self.home(sample), minlength=len(self))
+            parts, size, dimensions = members.shape
+            widest = members.var(axis=1).argmax(axis=1)
+            order = members[np.arange(parts), :, widest].argsort(axis=1)
+            members = np.take_along_axis(members, order[:, :, None], axis=1)
+            self._cuts.append((widest, members[np.arange(parts), size // 2, widest]))
+            members = members.reshape(2 * parts, size // 2, dimensions)
+        self._members = members
 
     def __len__(self) -> int:
-        return len(self.members)
+        return len(self._members)
 
     def turned(self, vectors: pd.Series) -> np.ndarray:
-        """The vectors in the tree's axes. Distances between them stay the same."""
-        return np.stack(vectors) @ self.axes
+        """The vectors in the cutting axes. Distances between them stay the same."""
+        return np.stack(vectors) @ self._axes
 
     def home(self, points: np.ndarray) -> np.ndarray:
-        """The cell that each point lies in."""
+        """The cell that each point lies in. Cells 2i and 2i + 1 are the halves of one part."""
         cell = np.zeros(len(points), dtype=np.int64)
-        for axes, cuts in self.splits:
-            cell = 2 * cell + (points[np.arange(len(points)), axes[cell]] >= cuts[cell])
+        for axis, cut in self._cuts:
+            cell = 2 * cell + (points[np.arange(len(points)), axis[cell]] >= cut[cell])
         return cell
 
     def radius(self, points: np.ndarray, k: int) -> np.ndarray:
-        """A distance within which each point surely has ``k`` candidates: that of sampled ones."""
-        if self.members.shape[1] < k:
+        """A distance within which each point surely has ``k`` candidates: that of its cell's sampled ones."""
+        if self._members.shape[1] < k:
             return np.full(len(points), np.inf)
-        distances = np.linalg.norm(self.members[self.home(points)] - points[:, None], axis=2)
+        distances = np.linalg.norm(self._members[self.home(points)] - points[:, None], axis=2)
         return np.partition(distances, k - 1, axis=1)[:, k - 1] + _TIE_SLACK
 
-    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Point index, cell and the distance between them, for all cells within each point's radius."""
-        index = np.arange(len(points))
-        cell = np.zeros(len(points), dtype=np.int64)
-        gaps = np.zeros_like(points)
-        for axes, cuts in self.splits:
-            offset = points[index, axes[cell]] - cuts[cell]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(index)), axes[cell]] = offset
-            crosses = np.linalg.norm(far_gaps, axis=1) <= radius[index]
-            near = 2 * cell + (offset >= 0)
-            index = np.concatenate([index, index[crosses]])
-            cell = np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return index, cell, np.linalg.norm(gaps, axis=1)
+
+class _Extents:
+    """The number of candidates and their bounding box for every cell, pair of cells, and so on upwards."""
+
+    def __init__(self, placed: DataFrame, n_cells: int, dimensions: int):
+        corners = [F.array([bound(F.col("point")[axis]) for axis in range(dimensions)]) for bound in (F.min, F.max)]
+        self._counts = counts = np.zeros(n_cells)
+        low, high = np.full((n_cells, dimensions), np.inf), np.full((n_cells, dimensions), -np.inf)
+        for cell, *extent in placed.groupBy("cell").agg(F.count("*"), *corners).collect():
+            counts[cell], low[cell], high[cell] = extent
+        self._levels = []
+        while len(counts) > 1:
+            self._levels.insert(0, (counts, low, high))
+            counts = counts[::2] + counts[1::2]
+            low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
+
+    def _descend(self, points: np.ndarray, radius: np.ndarray, k: int, reach: np.ndarray) -> Visits:
+        """On the way down, any box with ``k`` candidates shortens a point's radius to its farthest corner.
+
+        This keeps a point that is far from all candidates from visiting them all.
+        """
+        index, part, gap = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), np.zeros(len(points))
+        radius = radius.copy()
+        for counts, low, high in self._levels:
+            index, part = np.repeat(index, 2), (2 * part[:, None] + [0, 1]).ravel()
+            below, above = low[part] - points[index], points[index] - high[part]
+            gap = np.linalg.norm(np.maximum(below, above).clip(min=0), axis=1)
+            farthest = np.linalg.norm(np.minimum(below, above), axis=1) + _TIE_SLACK
+            np.minimum.at(radius, index, np.where(counts[part] >= k, farthest, np.inf))
+            within = gap <= reach[index] * radius[index]
+            index, part, gap = index[within], part[within], gap[within]
+        return index, part, gap / radius[index]
+
+    def near(self, points: np.ndarray, radius: np.ndarray, k: int, reach: float) -> Visits:
+        """The cells within the share ``reach`` of each point's radius, or all of it if those hold too few."""
+        index, cell, _ = visits = self._descend(points, radius, k, np.full(len(points), reach))
+        has_enough = np.bincount(index, self._counts[cell], len(points)) >= k
+        return visits if has_enough.all() else self._descend(points, radius, k, np.where(has_enough, reach, 1.0))
 
 
 def _closest(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int, metric: Metric) -> pd.DataFrame:
@@ -110,12 +141,12 @@ def _closest(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int, metric: Me
     candidates = candidates.sort_values("neighbour")
     points, others = np.stack(seekers["vector"]), np.stack(candidates["vector"])
     left, right = points - others[0], others - others[0]
-    scale = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
-    squares = scale - 2 * left @ right.T
-    error = 1e-13 * scale
+    left_squares, right_squares = (left**2).sum(axis=1, keepdims=True), (right**2).sum(axis=1)
+    squares = left @ (-2 * right.T) + right_squares + left_squares
+    error = 1e-13 * (left_squares + right_squares.max())
     last = min(k, len(others)) - 1
-    limit = np.sqrt(np.partition(squares + error, last, axis=1)[:, [last]]) + _TIE_SLACK
-    seeker, other = np.nonzero(squares - error <= limit**2)
+    limit = np.sqrt(np.partition(squares, last, axis=1)[:, [last]] + error) + _TIE_SLACK
+    seeker, other = np.nonzero(squares <= limit**2 + error)
 
     distance = metric.from_euclidean(np.linalg.norm(points[seeker] - others[other], axis=1))
     found = seekers[["vector", "depth"]].iloc[seeker]
@@ -128,43 +159,44 @@ def _closest(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int, metric: Me
     return found.sort_values("closeness", kind="stable").groupby("seeker").head(k).drop(columns="seeker")
 
 
-@dataclass(frozen=True)
 class _Search:
-    """The ``k`` nearest ``candidates`` of distinct vectors."""
+    """Finds the ``k`` nearest of ``candidates`` (neighbour, vector) for distinct vectors."""
 
-    candidates: DataFrame
-    cells: Cells
-    k: int
-    metric: Metric
-
-    def _route(self, vectors: DataFrame, reach: float) -> DataFrame:
-        """Candidates and seekers by cell. ``depth`` is the share of its radius that a seeker travelled."""
-        cells, k = self.cells, self.k
+    def __init__(self, candidates: DataFrame, count: int, dimensions: int, k: int, metric: Metric):
+        share = min(SAMPLE_SHARE, MAX_SAMPLE_NUMBERS / (count * dimensions))
+        sample = candidates.select("vector").sample(share, seed=0).toArrow()["vector"].to_pylist()
+        cells = _Cells(np.reshape(sample, (len(sample), dimensions)), max(SAMPLES_PER_CELL, k))
 
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                yield batch.assign(cell=cells.home(cells.turned(batch["vector"])))
+                points = cells.turned(batch["vector"])
+                yield batch.assign(point=list(points), cell=cells.home(points))
+
+        schema = "neighbour string, vector array<double>, point array<double>, cell long"
+        placed = materialise(candidates.mapInPandas(place, schema))
+        self.cells, self._extents = cells, _Extents(placed, len(cells), dimensions)
+        self._placed, self._k, self._metric = placed.drop("point"), k, metric
+
+    def _route(self, vectors: DataFrame, reach: float) -> DataFrame:
+        """Each vector with the cells to visit, and the share ``depth`` of its radius at which they begin."""
+        cells, extents, k = self.cells, self._extents, self._k
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for start in range(0, len(batch), _ROUTED_AT_ONCE):
                     some = batch.iloc[start : start + _ROUTED_AT_ONCE]
                     points = cells.turned(some["vector"])
-                    radius = cells.radius(points, k)
-                    has_enough = cells.sampled[cells.home(points)] >= k
-                    index, cell, gap = cells.within(points, np.where(has_enough, reach, 1.0) * radius)
-                    yield some.iloc[index].assign(cell=cell, depth=gap / radius[index])
+                    index, cell, depth = extents.near(points, cells.radius(points, k), k, reach)
+                    yield some.iloc[index].assign(cell=cell, depth=depth)
 
-        placed = self.candidates.mapInPandas(place, "neighbour string, vector array<double>, cell long")
-        sent = vectors.mapInPandas(send, "vector array<double>, cell long, depth double")
-        return placed.unionByName(sent, allowMissingColumns=True)
+        return materialise(vectors.mapInPandas(send, "vector array<double>, cell long, depth double"))
 
     def run(self, vectors: DataFrame, reach: float = 1.0) -> DataFrame:
-        """The best of every cell visited. The search is exact when ``reach`` is 1."""
-        k, metric = self.k, self.metric
-        routed = materialise(self._route(vectors, reach))
+        """Each vector's nearest candidates, with their ``rank``. The search is exact when ``reach`` is 1."""
+        k, metric = self._k, self._metric
+        routed = self._placed.unionByName(self._route(vectors, reach), allowMissingColumns=True)
 
-        # A crowded cell is cut into tiles on both sides. The sample size bounds the number of cells.
+        # A crowded cell is cut into tiles on both sides.
         seeks = F.isnull("neighbour")
         shapes = routed.groupBy("cell").agg(
             F.ceil(F.count_if(seeks) / TILE_ROWS).alias("across"),
@@ -181,14 +213,14 @@ class _Search:
                 return pd.DataFrame()
             return _closest(tile[seeking], tile[~seeking], k, metric)
 
-        return tiled.groupBy("cell", "across", "down").applyInPandas(
+        found = tiled.groupBy("cell", "across", "down").applyInPandas(
             search, "vector array<double>, depth double, neighbour string, distance double, closeness double"
         )
+        return top_per_key(found, ["vector"], _NEAREST_FIRST, k)
 
     def reach_for(self, probes: DataFrame, recall: float) -> float:
-        """The reach that finds the share ``recall`` of the true neighbours of ``probes``."""
-        true = top_per_key(self.run(probes), ["vector"], ["closeness", "neighbour"], self.k)
-        reach = true.where(F.col("rank") > 1).agg(F.percentile("depth", recall)).first()[0]
+        """The reach that finds the share ``recall`` of the true neighbours of ``probes``, besides themselves."""
+        reach = self.run(probes).where(F.col("rank") > 1).agg(F.percentile("depth", recall)).first()[0]
         return 1.0 if reach is None else reach
 
 
@@ -205,22 +237,17 @@ def nearest_neighbours(
     # chosen, the extra one because a point is not its own neighbour.
     eligible = top_per_key(candidates, ["vector"], ["ville"], k + 1)
     eligible = materialise(eligible.select(F.col("ville").alias("neighbour"), "vector"))
-    vectors = points.select("vector").distinct()
-
     count, dimensions = eligible.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count == 0:
         return no_rows(points.sparkSession, NEIGHBOURS)
-    share = min(SAMPLE_SHARE, MAX_SAMPLE_NUMBERS / (count * dimensions))
-    sample = eligible.select("vector").sample(share, seed=0).toArrow()["vector"].to_pylist()
-    cells = Cells(np.reshape(sample, (len(sample), dimensions)), max(SAMPLES_PER_CELL, k + 1))
-    search = _Search(eligible, cells, k + 1, metric)
 
+    search = _Search(eligible, count, dimensions, k + 1, metric)
     reach = 1.0
-    if recall < 1 and len(cells) >= MIN_CELLS_TO_APPROXIMATE:
-        reach = search.reach_for(vectors.sample(min(1.0, TUNING_POINTS / count), seed=1), recall)
+    if recall < 1 and len(search.cells) >= MIN_CELLS_TO_APPROXIMATE:
+        probes = eligible.select("vector").sample(min(1.0, TUNING_POINTS / count), seed=_TUNING_SEED).distinct()
+        reach = search.reach_for(probes, recall)
 
-    order = ["closeness", "neighbour"]
-    found = top_per_key(search.run(vectors, reach), ["vector"], order, k + 1)
+    found = search.run(points.select("vector").distinct(), reach)
     named = join_lookup(points.select("ville", "vector"), found, ["vector"])
     others = named.where(F.col("ville") != F.col("neighbour"))
-    return top_per_key(others, ["ville"], order, k).select(NEIGHBOURS.names)
+    return top_per_key(others, ["ville"], _NEAREST_FIRST, k).select(NEIGHBOURS.names)

@@ -147,6 +147,14 @@ def test_neighbours_are_exact_despite_ties_crowds_and_outliers(spark, monkeypatc
     assert [int(name[1:]) for *_, name in values(found, "ville", "rank", "neighbour")] == list(expected)
 
 
+def test_points_far_from_all_candidates_visit_few_cells(spark):
+    draw = np.random.default_rng(0)
+    candidates = points_frame(spark, draw.normal(0, 1, (20_000, 3)) * [1, 1, 0])
+    seekers = points_frame(spark, draw.normal(0, 1, (100, 3)) + [30, 0, 30])
+    search = neighbours._Search(candidates.toDF("neighbour", "vector"), 20_000, 3, 4, neighbours.EUCLIDEAN)
+    assert search._route(seekers.select("vector"), reach=1.0).count() < 100 * len(search.cells) / 4
+
+
 def test_approximate_neighbours_keep_their_recall(spark):
     vectors = np.random.default_rng(0).normal(0, 1, (5000, 24)) * np.linspace(2, 0.1, 24) ** 2
     points = points_frame(spark, vectors)
