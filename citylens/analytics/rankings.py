@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylens.functions.climate import amplitude
@@ -19,27 +19,34 @@ TREND_DECIMALS = 3
 _SLOPE_DECIMALS = 10
 
 
-def city_summary(days: DataFrame) -> DataFrame:
-    """The per-city figures that rankings and profiles draw on. Spark computes only those selected."""
+def _figures() -> list[Column]:
+    """What rankings and profiles need to know about a group of days. Spark computes only those selected."""
     year = F.when(F.isnotnull("temperature"), F.year("date"))
     slope = F.when(varies(year), F.regr_slope("temperature", year))
-    return days.groupBy("ville").agg(
+    return [
         F.count("temperature").alias("n_days"),
         F.avg("temperature").alias("temperature_mean"),
         F.stddev_samp("temperature").alias("temperature_std"),
         F.avg(amplitude()).alias("amplitude_mean"),
         F.avg("precipitation").alias("precipitation_mean"),
         F.bround(F.round(slope, _SLOPE_DECIMALS), TREND_DECIMALS).alias("trend"),
-    )
+    ]
+
+
+def city_summary(days: DataFrame) -> DataFrame:
+    """Means, spread and warming trend per city."""
+    return days.groupBy("ville").agg(*_figures())
 
 
 def yearly_summary(days: DataFrame) -> DataFrame:
-    """Mean temperature and precipitation per city and calendar year."""
-    return days.groupBy("ville", F.year("date").alias("annee")).agg(
-        F.count("temperature").alias("n_days"),
-        F.avg("temperature").alias("temperature_mean"),
-        F.avg("precipitation").alias("precipitation_mean"),
-    )
+    """Means and spread per city and calendar year."""
+    return days.groupBy("ville", F.year("date").alias("annee")).agg(*_figures()).drop("trend")
+
+
+def both_summaries(days: DataFrame, city: str = "ville") -> DataFrame:
+    """The two summaries in one pass, by the column ``city``. A city's own row has a null ``annee``."""
+    levels = days.withColumn("annee", F.year("date")).groupingSets([[city], [city, "annee"]], city, "annee")
+    return levels.agg(*_figures())
 
 
 def across_years(years: DataFrame) -> DataFrame:

@@ -172,7 +172,11 @@ def _parser() -> argparse.ArgumentParser:
         "--interval": dict(help="keep running, with a batch this often, such as '5 minutes'"),
         "--data": dict(required=True, help="folder of the input tables"),
         "--warehouse": dict(required=True, help="folder of the published tables"),
-        "--run-time": dict(type=dt.datetime.fromisoformat, default=today, help="default: today at 00:00"),
+        "--run-time": dict(
+            type=dt.datetime.fromisoformat,
+            default=today,
+            help="names the run, which calls the services only once; default: today at 00:00",
+        ),
         "--live": dict(action="store_true", help=f"call the services, with the key in {API_KEY_VARIABLE}"),
         "--current-rate": dict(type=float, default=FREE_TIER_RATES[CURRENT], help="requests per second"),
         "--archive-rate": dict(type=float, default=FREE_TIER_RATES[ARCHIVE], help="requests per second"),

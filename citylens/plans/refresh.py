@@ -11,7 +11,7 @@ from citylens.operators.reconcile import descending
 from citylens.plans.extract import extract_current, extract_history, landed_history
 from citylens.plans.merge import analyse
 from citylens.plans.publish import star_locations, write_merged_star
-from citylens.plans.validate import validate_outputs
+from citylens.plans.validate import InvalidOutput, validate_outputs
 from citylens.session import concurrently
 from citylens.sources.dataset import load
 from citylens.sources.lock import exclusive_run
@@ -77,9 +77,15 @@ def daily_refresh(warehouse: Warehouse, inputs: DailyInputs, run_time: dt.dateti
     with exclusive_run(warehouse):
         reached = warehouse.latest().marks.get(_PROGRESS)
         done = marks.index(reached) + 1 if reached in marks[:-1] else 0
-        for mark, stage in list(zip(marks, stages.values()))[done:]:
+        try:
+            for mark, stage in list(zip(marks, stages.values()))[done:]:
+                with warehouse.update() as draft:
+                    stage(draft)
+                    draft.marks[_PROGRESS] = mark
+                log.info(mark)
+        except InvalidOutput:
+            # The same extracts would fail again, so the next attempt has to start from the responses.
             with warehouse.update() as draft:
-                stage(draft)
-                draft.marks[_PROGRESS] = mark
-            log.info(mark)
+                del draft.marks[_PROGRESS]
+            raise
         return star_locations(draft)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from citylens.analytics import profiles, rankings
 from citylens.operators.numbering import RANK_DECIMALS
 from citylens.operators.reconcile import top_per_key
-from citylens.plans.publish import read_view
+from citylens.operators.skew import join_lookup
 from citylens.session import concurrently, materialise
 from citylens.sources.warehouse import Version
+from citylens.tables import DIM_CITY, DIM_DATE, FACT
 
 # The sign that sorts the best answer to a question first.
 _LOWEST, _HIGHEST = 1, -1
@@ -61,15 +62,12 @@ class ClimateReport:
         return leaders.select("question", "place", "ville", "value")
 
 
-def study(days: DataFrame) -> ClimateReport:
-    """Run the study. The days are summarised per city and per year, and all tables come from those two."""
-    summary, annual = concurrently(
-        days.sparkSession,
-        lambda: materialise(rankings.city_summary(days)),
-        lambda: materialise(rankings.yearly_summary(days)),
-    )
+def study(summaries: DataFrame) -> ClimateReport:
+    """All tables of the study from the result of ``rankings.both_summaries``."""
+    summaries = materialise(summaries)
+    summary, annual = summaries.where(F.isnull("annee")), summaries.where(F.isnotnull("annee")).drop("trend")
     stability, heat, trend, profile = concurrently(
-        days.sparkSession,
+        summaries.sparkSession,
         lambda: rankings.stability_ranking(summary),
         lambda: rankings.heat_ranking(annual),
         lambda: rankings.warming_trend(summary),
@@ -79,5 +77,11 @@ def study(days: DataFrame) -> ClimateReport:
 
 
 def climate_report(version: Version) -> ClimateReport:
-    """Run the study on the stored fact and dimensions of a published star."""
-    return study(read_view(version))
+    """Run the study on the stored fact and dimensions of a published star.
+
+    The fact is summarised by its city key and only the summaries get their names, so it is scanned once
+    and never shuffled.
+    """
+    days = join_lookup(version.read(FACT), version.read(DIM_DATE).select("date_id", "date"), ["date_id"])
+    names = version.read(DIM_CITY).select("ville_id", "ville")
+    return study(names.join(rankings.both_summaries(days, "ville_id"), "ville_id").drop("ville_id"))

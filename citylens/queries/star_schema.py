@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citylens import schemas, tables
+from citylens.analytics import rankings
 from citylens.model import daily, star
 from citylens.plans import publish, report, validate
 from citylens.queries import inputs
@@ -93,7 +94,7 @@ def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading cities for each question of the study."""
-    return report.study(inputs.days(spark, data_dir)).conclusions()
+    return report.study(rankings.both_summaries(inputs.days(spark, data_dir))).conclusions()
 
 
 def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,10 +169,12 @@ def test_strict_validation_names_the_tables_at_fault(spark, warehouse):
         validate_outputs(draft, ["dim_ville", "fact_weather"], strict=True)
 
 
-def test_daily_job_does_not_publish_an_empty_star(spark, warehouse, no_data):
+def test_empty_star_is_not_published_and_the_next_attempt_starts_afresh(spark, warehouse, no_data, inputs):
     with pytest.raises(InvalidOutput):
         daily_refresh(warehouse, DailyInputs.from_folder(spark, str(no_data)), RUN_TIME)
     assert not warehouse.latest().has(tables.FACT.name)
+    daily_refresh(warehouse, inputs, RUN_TIME)
+    assert warehouse.read(tables.FACT).count() == 5
 
 
 def test_daily_job_refuses_to_run_beside_another(warehouse, inputs):
