@@ -1,13 +1,30 @@
 """Streaming jobs under late rows, repeats and restarts. Each delivery is followed by a stop."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from citylens import schemas, tables
 from citylens.plans.recovery import StoppingWarehouse
+from citylens.queries import streams
+from citylens.queries.catalog import QUERIES
+from citylens.sources.warehouse import Warehouse
 from citylens.streaming import daily, history, landing, monitoring
-from citylens.streaming.inbox import ParquetInbox, TextInbox
-from tests.support import clock, current_body, day, epoch, frame, history_row, reading, response, values
+from citylens.streaming.inbox import ParquetInbox, TextInbox, replay
+from tests.support import (
+    assert_same_table,
+    clock,
+    current_body,
+    day,
+    defined,
+    epoch,
+    frame,
+    history_row,
+    reading,
+    response,
+    values,
+)
 
 
 class Feed(ParquetInbox):
@@ -26,6 +43,29 @@ def history_rows(spark, tmp_path):
     return Feed(spark, str(tmp_path / "history"), schemas.HISTORY_ROWS)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_reversed_deliveries_and_replayed_batches_change_nothing(spark, odd_data, monkeypatch, name):
+    update = Warehouse.update
+
+    @contextmanager
+    def publish_then_die(warehouse):
+        with update(warehouse) as draft:
+            yield draft
+        raise RuntimeError("stopped before Spark recorded the batch")
+
+    def rough_replay(session, start, *feeds):
+        def start_twice():
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(Warehouse, "update", publish_then_die)
+                start().awaitTermination()
+            return start()
+
+        replay(session, start_twice, *[(inbox, deliveries[::-1]) for inbox, deliveries in feeds])
+
+    monkeypatch.setattr(streams, "replay", rough_replay)
+    assert_same_table(QUERIES[name](spark, str(odd_data)).toArrow(), defined(name, odd_data))
+
+
 def test_revision_replaces_and_stale_rows_change_nothing(warehouse, history_rows):
     def deviation_after(*rows):
         history.stream_city_stability(warehouse, history_rows.send(*rows)).awaitTermination()
