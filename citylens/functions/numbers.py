@@ -16,7 +16,7 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite number that a text spells, else null."""
-    return finite(F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def total(value: Column | str) -> Column:

@@ -107,7 +107,7 @@ def typed_records(files: DataFrame, kind: FileKind) -> DataFrame:
     snapshot also gets the run day that its file name starts with.
     """
     places = [(F.array_position("header", name) - 1).cast("int") for name in kind.schema.names]
-    located = files.select("file_name", "records", F.array(places).alias("places"))
+    located = files.withColumn("places", once(F.array(places)))
     records = located.select("file_name", "places", F.posexplode("records").alias("position", "fields"))
     columns = [
         _typed(F.get("fields", F.col("places")[index]), field.dataType).alias(field.name)
