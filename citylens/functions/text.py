@@ -3,7 +3,6 @@
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def slug(name: Column | str) -> Column:
@@ -11,7 +10,6 @@ def slug(name: Column | str) -> Column:
     return F.translate(F.lower(name), " ", "_")
 
 
-@F.pandas_udf(StringType())
 def _decomposed(names: pd.Series) -> pd.Series:
     """Unicode canonical decomposition, for which Spark has no function."""
     return names.str.normalize("NFD")
@@ -19,5 +17,5 @@ def _decomposed(names: pd.Series) -> pd.Series:
 
 def plain_form(name: Column | str) -> Column:
     """A name without accents, capitals or surplus white space. Punctuation stays."""
-    unaccented = F.regexp_replace(_decomposed(name), r"\p{M}+", "")
+    unaccented = F.regexp_replace(F.pandas_udf(_decomposed, "string")(name), r"\p{M}+", "")
     return F.trim(F.regexp_replace(F.lower(unaccented), r"\s+", " "))

@@ -1,5 +1,6 @@
 """Calling the weather services from the executors, within their rate limits."""
 
+import math
 import time
 import urllib.error
 import urllib.request
@@ -28,6 +29,7 @@ FREE_TIER_RATES = {CURRENT: 1.0, ARCHIVE: 0.5}
 
 ANSWERS = struct(source=TEXT, ville=TEXT, outcome=TEXT, http_status=INT, body=TEXT, error=TEXT)
 _ANSWERS_PER_BATCH = 256
+_USUAL_SECONDS_PER_ANSWER = 2
 
 Request = Mapping[str, Any]
 
@@ -106,6 +108,11 @@ class Pacer:
             self._last[source] = time.monotonic()
 
 
+def connections_for(rates: Mapping[str, float] | None, cores: int) -> int:
+    """Enough connections to reach the rates. More would only lengthen each one's wait for its turn."""
+    return min(cores, math.ceil(sum(rates.values()) * _USUAL_SECONDS_PER_ANSWER)) if rates else cores
+
+
 def fetch(
     requests: DataFrame,
     transport: Transport,
@@ -118,7 +125,7 @@ def fetch(
     affects only its own row, which names just the kind of error: messages can quote the URL and its key.
     Every evaluation sends the requests again, so store the result before using it.
     """
-    connections = connections or requests.sparkSession.sparkContext.defaultParallelism
+    connections = connections or connections_for(rates, requests.sparkSession.sparkContext.defaultParallelism)
     seconds_between = {source: connections / rate for source, rate in (rates or {}).items()}
     send = transport.send
     arrow_schema = to_arrow_schema(ANSWERS)

@@ -7,6 +7,7 @@ from citylens import schemas, tables
 from citylens.cli import API_KEY_VARIABLE, main
 from citylens.sources.csv_export import read_export
 from citylens.sources.dataset import load
+from citylens.sources.services import RecordedTransport
 from citylens.sources.warehouse import Warehouse
 from tests.support import assert_same_table, defined
 
@@ -74,3 +75,15 @@ def test_watching_and_compacting(warehouse, tmp_path, capsys):
     assert warehouse.read(tables.CURRENT_GLOBAL).count() == 2
     assert len(warehouse.latest().locations("current_global")) == 1
     assert capsys.readouterr().out.count("/current_global/") == 2
+
+
+def test_live_run_parses_what_it_fetched(spark, warehouse, sample_data, monkeypatch):
+    logs = [load(spark, str(sample_data), name) for name in ("current_responses", "archive_responses")]
+    monkeypatch.setattr("citylens.cli.HttpTransport", lambda api_key: RecordedTransport(*logs))
+    # The key is made up for the test.
+    monkeypatch.setenv(API_KEY_VARIABLE, "made-up-key")
+    rates = "--current-rate", 1000, "--archive-rate", 1000
+    citylens("refresh", "--live", *rates, "--data", sample_data, "--warehouse", warehouse.root)
+
+    assert warehouse.read(tables.PAYLOADS).count() == len(defined("fetch_recorded_payloads", sample_data))
+    assert warehouse.read(tables.FACT).select("source_type").distinct().count() == 2

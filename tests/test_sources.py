@@ -217,6 +217,11 @@ def test_rate_limit_holds_across_connections(spark):
     assert sent[-1] - sent[0] >= (len(sent) - 2) / 20 - 0.01
 
 
+def test_low_rate_uses_few_connections_on_a_large_cluster():
+    assert services.connections_for(services.FREE_TIER_RATES, cores=8000) == 3
+    assert services.connections_for({CURRENT: 1e6}, cores=8000) == services.connections_for(None, cores=8000) == 8000
+
+
 def test_http_transport_adds_the_key_only_where_it_is_needed(monkeypatch):
     calls = []
 
