@@ -27,7 +27,7 @@ from citylens.sources.services import ARCHIVE, CURRENT, FREE_TIER_RATES, HttpTra
 from citylens.sources.warehouse import Warehouse
 from citylens.streaming.history import stream_history_upsert
 from citylens.streaming.inbox import ParquetInbox, TextInbox
-from citylens.streaming.landing import list_empty_files, stream_merge_current
+from citylens.streaming.landing import list_unscanned_files, stream_merge_current
 
 API_KEY_VARIABLE = "CITYLENS_API_KEY"
 EXPORTED_TABLES = (tables.CURRENT_GLOBAL, tables.HISTORICAL_GLOBAL, tables.CLIMATE_ANALYSIS, *tables.STAR)
@@ -100,7 +100,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
             stream_history_upsert(warehouse, rows, args.interval).awaitTermination()
         else:
             texts = TextInbox(spark, args.inbox).stream
-            list_empty_files(warehouse, args.inbox)
+            list_unscanned_files(warehouse, args.inbox)
             stream_merge_current(warehouse, texts, args.interval).awaitTermination()
 
 

@@ -1,6 +1,11 @@
-"""Collapsing the deliveries of a key into the versions that it went through."""
+"""Collapsing the deliveries of a key into the versions that it went through.
+
+Both methods below find the delivery that starts each version, with its ``place`` among the key's deliveries,
+the place and time of the next start, and the key's ``last_place``.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +13,41 @@ from pyspark.sql import functions as F
 from citylens.operators.numbering import number_rows
 from citylens.operators.skew import HOT_KEY_ROWS, join_lookup, split_by_size
 
+_IN_ORDER = ("valid_from", "tie_break")
+_CHANGED = "state IS DISTINCT FROM previous"
+
+
+def _starts_by_windows(deliveries: DataFrame, key: list[str]) -> DataFrame:
+    """One shuffle and one sort, with each key in a single task."""
+    in_order = Window.partitionBy(key).orderBy(*_IN_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = deliveries.withColumns(
+        {
+            "place": F.row_number().over(in_order),
+            "previous": F.lag("state").over(in_order),
+            "last_place": F.count("*").over(whole),
+        }
+    )
+    return placed.where(_CHANGED).withColumns(
+        {
+            "version": F.row_number().over(in_order),
+            "valid_to": F.lead("valid_from").over(in_order),
+            "next_place": F.lead("place").over(in_order),
+        }
+    )
+
+
+def _starts_by_joins(deliveries: DataFrame, key: list[str]) -> DataFrame:
+    """For keys too large for a task: rows are numbered across partitions and joined to their neighbours."""
+    placed = number_rows(deliveries, _IN_ORDER, "place", within=key)
+    earlier = placed.selectExpr(*key, "place + 1 AS place", "state AS previous")
+    changes = placed.join(earlier.hint("merge"), [*key, "place"], "left").where(_CHANGED)
+
+    starts = number_rows(changes, ["place"], "version", within=key)
+    later = starts.selectExpr(*key, "version - 1 AS version", "valid_from AS valid_to", "place AS next_place")
+    sizes = deliveries.groupBy(key).agg(F.count("*").alias("last_place"))
+    return join_lookup(starts.join(later.hint("merge"), [*key, "version"], "left"), sizes, key)
+
 
 def collapse_versions(
     rows: DataFrame,
@@ -19,52 +59,16 @@ def collapse_versions(
 ) -> DataFrame:
     """One row per stretch of deliveries with equal ``values``, in order of ``time`` and ``tie_break``.
 
-    A version has its number from 1, ``valid_from``, ``valid_to`` (null while in force) and
-    ``n_deliveries``. Ordinary keys use windows. A key with too many deliveries for one task is numbered
-    across partitions instead, and finds its neighbouring rows by joining on those numbers.
+    A version has its number from 1, ``valid_from``, ``valid_to`` (null while in force) and ``n_deliveries``.
     """
     key = list(key)
-    changed = ~F.col("state").eqNullSafe(F.col("previous"))
-    result = [
+    deliveries = rows.select(*key, time, tie_break, F.struct(*values)).toDF(*key, *_IN_ORDER, "state")
+    ordinary, hot = partial(_starts_by_windows, key=key), partial(_starts_by_joins, key=key)
+    return split_by_size(deliveries, key, ordinary, hot, hot_key_rows).select(
         *key,
         F.col("version").cast("int"),
         "state.*",
-        F.col(time).alias("valid_from"),
+        "valid_from",
         "valid_to",
         (F.coalesce("next_place", F.col("last_place") + 1) - F.col("place")).alias("n_deliveries"),
-    ]
-
-    def ordinary(some: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(key).orderBy(time, tie_break)
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        starts = some.withColumns(
-            {
-                "place": F.row_number().over(in_order),
-                "previous": F.lag("state").over(in_order),
-                "last_place": F.count("*").over(whole),
-            }
-        ).where(changed)
-        return starts.withColumns(
-            {
-                "version": F.row_number().over(in_order),
-                "valid_to": F.lead(time).over(in_order),
-                "next_place": F.lead("place").over(in_order),
-            }
-        ).select(result)
-
-    def hot(some: DataFrame) -> DataFrame:
-        placed = number_rows(some, [time, tie_break], "place", within=key)
-        earlier = placed.select(*key, (F.col("place") + 1).alias("place"), F.col("state").alias("previous"))
-        changes = placed.join(earlier.hint("merge"), [*key, "place"], "left").where(changed)
-        starts = number_rows(changes, ["place"], "version", within=key)
-        later = starts.select(
-            *key,
-            (F.col("version") - 1).alias("version"),
-            F.col(time).alias("valid_to"),
-            F.col("place").alias("next_place"),
-        )
-        sizes = some.groupBy(key).agg(F.count("*").alias("last_place"))
-        return join_lookup(starts.join(later.hint("merge"), [*key, "version"], "left"), sizes, key).select(result)
-
-    states = rows.select(*key, time, tie_break, F.struct(*values).alias("state"))
-    return split_by_size(states, key, ordinary, hot, hot_key_rows)
+    )

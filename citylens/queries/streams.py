@@ -72,7 +72,7 @@ def stream_merge_current(spark: SparkSession, data_dir: str) -> DataFrame:
     files = load(spark, data_dir, "current_files")
     deliveries = in_deliveries(files, clock_seconds(F.col("modified_at")), DELIVERIES)
     replay(spark, lambda: landing.stream_merge_current(warehouse, inbox.stream), (inbox, deliveries))
-    landing.list_empty_files(warehouse, inbox.folder)
+    landing.list_unscanned_files(warehouse, inbox.folder)
     return warehouse.read(tables.CURRENT_GLOBAL)
 
 

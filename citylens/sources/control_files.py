@@ -30,6 +30,11 @@ class ControlFolder:
         """The visible entries of the folder; none if it does not exist."""
         return list(self._visible())
 
+    def hidden_files(self) -> list[str]:
+        """The URIs of the files that Spark passes over because their names start with ``_`` or ``.``."""
+        statuses = self._fs.globStatus(self._path("[_.]*")) or []
+        return [status.getPath().toUri().toString() for status in statuses if status.isFile()]
+
     def exists(self, name: str) -> bool:
         """Whether the folder has such an entry."""
         return self._fs.exists(self._path(name))

@@ -64,7 +64,7 @@ class TextFolder:
     """The files of a folder at one moment."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self._spark, self._path = spark, path
         self._scan = small_file_session(spark).read.load(path, "binaryFile", WHOLE_FILES)
 
     def texts(self, wanted: Callable[[Column], Column]) -> DataFrame:
@@ -72,13 +72,14 @@ class TextFolder:
         return named_texts(self._scan).where(wanted(F.col("file_name")))
 
     def names(self) -> DataFrame:
-        """Every ``file_name``. Scans pass over empty files, so this takes Spark's listing itself."""
-        uris = pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())})
+        """Every ``file_name``. Scans pass over empty and hidden files, so this takes the listing itself."""
+        listed = self._scan.inputFiles() + ControlFolder(self._spark, self._path).hidden_files()
+        uris = pa.table({"uri": pa.array(listed, pa.string())})
         last_segment = F.substring_index("uri", "/", -1)
         return self._spark.createDataFrame(uris).select(_file_name(last_segment).alias("file_name"))
 
-    def empty_names(self) -> DataFrame:
-        """The ``file_name`` of each empty file. No file is opened."""
+    def unscanned_names(self) -> DataFrame:
+        """The ``file_name`` of each empty or hidden file. No file is opened."""
         return self.names().join(named_texts(self._scan), "file_name", "left_anti")
 
 

@@ -140,7 +140,7 @@ def audit_files(names: DataFrame, files: DataFrame, kind: FileKind) -> DataFrame
         "file_name",
         F.when(unwanted, IGNORED).when(unread, UNREADABLE).otherwise(READ).alias("status"),
         F.when(unwanted, "the name does not follow the folder's pattern")
-        .when(unread, F.coalesce("problem", F.lit("the file is empty")))
+        .when(unread, F.coalesce("problem", F.lit("the file is empty, or hidden by a leading _ or .")))
         .alias("reason"),
         "n_records",
         "n_bad_numbers",

@@ -8,7 +8,7 @@ from citylens import schemas, tables
 from citylens.model.daily import without_key
 from citylens.operators.reconcile import has_key
 from citylens.schemas import LONG, struct
-from citylens.session import cached, concurrently
+from citylens.session import cached, concurrently, no_rows
 from citylens.sources.folders import TextFolder
 from citylens.sources.landing_files import SNAPSHOT_FILES, audit_files, split_files, typed_records
 from citylens.sources.responses import accepted, parse_current, rejected
@@ -46,8 +46,8 @@ def stream_response_ingest(
     return fold_into(warehouse, "response_ingest", parse_current(responses), fold, interval)
 
 
-def _list_skipped(draft: Draft, files: DataFrame) -> None:
-    audit = audit_files(files.select("file_name"), files, SNAPSHOT_FILES)
+def _list_skipped(draft: Draft, names: DataFrame, files: DataFrame) -> None:
+    audit = audit_files(names, files, SNAPSHOT_FILES)
     draft.append_new(_SKIPPED, audit.where(F.isnotnull("reason")))
 
 
@@ -62,14 +62,15 @@ def stream_merge_current(warehouse: Warehouse, texts: DataFrame, interval: str |
                 draft.spark,
                 lambda: draft.keep_best(tables.CURRENT_GLOBAL, usable),
                 lambda: draft.append_new(_REJECTED, without_key(records, SNAPSHOT_FILES.required)),
-                lambda: _list_skipped(draft, files),
+                lambda: _list_skipped(draft, files.select("file_name"), files),
             )
 
     return fold_into(warehouse, "merge_current", split_files(texts), fold, interval)
 
 
-def list_empty_files(warehouse: Warehouse, folder: str) -> None:
-    """Add a folder's empty files to the skipped ones. Spark delivers no row for them, so a stream cannot."""
-    empty = TextFolder(warehouse.spark, folder).empty_names()
+def list_unscanned_files(warehouse: Warehouse, folder: str) -> None:
+    """Add a folder's empty and hidden files to the skipped ones. A stream gets no row for them."""
+    names = TextFolder(warehouse.spark, folder).unscanned_names()
+    nothing_read = split_files(no_rows(warehouse.spark, schemas.PACKED_FILES))
     with warehouse.update() as draft:
-        _list_skipped(draft, split_files(empty.withColumn("content", F.lit(""))))
+        _list_skipped(draft, names, nothing_read)

@@ -99,6 +99,7 @@ def test_city_with_a_very_long_name_gets_a_landing_file(spark, warehouse, folder
 def test_merge_lists_what_it_left_out_and_can_be_repeated(warehouse, folders):
     # The damaged files are made up for the test.
     files = {
+        "_hidden_historical.csv": "ville,date\nRiga,2025-01-01\n",
         "a_historical.csv": "ville,date\nOslo,2025-01-01\nOslo,someday\n",
         "b_historical.csv": "ville,date\nBern,2025-01-01\nBern\n",
         "c_historical.csv": "",
@@ -111,6 +112,7 @@ def test_merge_lists_what_it_left_out_and_can_be_repeated(warehouse, folders):
 
     assert values(warehouse.read(tables.HISTORICAL_GLOBAL), "ville", "date_import") == [("Oslo", RUN_TIME)]
     assert values(warehouse.read(tables.SKIPPED_FILES["historical"]), "file_name", "status") == [
+        ("_hidden_historical.csv", "unreadable"),
         ("b_historical.csv", "unreadable"),
         ("c_historical.csv", "unreadable"),
         ("notes.txt", "ignored"),

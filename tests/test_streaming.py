@@ -153,7 +153,7 @@ def test_restart_reads_only_new_files(spark, warehouse, tmp_path):
 
     assert files_read_after({"2025-07-01_b.csv": "ville,pays\nOslo,NO\n,XX", "notes": "x", "2025-07-01_c.csv": ""}) == 2
     assert files_read_after({"2025-07-01_a.csv": "ville,pays\nOslo,SE"}) == 1
-    landing.list_empty_files(warehouse, inbox.folder)
+    landing.list_unscanned_files(warehouse, inbox.folder)
     assert values(warehouse.read(tables.CURRENT_GLOBAL), "pays") == [("NO",)]
     assert values(warehouse.read(tables.SKIPPED_FILES["current"]), "status") == [("ignored",), ("unreadable",)]
     assert values(warehouse.read(tables.REJECTED_RECORDS["current"]), "reason") == [("no ville",)]
