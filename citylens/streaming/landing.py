@@ -55,7 +55,7 @@ def stream_merge_current(warehouse: Warehouse, texts: DataFrame, interval: str |
     """Keep ``current_global`` current from a stream of snapshot files, reading each file once."""
 
     def fold(draft: Draft, files: DataFrame) -> None:
-        records = typed_records(files.where(SNAPSHOT_FILES.wanted(F.col("file_name"))), SNAPSHOT_FILES)
+        records = typed_records(files, SNAPSHOT_FILES)
         usable = records.where(has_key(SNAPSHOT_FILES.required))
         with cached(files):
             concurrently(
@@ -65,7 +65,11 @@ def stream_merge_current(warehouse: Warehouse, texts: DataFrame, interval: str |
                 lambda: _list_skipped(draft, files.select("file_name"), files),
             )
 
-    return fold_into(warehouse, "merge_current", split_files(texts), fold, interval)
+    # Only the name of a stray file is read, so that a huge one cannot block the stream.
+    wanted = SNAPSHOT_FILES.wanted(F.col("file_name"))
+    strays = texts.where(~wanted).select("file_name")
+    arrivals = split_files(texts.where(wanted)).unionByName(strays, allowMissingColumns=True)
+    return fold_into(warehouse, "merge_current", arrivals, fold, interval)
 
 
 def list_unscanned_files(warehouse: Warehouse, folder: str) -> None:

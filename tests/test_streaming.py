@@ -23,6 +23,7 @@ from tests.support import (
     history_row,
     reading,
     response,
+    settings,
     values,
 )
 
@@ -167,3 +168,14 @@ def test_scores_include_the_history_stored_before_the_stream(spark, warehouse, h
         stream = history_rows.send(history_row(year, "a", f"{year}-01-01", temp_min=low))
         history.stream_city_stability(warehouse, stream).awaitTermination()
     assert values(warehouse.read(history.CITY_STABILITY), "ville", "temp_min_std") == [("a", 1), ("b", None)]
+
+
+def test_oversized_stray_file_does_not_block_the_stream(spark, warehouse, tmp_path):
+    folder = tmp_path / "current"
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        inbox = TextInbox(spark, str(folder))
+        (folder / "2025-01-01_Oslo.csv").write_text("ville\nOslo")
+        (folder / "backup.tar").write_text("too large to read" * 10)
+        landing.stream_merge_current(warehouse, inbox.stream).awaitTermination()
+    assert values(warehouse.read(tables.CURRENT_GLOBAL), "ville") == [("Oslo",)]
+    assert values(warehouse.read(tables.SKIPPED_FILES["current"]), "file_name", "status") == [("backup.tar", "ignored")]
