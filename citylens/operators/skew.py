@@ -4,10 +4,12 @@ A sample finds them. It only decides which of two equivalent methods a key gets,
 running time and nothing else.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from citylens.session import materialise
 
@@ -64,21 +66,38 @@ def split_by_size(
     )
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """The size of a row: eight bytes a column, and whatever its columns of variable length hold."""
+    size = F.lit(8 * len(rows.columns)).cast("bigint")
+    for column in rows.schema:
+        if isinstance(column.dataType, StringType | BinaryType):
+            size += F.coalesce(F.octet_length(column.name), F.lit(0))
+        elif not isinstance(column.dataType, AtomicType):
+            size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
+    return size
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with a few rows per key (inner or left).
 
-    The lookup is measured, and broadcast only if it is small. Otherwise the rows of each hot key are
-    spread over as many salts as they need, and only that key's lookup rows are repeated for each.
+    The lookup is computed once and measured. It is broadcast if it is small, and goes to ``salted_join`` if not.
     """
-    key = list(key)
-    lookup = materialise(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), key, how)
+    return join_stored(rows, materialise(lookup), key, how)
+
+
+def join_stored(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` for a lookup that is already stored, and so is cheap to read twice."""
+    if (lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
+
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that spreads each hot key over as many salts as it needs, repeating only its lookup rows."""
+    key, salt = list(key), f"_salt_{uuid.uuid4().hex}"
     hot_keys = _largest(_large_keys(rows, key, HOT_KEY_ROWS))
-    needs = F.broadcast(materialise(hot_keys.select(*key, F.ceil(F.col("n_rows") / HOT_KEY_ROWS).alias("_salt"))))
-    n_salts = F.coalesce("_salt", F.lit(1))
-    salted = rows.join(needs, key, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = lookup.join(needs, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    needs = F.broadcast(materialise(hot_keys.select(*key, F.ceil(F.col("n_rows") / HOT_KEY_ROWS).alias(salt))))
+    n_salts = F.coalesce(salt, F.lit(1))
+    salted = rows.join(needs, key, "left").withColumn(salt, F.spark_partition_id() % n_salts)
+    repeated = lookup.join(needs, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated.hint("merge"), [*key, salt], how).drop(salt)

@@ -21,8 +21,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # An archive response or extract is tens of kilobytes, and the default batch holds 4,096 of them.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# A scan with less than this for each core may well be one row group, which only one task can read.
+_SMALL_SHARE_BYTES = 4 * 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Results depend on none of its settings, time zone and ANSI mode included."""
@@ -83,7 +87,8 @@ def stage(rows: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    stored_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if stored_bytes < cores * _SMALL_SHARE_BYTES else scan
 
 
 @contextmanager
