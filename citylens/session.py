@@ -84,11 +84,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size; for a scan, that of its files. It runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores) if stored_bytes < cores * _SMALL_SHARE_BYTES else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * _SMALL_SHARE_BYTES else scan
 
 
 @contextmanager
