@@ -17,6 +17,7 @@ from citylens.llm.quality import judge_quality, train_quality_model
 from citylens.llm.substring_dedup import remove_repeated_substrings
 from citylens.llm.tokens import token_pieces
 from citylens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from citylens.session import spread
 
 SEQUENCE_TOKENS = 2_048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -38,7 +39,8 @@ def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack(checked_pieces(load_texts(spark, data_dir)).drop("token_ids"), SEQUENCE_TOKENS)
+    pieces = checked_pieces(spread(load(spark, data_dir, "documents")))
+    return pack(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a published tokenizer, and cutting them into pieces that fit a sequence."""
 
 import itertools
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citylens.llm.arrays import as_lists, batches, offsets_of, owners, ranges, sums
-from citylens.llm.words import split_words, text_slices
+from citylens.llm.words import among, joined_bytes, split_words, text_slices
+from citylens.session import estimated_bytes
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 TOKEN_TYPE = np.dtype("<u4")
@@ -20,7 +22,11 @@ TOKEN_TYPE = np.dtype("<u4")
 # A task forgets the words that it has tokenized once they and their ids take this much memory.
 MAX_REMEMBERED_BYTES = 48 * 2**20
 
+# Remembering words pays off in long tasks, so smaller partitions are joined up to about this stored size.
+TASK_BYTES = 128 * 2**20
+
 _ENCODED_AT_ONCE = 2**16
+_WORDS_PER_TEXT = 100
 _SLICE_BYTES = 4 * 2**20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 
@@ -36,28 +42,49 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return as_lists(offsets_of(np.array(lengths, np.int64)), np.concatenate(ids))
 
 
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a full stop or comma, so that fewer distinct words remain."""
+    joined, offsets = joined_bytes(texts, b" ")
+    data, stops = np.frombuffer(joined, np.uint8), np.flatnonzero(among(joined, b".,"))
+    stops = stops[among(data[stops - 1].tobytes(), string.ascii_letters.encode())]
+    buffers = [None, pa.py_buffer(offsets + np.searchsorted(stops, offsets)), pa.py_buffer(np.insert(data, stops, ord(" ")))]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
+
+
 class _WordEncoder:
     """Encodes texts word by word, asking the tokenizer only about words that it has not met before."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids = _encode(self._tokenizer, self._words)
 
+    def _encode_letters(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of letters in long texts, which is faster, and part the ids again where they end a word."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        ids = _encode(self._tokenizer, pc.binary_join(as_lists(bounds, words), " ")).flatten()
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return as_lists(np.append(0, ends), ids) if len(ends) == len(words) else _encode(self._tokenizer, words)
+
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        words = split_words(texts)
+        words = split_words(_detach_stops(texts))
         met = pc.index_in(self._words, value_set=words.vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(words.vocabulary), -1, np.int32)
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, _encode(self._tokenizer, new)])
+        letters = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)
+        plain, mixed = np.flatnonzero((places < 0) & letters), np.flatnonzero((places < 0) & ~letters)
+        places[np.append(plain, mixed)] = len(self._words) + np.arange(len(plain) + len(mixed))
+        plain, mixed = words.vocabulary.take(plain), words.vocabulary.take(mixed)
+        self._words = pa.concat_arrays([self._words, plain, mixed])
+        self._ids = pa.concat_arrays([self._ids, self._encode_letters(plain), _encode(self._tokenizer, mixed)])
         by_word = self._ids.take(places).take(words.ids)
         return as_lists(offsets_of(sums(by_word.value_lengths().to_numpy(), words.offsets)), by_word.flatten())
 
@@ -81,8 +108,8 @@ def token_pieces(
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it), ``length`` and
     ``token_ids`` (see ``TOKEN_TYPE``). Other input columns are ignored. ``tokenizer_file`` is a JSON file of the
-    ``tokenizers`` package; it travels with the tasks. If that tokenizer drops white space and never merges across
-    it, ``by_word`` gives the same ids several times faster.
+    ``tokenizers`` package; it travels with the tasks. If that tokenizer drops white space, and never merges across it
+    or from a letter to a following full stop or comma, ``by_word`` gives the same ids several times faster.
 
     A null or empty text is one piece that holds ``end_id``. Every row is cut alone, so repeated rows and rows
     without an id each get their pieces, and an empty table stays empty.
@@ -102,4 +129,7 @@ def token_pieces(
                 yield _cut(batch["doc_id"].slice(done, len(texts)), encode(texts), end_id, capacity)
                 done += len(texts)
 
+    if by_word:
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        docs = docs.coalesce(min(max(estimated_bytes(docs) // TASK_BYTES, cores), 2**31 - 1))
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(tokenize, _PIECES)
