@@ -17,6 +17,10 @@ END = 0
 
 _TOKENS_AT_ONCE = 8_192
 _MIN_UPDATES = 64
+_SAFE_EXPONENT = 70
+
+# Keeps the moments of unused parameters from decaying into denormal numbers, which are very slow.
+_TINY = 1e-15
 _MOMENTUM, _SCALE_MEMORY, _EPSILON = 0.9, 0.99, 1e-5
 
 
@@ -33,17 +37,27 @@ class _Weights:
         self.embedding, self.from_input, self.from_state, self.gate_bias, self.to_class, self.to_token = views
 
 
+def _logistic(values: np.ndarray, steepness: int = 1) -> np.ndarray:
+    """``steepness`` / (1 + exp(-``steepness`` * values)), in place. With 2 it is tanh + 1, at half of tanh's cost."""
+    values *= -steepness
+    np.exp(np.minimum(values, _SAFE_EXPONENT, out=values), out=values)
+    values += 1
+    return np.divide(steepness, values, out=values)
+
+
 def _softmax(matrix: np.ndarray, states: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None):
     """ln P(target | state). With ``gradient``, the loss's is added to it and that of the states is returned too."""
-    chosen = targets, np.arange(len(targets))
+    chosen = targets * len(targets) + np.arange(len(targets))
     scores = matrix @ states.T
-    scores -= scores.max(axis=0)
-    picked = scores[chosen]
-    totals = np.exp(scores, out=scores).sum(axis=0)
+    # States lie within [-1, 1], so only large weights can take an exponential out of range.
+    if np.abs(matrix).sum(axis=1).max() > _SAFE_EXPONENT:
+        scores -= scores.max(axis=0)
+    picked = scores.take(chosen)
+    totals = np.ones(len(matrix), scores.dtype) @ np.exp(scores, out=scores)
     if gradient is None:
         return picked - np.log(totals), None
     scores *= 1 / totals
-    scores[chosen] -= 1
+    scores.ravel()[chosen] -= 1
     gradient += scores @ states
     return picked - np.log(totals), scores.T @ matrix
 
@@ -86,8 +100,8 @@ class Gru:
         for drive, goes_on, output in zip(driven, continues, states, strict=True):
             state = state * goes_on
             recalled = weights.from_state @ state
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * size] + recalled[: 2 * size]))
-            proposal = np.tanh(drive[2 * size :] + gates[:size] * recalled[2 * size :])
+            gates = _logistic(drive[: 2 * size] + recalled[: 2 * size])
+            proposal = _logistic(drive[2 * size :] + gates[:size] * recalled[2 * size :], 2) - 1
             steps.append((state, recalled[2 * size :], gates, proposal, goes_on))
             state = np.add(proposal, gates[size:] * (state - proposal), out=output[:size])
         return states, embedded, steps
@@ -98,7 +112,7 @@ class Gru:
         class_of = np.append(np.arange(len(self.class_offsets) - 1).repeat(np.diff(self.class_offsets)), -1)
         classes = class_of.astype(np.int16)[wanted]
         order = np.argsort(classes, kind="stable")[np.count_nonzero(wanted < 0) :]
-        inputs, wanted, classes = rows.take(order, axis=0), wanted[order], classes[order]
+        inputs, wanted, classes = rows.take(order, axis=0), wanted[order], classes[order].astype(np.int64)
         found, slopes = _softmax(weights.to_class, inputs, classes, gradient and gradient.to_class)
         for start, count in zip(*equal_runs(classes), strict=True):
             part, tokens = slice(start, start + count), slice(*self.class_offsets[classes[start] : classes[start] + 2])
@@ -174,7 +188,7 @@ class Trainer:
         for start in range(0, len(targets), self._window):
             window = slice(start, start + self._window)
             _, gradient, state = self.model.window_gradient(inputs[window].copy(), targets[window].copy(), state)
-            self._update(gradient / (self._window * n_lanes))
+            self._update(gradient / (self._window * n_lanes) + _TINY)
 
     def _update(self, gradient: np.ndarray) -> None:
         count, parameters = next(self._updates), self.model.parameters

@@ -54,7 +54,7 @@ class Training:
     """
 
     hidden: int = 16
-    vocabulary: int = 4_096
+    vocabulary: int = 2_048
     n_classes: int = 32
     min_count: int = 4
     window: int = 16
