@@ -7,7 +7,6 @@ its own past, so cities unseen in training need no special case.
 import datetime as dt
 import logging
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,12 +23,7 @@ log = logging.getLogger(__name__)
 # Differences beyond this many degrees come from faulty readings, and weigh only this much in a fit.
 MAX_SWING = 15.0
 
-# How much history before the first test day the features of the test days are given.
-TEMPERATURE_MEMORY = dt.timedelta(days=45)
-RAIN_MEMORY = dt.timedelta(days=365)
-
-# A city's usual daily range is taken over this period; without history there, it is this many degrees.
-RANGE_PERIOD = dt.timedelta(days=90)
+# The daily range, in degrees, that is assumed for a city without recent history.
 USUAL_AMPLITUDE = 9.0
 
 
@@ -38,24 +32,28 @@ class Backtest:
     """Predictions for the test days, with the model's and the baseline's error (None without days)."""
 
     predictions: DataFrame
+    measure: str
     model_error: float | None
     baseline_error: float | None
 
+    def annotated(self) -> DataFrame:
+        """The predictions, with the measure and both errors in the metadata of their last column."""
+        errors = {"measure": self.measure, "model_error": self.model_error, "baseline_error": self.baseline_error}
+        return self.predictions.withMetadata(self.predictions.columns[-1], errors)
+
 
 def _backtest(what: str, predictions: DataFrame, model_loss: Column, baseline_loss: Column) -> Backtest:
     predictions = stage(predictions)
     errors = predictions.agg(F.avg(model_loss), F.avg(baseline_loss)).first()
-    log.info("%s: model %s, baseline %s", what, *errors)
-    return Backtest(predictions, *errors)
+    beaten = errors[0] is not None and errors[1] is not None and errors[0] > errors[1]
+    log.log(logging.WARNING if beaten else logging.INFO, "%s: model %s, baseline %s", what, *errors)
+    return Backtest(predictions, what, *errors)
 
 
-def _split(
-    history: DataFrame, examples: Callable[[DataFrame], DataFrame], test_from: dt.date, memory: dt.timedelta
-) -> tuple[DataFrame, DataFrame]:
-    """Training and test examples. Each side reads only its own dates, so the examples are never stored."""
-    date = F.col("date")
-    test = examples(history.where(date >= test_from - memory)).where(date >= test_from)
-    return examples(history.where(date < test_from)), test
+def _split(examples: DataFrame, test_from: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Training and test examples, whose features were computed once over the whole history."""
+    examples = stage(examples)
+    return examples.where(F.col("date") < test_from), examples.where(F.col("date") >= test_from)
 
 
 def _clipped(value: Column, low: float = -MAX_SWING, high: float = MAX_SWING) -> Column:
@@ -93,9 +91,8 @@ def _temperature_examples(history: DataFrame) -> DataFrame:
     previous, median = F.col("previous"), F.sort_array("last_three")[1]
     start = F.when(F.abs(previous - median) > MAX_SWING, median).otherwise(previous)
     targets = {"short_pull": "short_mean", "long_pull": "long_mean", "move": "actual"}
-    return lagged.withColumn("start", start).withColumns(
-        {name: _clipped(F.col(target) - F.col("start")) for name, target in targets.items()}
-    )
+    distances = [_clipped(F.col(target) - F.col("start")).alias(name) for name, target in targets.items()]
+    return lagged.withColumn("start", start).select("ville", "date", "actual", "previous", "start", *distances)
 
 
 def forecast_next_day(history: DataFrame, test_from: dt.date) -> Backtest:
@@ -104,7 +101,7 @@ def forecast_next_day(history: DataFrame, test_from: dt.date) -> Backtest:
     The forecast starts from yesterday, or from the median of the last three days if yesterday was a
     spike, and learns how far temperatures fall back towards their recent means. Errors are mean absolute.
     """
-    training, test = _split(history, _temperature_examples, test_from, TEMPERATURE_MEMORY)
+    training, test = _split(_temperature_examples(history), test_from)
     model = fit_least_squares(training, ["short_pull", "long_pull"], "move")
     predicted = F.col("start") + model.predict()
     predictions = test.select("ville", "date", "actual", "previous", predicted.alias("predicted"))
@@ -133,7 +130,7 @@ def predict_rain_tomorrow(history: DataFrame, test_from: dt.date) -> Backtest:
 
     Least squares on the 0/1 outcome minimises the Brier score, which is also the error reported.
     """
-    training, test = _split(history, _rain_examples, test_from, RAIN_MEMORY)
+    training, test = _split(_rain_examples(history), test_from)
     model = fit_least_squares(training, ["constant", "yesterday", "last_three", "last_month", "usually"], "wet")
     probability = _clipped(model.predict(), 0, 1)
     predictions = test.select("ville", "date", (F.col("wet") > 0).alias("rainy"), probability.alias("probability"))
@@ -142,17 +139,19 @@ def predict_rain_tomorrow(history: DataFrame, test_from: dt.date) -> Backtest:
     return _backtest("next-day rain, Brier score", predictions, *losses)
 
 
-def estimate_daily_mean(snapshots: DataFrame, history: DataFrame, test_from: dt.date) -> Backtest:
+def estimate_daily_mean(
+    snapshots: DataFrame, history: DataFrame, test_from: dt.date, range_period: dt.timedelta = dt.timedelta(days=90)
+) -> Backtest:
     """Estimate the mean temperature of a snapshot's local day. The baseline is the snapshot itself.
 
     The model learns the shape of the daily cycle over the local hour, scaled by the city's usual daily
-    range before ``test_from``. Errors are mean absolute.
+    range in the ``range_period`` before ``test_from``. Errors are mean absolute.
     """
     local_time = F.try_add("timestamp_donnees", "timezone")
     actuals = with_temperature(history.where(within_span(snapshots, utc_day(local_time)))).selectExpr(
         "ville", "date AS local_date", "temperature AS actual"
     )
-    lately = (F.col("date") >= test_from - RANGE_PERIOD) & (F.col("date") < test_from)
+    lately = (F.col("date") >= test_from - range_period) & (F.col("date") < test_from)
     ranges = (
         history.where(lately & amplitude().between(0, 2 * MAX_SWING))
         .groupBy("ville")

@@ -14,57 +14,28 @@ from citylens.operators.runs import consecutive_runs
 _LEAP_YEAR = 2000
 _POSITIONS = 366
 
-# Values beyond this are fill codes rather than weather, but they still count.
-_OUTSIZED = 1e6
-
 
 def _timeline() -> Window:
     return Window.partitionBy("ville").orderBy("day")
 
 
-def _trailing_total(value: Column, days: int) -> Column:
-    """The sum over the last ``days`` calendar days, as a difference of running totals.
-
-    Spark adds up a sliding frame afresh for every row, whereas a running total takes one step.
-    """
-
-    def through(offset: int) -> Column:
-        return F.zeroifnull(F.sum(value).over(_timeline().rangeBetween(Window.unboundedPreceding, offset)))
-
-    return through(0) - through(-days)
-
-
-def trailing_sum(value: Column, days: int) -> Column:
-    """A city's sum over the last ``days`` values of the column ``day``; 0 without values.
-
-    Outsized values have their own running total, lest they swallow the digits of all later days.
-    """
-    ordinary = F.abs(value) < _OUTSIZED
-    return _trailing_total(F.when(ordinary, value), days) + _trailing_total(F.when(~ordinary, value), days)
-
-
-def trailing_count(value: Column, days: int) -> Column:
-    """How many values ``trailing_sum`` adds up."""
-    return _trailing_total(value.isNotNull().cast("int"), days)
+def trailing(days: int) -> Window:
+    """A city's rows within the last ``days`` values of the column ``day``."""
+    return _timeline().rangeBetween(-(days - 1), 0)
 
 
 def rolling_weather(history: DataFrame) -> DataFrame:
     """Mean temperature over the last 7 and 365 calendar days, and precipitation over the last 30."""
-    temperature = F.col("temperature")
-
-    def mean(days: int) -> Column:
-        return F.try_divide(trailing_sum(temperature, days), trailing_count(temperature, days))
-
     return (
         with_temperature(history)
         .withColumn("day", F.unix_date("date"))
         .select(
             "ville",
             "date",
-            mean(7).alias("temperature_7d"),
-            mean(365).alias("temperature_365d"),
-            trailing_count(temperature, 365).alias("n_365d"),
-            trailing_sum(F.col("precipitation"), 30).alias("precipitation_30d"),
+            F.avg("temperature").over(trailing(7)).alias("temperature_7d"),
+            F.avg("temperature").over(trailing(365)).alias("temperature_365d"),
+            F.count("temperature").over(trailing(365)).alias("n_365d"),
+            F.zeroifnull(F.sum("precipitation").over(trailing(30))).alias("precipitation_30d"),
         )
     )
 

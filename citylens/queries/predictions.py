@@ -1,4 +1,7 @@
-"""Queries that train a model on earlier days and return its predictions for later ones."""
+"""Queries that train a model on earlier days and return its predictions for later ones.
+
+The errors of the model and of its baseline are in the metadata of the last column.
+"""
 
 import datetime as dt
 
@@ -13,15 +16,15 @@ SNAPSHOT_TEST_FROM = dt.date(2025, 8, 1)
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day temperature forecasts beside the actual and the previous day's value."""
-    return forecasts.forecast_next_day(inputs.history(spark, data_dir), ARCHIVE_TEST_FROM).predictions
+    return forecasts.forecast_next_day(inputs.history(spark, data_dir), ARCHIVE_TEST_FROM).annotated()
 
 
 def predict_rain_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of rain for each day, beside whether it rained."""
-    return forecasts.predict_rain_tomorrow(inputs.history(spark, data_dir), ARCHIVE_TEST_FROM).predictions
+    return forecasts.predict_rain_tomorrow(inputs.history(spark, data_dir), ARCHIVE_TEST_FROM).annotated()
 
 
 def estimate_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot turned into an estimate of its day's mean temperature."""
     snapshots, history = inputs.snapshots(spark, data_dir), inputs.history(spark, data_dir)
-    return forecasts.estimate_daily_mean(snapshots, history, SNAPSHOT_TEST_FROM).predictions
+    return forecasts.estimate_daily_mean(snapshots, history, SNAPSHOT_TEST_FROM).annotated()

@@ -11,6 +11,7 @@ from citylens.analytics import dashboard, forecasts, rankings, series, statistic
 from citylens.functions.climate import stability_scores
 from citylens.model import daily, star
 from citylens.model.requests import all_requests
+from citylens.operators.regression import LinearModel
 from citylens.queries import inputs
 from tests.support import day, epoch, frame, history_row, reading, settings, values
 
@@ -112,6 +113,28 @@ def test_fill_value_does_not_spoil_later_windows(spark):
     assert means[-3:] == pytest.approx([9.97e36 / 7, 0.1, 0.1])
 
 
+def test_rolling_sums_equal_brute_force_after_extreme_values(spark):
+    falls = [1e308, 1e308, 9.97e36, *[0.0] * 30, 7e6, 5.0, *[0.25] * 31]
+    totals = values(series.rolling_weather(history_of(spark, precipitation=falls)), "date", "precipitation_30d")
+    assert [total for _, total in totals] == [sum(falls[max(end - 29, 0) : end + 1]) for end in range(len(falls))]
+
+
+def test_forecasts_see_the_whole_history_and_report_their_errors(spark, monkeypatch):
+    old, recent = history_of(spark, precipitation=[1.0] * 3, temp_max=[8.0] * 3, temp_min=[8.0] * 3), day("2030-01-01")
+    later = old.withColumns({"date": F.date_add("date", (recent - day("2024-01-01")).days), "precipitation": F.lit(0.0)})
+    history = old.union(later.withColumn("temp_min", F.lit(0.0)))
+
+    def backtest(forecast, weights):
+        monkeypatch.setattr(forecasts, "fit_least_squares", lambda *_: LinearModel(weights, target_mean=1.0))
+        result = forecast(history, recent).annotated()
+        errors = result.schema[-1].metadata
+        return [row[-1] for row in values(result)], errors["model_error"], errors["baseline_error"]
+
+    brier = (0.75**2 + 0.6**2) / 2
+    assert backtest(forecasts.predict_rain_tomorrow, {"usually": 1.0}) == ([0.75, 0.6], pytest.approx(brier), 1)
+    assert backtest(forecasts.forecast_next_day, {"long_pull": 1.0}) == ([7, 6.4], pytest.approx(2.7), 0)
+
+
 def test_omitted_filters_select_everything(spark):
     days = daily.conform_history(days_of(spark, ("2020-01-01", 35.0), ("2021-02-01", 5.0)))
 
