@@ -1,13 +1,18 @@
 """Comparing cities by their yearly cycle: twelve monthly means of temperature and of precipitation."""
 
+import calendar
+
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylens.functions.climate import CATEGORY_IDS
 from citylens.model.daily import with_temperature
+from citylens.operators.inverted_lists import InvertedLists
 from citylens.operators.neighbours import nearest_neighbours
+from citylens.operators.numbering import RANK_DECIMALS
 from citylens.operators.reconcile import has_key
 from citylens.operators.standardise import with_zscores
 from citylens.schemas import TEXT, doubles, struct
@@ -38,7 +43,8 @@ def yearly_cycles(history: DataFrame) -> DataFrame:
 def climate_twins(history: DataFrame, n_twins: int = 5, recall: float = 0.97) -> DataFrame:
     """For each city, the cities anywhere with the most similar cycle; about ``recall`` are the true ones."""
     cycles = yearly_cycles(history)
-    return nearest_neighbours(cycles, cycles, n_twins, recall=recall).withColumnRenamed("neighbour", "twin")
+    twins = nearest_neighbours(cycles, cycles, n_twins, index=InvertedLists(recall))
+    return twins.withColumnRenamed("neighbour", "twin")
 
 
 def climate_components(history: DataFrame) -> DataFrame:
@@ -52,3 +58,41 @@ def climate_components(history: DataFrame) -> DataFrame:
     projection = vector_to_array(F.col("projection"))
     placed = model.transform(cycles).select("ville", projection[0], projection[1], *map(F.lit, shares))
     return placed.toDF(*CLIMATE_MAP.names)
+
+
+def climate_zones(history: DataFrame) -> DataFrame:
+    """The climate type, after the main Köppen groups, of each city that has both means for all twelve months.
+
+    ``dry_limit`` is the yearly precipitation below which a place is dry. It rises with the temperature, and with
+    the share that falls in the warmer half of the year.
+    """
+
+    def exceeds(left: Column, right: Column | int) -> Column:
+        return F.round(left, RANK_DECIMALS) > F.round(F.lit(right), RANK_DECIMALS)
+
+    month, heat, fall = F.col("mois"), F.col("heat"), F.col("fall")
+    months = with_temperature(history).groupBy("ville", F.month("date").alias("mois"))
+    months = months.agg(F.avg("temperature").alias("heat"), F.avg("precipitation").alias("fall"))
+    months = months.where(has_key(["heat", "fall"])).withColumn("fall", fall * F.lit(calendar.mdays)[month])
+    halves = month.between(4, 9), ~month.between(4, 9)
+    northern_heat, southern_heat = (F.avg(F.when(half, heat)) for half in halves)
+    northern_fall, southern_fall = (F.sum(F.when(half, fall)) for half in halves)
+    summer_fall = F.when(exceeds(southern_heat, northern_heat), southern_fall).otherwise(northern_fall)
+    allowance = F.when(~exceeds(0.7 * F.sum(fall), summer_fall), 280).when(exceeds(summer_fall, 0.3 * F.sum(fall)), 140)
+    cities = months.groupBy("ville").agg(
+        F.count("*").alias("n_months"),
+        F.avg(heat).alias("temperature_mean"),
+        F.min(heat).alias("coldest"),
+        F.max(heat).alias("warmest"),
+        F.sum(fall).alias("precipitation_year"),
+        (20 * F.avg(heat) + allowance.otherwise(0)).alias("dry_limit"),
+    )
+    kind = (
+        F.when(exceeds(F.lit(10), F.col("warmest")), "Polaire")
+        .when(exceeds(F.col("dry_limit"), F.col("precipitation_year")), "Sec")
+        .when(~exceeds(F.lit(18), F.col("coldest")), "Tropical")
+        .when(exceeds(F.col("coldest"), 0), "Tempéré")
+        .otherwise("Continental")
+    )
+    ids = F.map_from_arrays(F.lit(list(CATEGORY_IDS)), F.lit(list(CATEGORY_IDS.values())))
+    return cities.where("n_months = 12").drop("n_months").withColumns({"climat_id": ids[kind], "type": kind})

@@ -1,7 +1,8 @@
 """k-means that gives the same, non-empty groups however the rows are partitioned.
 
-MLlib's seeding depends on the partitioning and may return fewer groups than asked for. Here the start
-comes from the rows with the lowest hashes, and Lloyd's iterations are plain aggregations.
+MLlib's seeding depends on the partitioning and may return fewer groups than asked for. Here k-means++
+draws its seeds by the rows' hashes. Seeding and Lloyd's iterations are aggregations over all rows, and only the
+centres are collected.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_POINTS = 2_048
 MAX_ITERATIONS = 200
 
 # Points and centres are compared at this many decimals, which hides the noise of summation order.
@@ -31,26 +31,21 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(options))
 
 
-def _starting_centres(sample: np.ndarray, k: int) -> np.ndarray:
-    """Seed by k-means++ and settle on the sample, which saves most passes over the whole table."""
+def _seeds(rows: DataFrame, key: str, features: Sequence[str], k: int) -> np.ndarray:
+    """Draw each seed with a chance in proportion to the squared distance from those before it.
 
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    random = np.random.default_rng(0)
-    centres = sample[:1].copy()
-    while len(centres) < min(k, len(sample)):
-        weights = squares(centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-
-    groups = None
-    for _ in range(MAX_ITERATIONS):
-        earlier, groups = groups, squares(centres).argmin(axis=1)
-        if np.array_equal(earlier, groups):
+    That is the chance of having the least quotient of an exponential draw and that distance.
+    """
+    points, seeds = rows.select(key, *[F.round(name, _DECIMALS).alias(name) for name in features]), []
+    while len(seeds) < k:
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(len(seeds))), 11) + 1) / 2.0**53
+        weight = _nearest(features, np.array(seeds))["squared"] if seeds else F.lit(1.0)
+        turn = F.try_divide(-F.log(uniform), weight)
+        first = points.where(weight > 0).agg(F.min(F.struct(turn, *features))).first()[0]
+        if first is None:
             break
-        for index in np.unique(groups):
-            centres[index] = sample[groups == index].mean(axis=0)
-    return centres.round(_DECIMALS)
+        seeds.append(first[1:])
+    return np.reshape(seeds, (len(seeds), len(features)))
 
 
 def k_means(
@@ -61,24 +56,22 @@ def k_means(
     There are fewer than ``k`` groups only if there are fewer distinct points. Iterations stop when at
     most the share ``tolerance`` of rows is nearer to another group's mean than to its own.
     """
-    points = rows.groupBy(*[F.round(name, _DECIMALS).alias(name) for name in features])
-    drawn = points.agg(F.min(F.xxhash64(key)).alias("draw")).orderBy("draw").limit(SEED_POINTS)
-    sample = np.array(drawn.select(*features).collect())
-    if len(sample) == 0:
-        return F.lit(0), np.zeros((0, len(features)))
+    centres = _seeds(rows, key, features, k)
+    if len(centres) == 0:
+        return F.lit(0), centres
 
-    centres = _starting_centres(sample, k)
+    group, means = F.lit(-1), centres
     for _ in range(MAX_ITERATIONS):
         nearest = _nearest(features, centres)
-        means = F.array([F.avg(name) for name in features])
-        found = dict(rows.groupBy(nearest["index"].alias("group")).agg(means).collect())
-        if empty := [index for index in range(len(centres)) if index not in found]:
+        regrouped = rows.select(*features, nearest["index"].alias("_new"), group.alias("_old")).groupBy("_new")
+        figures = F.array([F.avg(name) for name in features]), F.count("*"), F.count_if(F.col("_new") != F.col("_old"))
+        indexes, new_means, sizes, moves = zip(*sorted(regrouped.agg(*figures).collect()))
+        if empty := sorted(set(range(len(centres))) - set(indexes)):
             centres[empty[0]] = rows.orderBy(nearest["squared"].desc(), key).select(*features).first()
-            continue
-
-        exact = np.array([found[index] for index in range(len(centres))])
-        centres = exact.round(_DECIMALS)
-        moves = _nearest(features, centres)["index"] != nearest["index"]
-        if rows.agg(F.avg(moves.cast("int"))).first()[0] <= tolerance:
-            return nearest["index"], exact
+            group = F.lit(-1)
+        elif sum(moves) <= tolerance * sum(sizes):
+            return group, means
+        else:
+            group, means = nearest["index"], np.array(new_means)
+            centres = means.round(_DECIMALS)
     raise RuntimeError(f"k-means did not settle in {MAX_ITERATIONS} iterations")

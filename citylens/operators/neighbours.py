@@ -1,8 +1,8 @@
-"""Nearest neighbours in any number of dimensions, without comparing all pairs.
+"""Nearest neighbours without comparing all pairs.
 
-A bounded sample of the candidates cuts space into cells of about equal population. Every candidate goes
-to its one cell. Every searching point goes to the few cells that can hold one of its neighbours. Spark
-shuffles by cell, each task searches a tile of bounded size, and a top-k merges the cells' answers.
+An index puts every candidate in one cell and sends every searching point to a few. Spark shuffles by cell, each
+task searches a tile of bounded size, and a top-k merges the cells' answers. The index here is exact and suits few
+dimensions: a bounded sample cuts space into boxes of about equal population. ``inverted_lists`` suits many.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +19,7 @@ from citylens.schemas import DOUBLE, INT, TEXT, struct
 from citylens.session import materialise, no_rows
 
 NEIGHBOURS = struct(ville=TEXT, rank=INT, neighbour=TEXT, distance=DOUBLE)
+ROUTED = "site string, vector array<double>, cell long"
 
 # The sample bounds the number of cells, and with it all that is collected or broadcast.
 SAMPLE_SHARE = 1 / 16
@@ -27,20 +28,13 @@ MAX_SAMPLE_NUMBERS = 4_000_000
 
 TILE_ROWS = 2_000
 
-# An approximate search is tuned on this many points, once there are enough cells for it to save work.
-TUNING_POINTS = 1_000
-MIN_CELLS_TO_APPROXIMATE = 8
-
-# Spark adds the partition number to a seed. This one is far from that of the cells' sample.
-_TUNING_SEED = 2**31
-
 # Distances this close may tie once they are rounded, so searches reach this much farther.
 _TIE_SLACK = 1e-9
 _ROUTED_AT_ONCE = 256
 _NEAREST_FIRST = ("closeness", "neighbour")
 
-# Parallel arrays: a point's index, a cell to visit, and the cell's distance as a share of the point's radius.
-Visits = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Given the candidates, the searching points and k, an index returns both with a column ``cell``.
+Index = Callable[[DataFrame, DataFrame, int], tuple[DataFrame, DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -112,12 +106,13 @@ class _Extents:
             counts = counts[::2] + counts[1::2]
             low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
 
-    def _descend(self, points: np.ndarray, radius: np.ndarray, k: int, reach: np.ndarray) -> Visits:
-        """On the way down, any box with ``k`` candidates shortens a point's radius to its farthest corner.
+    def near(self, points: np.ndarray, radius: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's index and a cell within its radius.
 
-        This keeps a point that is far from all candidates from visiting them all.
+        On the way down, any box with ``k`` candidates shortens the radius to its farthest corner. This keeps a
+        point that is far from all candidates from visiting them all.
         """
-        index, part, gap = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), np.zeros(len(points))
+        index, part = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         radius = radius.copy()
         for counts, low, high in self._levels:
             index, part = np.repeat(index, 2), (2 * part[:, None] + [0, 1]).ravel()
@@ -125,15 +120,41 @@ class _Extents:
             gap = np.linalg.norm(np.maximum(below, above).clip(min=0), axis=1)
             farthest = np.linalg.norm(np.minimum(below, above), axis=1) + _TIE_SLACK
             np.minimum.at(radius, index, np.where(counts[part] >= k, farthest, np.inf))
-            within = gap <= reach[index] * radius[index]
-            index, part, gap = index[within], part[within], gap[within]
-        return index, part, gap / radius[index]
+            within = gap <= radius[index]
+            index, part = index[within], part[within]
+        return index, part
+
+
+def _boxes(candidates: DataFrame, seekers: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The exact index."""
+    count, dimensions = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    share = min(SAMPLE_SHARE, MAX_SAMPLE_NUMBERS / (count * dimensions))
+    sample = candidates.select("vector").sample(share, seed=0).toArrow()["vector"].to_pylist()
+    cells = _Cells(np.reshape(sample, (len(sample), dimensions)), max(SAMPLES_PER_CELL, k))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            points = cells.turned(batch["vector"])
+            yield batch.assign(point=list(points), cell=cells.home(points))
+
+    schema = "neighbour string, vector array<double>, point array<double>, cell long"
+    placed = materialise(candidates.mapInPandas(place, schema))
+    extents = _Extents(placed, len(cells), dimensions)
 
-    def near(self, points: np.ndarray, radius: np.ndarray, k: int, reach: float) -> Visits:
-        """The cells within the share ``reach`` of each point's radius, or all of it if those hold too few."""
-        index, cell, _ = visits = self._descend(points, radius, k, np.full(len(points), reach))
-        has_enough = np.bincount(index, self._counts[cell], len(points)) >= k
-        return visits if has_enough.all() else self._descend(points, radius, k, np.where(has_enough, reach, 1.0))
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in in_slices(batches):
+            points = cells.turned(some["vector"])
+            index, cell = extents.near(points, cells.radius(points, k), k)
+            yield some.iloc[index].assign(cell=cell)
+
+    return placed.drop("point"), seekers.mapInPandas(send, ROUTED)
+
+
+def in_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows in slices that are small enough to be compared with all cells at once."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROUTED_AT_ONCE):
+            yield batch.iloc[start : start + _ROUTED_AT_ONCE]
 
 
 def _closest(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int, metric: Metric) -> pd.DataFrame:
@@ -149,7 +170,7 @@ def _closest(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int, metric: Me
     seeker, other = np.nonzero(squares <= limit**2 + error)
 
     distance = metric.from_euclidean(np.linalg.norm(points[seeker] - others[other], axis=1))
-    found = seekers[["vector", "depth"]].iloc[seeker]
+    found = seekers[["site"]].iloc[seeker]
     found = found.assign(
         seeker=seeker,
         neighbour=candidates["neighbour"].to_numpy()[other],
@@ -159,95 +180,47 @@ def _closest(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int, metric: Me
     return found.sort_values("closeness", kind="stable").groupby("seeker").head(k).drop(columns="seeker")
 
 
-class _Search:
-    """Finds the ``k`` nearest of ``candidates`` (neighbour, vector) for distinct vectors."""
-
-    def __init__(self, candidates: DataFrame, count: int, dimensions: int, k: int, metric: Metric):
-        share = min(SAMPLE_SHARE, MAX_SAMPLE_NUMBERS / (count * dimensions))
-        sample = candidates.select("vector").sample(share, seed=0).toArrow()["vector"].to_pylist()
-        cells = _Cells(np.reshape(sample, (len(sample), dimensions)), max(SAMPLES_PER_CELL, k))
-
-        def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                points = cells.turned(batch["vector"])
-                yield batch.assign(point=list(points), cell=cells.home(points))
-
-        schema = "neighbour string, vector array<double>, point array<double>, cell long"
-        placed = materialise(candidates.mapInPandas(place, schema))
-        self.cells, self._extents = cells, _Extents(placed, len(cells), dimensions)
-        self._placed, self._k, self._metric = placed.drop("point"), k, metric
-
-    def _route(self, vectors: DataFrame, reach: float) -> DataFrame:
-        """Each vector with the cells to visit, and the share ``depth`` of its radius at which they begin."""
-        cells, extents, k = self.cells, self._extents, self._k
-
-        def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for start in range(0, len(batch), _ROUTED_AT_ONCE):
-                    some = batch.iloc[start : start + _ROUTED_AT_ONCE]
-                    points = cells.turned(some["vector"])
-                    index, cell, depth = extents.near(points, cells.radius(points, k), k, reach)
-                    yield some.iloc[index].assign(cell=cell, depth=depth)
-
-        return materialise(vectors.mapInPandas(send, "vector array<double>, cell long, depth double"))
-
-    def run(self, vectors: DataFrame, reach: float = 1.0) -> DataFrame:
-        """Each vector's nearest candidates, with their ``rank``. The search is exact when ``reach`` is 1."""
-        k, metric = self._k, self._metric
-        routed = self._placed.unionByName(self._route(vectors, reach), allowMissingColumns=True)
-
-        # A crowded cell is cut into tiles on both sides.
-        seeks = F.isnull("neighbour")
-        shapes = routed.groupBy("cell").agg(
-            F.ceil(F.count_if(seeks) / TILE_ROWS).alias("across"),
-            F.ceil(F.count("neighbour") / TILE_ROWS).alias("down"),
-        )
-        tiled = routed.join(F.broadcast(shapes.where("across > 0 AND down > 0")), "cell")
-        for side, own in (("across", seeks), ("down", ~seeks)):
-            one, every = F.array(F.pmod(F.xxhash64("vector"), side)), F.sequence(F.lit(0), F.col(side) - 1)
-            tiled = tiled.withColumn(side, F.explode(F.when(own, one).otherwise(every)))
-
-        def search(tile: pd.DataFrame) -> pd.DataFrame:
-            seeking = tile["neighbour"].isna()
-            if seeking.all() or not seeking.any():
-                return pd.DataFrame()
-            return _closest(tile[seeking], tile[~seeking], k, metric)
-
-        found = tiled.groupBy("cell", "across", "down").applyInPandas(
-            search, "vector array<double>, depth double, neighbour string, distance double, closeness double"
-        )
-        return top_per_key(found, ["vector"], _NEAREST_FIRST, k)
-
-    def reach_for(self, probes: DataFrame, recall: float) -> float:
-        """The reach that finds the share ``recall`` of the true neighbours of ``probes``, besides themselves."""
-        reach = self.run(probes).where(F.col("rank") > 1).agg(F.percentile("depth", recall)).first()[0]
-        return 1.0 if reach is None else reach
+def _search_tiles(placed: DataFrame, routed: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """Each site's ``k`` nearest candidates in the cells that it visits. A crowded cell is cut up on both sides."""
+    both, seeks = placed.unionByName(materialise(routed), allowMissingColumns=True), F.isnull("neighbour")
+    shapes = both.groupBy("cell").agg(
+        F.ceil(F.count_if(seeks) / TILE_ROWS).alias("across"),
+        F.ceil(F.count("neighbour") / TILE_ROWS).alias("down"),
+    )
+    tiled = both.join(F.broadcast(shapes.where("across > 0 AND down > 0")), "cell")
+    for side, own in (("across", seeks), ("down", ~seeks)):
+        one, every = F.array(F.pmod(F.xxhash64("site", "neighbour"), side)), F.sequence(F.lit(0), F.col(side) - 1)
+        tiled = tiled.withColumn(side, F.explode(F.when(own, one).otherwise(every)))
+
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        seeking = tile["neighbour"].isna()
+        if seeking.all() or not seeking.any():
+            return pd.DataFrame()
+        return _closest(tile[seeking], tile[~seeking], k, metric)
+
+    found = tiled.groupBy("cell", "across", "down").applyInPandas(
+        search, "site string, neighbour string, distance double, closeness double"
+    )
+    return top_per_key(found, ["site"], _NEAREST_FIRST, k)
 
 
 def nearest_neighbours(
-    points: DataFrame, candidates: DataFrame, k: int, metric: Metric = EUCLIDEAN, recall: float = 1.0
+    points: DataFrame, candidates: DataFrame, k: int, metric: Metric = EUCLIDEAN, index: Index = _boxes
 ) -> DataFrame:
     """For each point, its ``k`` nearest candidates of another name: ville, rank, neighbour, distance.
 
     Both inputs have a unique ``ville`` and a finite ``vector``; ``points`` is read more than once. Ties
-    go to the first name. With ``recall`` below 1, the search visits only as many cells as were needed to
-    find that share of the true neighbours of a sample. Reported distances are always true ones.
+    go to the first name. Reported distances are true ones, whatever the ``index``.
     """
-    # Points that coincide search once. Of coinciding candidates only the first k + 1 names can ever be
-    # chosen, the extra one because a point is not its own neighbour.
-    eligible = top_per_key(candidates, ["vector"], ["ville"], k + 1)
+    # Points that coincide share a site, and search once. Of coinciding candidates only the first k + 1 names
+    # can ever be chosen, the extra one because a point is not its own neighbour.
+    columns = "ville", "vector", F.md5(F.col("vector").cast("string")).alias("site")
+    points, eligible = points.select(*columns), top_per_key(candidates.select(*columns), ["site"], ["ville"], k + 1)
     eligible = materialise(eligible.select(F.col("ville").alias("neighbour"), "vector"))
-    count, dimensions = eligible.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if count == 0:
+    if eligible.isEmpty():
         return no_rows(points.sparkSession, NEIGHBOURS)
 
-    search = _Search(eligible, count, dimensions, k + 1, metric)
-    reach = 1.0
-    if recall < 1 and len(search.cells) >= MIN_CELLS_TO_APPROXIMATE:
-        probes = eligible.select("vector").sample(min(1.0, TUNING_POINTS / count), seed=_TUNING_SEED).distinct()
-        reach = search.reach_for(probes, recall)
-
-    found = search.run(points.select("vector").distinct(), reach)
-    named = join_lookup(points.select("ville", "vector"), found, ["vector"])
-    others = named.where(F.col("ville") != F.col("neighbour"))
+    seekers = points.select("site", "vector").dropDuplicates(["site"])
+    found = _search_tiles(*index(eligible, seekers, k + 1), k + 1, metric)
+    others = join_lookup(points.drop("vector"), found, ["site"]).where(F.col("ville") != F.col("neighbour"))
     return top_per_key(others, ["ville"], _NEAREST_FIRST, k).select(NEIGHBOURS.names)

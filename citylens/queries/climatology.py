@@ -74,3 +74,8 @@ def approx_climate_twins(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city on a two-axis map of the differences between yearly cycles."""
     return cycles.climate_components(inputs.history(spark, data_dir))
+
+
+def city_climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's climate type from its whole yearly cycle, after the main Köppen groups."""
+    return cycles.climate_zones(inputs.history(spark, data_dir))

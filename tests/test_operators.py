@@ -14,6 +14,7 @@ from citylens.analytics.geography import GREAT_CIRCLE_KM
 from citylens.functions.geo import unit_vector
 from citylens.operators import clustering, neighbours, skew
 from citylens.operators.components import connected_components
+from citylens.operators.inverted_lists import InvertedLists
 from citylens.operators.medians import with_group_median
 from citylens.operators.numbering import number_rows, rank_cities
 from citylens.operators.reconcile import best_per_key, conform, descending, upsert, upsert_with_changes
@@ -151,14 +152,26 @@ def test_points_far_from_all_candidates_visit_few_cells(spark):
     draw = np.random.default_rng(0)
     candidates = points_frame(spark, draw.normal(0, 1, (20_000, 3)) * [1, 1, 0])
     seekers = points_frame(spark, draw.normal(0, 1, (100, 3)) + [30, 0, 30])
-    search = neighbours._Search(candidates.toDF("neighbour", "vector"), 20_000, 3, 4, neighbours.EUCLIDEAN)
-    assert search._route(seekers.select("vector"), reach=1.0).count() < 100 * len(search.cells) / 4
+    assert share_of_pairs_compared(neighbours._boxes, candidates, seekers, 4) < 1 / 4
+
+
+def share_of_pairs_compared(index, candidates, seekers, k):
+    placed, routed = index(candidates.toDF("neighbour", "vector"), seekers.toDF("site", "vector"), k)
+    compared = routed.join(placed.groupBy("cell").count(), "cell").agg(F.sum("count")).first()[0]
+    return compared / (candidates.count() * seekers.count())
+
+
+def test_inverted_lists_compare_a_falling_share_of_pairs(spark):
+    vectors = np.random.default_rng(0).normal(0, 1, (16_000, 24)) * 0.8 ** np.arange(24)
+    tables = [points_frame(spark, vectors[:size]) for size in (250, 2_000, 16_000)]
+    small, medium, large = (share_of_pairs_compared(InvertedLists(0.97), points, points, 6) for points in tables)
+    assert large < 0.7 * medium < 0.7**2 * small
 
 
 def test_approximate_neighbours_keep_their_recall(spark):
     vectors = np.random.default_rng(0).normal(0, 1, (5000, 24)) * np.linspace(2, 0.1, 24) ** 2
     points = points_frame(spark, vectors)
-    found = neighbours.nearest_neighbours(points, points, 5, recall=0.97).toArrow().to_pandas()
+    found = neighbours.nearest_neighbours(points, points, 5, index=InvertedLists(0.97)).toArrow().to_pandas()
 
     squares = (vectors**2).sum(axis=1)
     fifth = np.sqrt(np.partition(squares[:, None] + squares - 2 * vectors @ vectors.T, 5, axis=1)[:, 5])
@@ -181,8 +194,7 @@ def test_least_squares_recovers_the_weights(spark):
     assert fit_least_squares(rows, ["one", "x"], "y", ridge=0).weights == {"one": 2, "x": -3}
 
 
-def test_k_means_settles_beyond_its_sample_whatever_the_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SEED_POINTS", 12)
+def test_k_means_settles_alike_whatever_the_partitioning(spark):
     points = pd.DataFrame(np.random.default_rng(0).exponential(1, (300, 2)), columns=["x", "y"]).reset_index()
     groupings = []
     for rows in (spark.createDataFrame(points), spark.createDataFrame(points).repartition(3, "y")):
