@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -11,19 +10,21 @@ def parse_object(text: Column, schema: str) -> Column:
     """The JSON object in ``text`` as a struct of ``schema``; null for anything but one whole object.
 
     A nested value of the wrong shape becomes null on its own. Spark's parsers stop after the first
-    value, so the text is parsed inside an array whose second element must be the end mark.
+    value, so the text is parsed inside an array whose second element must be the end mark. That is a
+    digest of the text, which the text cannot contain, so it is second only in an array of exactly two.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    end_mark = F.sha2(text, 256)
+    framed = F.concat(F.lit("["), text, F.lit(',"'), end_mark, F.lit('"]'))
 
     def unframe(frame: Column) -> Column:
-        complete = F.try_variant_get(frame, "$[1]", "string") == _END_MARK
+        complete = F.try_variant_get(frame, "$[1]", "string") == end_mark
         return F.when(complete, F.try_variant_get(frame, "$[0]", schema))
 
     # The lambda binds the parsed frame, which would otherwise be parsed once per use.
     parsed = F.transform(F.array(F.try_parse_json(framed)), unframe)[0]
 
     # A variant cannot hold a repeated key. Such an object is still JSON, and its last value counts.
-    is_object = text.rlike(r"\A\s*\{") & (F.get(F.from_json(framed, "array<string>", _STRICT), 1) == _END_MARK)
+    is_object = text.rlike(r"\A\s*\{") & (F.get(F.from_json(framed, "array<string>", _STRICT), 1) == end_mark)
     return F.coalesce(parsed, F.when(is_object, F.from_json(text, schema, _STRICT)))
 
 
