@@ -10,13 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from citylens import schemas, tables
+from citylens.analytics import forecasts
+from citylens.model.daily import latest_history, latest_snapshots
 from citylens.operators.reconcile import descending, has_key
-from citylens.plans.extract import extract_current, extract_history, rebuild_history
+from citylens.plans.csv_tables import MERGED_TABLES, CsvStar, export_tables, merge_and_export, star_from_csv
+from citylens.plans.extract import Extraction, rebuild_history
 from citylens.plans.fetch import as_responses, fetch_payloads
 from citylens.plans.merge import merge_and_analyse
 from citylens.plans.publish import load_history, star_locations, write_merged_star
-from citylens.plans.refresh import DailyInputs, daily_refresh
-from citylens.plans.report import climate_report
+from citylens.plans.refresh import DailyInputs, LandingFolders, daily_refresh, extract_both
+from citylens.plans.report import ClimateReport, climate_report
 from citylens.plans.validate import InvalidOutput, validate_outputs
 from citylens.queries.catalog import QUERIES
 from citylens.session import build_session
@@ -30,8 +33,7 @@ from citylens.streaming.inbox import ParquetInbox, TextInbox
 from citylens.streaming.landing import list_unscanned_files, stream_merge_current
 
 API_KEY_VARIABLE = "CITYLENS_API_KEY"
-EXPORTED_TABLES = (tables.CURRENT_GLOBAL, tables.HISTORICAL_GLOBAL, tables.CLIMATE_ANALYSIS, *tables.STAR)
-LAYERED_TABLES = (tables.CURRENT_LANDING, tables.HISTORY_LANDING, tables.CURRENT_GLOBAL, tables.HISTORICAL_GLOBAL)
+EXPORTED_TABLES = (*MERGED_TABLES, *tables.STAR)
 
 
 def _print_locations(locations: dict) -> None:
@@ -39,6 +41,16 @@ def _print_locations(locations: dict) -> None:
         print(name, *([where] if isinstance(where, str) else where), sep="\n  ")
 
 
+def _require_cities(extractions: dict[str, Extraction]) -> None:
+    if failed := [source for source, outcome in extractions.items() if not outcome.succeeded]:
+        sys.exit(f"no usable response for any city from: {', '.join(failed)}")
+
+
+def _export_study(spark: SparkSession, study: ClimateReport, folder: str) -> None:
+    results = vars(study) | {"overview": study.overview(), "conclusions": study.conclusions()}
+    _print_locations(export_csv(spark, folder, results))
+
+
 def _live_inputs(spark: SparkSession, args: argparse.Namespace) -> DailyInputs:
     api_key = os.environ.get(API_KEY_VARIABLE)
     if not api_key:
@@ -54,25 +66,28 @@ def _live_inputs(spark: SparkSession, args: argparse.Namespace) -> DailyInputs:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily job, from the data folder's response logs or from the live services."""
     inputs = _live_inputs(spark, args) if args.live else DailyInputs.from_folder(spark, args.data)
-    _print_locations(daily_refresh(Warehouse(spark, args.warehouse), inputs, args.run_time))
+    folders = args.landing and LandingFolders(f"{args.landing}/current", f"{args.landing}/historical")
+    run = daily_refresh(Warehouse(spark, args.warehouse), inputs, args.run_time, folders)
+    _print_locations(run.star)
+    _require_cities(run.extractions)
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the data folder's responses and deliver them as CSV landing files."""
     warehouse, inputs = Warehouse(spark, args.warehouse), DailyInputs.from_folder(spark, args.data)
-    listed = inputs.city_list, inputs.city_locations
     with exclusive_run(warehouse), warehouse.update() as draft:
-        current = extract_current(draft, inputs.current_responses, args.current_folder)
-        history = extract_history(draft, inputs.archive_responses, *listed, args.history_folder)
-    if not (current.succeeded and history.succeeded):
-        sys.exit("a service gave no usable response for any city")
+        extractions = extract_both(draft, inputs, LandingFolders(args.current_folder, args.history_folder))
+    _require_cities(extractions)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge two folders of CSV landing files and rebuild the analysis table."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, folders = Warehouse(spark, args.warehouse), (args.current_folder, args.history_folder)
     with exclusive_run(warehouse):
-        merge_and_analyse(warehouse, args.current_folder, args.history_folder, args.run_time)
+        if args.export:
+            _print_locations(merge_and_export(warehouse, *folders, args.run_time, args.export))
+        else:
+            merge_and_analyse(warehouse, *folders, args.run_time)
 
 
 def import_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,18 +114,15 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
             rows = ParquetInbox(spark, args.inbox, schemas.HISTORY_ROWS).stream
             stream_history_upsert(warehouse, rows, args.interval).awaitTermination()
         else:
-            texts = TextInbox(spark, args.inbox).stream
+            inbox = TextInbox(spark, args.inbox)
             list_unscanned_files(warehouse, args.inbox)
-            stream_merge_current(warehouse, texts, args.interval).awaitTermination()
+            stream_merge_current(warehouse, inbox, args.interval).awaitTermination()
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the layers that frequent batches left, and list the folders that are no longer needed."""
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of superseded and failed writes, for a retention policy to expire."""
     warehouse = Warehouse(spark, args.warehouse)
     with exclusive_run(warehouse):
-        with warehouse.update() as draft:
-            for table in LAYERED_TABLES:
-                draft.compact(table)
         print(*warehouse.unused_folders(), sep="\n")
 
 
@@ -140,18 +152,37 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the climate study on the published star and export its tables as CSV."""
     version = Warehouse(spark, args.warehouse).latest()
     validate_outputs(version, strict=True)
-    study = climate_report(version)
-    results = vars(study) | {"overview": study.overview(), "conclusions": study.conclusions()}
-    _print_locations(export_csv(Warehouse(spark, args.out), results))
+    _export_study(spark, climate_report(version), args.out)
+
+
+def study(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the star from two merged CSV tables, run the study on it, and export both as CSV."""
+    warehouse, locations = Warehouse(spark, args.warehouse), load(spark, args.data, "city_locations")
+    with exclusive_run(warehouse):
+        paths = star_from_csv(warehouse, args.current_csv, args.history_csv, locations, args.out)
+    _print_locations(paths)
+    _export_study(spark, CsvStar(spark, paths).report(), args.out)
+
+
+def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the three models on the days before a date, and print their errors from it on."""
+    history = latest_history(load(spark, args.data, "history_rows"))
+    snapshots = latest_snapshots(load(spark, args.data, "current_readings"))
+    for result in (
+        forecasts.forecast_next_day(history, args.test_from),
+        forecasts.predict_rain_tomorrow(history, args.test_from),
+        forecasts.estimate_daily_mean(snapshots, history, args.test_from),
+    ):
+        print(f"{result.measure}: model {result.model_error}, baseline {result.baseline_error}")
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the merged tables, the analysis and the star as CSV."""
     version = Warehouse(spark, args.warehouse).latest()
-    stored = {table.name: version.read(table) for table in EXPORTED_TABLES if version.has(table.name)}
+    stored = [table for table in EXPORTED_TABLES if version.has(table.name)]
     if not stored:
         sys.exit(f"{args.warehouse} holds no table to export")
-    _print_locations(export_csv(Warehouse(spark, args.out), stored))
+    _print_locations(export_tables(version, stored, args.out))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,6 +192,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.write.parquet(args.parquet)
     else:
         rows.show()
+    for column in rows.schema:
+        if "measure" in column.metadata:
+            print("{measure}: model {model_error}, baseline {baseline_error}".format_map(column.metadata))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -175,29 +209,36 @@ def _parser() -> argparse.ArgumentParser:
         "--run-time": dict(
             type=dt.datetime.fromisoformat,
             default=today,
-            help="names the run, which calls the services only once; default: today at 00:00",
+            help="names the run; repeating one sends only the requests that failed; default: today at 00:00",
         ),
         "--live": dict(action="store_true", help=f"call the services, with the key in {API_KEY_VARIABLE}"),
         "--current-rate": dict(type=float, default=FREE_TIER_RATES[CURRENT], help="requests per second"),
         "--archive-rate": dict(type=float, default=FREE_TIER_RATES[ARCHIVE], help="requests per second"),
         "--current-folder": dict(required=True, help="folder of <day>_<city>.csv files"),
         "--history-folder": dict(required=True, help="folder of <slug>_historical.csv files"),
+        "--landing": dict(help="go through CSV landing files in this folder's current/ and historical/"),
+        "--export": dict(help="also export the merged tables and the analysis to this folder as CSV"),
+        "--current-csv": dict(required=True, help="merged snapshots: a CSV file, or a folder of them"),
+        "--history-csv": dict(required=True, help="merged history: a CSV file, or a folder of them"),
+        "--test-from": dict(required=True, type=dt.date.fromisoformat, help="the first day that is not trained on"),
         "--csv": dict(required=True, help="CSV file, or folder of them"),
         "--out": dict(required=True, help="folder for the CSV exports"),
         "--parquet": dict(help="new folder for all result rows"),
     }
     commands = {
-        refresh: ["--data", "--warehouse", "--run-time", "--live", "--current-rate", "--archive-rate"],
+        refresh: ["--data", "--warehouse", "--run-time", "--landing", "--live", "--current-rate", "--archive-rate"],
         extract: ["--data", "--current-folder", "--history-folder", "--warehouse"],
-        merge: ["--current-folder", "--history-folder", "--warehouse", "--run-time"],
+        merge: ["--current-folder", "--history-folder", "--warehouse", "--run-time", "--export"],
         import_history: ["--csv", "--warehouse"],
         rebuild: ["--data", "--warehouse"],
         watch: ["feed", "--inbox", "--warehouse", "--interval"],
-        compact: ["--warehouse"],
+        unused: ["--warehouse"],
         star: ["--data", "--warehouse"],
         load_star: ["--data", "--warehouse"],
         validate: ["--warehouse"],
         report: ["--warehouse", "--out"],
+        study: ["--current-csv", "--history-csv", "--data", "--warehouse", "--out"],
+        backtest: ["--data", "--test-from"],
         export: ["--warehouse", "--out"],
         query: ["name", "--data", "--parquet"],
     }
@@ -219,5 +260,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("citylens").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except (InvalidOutput, RunInProgress) as error:
+    except (FileExistsError, InvalidOutput, RunInProgress) as error:
         sys.exit(str(error))

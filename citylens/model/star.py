@@ -1,7 +1,7 @@
 """The star schema: a daily weather fact with city, date and climate dimensions."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylens import schemas
@@ -9,10 +9,12 @@ from citylens.functions.climate import CLIMATE_CATEGORIES, amplitude
 from citylens.functions.dates import date_key, month_name, season, weekday_name
 from citylens.model.cities import with_location
 from citylens.operators.numbering import number_rows
+from citylens.operators.reconcile import Order
 from citylens.operators.skew import join_lookup
 
 FACT_KEY = ("ville_id", "date_id")
 UNKNOWN_KEY = -1
+UNCHANGED = "unchanged"
 
 
 def city_dimension(days: DataFrame, locations: DataFrame, after: int = 0) -> DataFrame:
@@ -54,19 +56,27 @@ def with_star_keys(days: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def weather_view(fact: DataFrame, cities: DataFrame, dates: DataFrame) -> DataFrame:
+def weather_view(fact: DataFrame, cities: DataFrame, dates: DataFrame, city_key: str = "ville_id") -> DataFrame:
     """The fact with its city, its calendar fields and its amplitude, without unresolved cities."""
-    placed = fact.join(cities, "ville_id")
+    placed = fact.join(cities, city_key)
     return join_lookup(placed, dates, ["date_id"]).withColumn("amplitude_thermique", amplitude())
 
 
-def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``after`` with ``change``: 'inserted', 'updated' (an archive measure differs) or 'unchanged'."""
-    measures = F.struct(*schemas.HISTORY_MEASURES)
-    paired = after.join(before.select(*FACT_KEY, measures.alias("earlier")), list(FACT_KEY), "left")
-    change = (
-        F.when(F.isnull("earlier"), "inserted")
-        .when(F.col("earlier").eqNullSafe(measures), "unchanged")
-        .otherwise("updated")
+def upsert_fact(stored: DataFrame, incoming: DataFrame, order: Order) -> DataFrame:
+    """``stored`` with the first ``incoming`` row of each key by ``order``, in one shuffle by city.
+
+    The column ``change`` says 'inserted', 'updated' (an archive measure differs) or 'unchanged'.
+    """
+    is_new, measures = F.col("is_new"), F.struct(*schemas.HISTORY_MEASURES)
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    stored_first = Window.partitionBy(*FACT_KEY).orderBy(is_new, *order)
+    earlier = F.lag(measures).over(stored_first)
+    # Rows that lose get no change: a stored one that has a successor, and an incoming one that follows another.
+    change = F.when(~is_new, F.when(F.isnull(F.lead(is_new).over(stored_first)), UNCHANGED)).when(
+        ~F.lag(is_new, 1, False).over(stored_first),
+        F.when(earlier.isNull(), "inserted").when(earlier.eqNullSafe(measures), UNCHANGED).otherwise("updated"),
     )
-    return paired.withColumn("change", change).drop("earlier")
+    changed = both.repartition("ville_id").withColumn("change", change)
+    return changed.where(F.isnotnull("change")).select(*stored.columns, "change")

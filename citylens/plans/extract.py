@@ -15,7 +15,7 @@ from citylens.session import cached, concurrently, spread
 from citylens.sources.folders import write_files
 from citylens.sources.landing_files import render_history_files, render_snapshot_files
 from citylens.sources.responses import accepted, archive_days, parse_archive, parse_current, rejected
-from citylens.sources.warehouse import Draft, Version
+from citylens.sources.warehouse import Draft, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,19 @@ def _outcome(what: str, served: DataFrame) -> Extraction:
     return outcome
 
 
+def _land(draft: Draft, table: Table, extracts: DataFrame) -> DataFrame:
+    """Upsert ``extracts`` into a landing table, and return what it now holds for their keys."""
+    draft.keep_best(table, extracts.withColumn("landed_in", F.lit(draft.number).cast("long")))
+    landed = draft.read(table, draft.changed_since(table, draft.number - 1))
+    return landed.join(extracts.select(*table.key).distinct(), list(table.key))
+
+
+def landed_after(version: Version, table: Table, number: int) -> DataFrame:
+    """The rows of a landing table that were new after version ``number``."""
+    rows = version.read_with_lineage(table, version.changed_since(table, number))
+    return rows.where(F.col("landed_in") > number).select(table.schema.names)
+
+
 def extract_current(draft: Draft, responses: DataFrame, csv_folder: str | None = None) -> Extraction:
     """Land the last accepted response of each city and run day. Other cities' snapshots stay.
 
@@ -47,10 +60,8 @@ def extract_current(draft: Draft, responses: DataFrame, csv_folder: str | None =
         served = accepted(parsed)
 
         def land() -> None:
-            draft.keep_best(tables.CURRENT_LANDING, served)
+            landed = _land(draft, tables.CURRENT_LANDING, served)
             if csv_folder:
-                key = list(tables.CURRENT_LANDING.key)
-                landed = draft.read(tables.CURRENT_LANDING).join(served.select(key).distinct(), key)
                 write_files(render_snapshot_files(landed), csv_folder)
 
         outcome, *_ = concurrently(
@@ -85,9 +96,8 @@ def extract_history(
         )
 
         def land() -> None:
-            draft.keep_best(tables.HISTORY_LANDING, extracts)
+            landed = _land(draft, tables.HISTORY_LANDING, extracts)
             if csv_folder:
-                landed = draft.read(tables.HISTORY_LANDING).join(extracts.select("slug").distinct(), "slug")
                 write_files(render_history_files(landed), csv_folder)
 
         outcome, *_ = concurrently(

@@ -1,6 +1,7 @@
 """The fetch stage: ask both services about every listed city and store the answers untouched."""
 
 import datetime as dt
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,19 @@ from pyspark.sql import functions as F
 from citylens import schemas
 from citylens.functions.dates import clock_literal
 from citylens.model.requests import all_requests
-from citylens.sources.services import FREE_TIER_RATES, Transport, fetch
+from citylens.operators.reconcile import best_per_key, descending
+from citylens.session import materialise
+from citylens.sources.responses import accepted, parse_archive, parse_current
+from citylens.sources.services import ARCHIVE, CURRENT, FREE_TIER_RATES, Transport, fetch
 from citylens.sources.warehouse import Warehouse
 from citylens.tables import PAYLOADS
 
+# Answers are published after about this long at the given rates, or after this many requests without a limit.
+CHUNK_SECONDS = 600
+UNLIMITED_CHUNK_REQUESTS = 1_000_000
+
+_REQUEST_KEY = ["source", "ville"]
+
 
 def fetch_payloads(
     warehouse: Warehouse,
@@ -22,10 +32,13 @@ def fetch_payloads(
     run_time: dt.datetime,
     rates: Mapping[str, float] | None = FREE_TIER_RATES,
     connections: int | None = None,
+    chunk_requests: int | None = None,
 ) -> DataFrame:
-    """Send a run's requests and return the stored answers. Repeating a run sends nothing.
+    """Send those of a run's requests that have no usable answer yet, and return each one's last stored answer.
 
-    ``rates`` is the most requests per second for each service; None lifts the limit.
+    So a new ``run_time`` is a fresh run that sends everything, and the same one is a retry that sends only what
+    failed. Answers are published every ``chunk_requests``, so a stop costs no more than one chunk. ``rates`` is
+    the most requests per second for each service; None lifts the limit.
     """
     stamp = clock_literal(run_time)
 
@@ -33,14 +46,45 @@ def fetch_payloads(
         run_day = warehouse.latest().read(PAYLOADS, [run_time.date().isoformat()])
         return run_day.where(F.col("fetched_at") == stamp)
 
-    if stored().isEmpty():
-        answers = fetch(all_requests(city_list, locations, run_time.date()), transport, rates, connections)
+    pending, attempt = all_requests(city_list, locations, run_time.date()), 1
+    if last_attempt := stored().agg(F.max("attempt")).first()[0]:
+        pending, attempt = pending.join(_successes(stored()), _REQUEST_KEY, "left_anti"), last_attempt + 1
+    pending = materialise(pending)
+    chunk_requests = chunk_requests or (sum(rates.values()) * CHUNK_SECONDS if rates else UNLIMITED_CHUNK_REQUESTS)
+    n_chunks = math.ceil(pending.count() / chunk_requests)
+    for chunk in range(n_chunks):
+        requests = pending.where(F.pmod(F.xxhash64(*_REQUEST_KEY), F.lit(n_chunks)) == chunk)
+        answers = fetch(requests, transport, rates, connections)
         with warehouse.update() as draft:
-            draft.append(PAYLOADS, answers.withColumn("fetched_at", stamp))
-    return stored()
+            draft.append(PAYLOADS, answers.withColumns({"fetched_at": stamp, "attempt": F.lit(attempt)}))
+    return stored() if attempt == 1 else best_per_key(stored(), _REQUEST_KEY, descending("attempt"))
+
+
+def _identified(payloads: DataFrame) -> DataFrame:
+    return payloads.withColumn("response_id", F.xxhash64(*PAYLOADS.key))
 
 
 def as_responses(payloads: DataFrame, source: str) -> DataFrame:
     """One service's stored answers as the response log that the extract stage reads."""
-    identified = payloads.withColumn("response_id", F.xxhash64("ville", "fetched_at"))
-    return identified.where(F.col("source") == source).select(schemas.RESPONSES.names)
+    return _identified(payloads).where(F.col("source") == source).select(schemas.RESPONSES.names)
+
+
+def _successes(payloads: DataFrame) -> DataFrame:
+    """The request and ``response_id`` of each answer that the extract stage would accept."""
+    current, archive = (
+        accepted(parse(as_responses(payloads, source))).select(F.lit(source).alias("source"), "ville", "response_id")
+        for source, parse in ((CURRENT, parse_current), (ARCHIVE, parse_archive))
+    )
+    return current.union(archive)
+
+
+def standing_answers(payloads: DataFrame) -> DataFrame:
+    """Per request: ``n_calls``, ``n_failed``, and ``fetched_at``, ``attempt`` and ``body`` of its last success."""
+    successes = _successes(payloads).withColumn("succeeded", F.lit(True))
+    calls = _identified(payloads).join(successes, [*_REQUEST_KEY, "response_id"], "left")
+    requests = calls.groupBy(_REQUEST_KEY).agg(
+        F.count("*").cast("int").alias("n_calls"),
+        F.count_if(F.isnull("succeeded")).cast("int").alias("n_failed"),
+        F.max(F.when(F.col("succeeded"), F.struct("fetched_at", "attempt", "body"))).alias("standing"),
+    )
+    return requests.select(*_REQUEST_KEY, "n_calls", "n_failed", "standing.*")

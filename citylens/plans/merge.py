@@ -65,7 +65,7 @@ def upsert_history(draft: Draft, history_rows: DataFrame) -> DataFrame:
         touched = draft.touched(table, history_rows)
         untouched = draft.read(table, draft.partitions(table) - set(touched))
         stored = draft.read_with_lineage(table, touched)
-        incoming = finite_measures(table.winners(history_rows.where(has_key(table.key))))
+        incoming = table.stored_columns(finite_measures(table.winners(history_rows.where(has_key(table.key)))))
         merged = stage(upsert_with_changes(stored, incoming, table.key))
         draft.replace(table, merged, touched)
         return merged.drop(*table.lineage.names).unionByName(untouched.withColumn("change", F.lit(KEPT)))
@@ -91,14 +91,19 @@ def analyse_landed_rows(draft: Draft, readings: DataFrame, history_rows: DataFra
     )
 
 
+def merge_folders(draft: Draft, current_folder: str, history_folder: str, run_time: dt.datetime) -> None:
+    """Merge both landing folders."""
+    concurrently(
+        draft.spark,
+        lambda: merge_current(draft, current_folder),
+        lambda: merge_history(draft, history_folder, run_time),
+    )
+
+
 def merge_and_analyse(
     warehouse: Warehouse, current_folder: str, history_folder: str, run_time: dt.datetime
 ) -> None:
     """Run the whole stage. If any part fails, the job fails and nothing is published."""
     with warehouse.update() as draft:
-        concurrently(
-            warehouse.spark,
-            lambda: merge_current(draft, current_folder),
-            lambda: merge_history(draft, history_folder, run_time),
-        )
+        merge_folders(draft, current_folder, history_folder, run_time)
         analyse(draft)

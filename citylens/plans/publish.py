@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens import tables
+from citylens.functions.dates import date_key
 from citylens.model import daily, star
-from citylens.operators.reconcile import descending, has_key
+from citylens.operators.reconcile import best_per_key, descending, has_key
 from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
 from citylens.schemas import DAY_KEY
-from citylens.session import concurrently, materialise
+from citylens.session import concurrently, materialise, stage
 from citylens.sources.warehouse import Draft, Version, Warehouse
 from citylens.tables import DIM_CITY, DIM_CLIMATE, DIM_DATE, FACT
 
@@ -80,17 +81,17 @@ def _append_dates(draft: Draft, keys: DataFrame) -> list[str]:
     """Add the new dates, and return the partitions of the fact that all the dates fall in."""
     dates = materialise(star.date_dimension(keys))
     draft.append_new(DIM_DATE, dates)
-    return FACT.partitions_of(dates)
+    return draft.partitions_of(FACT, dates)
 
 
 def load_history(warehouse: Warehouse, history_rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Upsert history into the published star and return the fact with ``ville`` and each row's ``change``.
 
-    Known cities keep their ids and new ones continue the numbering. Untouched years are not rewritten.
+    Known cities keep their ids and new ones continue the numbering. Untouched years are neither compared nor
+    rewritten.
     """
     keyed = history_rows.where(has_key(DAY_KEY))
     with warehouse.update() as draft:
-        earlier_fact = draft.read(FACT)
         days, years, *_ = concurrently(
             warehouse.spark,
             lambda: daily.conform_history(daily.bounded_per_city(keyed), keep=daily.REVISION_ORDER),
@@ -99,9 +100,24 @@ def load_history(warehouse: Warehouse, history_rows: DataFrame, locations: DataF
             lambda: draft.append_new(DIM_CLIMATE, star.climate_dimension(draft.spark)),
             lambda: quarantine_history_rows(draft, history_rows),
         )
-        draft.upsert(FACT, star.with_star_keys(days, draft.read(DIM_CITY)), descending(*daily.REVISION_ORDER), years)
-    changes = star.fact_changes(earlier_fact, draft.read(FACT))
-    return changes.join(draft.read(DIM_CITY).select("ville_id", "ville"), "ville_id")
+        cities = draft.read(DIM_CITY).select("ville_id", "ville")
+        incoming = star.with_star_keys(days, cities).drop("ville", "date")
+        merged = star.upsert_fact(draft.read(FACT, years), incoming, descending(*daily.REVISION_ORDER))
+        changes = stage(merged.join(cities, "ville_id", "left"))
+        untouched = draft.read(FACT, draft.partitions(FACT) - set(years)).withColumn("change", F.lit(star.UNCHANGED))
+        draft.replace(FACT, changes, years)
+    return changes.unionByName(untouched.join(cities, "ville_id", "left"))
+
+
+def fact_with_files(version: Version) -> DataFrame:
+    """The fact of a merged star with ``ville`` and the landing file that gave each row its values, if one did."""
+    snapshots = daily.conform_snapshots(version.read_with_lineage(tables.CURRENT_GLOBAL), ["date_donnees", "file_name"])
+    history = version.read_with_lineage(tables.HISTORICAL_GLOBAL).withColumn("source_type", F.lit(daily.FROM_HISTORY))
+    columns = "ville", date_key("date").alias("date_id"), "source_type", "file_name"
+    files = best_per_key(snapshots, DAY_KEY, ["date_donnees"]).select(*columns).union(history.select(*columns))
+    named = version.read(FACT).join(version.read(DIM_CITY).select("ville_id", "ville"), "ville_id")
+    traced = named.join(files.where(F.isnotnull("file_name")), ["ville", "date_id", "source_type"], "left")
+    return traced.select(*FACT.schema.names, "ville", "file_name")
 
 
 def read_view(version: Version, years: Collection[int] | None = None) -> DataFrame:

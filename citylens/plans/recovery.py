@@ -1,6 +1,5 @@
 """A recovery drill: prove on real data that the daily job survives a stop at its worst moment."""
 
-import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -10,31 +9,47 @@ from citylens.plans.refresh import DailyInputs, daily_refresh
 from citylens.sources.warehouse import Table, Warehouse
 from citylens.tables import HISTORICAL_GLOBAL
 
+_STOP_MESSAGE = "stopped by the recovery drill"
+
 
 class Stopped(Exception):
     """The drill stopped the job."""
 
 
 class StoppingWarehouse(Warehouse):
-    """A warehouse whose job is stopped while it writes one table, when only its first task has finished."""
+    """A warehouse in which the last task of one table's write fails, while the others write their files."""
 
     def __init__(self, warehouse: Warehouse, table: Table):
-        super().__init__(warehouse.spark, warehouse.root)
+        super().__init__(warehouse.spark, warehouse.root, warehouse.buckets)
         self._table = table
 
-    def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
-        """Write other tables as usual, and leave this one incomplete."""
+    def arrange(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The usual rows, and for the chosen table one more task, which fails."""
+        arranged = super().arrange(table, rows)
         if table.name != self._table.name:
-            return super().write_folder(table, rows, path)
-        rows.where(F.spark_partition_id() == 0).write.parquet(path)
-        raise Stopped(f"while writing {table.name}")
+            return arranged
+        failures = [F.raise_error(_STOP_MESSAGE).cast(column.dataType) for column in arranged.schema]
+        return arranged.union(rows.sparkSession.range(0, 1, numPartitions=1).select(failures))
+
+    def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
+        """Write as usual, and tell the drill's failure from any other."""
+        try:
+            super().write_folder(table, rows, path)
+        except Exception as error:
+            if _STOP_MESSAGE in str(error):
+                raise Stopped(f"while writing {table.name}") from error
+            raise
 
 
 def stop_and_retry(warehouse: Warehouse, inputs: DailyInputs, run_time: dt.datetime) -> None:
     """Stop a daily run during its history write, check that readers noticed nothing, and retry it."""
     before = warehouse.latest().locations(HISTORICAL_GLOBAL.name)
-    with contextlib.suppress(Stopped):
+    try:
         daily_refresh(StoppingWarehouse(warehouse, HISTORICAL_GLOBAL), inputs, run_time)
+    except Stopped:
+        pass
+    else:
+        raise RuntimeError("the first attempt was not stopped")
     if warehouse.latest().locations(HISTORICAL_GLOBAL.name) != before:
         raise RuntimeError("the stopped run changed the history that readers see")
     daily_refresh(warehouse, inputs, run_time)

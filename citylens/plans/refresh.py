@@ -5,22 +5,27 @@ import logging
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylens.functions.dates import clock_literal
 from citylens.operators.reconcile import descending
-from citylens.plans.extract import extract_current, extract_history, landed_history
-from citylens.plans.merge import analyse
+from citylens.plans.extract import Extraction, extract_current, extract_history, landed_after
+from citylens.plans.merge import analyse, merge_folders
 from citylens.plans.publish import star_locations, write_merged_star
 from citylens.plans.validate import InvalidOutput, validate_outputs
 from citylens.session import concurrently
 from citylens.sources.dataset import load
 from citylens.sources.lock import exclusive_run
+from citylens.sources.services import ARCHIVE, CURRENT
 from citylens.sources.warehouse import Draft, Warehouse
-from citylens.tables import CURRENT_GLOBAL, CURRENT_LANDING, HISTORICAL_GLOBAL
+from citylens.tables import CURRENT_GLOBAL, CURRENT_LANDING, HISTORICAL_GLOBAL, HISTORY_LANDING
 
 log = logging.getLogger(__name__)
 
+# The marks that the job leaves in the warehouse.
 _PROGRESS = "daily_refresh"
+_MERGED = "version_merged"
+_SERVED = {CURRENT: "cities_with_current", ARCHIVE: "cities_with_archive"}
 
 
 @dataclass(frozen=True)
@@ -38,21 +43,53 @@ class DailyInputs:
         return cls(*[load(spark, data_dir, table.name) for table in fields(cls)])
 
 
-def _extract(draft: Draft, inputs: DailyInputs) -> None:
-    concurrently(
-        draft.spark,
-        lambda: extract_current(draft, inputs.current_responses),
-        lambda: extract_history(draft, inputs.archive_responses, inputs.city_list, inputs.city_locations),
-    )
+@dataclass(frozen=True)
+class LandingFolders:
+    """The folders of ``<run day>_<ville>.csv`` and of ``<slug>_historical.csv`` files."""
+
+    current: str
+    history: str
+
+
+@dataclass(frozen=True)
+class DailyRun:
+    """What a run reports: the outcome of each service's extraction, and the locations of the star."""
 
+    extractions: dict[str, Extraction]
+    star: dict[str, list[str]]
 
-def _merge(draft: Draft, run_time: dt.datetime) -> None:
-    days = landed_history(draft).withColumn("date_import", clock_literal(run_time))
-    concurrently(
+
+def extract_both(draft: Draft, inputs: DailyInputs, folders: LandingFolders | None = None) -> dict[str, Extraction]:
+    """Land the responses of both services, as CSV files too if ``folders`` are given."""
+    listed = inputs.city_list, inputs.city_locations
+    current, archive = concurrently(
         draft.spark,
-        lambda: draft.overwrite(CURRENT_GLOBAL, draft.read(CURRENT_LANDING)),
-        lambda: draft.upsert(HISTORICAL_GLOBAL, days, descending("day_index")),
+        lambda: extract_current(draft, inputs.current_responses, folders and folders.current),
+        lambda: extract_history(draft, inputs.archive_responses, *listed, folders and folders.history),
     )
+    return {CURRENT: current, ARCHIVE: archive}
+
+
+def _extract(draft: Draft, inputs: DailyInputs, folders: LandingFolders | None) -> None:
+    for source, outcome in extract_both(draft, inputs, folders).items():
+        draft.marks[_SERVED[source]] = str(outcome.n_cities)
+
+
+def _merge(draft: Draft, run_time: dt.datetime, folders: LandingFolders | None) -> None:
+    """Each landed extract is merged once, so it cannot come back later to undo a revision."""
+    if folders:
+        merge_folders(draft, folders.current, folders.history, run_time)
+    else:
+        merged = int(draft.marks.get(_MERGED, 0))
+        days = landed_after(draft, HISTORY_LANDING, merged).select(
+            "ville", clock_literal(run_time).alias("date_import"), F.inline("days")
+        )
+        concurrently(
+            draft.spark,
+            lambda: draft.upsert(CURRENT_GLOBAL, landed_after(draft, CURRENT_LANDING, merged)),
+            lambda: draft.upsert(HISTORICAL_GLOBAL, days, descending("day_index")),
+        )
+    draft.marks[_MERGED] = str(draft.number)
 
 
 def _publish(draft: Draft, locations: DataFrame) -> None:
@@ -60,8 +97,12 @@ def _publish(draft: Draft, locations: DataFrame) -> None:
     validate_outputs(draft, strict=True)
 
 
-def daily_refresh(warehouse: Warehouse, inputs: DailyInputs, run_time: dt.datetime) -> dict[str, list[str]]:
-    """Run the day's three stages and return the locations of the star.
+def daily_refresh(
+    warehouse: Warehouse, inputs: DailyInputs, run_time: dt.datetime, folders: LandingFolders | None = None
+) -> DailyRun:
+    """Run the day's three stages. A service that served no city changes nothing, and the result says so.
+
+    With ``folders``, the extracts are delivered there as CSV files, and the merge reads all files of those folders.
 
     Each stage publishes its tables together with a mark of how far the run has come. The retry of a run
     that did not finish resumes from that mark, and so reuses the landed extracts. Running a finished run
@@ -69,8 +110,8 @@ def daily_refresh(warehouse: Warehouse, inputs: DailyInputs, run_time: dt.dateti
     only one run can be active in a warehouse.
     """
     stages = {
-        "extract": lambda draft: _extract(draft, inputs),
-        "merge": lambda draft: _merge(draft, run_time),
+        "extract": lambda draft: _extract(draft, inputs, folders),
+        "merge": lambda draft: _merge(draft, run_time, folders),
         "publish": lambda draft: _publish(draft, inputs.city_locations),
     }
     marks = [f"{name} finished for {run_time.isoformat()}" for name in stages]
@@ -88,4 +129,5 @@ def daily_refresh(warehouse: Warehouse, inputs: DailyInputs, run_time: dt.dateti
             with warehouse.update() as draft:
                 del draft.marks[_PROGRESS]
             raise
-        return star_locations(draft)
+    extractions = {source: Extraction(int(draft.marks[mark])) for source, mark in _SERVED.items()}
+    return DailyRun(extractions, star_locations(draft))

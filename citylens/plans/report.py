@@ -76,12 +76,17 @@ def study(summaries: DataFrame) -> ClimateReport:
     return ClimateReport(stability, annual, heat, trend, profile)
 
 
-def climate_report(version: Version) -> ClimateReport:
-    """Run the study on the stored fact and dimensions of a published star.
+def star_report(fact: DataFrame, cities: DataFrame, dates: DataFrame) -> ClimateReport:
+    """Run the study on a fact and its dimensions, without the rows whose city or date does not resolve.
 
     The fact is summarised by its city key and only the summaries get their names, so it is scanned once
     and never shuffled.
     """
-    days = join_lookup(version.read(FACT), version.read(DIM_DATE).select("date_id", "date"), ["date_id"])
-    names = version.read(DIM_CITY).select("ville_id", "ville")
+    days = join_lookup(fact, dates.select("date_id", "date").dropna(), ["date_id"])
+    names = cities.select("ville_id", "ville")
     return study(names.join(rankings.both_summaries(days, "ville_id"), "ville_id").drop("ville_id"))
+
+
+def climate_report(version: Version) -> ClimateReport:
+    """Run the study on a published star."""
+    return star_report(*map(version.read, (FACT, DIM_CITY, DIM_DATE)))

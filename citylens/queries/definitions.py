@@ -6,6 +6,7 @@ a line ``-- uses: a, b``.
 
 import functools
 import re
+from collections.abc import Mapping
 from importlib import resources
 
 _FOLDER = resources.files(__package__) / "sql"
@@ -17,17 +18,17 @@ def defined_names() -> frozenset[str]:
     return frozenset(file.name.removesuffix(".sql") for file in _FOLDER.iterdir())
 
 
-def _with_dependencies(name: str) -> dict[str, str]:
+def _with_dependencies(name: str, variants: Mapping[str, str]) -> dict[str, str]:
     """The texts that a definition needs, each before its users, and its own last."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = variants.get(name) or (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     texts = {}
-    for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+    for line in re.findall(r"^ *-- uses: (.+)$", text, re.MULTILINE):
         for used in line.split(", "):
-            texts |= _with_dependencies(used)
+            texts |= _with_dependencies(used, variants)
     return texts | {name: text}
 
 
-def definition(name: str) -> str:
-    """One self-contained statement over the input tables."""
-    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name).items())
+def definition(name: str, variants: Mapping[str, str] | None = None) -> str:
+    """One self-contained statement over the input tables. ``variants`` take the place of the files so named."""
+    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name, variants or {}).items())
     return f"WITH {parts}\nSELECT * FROM {name}"

@@ -1,17 +1,22 @@
 """Queries that plan requests, fetch answers and turn them into landed data."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylens import schemas, tables
 from citylens.analytics import quality
+from citylens.functions.dates import clock_literal
 from citylens.model import cities, requests
 from citylens.plans import extract
-from citylens.plans.fetch import fetch_payloads
+from citylens.plans.fetch import as_responses, fetch_payloads, standing_answers
+from citylens.plans.refresh import DailyInputs, extract_both
 from citylens.queries import inputs
 from citylens.session import spread
 from citylens.sources.dataset import load
 from citylens.sources.responses import parse_archive, parse_current, rejected
-from citylens.sources.services import RecordedTransport
+from citylens.sources.services import ARCHIVE, CURRENT, RecordedTransport
 from citylens.sources.warehouse import Table
 
 
@@ -58,6 +63,19 @@ def fetch_recorded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("source", "ville", "outcome", "http_status", "body")
 
 
+def same_day_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's calls and standing answer after two runs on one day, each with one retry."""
+    warehouse, listed, logs = inputs.new_warehouse(spark), _listed(spark, data_dir), _logs(spark, data_dir)
+    morning, evening = (dt.datetime.combine(inputs.LAST_RUN_DAY, dt.time(hour)) for hour in (6, 18))
+    for run_time, turns in ((morning, (1, 2)), (evening, (3, 4))):
+        for turn in turns:
+            answers = fetch_payloads(warehouse, *listed, RecordedTransport(*logs, turn), run_time, rates=None)
+        with warehouse.update() as draft:
+            extract_both(draft, DailyInputs(*listed, as_responses(answers, CURRENT), as_responses(answers, ARCHIVE)))
+    attempt_of_day = F.col("attempt") + F.when(F.col("fetched_at") == clock_literal(evening), 2).otherwise(0)
+    return standing_answers(warehouse.read(tables.PAYLOADS)).withColumn("attempt", attempt_of_day).drop("fetched_at")
+
+
 def current_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined current-weather responses and why each cannot become a snapshot."""
     return _quarantined(parse_current(spread(load(spark, data_dir, "current_responses"))), tables.REJECTED_CURRENT)
@@ -93,4 +111,4 @@ def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accumulated history as recovered from all stored archive responses, with each day's response."""
     with inputs.new_warehouse(spark).update() as draft:
         extract.rebuild_history(draft, load(spark, data_dir, "archive_responses"))
-    return draft.read_with_lineage(tables.HISTORICAL_GLOBAL).withColumnRenamed("seq", "response_id")
+    return draft.read_with_lineage(tables.HISTORICAL_GLOBAL).drop("file_name").withColumnRenamed("seq", "response_id")

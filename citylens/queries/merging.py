@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens import schemas, tables
-from citylens.plans import merge, recovery, refresh
+from citylens.plans import csv_tables, merge, publish, recovery, refresh
 from citylens.queries import inputs
-from citylens.session import concurrently
+from citylens.session import concurrently, scratch_folder
+from citylens.sources.control_files import ControlFolder
 from citylens.sources.csv_export import export_csv, read_export
 from citylens.sources.dataset import load
 from citylens.sources.folders import TextFolder
@@ -75,9 +76,32 @@ def climate_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings as they come back from a CSV export."""
-    target = inputs.new_warehouse(spark)
-    export_csv(target, {"current_readings": load(spark, data_dir, "current_readings")})
-    return read_export(target, "current_readings", schemas.READINGS)
+    readings = {"current_readings": load(spark, data_dir, "current_readings")}
+    paths = export_csv(spark, scratch_folder(spark, "exports"), readings)
+    return read_export(spark, paths["current_readings"], schemas.READINGS)
+
+
+def merged_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the CSV exports of the merged tables and the analysis hold after a run without files and one with all."""
+    exports, empty = scratch_folder(spark, "exports"), scratch_folder(spark, "empty")
+    ControlFolder(spark, empty).create()
+    warehouse = inputs.warehouse_with_history(spark, data_dir)
+    _, *folders = concurrently(
+        spark,
+        lambda: csv_tables.merge_and_export(warehouse, empty, empty, inputs.RUN_TIME, exports),
+        lambda: inputs.landing_folder(spark, data_dir, "current_files"),
+        lambda: inputs.landing_folder(spark, data_dir, "history_files"),
+    )
+    paths = csv_tables.merge_and_export(warehouse, *folders, inputs.RUN_TIME, exports)
+    current, history, analysis = (
+        read_export(spark, paths[table.name], table.schema)
+        .withColumn("table_name", F.lit(table.name))
+        .withColumnRenamed("date_donnees", "date")
+        for table in csv_tables.MERGED_TABLES
+    )
+    records = analysis.unionByName(current, allowMissingColumns=True).unionByName(history, allowMissingColumns=True)
+    key = "table_name", *schemas.DAY_KEY
+    return records.select(*key, *[name for name in records.columns if name not in key])
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +116,11 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.warehouse_with_history(spark, data_dir)
     recovery.stop_and_retry(warehouse, refresh.DailyInputs.from_folder(spark, data_dir), inputs.RUN_TIME)
     return warehouse.read(tables.HISTORICAL_GLOBAL)
+
+
+def landing_files_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of a daily job that went through named CSV landing files, with the file behind each row."""
+    warehouse = inputs.warehouse_with_history(spark, data_dir)
+    folders = refresh.LandingFolders(scratch_folder(spark, "current"), scratch_folder(spark, "historical"))
+    refresh.daily_refresh(warehouse, refresh.DailyInputs.from_folder(spark, data_dir), inputs.RUN_TIME, folders)
+    return publish.fact_with_files(warehouse.latest())

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citylens import schemas, tables
 from citylens.analytics import rankings
+from citylens.functions.dates import date_key
 from citylens.model import daily, star
-from citylens.plans import publish, report, validate
+from citylens.plans import csv_tables, publish, report, validate
 from citylens.queries import inputs
-from citylens.session import concurrently, materialise, no_rows
-from citylens.sources.csv_export import export_csv, read_export
+from citylens.session import concurrently, materialise, no_rows, scratch_folder, stage
+from citylens.sources.csv_export import read_export
 from citylens.sources.dataset import load
 from citylens.sources.warehouse import Version
 
@@ -61,17 +62,17 @@ def fact_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact joined to its dimensions, as analysts query it."""
-    days, cities, dates = concurrently(
+    measures = "temperature", "temp_min", "temp_max", "precipitation"
+    days = stage(inputs.days(spark, data_dir).select(*schemas.DAY_KEY, *measures, "source_type"))
+    cities, dates = concurrently(
         spark,
-        lambda: inputs.days(spark, data_dir),
-        lambda: dim_city(spark, data_dir),
-        lambda: materialise(dim_date(spark, data_dir)),
+        lambda: star.city_dimension(days, inputs.locations(spark, data_dir)),
+        lambda: materialise(star.date_dimension(days)),
     )
-    fact = star.with_star_keys(days, cities).select(schemas.FACT.names)
-    return star.weather_view(fact, cities, dates).select(
+    return star.weather_view(days.withColumn("date_id", date_key("date")).drop("date"), cities, dates, "ville").select(
         *schemas.DAY_KEY,
         *("ville_id", "pays", "latitude", "longitude", "annee", "mois", "mois_nom"),
-        *("temperature", "temp_min", "temp_max", "precipitation", "amplitude_thermique", "source_type"),
+        *(*measures, "amplitude_thermique", "source_type"),
     )
 
 
@@ -99,6 +100,5 @@ def study_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as a dashboard reads it, from a CSV export of all four star tables."""
-    version, target = _published(spark, data_dir), inputs.new_warehouse(spark)
-    export_csv(target, {table.name: version.read(table) for table in tables.STAR})
-    return read_export(target, tables.FACT.name, schemas.FACT)
+    paths = csv_tables.export_tables(_published(spark, data_dir), tables.STAR, scratch_folder(spark, "exports"))
+    return read_export(spark, paths[tables.FACT.name], schemas.FACT)

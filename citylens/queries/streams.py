@@ -61,7 +61,7 @@ def stream_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified daily table as maintained from the snapshot stream and the history stream."""
     warehouse = inputs.new_warehouse(spark)
     version = _replayed(warehouse, daily.stream_daily_fact, data_dir, "current_readings", "history_rows")
-    return daily.read_daily_fact(version).select(
+    return version.read(daily.UNIFIED_DAILY).select(
         "ville", "date", "temperature", "temp_min", "temp_max", "precipitation", "climat_id", "source_type"
     )
 
@@ -71,7 +71,7 @@ def stream_merge_current(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, inbox = inputs.new_warehouse(spark), TextInbox(spark, scratch_folder(spark, "current_files"))
     files = load(spark, data_dir, "current_files")
     deliveries = in_deliveries(files, clock_seconds(F.col("modified_at")), DELIVERIES)
-    replay(spark, lambda: landing.stream_merge_current(warehouse, inbox.stream), (inbox, deliveries))
+    replay(spark, lambda: landing.stream_merge_current(warehouse, inbox), (inbox, deliveries))
     landing.list_unscanned_files(warehouse, inbox.folder)
     return warehouse.read(tables.CURRENT_GLOBAL)
 

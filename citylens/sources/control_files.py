@@ -30,11 +30,6 @@ class ControlFolder:
         """The visible entries of the folder; none if it does not exist."""
         return list(self._visible())
 
-    def hidden_files(self) -> list[str]:
-        """The URIs of the files that Spark passes over because their names start with ``_`` or ``.``."""
-        statuses = self._fs.globStatus(self._path("[_.]*")) or []
-        return [status.getPath().toUri().toString() for status in statuses if status.isFile()]
-
     def exists(self, name: str) -> bool:
         """Whether the folder has such an entry."""
         return self._fs.exists(self._path(name))
@@ -63,8 +58,13 @@ class ControlFolder:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         pending = f"_pending-{uuid.uuid4().hex}"
         self.write(pending, text)
-        if self.exists(name) or not self._fs.rename(self._path(pending), self._path(name)):
-            raise FileExistsError(self._path(name).toString())
+        self.rename(pending, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name. Raises ``FileExistsError`` rather than replace anything."""
+        self._fs.mkdirs(self._path(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(self._path(new_name).toString())
 
     def withdraw(self, name: str) -> None:
         """Remove a single file that this run wrote."""

@@ -1,14 +1,19 @@
-"""Lossless CSV exports for spreadsheets and dashboards."""
+"""Lossless CSV exports at fixed paths, for spreadsheets and dashboards, and reading other people's CSV tables.
 
+A table is exported as the folder ``<name>.csv``, whose part files each have the header.
+"""
+
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructType, TimestampNTZType
 
+from citylens.operators.reconcile import conform
 from citylens.session import concurrently
-from citylens.sources.warehouse import Warehouse
+from citylens.sources.control_files import ControlFolder
 
 # RFC 4180 in UTF-8. Spark's defaults would trim text, escape with backslashes, and drop NULs and microseconds.
 DIALECT = {
@@ -28,6 +33,9 @@ LINE_END = "\n"
 # A file with line breaks inside fields cannot be split between tasks, so none may grow large.
 RECORDS_PER_FILE = 1_000_000
 
+# The file by which an export is known as one of this library's. CSV readers pass over it.
+_SIGNATURE = "_citylens"
+
 
 def _as_written(rows: DataFrame) -> DataFrame:
     """Missing values become null, and clock times lose a fraction that is zero."""
@@ -47,29 +55,43 @@ def _write(rows: DataFrame, path: str) -> None:
     _as_written(rows).write.options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
-def export_csv(target: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, str]:
-    """Export the named tables together, in place of their earlier exports, and return their folders.
+def export_csv(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Export each named table to ``<folder>/<name>.csv``, in place of its earlier export, and return these paths.
+
+    Null, NaN and empty text become empty fields. All tables are first written under ``_pending``, so a failure
+    leaves the earlier exports as they are. These are then kept under ``_superseded``. Anything else that has
+    an export's path is not touched, and raises ``FileExistsError``.
+    """
+    folder, run = folder.rstrip("/"), uuid.uuid4().hex
+    target, entries = ControlFolder(spark, folder), {name: f"{name}.csv" for name in tables}
+    for entry in entries.values():
+        if target.exists(entry) and not target.exists(f"{entry}/{_SIGNATURE}"):
+            raise FileExistsError(f"{folder}/{entry} is not an earlier export")
+
+    concurrently(spark, *[partial(_write, tables[name], f"{folder}/_pending/{run}/{entries[name]}") for name in tables])
+    for entry in entries.values():
+        target.write(f"_pending/{run}/{entry}/{_SIGNATURE}", "")
+        if target.exists(entry):
+            target.rename(entry, f"_superseded/{run}/{entry}")
+        target.rename(f"_pending/{run}/{entry}", entry)
+    return {name: f"{folder}/{entry}" for name, entry in entries.items()}
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an export exactly. A header or a value that does not fit ``schema`` fails the job."""
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "lineSep": LINE_END}
+    return spark.read.options(**DIALECT, **strict).schema(schema).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read anyone's CSV table, a file or a folder of files with one header, as the columns of ``schema``.
 
-    Null, NaN and empty text become empty fields. The earlier export stays in force until the new one is
-    complete.
+    Columns are found by name: unknown ones are ignored and absent ones are null. A value that is not of its
+    column's type is null, and its record stays. A whole number may be written with a fraction of zero.
     """
-    with target.update() as draft:
-        writes = [
-            partial(draft.overwrite_with, f"{name}.csv", partial(_write, rows)) for name, rows in tables.items()
-        ]
-        concurrently(target.spark, *writes)
-    return {name: draft.locations(f"{name}.csv")[0] for name in tables}
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read a CSV table. A header or a value that does not fit ``schema`` fails the job."""
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**DIALECT | strict | options).schema(schema).csv(path)
-
-
-def read_export(target: Warehouse, name: str, schema: StructType) -> DataFrame:
-    """Read the export in force."""
-    locations = target.latest().locations(f"{name}.csv")
-    if not locations:
-        raise FileNotFoundError(f"{target.root} holds no export of {name}")
-    return read_csv(target.spark, locations[0], schema, lineSep=LINE_END)
+    first_line = spark.read.text(path, lineSep=LINE_END).first()
+    line_end = {} if first_line and first_line.value.endswith("\r") else {"lineSep": LINE_END}
+    texts = spark.read.options(**DIALECT, **line_end, multiLine=True, enforceSchema=False).csv(path)
+    whole = [field.name for field in schema if isinstance(field.dataType, IntegralType) and field.name in texts.columns]
+    rows = conform(texts.withColumns({name: F.regexp_replace(name, r"\.0*\z", "") for name in whole}), schema)
+    return rows.replace("", None)

@@ -1,7 +1,8 @@
 """Folders of many small, individually named text files, as rows of ``file_name`` and ``content``.
 
 Characters that storage or Spark's listing cannot take (``/``, ``:``, a leading ``_`` or ``.``) are
-percent-encoded in the stored name and decoded again on reading.
+percent-encoded in the stored name and decoded again on reading. A file whose name is too long for storage gets an
+alias, and its true name is the content of a file with that alias in the subfolder ``_names``.
 """
 
 import hashlib
@@ -19,6 +20,8 @@ from citylens.sources.control_files import ControlFolder
 WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 _MAX_NAME_BYTES = 255
+_TRUE_NAMES = "_names"
+_HIDDEN_FROM_SPARK = re.compile(r"\A(?:\.|_[^=]*\Z)|\._COPYING_\Z")
 _UNSTORABLE = re.compile(r"\A[._]|[%/:\x00-\x1f]|\.(?=_COPYING_\Z)")
 
 
@@ -36,12 +39,17 @@ def small_file_session(spark: SparkSession) -> SparkSession:
     return twin
 
 
-def _stored_name(name: str) -> str:
-    """A name too long for any file system keeps its two ends, which is what the merges look at."""
-    stored = _UNSTORABLE.sub(lambda match: f"%{ord(match.group()):02X}", name)
-    if len(stored.encode()) <= _MAX_NAME_BYTES:
-        return stored
-    return f"{stored[:30]}~{hashlib.sha256(name.encode()).hexdigest()[:32]}~{stored[-20:]}"
+def _escaped(name: str) -> str:
+    return _UNSTORABLE.sub(lambda match: f"%{ord(match.group()):02X}", name)
+
+
+def _alias(name: str) -> str:
+    """It keeps the two ends of the name, by which the merges choose the files to open."""
+    return f"{name[:20]}~{hashlib.sha256(name.encode()).hexdigest()}~{name[-20:]}"
+
+
+def _storage_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub(r"\As3[an]:", "s3:", ControlFolder(spark, folder).create())
 
 
 def _percent_decoded(name: Column) -> Column:
@@ -54,12 +62,22 @@ def _file_name(uri_segment: Column) -> Column:
 
 
 def named_texts(scan: DataFrame) -> DataFrame:
-    """``file_name`` and ``content`` of a batch or streaming ``binaryFile`` scan."""
+    """``file_name`` and ``content`` of a batch or streaming ``binaryFile`` scan; long names are aliases."""
     return scan.select(
         _file_name(F.col("_metadata.file_name")).alias("file_name"), F.col("content").cast("string")
     )
 
 
+def with_true_names(files: DataFrame, folder: str) -> DataFrame:
+    """Replace each alias in ``file_name`` by the name that it stands for."""
+    spark = files.sparkSession
+    if not ControlFolder(spark, folder).exists(_TRUE_NAMES):
+        return files
+    names = named_texts(spark.read.load(f"{folder}/{_TRUE_NAMES}", "binaryFile", WHOLE_FILES))
+    named = files.join(names.withColumnRenamed("content", "true_name"), "file_name", "left")
+    return named.withColumn("file_name", F.coalesce("true_name", "file_name")).drop("true_name")
+
+
 class TextFolder:
     """The files of a folder at one moment."""
 
@@ -69,18 +87,24 @@ class TextFolder:
 
     def texts(self, wanted: Callable[[Column], Column]) -> DataFrame:
         """The non-empty files with a wanted name. Other files are never opened."""
-        return named_texts(self._scan).where(wanted(F.col("file_name")))
+        return with_true_names(named_texts(self._scan).where(wanted(F.col("file_name"))), self._path)
 
     def names(self) -> DataFrame:
-        """Every ``file_name``. Scans pass over empty and hidden files, so this takes the listing itself."""
-        listed = self._scan.inputFiles() + ControlFolder(self._spark, self._path).hidden_files()
-        uris = pa.table({"uri": pa.array(listed, pa.string())})
-        last_segment = F.substring_index("uri", "/", -1)
-        return self._spark.createDataFrame(uris).select(_file_name(last_segment).alias("file_name"))
+        """Every ``file_name``. No file is opened."""
+        return with_true_names(named_texts(self._scan).select("file_name"), self._path).union(self.unscanned_names())
 
     def unscanned_names(self) -> DataFrame:
-        """The ``file_name`` of each empty or hidden file. No file is opened."""
-        return self.names().join(named_texts(self._scan), "file_name", "left_anti")
+        """The ``file_name`` of each empty or hidden file. Scans pass over those, so an executor looks for them."""
+        uri = _storage_uri(self._spark, self._path)
+
+        def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = arrow_fs.FileSystem.from_uri(uri)
+            files = (entry for entry in storage.get_file_info(arrow_fs.FileSelector(root)) if entry.is_file)
+            names = [file.base_name for file in files if not file.size or _HIDDEN_FROM_SPARK.search(file.base_name)]
+            yield pa.record_batch({"stored_name": pa.array(names, pa.string())})
+
+        found = self._spark.range(0, 1, numPartitions=1).mapInArrow(look, "stored_name string")
+        return with_true_names(found.select(_percent_decoded(F.col("stored_name")).alias("file_name")), self._path)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -89,16 +113,25 @@ def write_files(files: DataFrame, folder: str) -> None:
     Spark's writers cannot choose file names. Each file appears by a rename, so no reader sees half of
     one and a repeated task does no harm.
     """
-    uri = re.sub(r"\As3[an]:", "s3:", ControlFolder(files.sparkSession, folder).create())
+    uri = _storage_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = arrow_fs.FileSystem.from_uri(uri)
         pending = f"{root}/.pending-{uuid.uuid4().hex}"
+
+        def put(path: str, content: bytes | pa.Buffer) -> None:
+            with storage.open_output_stream(pending, compression=None) as stream:
+                stream.write(content)
+            storage.move(pending, f"{root}/{path}")
+
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                with storage.open_output_stream(pending, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                storage.move(pending, f"{root}/{_stored_name(name)}")
+                stored = _escaped(name)
+                if len(stored.encode()) > _MAX_NAME_BYTES:
+                    stored = _escaped(_alias(name))
+                    storage.create_dir(f"{root}/{_TRUE_NAMES}")
+                    put(f"{_TRUE_NAMES}/{stored}", name.encode())
+                put(stored, content.as_buffer())
             yield batch.select(["file_name"])
 
     written = files.select("file_name", "content").mapInArrow(write, "file_name string")

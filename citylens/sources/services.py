@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from citylens.operators.reconcile import best_per_key, descending
+from citylens.operators.reconcile import best_per_key, descending, top_per_key
 from citylens.schemas import INT, TEXT, struct
 from citylens.sources.responses import FIRST_ERROR_STATUS
 
@@ -73,18 +73,26 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Answers each request with its city's last logged response. The logs are joined, not collected."""
+    """Answers each request with its city's last logged response, or with its ``turn``-th, counted from 1.
+
+    The logs are joined, not collected.
+    """
 
     current_responses: DataFrame
     archive_responses: DataFrame
+    turn: int | None = None
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         """Put the recorded answer beside each request."""
         log = self.current_responses.withColumn("source", F.lit(CURRENT)).unionByName(
             self.archive_responses.withColumn("source", F.lit(ARCHIVE)), allowMissingColumns=True
         )
-        last = best_per_key(log, ["source", "ville"], descending("response_id"))
-        return requests.join(last.select("source", "ville", "http_status", "body"), ["source", "ville"], "left")
+        key = ["source", "ville"]
+        if self.turn:
+            calls = top_per_key(log.select(*key, "response_id").distinct(), key, ["response_id"], self.turn)
+            log = log.join(calls.where(F.col("rank") == self.turn), [*key, "response_id"], "left_semi")
+        answers = best_per_key(log, key, descending("response_id"))
+        return requests.join(answers.select(*key, "http_status", "body"), key, "left")
 
     @staticmethod
     def send(request: Request) -> tuple[int, str | None]:

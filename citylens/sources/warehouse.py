@@ -7,20 +7,20 @@ make up each table::
     <root>/<table>/<write id>/[part=<value>/]*.parquet
     <root>/_versions/<number>.json
 
-Tables that change under one manifest change together. An update leaves alone the partitions that it does
-not touch, and nothing is ever deleted.
+Tables that change under one manifest change together. The named folders hold exactly the table's rows, so any
+Parquet reader can be given them. An update rewrites only the partitions that it touches, and nothing is ever deleted.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from enum import Enum, auto
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,12 +32,9 @@ from citylens.sources.control_files import ControlFolder
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
 
-# How many writes of `Draft.keep_best` may pile up in a partition before they are merged into one.
-MAX_LAYERS = 8
-
-
-def _new_folder(name: str) -> str:
-    return f"{name}/{uuid.uuid4().hex}"
+# Into how many hash buckets of cities a new warehouse divides its tables.
+BUCKETS_SETTING = "spark.citylens.buckets"
+_CORES_PER_BUCKET = 4
 
 
 class Layout(Enum):
@@ -53,10 +50,11 @@ class Table:
     """A published table.
 
     Attributes:
-        partition: SQL expression with few values (years, days, hash buckets). Rows with the same key
-            must fall in the same partition.
-        precedence: SQL expressions; among stored rows with one key, readers see the highest.
-        lineage: columns that are stored for the sake of ``precedence`` and hidden from readers.
+        partition: SQL expression with few values (years, days). Rows with the same key must fall in the
+            same partition.
+        precedence: SQL expressions; of the rows that compete for a key, the highest is stored.
+        lineage: columns that say where a row came from. Jobs use them, and ``read`` leaves them out.
+        bucket_by: a key column whose hash divides each partition further.
     """
 
     name: str
@@ -66,37 +64,32 @@ class Table:
     layout: Layout = Layout.COMPACT
     precedence: tuple[str, ...] = ()
     lineage: StructType = field(default_factory=StructType)
+    bucket_by: str | None = None
 
     @property
     def stored_schema(self) -> StructType:
         """The columns of the table's files."""
         return struct(self.schema, self.lineage)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in."""
-        if self.partition is None:
-            return [WHOLE_TABLE]
-        values = rows.select(F.expr(self.partition).alias("value")).distinct()
-        return [row.value for row in values.select(F.col("value").cast("string")).collect()]
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether the table has several partitions."""
+        return bool(self.partition or self.bucket_by)
+
+    def stored_columns(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns of the table's files; lineage that they lack is null."""
+        unknown = [column for column in self.lineage if column.name not in rows.columns]
+        rows = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in unknown})
+        return rows.select(self.stored_schema.names)
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """One row per key. Without a precedence, rows with one key are taken to be copies."""
         return best_per_key(rows, self.key, [F.expr(term).desc() for term in self.precedence or self.key])
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The stored columns of ``rows``, with the partition column, in the table's layout."""
-        unknown = [column for column in self.lineage if column.name not in rows.columns]
-        rows = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in unknown})
-        rows = rows.select(self.stored_schema.names)
-        parts = []
-        if self.partition is not None:
-            rows = rows.withColumn(PARTITION_COLUMN, F.expr(self.partition))
-            parts = [PARTITION_COLUMN]
-        if self.layout is Layout.SORTED:
-            return rows.repartitionByRange(*parts, *self.key).sortWithinPartitions(*parts, *self.key)
-        if self.layout is Layout.COMPACT:
-            return rows.hint("rebalance", *parts)
-        return rows
+
+def bucket_of(partition: str) -> str:
+    """The bucket that the name of a partition of a bucketed table ends in."""
+    return partition.rpartition("_")[2]
 
 
 class Version:
@@ -111,8 +104,8 @@ class Version:
 
     @property
     def manifest(self) -> dict:
-        """Per table and partition the folders that hold it, and the marks that jobs left."""
-        return {"folders": self.folders, "marks": self.marks}
+        """Per table and partition the folders that hold it, the marks that jobs left, and the number of buckets."""
+        return {"folders": self.folders, "marks": self.marks, "buckets": self.warehouse.buckets}
 
     def has(self, name: str) -> bool:
         """Whether a table of this name was ever written, even without rows."""
@@ -122,6 +115,17 @@ class Version:
         """The partitions of a table that are stored."""
         return set(self.folders.get(table.name, ()))
 
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The partitions of a table that ``rows`` fall in."""
+        if not table.is_partitioned:
+            return [WHOLE_TABLE]
+        return [name for (name,) in rows.select(self.warehouse.partition_name(table)).distinct().collect()]
+
+    def changed_since(self, table: Table, number: int) -> set[str]:
+        """The partitions of a table that were written after version ``number``."""
+        earlier = self.warehouse.version(number).folders.get(table.name, {})
+        return {part for part, folders in self.folders.get(table.name, {}).items() if folders != earlier.get(part)}
+
     def locations(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table, or some partitions of it."""
         return [
@@ -141,17 +145,9 @@ class Version:
         strict = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         return strict.schema(table.stored_schema).parquet(*locations)
 
-    def _deeper_than(self, table: Table, layers: int) -> set[str]:
-        return {part for part, folders in self.folders.get(table.name, {}).items() if len(folders) > layers}
-
     def read_with_lineage(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """Like ``read``, with the lineage columns. Only partitions written in layers need a shuffle."""
-        wanted = self.partitions(table) if partitions is None else set(partitions)
-        layered = wanted & self._deeper_than(table, 1) if table.precedence else set()
-        rows = self._scan(table, self.locations(table.name, wanted - layered))
-        if layered:
-            rows = rows.union(table.winners(self._scan(table, self.locations(table.name, layered))))
-        return rows
+        """Like ``read``, with the lineage columns."""
+        return self._scan(table, self.locations(table.name, partitions))
 
 
 class Draft(Version):
@@ -162,14 +158,14 @@ class Draft(Version):
 
     def touched(self, table: Table, rows: DataFrame) -> list[str]:
         """The stored partitions that can share keys with ``rows``."""
-        return table.partitions_of(rows) if self.partitions(table) else []
+        return self.partitions_of(table, rows) if self.partitions(table) else []
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> list[str]:
         """Drop ``partitions`` from the table, add ``rows``, and return the folders that they went to."""
-        folder = _new_folder(table.name)
+        folder = f"{table.name}/{uuid.uuid4().hex}"
         path = self.warehouse.path(folder)
         self.warehouse.write_folder(table, rows, path)
-        if table.partition is None:
+        if not table.is_partitioned:
             written = {WHOLE_TABLE: folder}
         else:
             names = ControlFolder(self.spark, path).names()
@@ -183,12 +179,6 @@ class Draft(Version):
         """Make ``rows`` the whole table."""
         self.replace(table, rows, self.partitions(table))
 
-    def overwrite_with(self, name: str, write: Callable[[str], None]) -> None:
-        """Make whatever ``write`` puts at a new path the whole table, for formats other than Parquet."""
-        folder = _new_folder(name)
-        write(self.warehouse.path(folder))
-        self.folders[name] = {WHOLE_TABLE: [folder]}
-
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored."""
         return self._scan(table, self.replace(table, rows, partitions=()))
@@ -208,31 +198,28 @@ class Draft(Version):
             touched = self.touched(table, rows)
         self.replace(table, upsert(self.read_with_lineage(table, touched), rows, table.key, order), touched)
 
-    def keep_best(self, table: Table, rows: DataFrame) -> None:
-        """Upsert by the table's precedence, so that stale and repeated rows change nothing.
-
-        Made for frequent batches into a large table: only the batch is written, and a partition is
-        rewritten once in ``MAX_LAYERS`` batches.
-        """
-        # A layer is short-lived, so its sorting is left to the compaction.
-        layer = replace(table, layout=Layout.AS_COMPUTED) if table.layout is Layout.SORTED else table
-        self.append(layer, table.winners(rows))
-        self.compact(table, MAX_LAYERS)
-
-    def compact(self, table: Table, layers: int = 1) -> None:
-        """Rewrite as one folder each partition that consists of more than ``layers``."""
-        if crowded := self._deeper_than(table, layers):
-            self.replace(table, self.read_with_lineage(table, crowded), crowded)
+    def keep_best(self, table: Table, rows: DataFrame, touched: list[str] | None = None) -> None:
+        """Like ``upsert``, but the table's precedence decides, so that stale and repeated rows change nothing."""
+        if touched is None:
+            touched = self.touched(table, rows)
+        contenders = self.read_with_lineage(table, touched).unionByName(table.stored_columns(rows))
+        self.replace(table, table.winners(contenders), touched)
 
 
 class Warehouse:
-    """A folder of published tables, for one writer at a time and any number of readers."""
+    """A folder of published tables, for one writer at a time and any number of readers.
+
+    Its first version fixes the number of ``buckets``: the argument, else ``BUCKETS_SETTING``, else one for
+    every few cores. A batch for a few cities rewrites only their buckets.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests = ControlFolder(spark, self.path("_versions"))
         self._seen = max((int(name.removesuffix(".json")) for name in self._manifests.names()), default=0)
+        by_cores = max(spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET, 2)
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(by_cores)))
 
     def path(self, folder: str) -> str:
         """The full path of a folder of the warehouse."""
@@ -242,15 +229,21 @@ class Warehouse:
     def _manifest_name(number: int) -> str:
         return f"{number:010d}.json"
 
+    def version(self, number: int) -> Version:
+        """A published version. Version 0 has no tables."""
+        if number == 0:
+            return Version(self, 0, {"folders": {}, "marks": {}})
+        manifest = json.loads(self._manifests.read(self._manifest_name(number)))
+        self.buckets = manifest["buckets"]
+        return Version(self, number, manifest)
+
     def latest(self) -> Version:
-        """The newest complete version. A warehouse that was never written has no tables."""
+        """The newest complete version."""
         number = self._seen
         while self._manifests.exists(self._manifest_name(number + 1)):
             number += 1
         self._seen = number
-        if number == 0:
-            return Version(self, 0, {"folders": {}, "marks": {}})
-        return Version(self, number, json.loads(self._manifests.read(self._manifest_name(number))))
+        return self.version(number)
 
     def read(self, table: Table) -> DataFrame:
         """A table as last published."""
@@ -277,7 +270,23 @@ class Warehouse:
             unused += [write for write in writes if not any(location.startswith(write) for location in used)]
         return unused
 
+    def partition_name(self, table: Table) -> Column:
+        """The partition of a row of a partitioned table, such as ``2024_3`` for a year and a bucket."""
+        period = [F.expr(table.partition)] if table.partition else []
+        bucket = [F.pmod(F.xxhash64(table.bucket_by), F.lit(self.buckets))] if table.bucket_by else []
+        return F.concat_ws("_", *period, *bucket)
+
+    def arrange(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored columns of ``rows``, with the partition column, in the table's layout."""
+        rows, parts = table.stored_columns(rows), []
+        if table.is_partitioned:
+            rows, parts = rows.withColumn(PARTITION_COLUMN, self.partition_name(table)), [PARTITION_COLUMN]
+        if table.layout is Layout.SORTED:
+            return rows.repartitionByRange(*parts, *table.key).sortWithinPartitions(*parts, *table.key)
+        if table.layout is Layout.COMPACT:
+            return rows.hint("rebalance", *parts)
+        return rows
+
     def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
         """Write rows of a table to a new folder."""
-        parts = None if table.partition is None else PARTITION_COLUMN
-        table.arrange(rows).write.parquet(path, partitionBy=parts)
+        self.arrange(table, rows).write.parquet(path, partitionBy=PARTITION_COLUMN if table.is_partitioned else None)

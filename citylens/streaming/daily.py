@@ -1,22 +1,23 @@
 """The unified daily table, maintained from the snapshot stream and the history stream together.
 
-An archive day that a snapshot displaces stays in the table beneath it, because a rerun can still move
-that snapshot to another day. So history, which is most of the data, is written once and never looked up.
+The table has one row per city and day. A rerun can still move a snapshot to another day, so a row's lineage
+keeps the candidates that it displaced. A batch reads and rewrites only the years and buckets that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from citylens import schemas
-from citylens.functions.dates import SECONDS_PER_DAY
+from citylens.functions.climate import climate_category, midpoint_temperature
 from citylens.model import daily
 from citylens.model.daily import FROM_HISTORY, FROM_SNAPSHOT, REVISION_ORDER
-from citylens.operators.reconcile import has_key
+from citylens.operators.reconcile import best_per_key, descending, finite_measures, has_key
 from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
-from citylens.schemas import CLOCK, DAY_KEY, LONG, SNAPSHOT_KEY, struct
+from citylens.schemas import CLOCK, DAY_KEY, HISTORY_MEASURES, LONG, SNAPSHOT_KEY, doubles, struct
 from citylens.session import cached, concurrently
-from citylens.sources.warehouse import Draft, Layout, Table, Version, Warehouse
+from citylens.sources.warehouse import Draft, Table, Warehouse
 from citylens.streaming.sink import fold_into
 
 LATEST_SNAPSHOTS = Table(
@@ -25,48 +26,75 @@ LATEST_SNAPSHOTS = Table(
     key=SNAPSHOT_KEY,
     partition="trunc(date_donnees, 'month')",
     precedence=("seq",),
+    bucket_by="ville",
 )
 
-# Archive days are partitioned by year. Snapshot days, which each batch decides again, are kept by month.
-_UNIFIED_DAILY = Table(
+# The lineage has the archive's revision of the day, its measures if they are displaced, and the day's snapshots.
+UNIFIED_DAILY = Table(
     "unified_daily",
     schemas.DAYS,
-    key=(*DAY_KEY, "source_type"),
-    partition=f"concat_ws('-', source_type, year(date), IF(source_type = '{FROM_SNAPSHOT}', month(date), NULL))",
-    layout=Layout.AS_COMPUTED,
-    precedence=REVISION_ORDER,
-    lineage=struct(date_import=CLOCK, seq=LONG),
+    key=DAY_KEY,
+    partition="year(date)",
+    lineage=struct(
+        date_import=CLOCK, seq=LONG, displaced=doubles(*HISTORY_MEASURES), snapshots=ArrayType(schemas.READINGS)
+    ),
+    bucket_by="ville",
 )
 
 
-def _fold_readings(draft: Draft, readings: DataFrame) -> dict[str, int]:
-    """Update the snapshots. Returns the months that new or superseded ones fall in, with their first seconds."""
-    stored = draft.read(LATEST_SNAPSHOTS, draft.touched(LATEST_SNAPSHOTS, readings))
-    challenged = stored.join(readings.select(*SNAPSHOT_KEY).distinct(), list(SNAPSHOT_KEY), "left_semi")
-    first_second = F.unix_date(F.trunc("date", "month")).cast("long") * SECONDS_PER_DAY
-    days = daily.conform_snapshots(challenged.unionByName(readings))
-    months, _ = concurrently(
-        draft.spark,
-        days.select(F.expr(_UNIFIED_DAILY.partition), first_second).distinct().collect,
-        lambda: draft.keep_best(LATEST_SNAPSHOTS, readings),
-    )
-    return dict(months)
+def _archive_days(stored: DataFrame, history_rows: DataFrame) -> DataFrame:
+    measures = F.coalesce("displaced", F.struct(*HISTORY_MEASURES)).alias("measures")
+    known = stored.where(F.isnotnull("displaced") | (F.col("source_type") == FROM_HISTORY))
+    known = known.select(*DAY_KEY, *REVISION_ORDER, measures).select(*DAY_KEY, *REVISION_ORDER, "measures.*")
+    return best_per_key(known.unionByName(finite_measures(history_rows)), DAY_KEY, descending(*REVISION_ORDER))
+
+
+def _observed_days(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each day's ``snapshots``, at most one per run day, in their order of arrival."""
+    snapshots = daily.latest_snapshots(stored.select(F.inline("snapshots")).unionByName(readings))
+    dated = snapshots.select("ville", daily.observation_day().alias("date"), F.struct("*").alias("snapshot"))
+    return dated.where(has_key(DAY_KEY)).groupBy(*DAY_KEY).agg(F.sort_array(F.collect_list("snapshot")).alias("snapshots"))
+
+
+def _decided(archived: DataFrame, observed: DataFrame) -> DataFrame:
+    """One row per day, which shows its first snapshot if it has one."""
+    is_observed, first = F.isnotnull("snapshots"), F.get("snapshots", 0)
+    of_archive = {name: F.col(name) for name in HISTORY_MEASURES}
+    of_archive |= {"temperature": midpoint_temperature(), "source_type": FROM_HISTORY}
+    of_snapshot = {name: first[name] for name in schemas.READINGS.names}
+    of_snapshot |= {"description": first["conditions"], "source_type": FROM_SNAPSHOT, "displaced": F.col("displaced")}
+    shown = {
+        name: F.when(is_observed, of_snapshot.get(name)).otherwise(of_archive.get(name))
+        for name in (*schemas.DAY_VALUES.names, "displaced")
+    }
+    paired = archived.withColumn("displaced", F.struct(*HISTORY_MEASURES)).join(observed, list(DAY_KEY), "full")
+    return paired.withColumns(shown).withColumn("climat_id", climate_category(F.col("temperature")))
+
+
+def _fold_days(draft: Draft, readings: DataFrame, history_rows: DataFrame) -> None:
+    months = draft.touched(LATEST_SNAPSHOTS, readings)
+    run_days = readings.select(*SNAPSHOT_KEY).distinct()
+    rivals = draft.read(LATEST_SNAPSHOTS, months).join(run_days, list(SNAPSHOT_KEY), "left_semi").unionByName(readings)
+
+    def decide() -> None:
+        touched = draft.touched(UNIFIED_DAILY, daily.observed_keys(rivals, history_rows))
+        stored = draft.read_with_lineage(UNIFIED_DAILY, touched)
+        days = _decided(_archive_days(stored, history_rows), _observed_days(stored, rivals))
+        draft.replace(UNIFIED_DAILY, days, touched)
+
+    concurrently(draft.spark, decide, lambda: draft.keep_best(LATEST_SNAPSHOTS, readings, months))
 
 
 def _fold(draft: Draft, batch: DataFrame) -> None:
     readings = batch.where("is_reading").select(schemas.READINGS.names)
     history_rows = batch.where("NOT is_reading").select(schemas.HISTORY_ROWS.names)
     with cached(readings):
-        months, *_ = concurrently(
+        concurrently(
             draft.spark,
-            lambda: _fold_readings(draft, readings.where(has_key(SNAPSHOT_KEY))),
-            lambda: draft.keep_best(_UNIFIED_DAILY, daily.conform_history(history_rows, keep=REVISION_ORDER)),
+            lambda: _fold_days(draft, readings.where(has_key(SNAPSHOT_KEY)), history_rows.where(has_key(DAY_KEY))),
             lambda: quarantine_readings(draft, readings),
             lambda: quarantine_history_rows(draft, history_rows),
         )
-    recent = draft.read(LATEST_SNAPSHOTS).where(F.col("timestamp_donnees") >= min(months.values(), default=0))
-    winners = daily.snapshot_days(recent).where(F.expr(_UNIFIED_DAILY.partition).isin(list(months)))
-    draft.replace(_UNIFIED_DAILY, winners, months.keys())
 
 
 def stream_daily_fact(
@@ -77,11 +105,3 @@ def stream_daily_fact(
         history_rows.withColumn("is_reading", F.lit(False)), allowMissingColumns=True
     )
     return fold_into(warehouse, "daily_fact", both, _fold, interval)
-
-
-def read_daily_fact(version: Version) -> DataFrame:
-    """The days that ``stream_daily_fact`` has published, without the displaced archive days."""
-    stored = version.read(_UNIFIED_DAILY)
-    observed = stored.where(F.col("source_type") == FROM_SNAPSHOT)
-    archived = stored.where(F.col("source_type") == FROM_HISTORY)
-    return archived.join(observed, list(DAY_KEY), "left_anti").unionByName(observed)

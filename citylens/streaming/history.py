@@ -15,7 +15,7 @@ from citylens.operators.reconcile import finite_measures, has_key
 from citylens.plans.quarantine import quarantine_history_rows
 from citylens.schemas import DAY_KEY, DOUBLE, INT, LONG, TEXT, doubles, struct
 from citylens.session import concurrently
-from citylens.sources.warehouse import Draft, Layout, Table, Warehouse
+from citylens.sources.warehouse import Draft, Table, Warehouse, bucket_of
 from citylens.streaming.sink import fold_into
 from citylens.tables import HISTORICAL_GLOBAL
 
@@ -27,22 +27,22 @@ CITY_STABILITY = Table(
         rainy_days=LONG,
     ),
     key=("ville",),
-    layout=Layout.AS_COMPUTED,
-    precedence=("version",),
-    lineage=struct(version=LONG),
+    bucket_by="ville",
 )
 
 # What each year contributes to its city's score, so that a batch never reads the years that it leaves alone.
+# Its partitions are those of the history.
 _MOMENTS = struct(n=LONG, mean=DOUBLE, variance=DOUBLE)
 _CITY_YEARS = Table(
     "city_year_moments",
     struct(ville=TEXT, annee=INT, n_days=LONG, rainy_days=LONG, temp_max=_MOMENTS, temp_min=_MOMENTS),
     key=("ville", "annee"),
-    layout=Layout.AS_COMPUTED,
-    precedence=("version",),
-    lineage=struct(version=LONG),
+    partition="annee",
+    bucket_by="ville",
 )
 
+_SCORED = "version_scored"
+
 
 def _fold_history(draft: Draft, rows: DataFrame) -> None:
     concurrently(
@@ -92,19 +92,14 @@ def _scores(years: DataFrame) -> DataFrame:
 
 
 def _fold_scores(draft: Draft, rows: DataFrame) -> None:
-    years, _ = concurrently(
-        draft.spark, lambda: HISTORICAL_GLOBAL.partitions_of(rows), lambda: _fold_history(draft, rows)
-    )
-    # The first batch also scores whatever history the warehouse held before the job began.
-    is_first = not draft.has(_CITY_YEARS.name)
-
-    def of_touched_cities(table: DataFrame) -> DataFrame:
-        return table if is_first else table.join(rows.select("ville").distinct(), "ville", "left_semi")
-
-    version = F.lit(draft.number).cast("long")
-    days = finite_measures(of_touched_cities(draft.read(HISTORICAL_GLOBAL, None if is_first else years)))
-    draft.keep_best(_CITY_YEARS, _year_moments(days).withColumn("version", version))
-    draft.keep_best(CITY_STABILITY, _scores(of_touched_cities(draft.read(_CITY_YEARS))).withColumn("version", version))
+    """Score every partition of the history that was written since the last scoring, by this job or another."""
+    _fold_history(draft, rows)
+    changed = draft.changed_since(HISTORICAL_GLOBAL, int(draft.marks.get(_SCORED, 0)))
+    draft.replace(_CITY_YEARS, _year_moments(finite_measures(draft.read(HISTORICAL_GLOBAL, changed))), changed)
+    buckets = set(map(bucket_of, changed))
+    years = draft.read(_CITY_YEARS, [part for part in draft.partitions(_CITY_YEARS) if bucket_of(part) in buckets])
+    draft.replace(CITY_STABILITY, _scores(years), buckets)
+    draft.marks[_SCORED] = str(draft.number)
 
 
 def stream_city_stability(warehouse: Warehouse, rows: DataFrame, interval: str | None = None) -> StreamingQuery:

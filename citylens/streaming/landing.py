@@ -9,10 +9,11 @@ from citylens.model.daily import without_key
 from citylens.operators.reconcile import has_key
 from citylens.schemas import LONG, struct
 from citylens.session import cached, concurrently, no_rows
-from citylens.sources.folders import TextFolder
+from citylens.sources.folders import TextFolder, with_true_names
 from citylens.sources.landing_files import SNAPSHOT_FILES, audit_files, split_files, typed_records
 from citylens.sources.responses import accepted, parse_current, rejected
 from citylens.sources.warehouse import Draft, Table, Warehouse
+from citylens.streaming.inbox import TextInbox
 from citylens.streaming.sink import fold_into
 
 ACCEPTED_RESPONSES = Table(
@@ -51,10 +52,11 @@ def _list_skipped(draft: Draft, names: DataFrame, files: DataFrame) -> None:
     draft.append_new(_SKIPPED, audit.where(F.isnotnull("reason")))
 
 
-def stream_merge_current(warehouse: Warehouse, texts: DataFrame, interval: str | None = None) -> StreamingQuery:
+def stream_merge_current(warehouse: Warehouse, inbox: TextInbox, interval: str | None = None) -> StreamingQuery:
     """Keep ``current_global`` current from a stream of snapshot files, reading each file once."""
 
-    def fold(draft: Draft, files: DataFrame) -> None:
+    def fold(draft: Draft, batch: DataFrame) -> None:
+        files = with_true_names(batch, inbox.folder)
         records = typed_records(files, SNAPSHOT_FILES)
         usable = records.where(has_key(SNAPSHOT_FILES.required))
         with cached(files):
@@ -67,8 +69,8 @@ def stream_merge_current(warehouse: Warehouse, texts: DataFrame, interval: str |
 
     # Only the name of a stray file is read, so that a huge one cannot block the stream.
     wanted = SNAPSHOT_FILES.wanted(F.col("file_name"))
-    strays = texts.where(~wanted).select("file_name")
-    arrivals = split_files(texts.where(wanted)).unionByName(strays, allowMissingColumns=True)
+    strays = inbox.stream.where(~wanted).select("file_name")
+    arrivals = split_files(inbox.stream.where(wanted)).unionByName(strays, allowMissingColumns=True)
     return fold_into(warehouse, "merge_current", arrivals, fold, interval)
 
 

@@ -11,8 +11,8 @@ from citylens.functions.climate import country_or_unknown
 from citylens.functions.dates import clock_seconds
 from citylens.operators.reconcile import finite_measures, has_key
 from citylens.schemas import CLOCK, DATE, DOUBLE, LONG, TEXT, doubles, struct
-from citylens.session import materialise
-from citylens.sources.warehouse import Draft, Layout, Table, Version, Warehouse
+from citylens.session import cached, materialise
+from citylens.sources.warehouse import Draft, Table, Version, Warehouse
 from citylens.streaming.sink import fold_into
 
 MAX_SILENCE = dt.timedelta(hours=36)
@@ -21,8 +21,8 @@ LATEST_CONDITIONS = Table(
     "latest_conditions",
     schemas.READINGS,
     key=("ville",),
-    layout=Layout.AS_COMPUTED,
     precedence=("timestamp_donnees", "seq"),
+    bucket_by="ville",
 )
 RECORD_ALERTS = Table(
     "record_alerts",
@@ -38,7 +38,7 @@ COUNTRY_WINDOWS = Table(
         doubles("temperature_mean", "temperature_min", "temperature_max"),
     ),
     key=("pays", "window_start"),
-    layout=Layout.AS_COMPUTED,
+    partition="window_start DIV (30 * 86400)",
 )
 
 # The observations already counted in the windows, in periods of thirty days.
@@ -50,7 +50,7 @@ _OBSERVATIONS = Table(
 )
 
 # The periods in which a city's readings kept coming.
-_FEED_SPANS = Table("feed_spans", struct(ville=TEXT, first=CLOCK, last=CLOCK), layout=Layout.AS_COMPUTED)
+_FEED_SPANS = Table("feed_spans", struct(ville=TEXT, first=CLOCK, last=CLOCK), bucket_by="ville")
 
 
 def stream_latest_conditions(
@@ -62,7 +62,8 @@ def stream_latest_conditions(
     latest = usable.groupBy("ville").agg(newest.alias("reading")).select("reading.*")
 
     def fold(draft: Draft, updated: DataFrame) -> None:
-        draft.keep_best(LATEST_CONDITIONS, updated)
+        with cached(updated):
+            draft.keep_best(LATEST_CONDITIONS, updated)
 
     return fold_into(warehouse, "latest_conditions", latest, fold, interval)
 
@@ -93,7 +94,8 @@ def stream_record_alerts(
             F.max("temperature").alias("highest"), F.min("temperature").alias("lowest")
         )
         raised = days.join(records, ["ville", "mois"]).select("*", F.inline(F.array_compact(alerts)))
-        draft.keep_best(RECORD_ALERTS, raised)
+        with cached(raised):
+            draft.keep_best(RECORD_ALERTS, raised)
 
     temperatures = finite_measures(readings.select(*schemas.SNAPSHOT_KEY, "temperature"))
     return fold_into(warehouse, "record_alerts", temperatures, fold, interval)
@@ -109,7 +111,7 @@ def stream_country_windows(
     """Follow temperature per country over sliding windows of observation time, each observation once.
 
     Only a batch's unseen observations are summarised, once per slide. Those summaries are spread over
-    their windows and merged with the stored ones, which have a few rows per country and day.
+    their windows and merged with the stored ones of the same periods.
     """
     slide = slide_hours * 3600
     observations = (
@@ -129,14 +131,16 @@ def stream_country_windows(
             F.max("temperature").alias("temperature_max"),
         )
         starts = F.array([F.col("window_start") - back * slide for back in range(slides_per_window)])
-        parts = draft.read(COUNTRY_WINDOWS).unionByName(slides.withColumn("window_start", F.explode(starts)))
+        fresh = materialise(slides.withColumn("window_start", F.explode(starts)))
+        touched = draft.touched(COUNTRY_WINDOWS, fresh)
+        parts = draft.read(COUNTRY_WINDOWS, touched).unionByName(fresh)
         windows = parts.groupBy(*COUNTRY_WINDOWS.key).agg(
             F.sum(n).alias("n_observations"),
             (F.sum(n * F.col("temperature_mean")) / F.sum(n)).alias("temperature_mean"),
             F.min("temperature_min").alias("temperature_min"),
             F.max("temperature_max").alias("temperature_max"),
         )
-        draft.overwrite(COUNTRY_WINDOWS, windows)
+        draft.replace(COUNTRY_WINDOWS, windows, touched)
 
     return fold_into(warehouse, "country_windows", observations, fold, interval)
 
@@ -168,15 +172,16 @@ def stream_feed_outages(
 
     def fold(draft: Draft, batch: DataFrame) -> None:
         fresh = batch.groupBy("ville", slot.alias("slot")).agg(*_span()).drop("slot")
+        touched = draft.touched(_FEED_SPANS, batch)
         spans = (
-            draft.read(_FEED_SPANS)
+            draft.read(_FEED_SPANS, touched)
             .unionByName(fresh)
             .withColumn("after_outage", F.col("first") > reached + F.lit(max_silence))
             .withColumn("outages", F.count_if("after_outage").over(_in_time()))
             .groupBy("ville", "outages")
             .agg(*_span())
         )
-        draft.overwrite(_FEED_SPANS, spans)
+        draft.replace(_FEED_SPANS, spans, touched)
 
     return fold_into(warehouse, "feed_outages", times, fold, interval)
 

@@ -10,8 +10,8 @@ from citylens.sources.landing_files import HISTORY_FILES, SNAPSHOT_FILES
 from citylens.sources.services import ANSWERS
 from citylens.sources.warehouse import Layout, Table
 
-# History extracts are spread over this many hash buckets, so that a rerun for a few cities stays small.
-EXTRACT_BUCKETS = 16
+# An extract remembers the version that first landed it, even if its response is extracted again.
+_FIRST_LANDING = "-landed_in"
 
 
 def _month_of(column: str) -> str:
@@ -22,8 +22,8 @@ def _month_of(column: str) -> str:
 
 PAYLOADS = Table(
     "raw_payloads",
-    struct(ANSWERS, fetched_at=CLOCK),
-    key=("source", "ville", "fetched_at"),
+    struct(ANSWERS, fetched_at=CLOCK, attempt=INT),
+    key=("source", "ville", "fetched_at", "attempt"),
     partition="CAST(fetched_at AS DATE)",
     layout=Layout.AS_COMPUTED,
 )
@@ -32,8 +32,8 @@ CURRENT_LANDING = Table(
     schemas.SNAPSHOTS,
     key=SNAPSHOT_KEY,
     partition="date_donnees",
-    precedence=("date_extraction", "response_id"),
-    lineage=struct(response_id=LONG),
+    precedence=("date_extraction", "response_id", _FIRST_LANDING),
+    lineage=struct(response_id=LONG, landed_in=LONG),
 )
 HISTORY_LANDING = Table(
     "landing_historical",
@@ -43,9 +43,9 @@ HISTORY_LANDING = Table(
         days=ArrayType(struct(struct(day_index=INT, date=DATE), doubles(*schemas.HISTORY_MEASURES))),
     ),
     key=("slug",),
-    partition=f"pmod(xxhash64(slug), {EXTRACT_BUCKETS})",
-    precedence=("fetched_at", "response_id"),
-    lineage=struct(fetched_at=CLOCK, response_id=LONG),
+    precedence=("fetched_at", "response_id", _FIRST_LANDING),
+    lineage=struct(fetched_at=CLOCK, response_id=LONG, landed_in=LONG),
+    bucket_by="slug",
 )
 
 # Merged tables and what is computed from them.
@@ -65,7 +65,8 @@ HISTORICAL_GLOBAL = Table(
     partition="year(date)",
     layout=Layout.SORTED,
     precedence=REVISION_ORDER,
-    lineage=struct(seq=LONG),
+    lineage=struct(seq=LONG, file_name=TEXT),
+    bucket_by="ville",
 )
 CLIMATE_ANALYSIS = Table("climate_analysis", schemas.ANALYSIS, SNAPSHOT_KEY, layout=Layout.AS_COMPUTED)
 DASHBOARD_CUBE = Table(
@@ -111,6 +112,8 @@ REJECTED_HISTORY_ROWS = Table(
     "rejected_history_rows", struct(schemas.HISTORY_ROWS, reason=TEXT), ("seq",), _month_of("date_import")
 )
 UNDATED_SNAPSHOTS = Table("undated_snapshots", struct(schemas.SNAPSHOTS, reason=TEXT))
+REJECTED_CSV_SNAPSHOTS = Table("rejected_csv_snapshots", struct(schemas.SNAPSHOTS, reason=TEXT))
+REJECTED_CSV_HISTORY = Table("rejected_csv_history", struct(schemas.HISTORY, reason=TEXT))
 SKIPPED_FILES = {
     kind.label: Table(
         f"skipped_{kind.label}_files", struct(file_name=TEXT, status=TEXT, reason=TEXT), ("file_name",)

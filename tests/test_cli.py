@@ -8,7 +8,6 @@ from citylens.cli import API_KEY_VARIABLE, main
 from citylens.sources.csv_export import read_export
 from citylens.sources.dataset import load
 from citylens.sources.services import RecordedTransport
-from citylens.sources.warehouse import Warehouse
 from tests.support import assert_same_table, defined
 
 
@@ -16,7 +15,7 @@ def citylens(*arguments):
     main([str(argument) for argument in arguments])
 
 
-def test_daily_use(spark, warehouse, odd_data, tmp_path):
+def test_daily_use(spark, warehouse, odd_data, no_data, tmp_path):
     earlier = tmp_path / "historical_global.csv"
     earlier.write_text(",".join(schemas.HISTORY.names) + "\r\nOslo,2020-01-01,1.0,-3.0,,,,2020-01-02 06:00:00\r\n")
     where, out = ("--warehouse", warehouse.root), tmp_path / "out"
@@ -27,11 +26,16 @@ def test_daily_use(spark, warehouse, odd_data, tmp_path):
     citylens("export", "--out", out, *where)
     citylens("report", "--out", out, *where)
 
-    exports = Warehouse(spark, str(out))
-    assert read_export(exports, "fact_weather", schemas.FACT).count() == warehouse.read(tables.FACT).count()
-    overview = pd.concat(map(pd.read_csv, out.glob("overview.csv/*/*.csv")))
+    assert read_export(spark, f"{out}/fact_weather.csv", schemas.FACT).count() == warehouse.read(tables.FACT).count()
+    overview = pd.concat(map(pd.read_csv, out.glob("overview.csv/*.csv")))
     assert "Oslo" in set(overview.ville) and len(overview) == warehouse.read(tables.DIM_CITY).count()
 
+    merged = "--current-csv", out / "current_global.csv", "--history-csv", out / "historical_global.csv"
+    citylens("study", *merged, "--data", odd_data, "--warehouse", tmp_path / "other", "--out", out)
+    assert set(pd.concat(map(pd.read_csv, out.glob("overview.csv/*.csv"))).ville) == set(overview.ville.dropna())
+    with pytest.raises(SystemExit, match="any city from: current, archive"):
+        citylens("refresh", "--data", no_data, "--run-time", "2025-09-02", *where)
+
 
 def test_stage_by_stage_through_csv_files_equals_the_daily_job(warehouse, odd_data, tmp_path):
     where = "--warehouse", warehouse.root
@@ -64,17 +68,17 @@ def test_failures_end_with_a_message(warehouse, odd_data, monkeypatch):
         citylens("refresh", "--live", "--data", odd_data, "--warehouse", warehouse.root)
 
 
-def test_watching_and_compacting(warehouse, tmp_path, capsys):
+def test_watching_and_listing_unused_folders(warehouse, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for ville in ("Bern", "Oslo"):
         (inbox / f"2025-01-01_{ville}.csv").write_text(f"ville\n{ville}\n")
         citylens("watch", "snapshots", "--inbox", inbox, "--warehouse", warehouse.root)
-    citylens("compact", "--warehouse", warehouse.root)
+    citylens("unused", "--warehouse", warehouse.root)
 
     assert warehouse.read(tables.CURRENT_GLOBAL).count() == 2
     assert len(warehouse.latest().locations("current_global")) == 1
-    assert capsys.readouterr().out.count("/current_global/") == 2
+    assert capsys.readouterr().out.count("/current_global/") == 1
 
 
 def test_live_run_parses_what_it_fetched(spark, warehouse, sample_data, monkeypatch):

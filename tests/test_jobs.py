@@ -8,14 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from citylens import schemas, tables
-from citylens.plans import extract, merge, publish
+from citylens.plans import csv_tables, extract, merge, publish
 from citylens.plans.recovery import Stopped, StoppingWarehouse
 from citylens.plans.refresh import DailyInputs, daily_refresh
+from citylens.plans.report import climate_report
 from citylens.plans.validate import InvalidOutput, validate_outputs
+from citylens.queries.catalog import QUERIES
 from citylens.queries.inputs import warehouse_with_history
 from citylens.sources.lock import RunInProgress, exclusive_run
+from tests.odd_data import write_tables
 from tests.support import (
     archive_body,
+    assert_same_table,
     clock,
     current_body,
     day,
@@ -96,6 +100,20 @@ def test_city_with_a_very_long_name_gets_a_landing_file(spark, warehouse, folder
     assert values(draft.read(tables.CURRENT_GLOBAL)) == values(draft.read(tables.CURRENT_LANDING)) != []
 
 
+def test_names_too_long_for_storage_keep_their_spelling_and_order(spark, tmp_path):
+    def files(prefix, suffix):
+        names = [f"{prefix}{'é%/' * 40}{number}{'x' * 150}{suffix}" for number in range(8)]
+        contents = [f"ville,date,temp_max\nOslo,2025-01-01,{number}" for number in range(7)] + [""]
+        return [{"file_name": name, "content": text, "modified_at": RUN_TIME} for name, text in zip(names, contents)]
+
+    packed = {"current_files": files("2025-01-01_", ".csv"), "history_files": files("_", "_historical.csv")}
+    folder = str(write_tables(tmp_path, packed))
+    for query in ("merge_current", "merge_history", "stream_merge_current"):
+        assert values(QUERIES[query](spark, folder), "temp_max") == [(6,)]
+    listed = [(row["file_name"], "read" if row["content"] else "unreadable") for rows in packed.values() for row in rows]
+    assert values(QUERIES["landing_file_audit"](spark, folder), "file_name", "status") == listed
+
+
 def test_merge_lists_what_it_left_out_and_can_be_repeated(warehouse, folders):
     # The damaged files are made up for the test.
     files = {
@@ -164,6 +182,34 @@ def test_star_keeps_its_city_ids_when_history_is_loaded(spark, warehouse, inputs
     assert values(spark.sql("SELECT ville, annee FROM weather_view")) == [("Bern", 2025), ("Oslo", 2024)]
 
 
+def test_loading_leaves_untouched_years_out_of_the_comparison(spark, warehouse, inputs, monkeypatch):
+    first = frame(spark, schemas.HISTORY_ROWS, [history_row(year, "Oslo", f"{year}-01-01") for year in (2023, 2024)])
+    publish.build_star(warehouse, frame(spark, schemas.READINGS, []), first, inputs.city_locations)
+    compared, upsert = [], publish.star.upsert_fact
+    monkeypatch.setattr(publish.star, "upsert_fact", lambda *arguments: compared.append(arguments[0]) or upsert(*arguments))
+    batch = frame(spark, schemas.HISTORY_ROWS, [history_row(1, "Oslo", "2024-01-02")])
+    fact = publish.load_history(warehouse, batch, inputs.city_locations)
+    assert values(fact, "change") == [("inserted",), ("unchanged",), ("unchanged",)]
+    assert values(compared[0], "date_id") == [("20240101",)] and warehouse.latest().changed_since(tables.FACT, 1) == {"2024"}
+
+
+def test_study_from_csv_tables_equals_that_of_the_published_star(spark, warehouse, inputs, tmp_path):
+    # The faults in these tables are made up for the test.
+    current, history = tmp_path / "current.csv", tmp_path / "history.csv"
+    current.write_bytes(b'date_donnees,note,timestamp_donnees,ville,temperature\n2025-01-01,"a\nb",1735689600.0,Oslo,7\n')
+    history.write_bytes(
+        b'temp_min,temp_max,date,"ville"\r\n1,3,2024-01-01,Oslo\r\nn/a,3,2024-01-02 00:00:00,Oslo\r\n'
+        b'0,0,2025-01-01,Oslo\r\n4,8,2024-01-01," Rio, BR"\r\n1,1,never,Oslo\r\n1,1,2024-01-01,""\r\n'
+    )
+    paths = csv_tables.star_from_csv(warehouse, str(current), str(history), inputs.city_locations, str(tmp_path / "star"))
+    star = csv_tables.CsvStar(spark, paths)
+    assert values(star.coverage()) == [(" Rio, BR", 1, 0), ("Oslo", 3, 1)]
+    assert values(warehouse.read(tables.REJECTED_CSV_HISTORY), "reason") == [("no date",), ("no ville",)]
+    overview = star.report().overview()
+    assert values(overview, "ville", "heat", "trend") == [(" Rio, BR", 6, None), ("Oslo", 4.5, 5)]
+    assert_same_table(overview.toArrow(), climate_report(warehouse.latest()).overview().toArrow())
+
+
 def test_strict_validation_names_the_tables_at_fault(spark, warehouse):
     with warehouse.update() as draft:
         draft.overwrite(tables.FACT, frame(spark, schemas.FACT, []))
@@ -186,8 +232,9 @@ def test_daily_job_refuses_to_run_beside_another(warehouse, inputs):
 
 @pytest.mark.parametrize("stop_at", [tables.HISTORICAL_GLOBAL, tables.FACT], ids=lambda table: table.name)
 def test_retry_finishes_from_the_landed_extracts(warehouse, inputs, stop_at):
-    with pytest.raises(Stopped):
+    with pytest.raises(Stopped) as stop:
         daily_refresh(StoppingWarehouse(warehouse, stop_at), inputs, RUN_TIME)
+    assert "USER_RAISED_EXCEPTION" in str(stop.value.__cause__)
     assert not warehouse.latest().has(stop_at.name) and not warehouse.latest().has(tables.DIM_CITY.name)
 
     gone = inputs.current_responses.limit(0)
@@ -208,3 +255,19 @@ def test_second_run_of_a_day_takes_in_new_responses_and_nothing_else(spark, ware
     daily_refresh(warehouse, dataclasses.replace(inputs, current_responses=later), RUN_TIME)
     after = set(values(warehouse.read(tables.FACT), "date_id", "temperature"))
     assert before ^ after == {("20250831", 5), ("20250831", 7)}
+
+
+def test_later_days_neither_hide_a_failure_nor_undo_a_revision(spark, warehouse, inputs):
+    assert all(outcome.succeeded for outcome in daily_refresh(warehouse, inputs, RUN_TIME).extractions.values())
+    revision = history_row(1, "Oslo", "2025-08-30", "2025-09-01 12:00", temp_max=99.0)
+    with warehouse.update() as revised:
+        revised.keep_best(tables.HISTORICAL_GLOBAL, frame(spark, schemas.HISTORY_ROWS, [revision]))
+
+    failed = inputs.current_responses.where("http_status = 503")
+    outage = dataclasses.replace(inputs, current_responses=failed, archive_responses=failed)
+    run = daily_refresh(warehouse, outage, clock("2025-09-02"))
+    assert not any(outcome.succeeded for outcome in run.extractions.values())
+    daily_refresh(warehouse, inputs, clock("2025-09-03"))
+    for table in (tables.HISTORICAL_GLOBAL, tables.CURRENT_GLOBAL):
+        assert warehouse.latest().changed_since(table, revised.number) == set()
+    assert (99,) in values(warehouse.read(tables.FACT), "temp_max")

@@ -27,6 +27,11 @@ def test_history_is_shuffled_once(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
 
 
+def test_view_scans_and_shuffles_the_fact_once(plan_of):
+    plan = plan_of("weather_view")
+    assert plan.count("FileScan") == 1 and re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["ville", "ville"]
+
+
 def test_much_fetched_city_is_reduced_before_any_shuffle(plan_of, sample_data):
     plan = plan_of("city_statistics", sample_data.with_name("sf0.1"))
     assert re.search(r"Exchange hashpartitioning\(ville#\d+, date#.*\n.*WindowGroupLimit .* Partial", plan)

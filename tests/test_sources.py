@@ -1,6 +1,7 @@
 """Parsing responses and landing files, CSV exports and fetching. Damaged inputs and keys are made up."""
 
 import csv
+import hashlib
 import io
 import itertools
 import json
@@ -9,6 +10,7 @@ import re
 import time
 import urllib.error
 import urllib.request
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -18,9 +20,9 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from citylens import schemas
-from citylens.plans.fetch import as_responses, fetch_payloads
+from citylens.plans.fetch import as_responses, fetch_payloads, standing_answers
 from citylens.sources import services
-from citylens.sources.csv_export import export_csv, read_export
+from citylens.sources.csv_export import export_csv, read_csv, read_export
 from citylens.sources.landing_files import (
     HISTORY_FILES,
     SNAPSHOT_FILES,
@@ -30,7 +32,7 @@ from citylens.sources.landing_files import (
 )
 from citylens.sources.responses import archive_days, parse_archive, parse_current
 from citylens.sources.services import ARCHIVE, CURRENT, HttpTransport
-from citylens.sources.warehouse import Warehouse
+from citylens.sources.warehouse import Draft
 from citylens.tables import PAYLOADS
 from tests.support import archive_body, clock, current_body, day, frame, reading, response, values
 
@@ -60,6 +62,7 @@ def test_defaults_apply_to_absent_keys_but_not_to_nulls(spark):
 def test_only_one_whole_json_object_is_accepted(spark):
     sound = current_body()
     broken = [sound + tail for tail in ("x", "]", "}", sound, ",1")] + [json.dumps(sound), f"[{sound}]"]
+    broken += [f'{sound},"{mark}"] <html>' for mark in ("end of document", hashlib.sha256(sound.encode()).hexdigest())]
     causes = [row.cause for row in parsed(spark, parse_current, f" {sound}\n", *broken).collect()]
     assert causes == [None] + ["syntax"] * len(broken)
 
@@ -155,22 +158,38 @@ def test_csv_export_loses_nothing(spark, tmp_path_factory, cells):
     schema = schemas.struct(
         text=schemas.TEXT, number=schemas.DOUBLE, moment=schemas.CLOCK, date=schemas.DATE, again=schemas.TEXT
     )
-    target = Warehouse(spark, str(tmp_path_factory.mktemp("export")))
-    export_csv(target, {"cells": frame(spark, schema, [record(*cell) for cell in cells]).coalesce(1)})
+    rows = frame(spark, schema, [record(*cell) for cell in cells]).coalesce(1)
+    paths = export_csv(spark, str(tmp_path_factory.mktemp("export")), {"cells": rows})
     expected = [record(text or None, None if math.isnan(number) else number, at) for text, number, at in cells]
-    assert read_export(target, "cells", schema).toArrow().to_pylist() == expected
+    assert read_export(spark, paths["cells"], schema).toArrow().to_pylist() == expected
 
 
-def test_csv_export_keeps_every_short_awkward_text(spark, warehouse):
+def test_csv_export_keeps_every_short_awkward_text(spark, tmp_path):
     texts = spark.createDataFrame([(text, text) for text in all_texts('a",\r\n\x00\\ #', 4)], "a string, b string")
-    export_csv(warehouse, {"texts": texts})
-    assert values(read_export(warehouse, "texts", texts.schema)) == values(texts)
+    path = export_csv(spark, str(tmp_path), {"texts": texts})["texts"]
+    assert values(read_export(spark, path, texts.schema)) == values(read_csv(spark, path, texts.schema)) == values(texts)
 
 
-def test_export_takes_the_place_of_the_earlier_one(spark, warehouse):
-    for seq in (1, 2):
-        export_csv(warehouse, {"readings": frame(spark, schemas.READINGS, [reading(seq, "Oslo", "2025-08-31")])})
-    assert values(read_export(warehouse, "readings", schemas.READINGS), "seq") == [(2,)]
+def test_export_takes_the_place_of_the_earlier_one_unless_it_fails(spark, tmp_path):
+    def lines():
+        return [line for file in (tmp_path / "numbers.csv").glob("**/*.csv") for line in file.read_text().splitlines()]
+
+    for number in (1, 2):
+        paths = export_csv(spark, str(tmp_path), {"numbers": spark.sql(f"SELECT {number} AS n")})
+    assert Path(paths["numbers"]) == tmp_path / "numbers.csv" and lines() == ["n", "2"]
+    failing = spark.range(1).selectExpr("int(raise_error('disk full')) AS n")
+    with pytest.raises(Exception, match="disk full"):
+        export_csv(spark, str(tmp_path), {"numbers": spark.sql("SELECT 3 AS n"), "other": failing})
+    assert lines() == ["n", "2"]
+    export_csv(spark, str(tmp_path), {"numbers": spark.sql("SELECT 4 AS n WHERE false")})
+    assert lines() == ["n"]
+
+
+def test_export_leaves_other_peoples_files_alone(spark, tmp_path):
+    (tmp_path / "numbers.csv").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_csv(spark, str(tmp_path), {"numbers": spark.range(1)})
+    assert (tmp_path / "numbers.csv").read_text() == "mine"
 
 
 @pytest.fixture
@@ -202,11 +221,41 @@ def test_failed_request_affects_only_its_city_and_leaks_no_key(fetch):
     assert as_responses(answers, CURRENT).select("response_id").distinct().count() == 4
 
 
-def test_a_run_is_fetched_once(fetch, warehouse):
-    first = values(fetch("2025-08-31 06:00", rates=None))
-    fetch("2025-08-31 18:00", rates=None)
-    assert values(fetch("2025-08-31 06:00", rates=None)) == first
-    assert warehouse.read(PAYLOADS).count() == 2 * len(first)
+def fetch_current(warehouse, at, failing="", **options):
+    """Fetch the cities a to h. Those in ``failing`` get an error or, for h, a body that is no snapshot."""
+    body = current_body(at=at)
+    answers = {ville: (200, "{}") if ville == "h" else (503, None) for ville in failing}
+    transport = SimpleNamespace(prepare=lambda rows: rows, send=lambda request: answers.get(request["ville"], (200, body)))
+    cities = frame(warehouse.spark, schemas.CITY_LIST, [{"ville": ville} for ville in "abcdefgh"])
+    nowhere = frame(warehouse.spark, schemas.CITY_LOCATIONS, [])
+    return fetch_payloads(warehouse, cities, nowhere, transport, clock(at), rates=None, **options)
+
+
+def test_retry_sends_only_what_failed_and_no_failure_erases_a_success(warehouse):
+    morning, evening = "2025-08-31 06:00", "2025-08-31 18:00"
+    fetch_current(warehouse, morning, failing="ah")
+    retried = values(fetch_current(warehouse, morning), "outcome", "attempt")
+    assert retried == [("ok", 1)] * 6 + [("ok", 2)] * 2
+    fetch_current(warehouse, evening, failing="a")
+    assert values(fetch_current(warehouse, morning), "outcome", "attempt") == retried
+    assert warehouse.read(PAYLOADS).count() == 8 + 2 + 8
+    standing = values(standing_answers(warehouse.read(PAYLOADS)), "ville", "n_calls", "n_failed", "fetched_at")
+    assert standing[:2] == [("a", 3, 2, clock(morning)), ("b", 2, 0, clock(evening))]
+
+
+def test_stopped_fetch_keeps_its_finished_chunks(warehouse, monkeypatch):
+    append = Draft.append
+
+    def append_once(draft, *arguments):
+        if draft.number > 1:
+            raise InterruptedError
+        return append(draft, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Draft, "append", append_once)
+        fetch_current(warehouse, "2025-08-31", chunk_requests=4)
+    assert 0 < warehouse.read(PAYLOADS).count() < 8
+    assert fetch_current(warehouse, "2025-08-31").count() == warehouse.read(PAYLOADS).count() == 8
 
 
 def test_rate_limit_holds_across_connections(spark):

@@ -9,7 +9,7 @@ from citylens import schemas, tables
 from citylens.plans.recovery import StoppingWarehouse
 from citylens.queries import streams
 from citylens.queries.catalog import QUERIES
-from citylens.sources.warehouse import Warehouse
+from citylens.sources.warehouse import Version, Warehouse, bucket_of
 from citylens.streaming import daily, history, landing, monitoring
 from citylens.streaming.inbox import ParquetInbox, TextInbox, replay
 from tests.support import (
@@ -64,7 +64,10 @@ def test_reversed_deliveries_and_replayed_batches_change_nothing(spark, odd_data
         replay(session, start_twice, *[(inbox, deliveries[::-1]) for inbox, deliveries in feeds])
 
     monkeypatch.setattr(streams, "replay", rough_replay)
-    assert_same_table(QUERIES[name](spark, str(odd_data)).toArrow(), defined(name, odd_data))
+    result = QUERIES[name](spark, str(odd_data))
+    assert_same_table(result.toArrow(), defined(name, odd_data))
+    if name != "stream_feed_outages":
+        assert spark.read.parquet(*result.inputFiles()).count() == result.count()
 
 
 def test_revision_replaces_and_stale_rows_change_nothing(warehouse, history_rows):
@@ -79,6 +82,34 @@ def test_revision_replaces_and_stale_rows_change_nothing(warehouse, history_rows
     assert deviation_after(*first) == [(3, 0)]
 
 
+def test_batch_of_one_city_reads_and_rewrites_only_its_bucket(spark, tmp_path, history_rows, monkeypatch):
+    warehouse, opened, scan = Warehouse(spark, str(tmp_path / "warehouse"), buckets=4), [], Version._scan
+    everything = [history_row(n, f"city {n}", f"{year}-01-01") for n in range(30) for year in (2024, 2025)]
+    history.stream_city_stability(warehouse, history_rows.send(*everything)).awaitTermination()
+    monkeypatch.setattr(Version, "_scan", lambda *arguments: opened.extend(arguments[-1]) or scan(*arguments))
+    history.stream_city_stability(warehouse, history_rows.send(history_row(99, "city 0", "2025-01-02"))).awaitTermination()
+
+    version = warehouse.latest()
+    (rewritten,) = version.changed_since(tables.HISTORICAL_GLOBAL, 1)
+    assert len(version.partitions(tables.HISTORICAL_GLOBAL)) == 8
+    assert version.changed_since(history.CITY_STABILITY, 1) == set(map(bucket_of, opened)) == {bucket_of(rewritten)}
+    assert {path.rpartition("=")[2] for path in opened if "/historical_global/" in path} == {rewritten}
+
+
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        (monitoring.stream_country_windows, monitoring.COUNTRY_WINDOWS),
+        (monitoring.stream_feed_outages, monitoring._FEED_SPANS),
+    ],
+)
+def test_monitors_rewrite_only_the_state_that_a_batch_touches(warehouse, readings, job, state):
+    spread_out = [reading(n, f"city {n}", f"2025-{n:02d}-10", temperature=1.0) for n in range(1, 13)]
+    for batch in (spread_out, [reading(99, "city 6", "2025-06-10 01:00", temperature=2.0)]):
+        job(warehouse, readings.send(*batch)).awaitTermination()
+    assert len(warehouse.latest().changed_since(state, 1)) == 1 < len(warehouse.latest().partitions(state))
+
+
 def test_batch_that_was_stopped_is_taken_again_whole(warehouse, history_rows):
     stream = history_rows.send(history_row(1, "a", "2025-01-01"), history_row(2, "a", None))
     with pytest.raises(StreamingQueryException):
@@ -94,7 +125,7 @@ def test_day_reverts_when_its_snapshot_moves_away(warehouse, readings, history_r
     def days_after(seq, observed):
         snapshot = reading(seq, "a", "2025-07-01 01:00", timestamp_donnees=observed and epoch(observed))
         daily.stream_daily_fact(warehouse, readings.send(snapshot), history_rows.stream).awaitTermination()
-        return values(daily.read_daily_fact(warehouse.latest()), "date", "source_type")
+        return values(warehouse.read(daily.UNIFIED_DAILY), "date", "source_type")
 
     june, july = day("2025-06-30"), day("2025-07-01")
     history_rows.send(history_row(1, "a", "2025-06-30"))
@@ -148,7 +179,7 @@ def test_restart_reads_only_new_files(spark, warehouse, tmp_path):
 
     def files_read_after(files):
         inbox.deliver(frame(spark, schemas.PACKED_FILES, [{"file_name": n, "content": c} for n, c in files.items()]))
-        query = landing.stream_merge_current(warehouse, inbox.stream)
+        query = landing.stream_merge_current(warehouse, inbox)
         query.awaitTermination()
         return query.lastProgress.numInputRows
 
@@ -176,6 +207,6 @@ def test_oversized_stray_file_does_not_block_the_stream(spark, warehouse, tmp_pa
         inbox = TextInbox(spark, str(folder))
         (folder / "2025-01-01_Oslo.csv").write_text("ville\nOslo")
         (folder / "backup.tar").write_text("too large to read" * 10)
-        landing.stream_merge_current(warehouse, inbox.stream).awaitTermination()
+        landing.stream_merge_current(warehouse, inbox).awaitTermination()
     assert values(warehouse.read(tables.CURRENT_GLOBAL), "ville") == [("Oslo",)]
     assert values(warehouse.read(tables.SKIPPED_FILES["current"]), "file_name", "status") == [("backup.tar", "ignored")]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from citylens.schemas import INT, struct
 from citylens.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from citylens.sources import warehouse as warehouse_module
 from citylens.sources.lock import RunInProgress, exclusive_run
 from citylens.sources.warehouse import Table, Warehouse
 from tests.support import frame, values
@@ -54,13 +53,19 @@ def test_upsert_rewrites_only_touched_partitions_and_spares_readers(filled, rows
     assert values(before.read(NUMBERS)) == [(1, 5), (11, 5)]
 
 
-def test_keep_best_ignores_stale_rows_and_compacts(filled, rows, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_LAYERS", 2)
-    for value, best, layers in ((7, 7, 2), (6, 7, 1), (8, 8, 2)):
+def test_keep_best_ignores_stale_rows_and_stores_each_key_once(spark, filled, rows):
+    for value, best in ((7, 7), (6, 7), (8, 8)):
         with filled.update() as draft:
             draft.keep_best(NUMBERS, rows((1, value), (1, 0)))
-        assert values(filled.read(NUMBERS)) == [(1, best), (11, 5)]
-        assert len(draft.locations(NUMBERS.name, ["0"])) == layers
+        assert values(spark.read.parquet(*draft.locations(NUMBERS.name))) == [(1, best), (11, 5)]
+
+
+def test_first_version_fixes_the_buckets(spark, tmp_path, rows):
+    table = dataclasses.replace(OTHER, bucket_by="k")
+    for buckets in (3, 5):
+        with Warehouse(spark, str(tmp_path), buckets).update() as draft:
+            draft.keep_best(table, rows(*[(k, buckets) for k in range(40)]))
+    assert draft.partitions(table) == {"0", "1", "2"} and values(draft.read(table), "v") == [(5,)] * 40
 
 
 def test_append_new_adds_each_key_once(filled, rows):
