@@ -64,7 +64,8 @@ class Recogniser:
     """A kind of personal data.
 
     A match of ``pattern`` for which ``confirm`` is true starts with ``score``. A word of ``supporting``
-    nearby adds ``CONTEXT_WEIGHT``, and a word of ``opposing`` takes as much away.
+    nearby adds ``CONTEXT_WEIGHT``, and a word of ``opposing`` takes as much away. For ``hint``, see
+    ``find_matches``.
     """
 
     kind: str
@@ -73,6 +74,7 @@ class Recogniser:
     confirm: Callable[[Column], Column] = F.isnotnull
     supporting: Sequence[str] = ()
     opposing: Sequence[str] = ()
+    hint: str = ""
 
 
 _PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "fax", "téléphone", "telefon", "teléfono")
@@ -86,6 +88,7 @@ CERTAIN = (
         0.9,
         supporting=("email", "mail", "contact", "courriel", "correo"),
         opposing=("git", "ssh"),
+        hint="@",
     ),
     Recogniser(
         "ip",
@@ -129,6 +132,7 @@ CONTEXTUAL = (
         _is_ipv6,
         supporting=("ip", "ipv6", "address", "host", "client"),
         opposing=("fingerprint", "checksum"),
+        hint=":",
     ),
     Recogniser(
         "ssn",
@@ -144,6 +148,7 @@ CONTEXTUAL = (
         0.3,
         supporting=_PHONE_WORDS,
         opposing=_PRODUCT_WORDS,
+        hint="[0-9]",
     ),
 )
 
@@ -170,8 +175,8 @@ def _scored_spans(text: Column, recogniser: Recogniser, precedence: int) -> Colu
             score.alias("score"),
         )
 
-    confirmed = F.filter(find_matches(text, recogniser.pattern), lambda match: recogniser.confirm(match["value"]))
-    return F.transform(confirmed, scored)
+    proposed = find_matches(text, recogniser.pattern, recogniser.hint)
+    return F.transform(F.filter(proposed, lambda match: recogniser.confirm(match["value"])), scored)
 
 
 def personal_spans(text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS, threshold: float = 0.5) -> Column:

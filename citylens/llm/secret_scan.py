@@ -28,13 +28,14 @@ SCOPE_BREAK = r"\n(?=[ \t\r]*+\n|\[[^\[\]\n]++\][ \t\r]*+\n|---)"
 
 @dataclass(frozen=True)
 class Part:
-    """A kind of credential part. A match counts if ``accept`` is found in it, too."""
+    """A kind of credential part. A match counts if it also has ``accept``; for ``hint``, see ``find_matches``."""
 
     kind: str
     role: str
     pattern: str
     weak: bool = False
     accept: str = ""
+    hint: str = ""
 
 
 _VALUE = "[A-Za-z0-9+/_.=-]"
@@ -42,7 +43,13 @@ _IS = r"""["']? *+[:=] *+["']?"""
 _ADDRESS = r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+(?::[0-9]{2,5})?"
 
 STRONG = (
-    Part("assign", SECRET, rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}{_VALUE}++", accept=rf"^\w++{_IS}.{{6}}"),
+    Part(
+        "assign",
+        SECRET,
+        rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}{_VALUE}++",
+        accept=rf"^\w++{_IS}{_VALUE}{{6}}",
+        hint="[:=]",
+    ),
     Part("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}+"),
     Part("hex", SECRET, "[0-9a-f]{24,}+"),
 )
@@ -53,6 +60,7 @@ WEAK = (
         IDENTIFIER,
         rf"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|login|uid|(?:client|account|app|key)_?id){_IS}[A-Za-z0-9_.@-]{{2,}}+",
         weak=True,
+        hint="[:=]",
     ),
     Part(
         "password",
@@ -60,6 +68,7 @@ WEAK = (
         rf"""(?i)(?<![a-z])(?:(?:pwd|pass|passphrase|pin){_IS}|passw(?:or)?d{_IS}(?!{_VALUE}{{6,}}+(?![^\s"';,])))"""
         r"""[^\s"';,]{3,}+""",
         weak=True,
+        hint="[:=]",
     ),
     Part(
         "opaque",
@@ -67,13 +76,15 @@ WEAK = (
         r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_-]{32,128}+={0,2}+(?![A-Za-z0-9+/_-])",
         weak=True,
         accept="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
+        hint="[0-9]",
     ),
-    Part("userinfo", SECRET, r"(?<=://)[^\s:/@]*+:[^\s/@]++(?=@)", weak=True),
+    Part("userinfo", SECRET, r"(?<=://)[^\s:/@]*+:[^\s/@]++(?=@)", weak=True, hint="://"),
     Part(
         "endpoint",
         ENDPOINT,
         rf"(?i)(?<![a-z])(?:[a-z+]{{2,16}}+://(?:[^\s/@]++@)?|(?:host|hostname|server){_IS}(?![a-z]++://)){_ADDRESS}",
         weak=True,
+        hint="[:=]",
     ),
 )
 
@@ -91,7 +102,7 @@ def _spans_of(text: Column, part: Part, precedence: int) -> Column:
             F.lit(part.weak).alias("weak"),
         )
 
-    accepted = F.filter(find_matches(text, part.pattern), lambda match: match["value"].rlike(part.accept))
+    accepted = F.filter(find_matches(text, part.pattern, part.hint), lambda match: match["value"].rlike(part.accept))
     return F.transform(accepted, described)
 
 
@@ -136,7 +147,9 @@ def _linked_candidates(parts: DataFrame, reach: int) -> DataFrame:
     return candidates.join(hulls, ["key", "scope", "cell", "for_secret"]).where(near).select("key", "span").distinct()
 
 
-def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = REACH, output: str = "spans") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = REACH, output: str = "spans"
+) -> DataFrame:
     """Add ``output``: the strong and the linked weak spans of ``text``, by start, then in the order of ``parts``.
 
     A span has ``start``, ``precedence``, ``end``, ``kind``, ``role`` and ``weak``; spans of different kinds

@@ -38,11 +38,12 @@ def _cumulative_sums(values: Column) -> Column:
     return F.flatten(let(_running_totals(block_sums, F.lit(0)), totals_after))
 
 
-def find_matches(text: Column, pattern: str) -> Column:
+def find_matches(text: Column, pattern: str, hint: str = "") -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty string.
 
     Each has ``start``, ``end``, its ``value``, and the text ``before`` and ``after`` it as far as the
-    neighbouring match. A null text has none.
+    neighbouring match. A null text has none. ``hint`` is a cheap pattern that every match contains or
+    adjoins; texts without it are not searched.
     """
 
     def located(values: Column, gaps: Column) -> Column:
@@ -62,7 +63,8 @@ def find_matches(text: Column, pattern: str) -> Column:
         found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+    matched = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return let(F.when(text.rlike(hint), matched) if hint else matched, if_any)
 
 
 def redact(text: Column, spans: Column) -> Column:
