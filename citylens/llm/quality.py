@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylens.llm.arrays import as_lists, changes, cover, mix, owners, repeated, sums, window_hashes
+from citylens.llm.arrays import as_lists, changes, cover, mix, offsets_of, owners, repeated, sums, window_hashes
 from citylens.llm.boosted_trees import Boosting, Forest, fit_forest
 from citylens.llm.frames import with_fields
 from citylens.llm.words import Words, among, joined_bytes, split_words, text_slices
@@ -85,19 +85,31 @@ def _features(statistics: dict[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([statistics[top] / np.maximum(statistics[bottom], 1) for top, bottom, _ in FEATURES])
 
 
+def _fails_rules(statistics: dict[str, np.ndarray]) -> np.ndarray:
+    n_words = statistics["n_words"]
+    return (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+
+
+def _example_features(texts: pa.Array) -> pa.ListArray:
+    """The features of each text, or none if it fails the fixed rules."""
+    statistics = text_statistics(texts)
+    passes = ~_fails_rules(statistics)
+    return as_lists(offsets_of(passes * len(FEATURES)), _features(statistics)[passes].ravel())
+
+
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, settings: Boosting | None = None
 ) -> Forest:
-    """Fit trees to ``quality`` (1 good, 0 bad) of at most ``max_examples`` labelled documents, chosen by a hash of the id.
+    """Fit trees to ``quality`` (1 good, 0 bad) of at most ``max_examples`` labelled documents, chosen by hash.
 
-    Only their features are collected. Labels with a null or without a document are left out, and a document
-    with several labels takes the lowest. Without any example, the model scores every text 0.5.
+    Only their features are collected. Texts that fail the fixed rules are no examples, as the trees never decide on
+    such texts. Labels with a null or without a document are left out, and a document with several labels takes the
+    lowest. Without any example, the model scores every text 0.5.
     """
 
     @F.arrow_udf("array<double>")
     def features_of(texts: pa.Array) -> pa.Array:
-        matrix = np.concatenate([_features(text_statistics(part)) for part in text_slices(texts)])
-        return as_lists(np.arange(len(texts) + 1) * len(FEATURES), matrix.ravel())
+        return pa.concat_arrays([_example_features(part) for part in text_slices(texts)])
 
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
@@ -105,6 +117,7 @@ def train_quality_model(
     chosen = F.broadcast(materialise(present.orderBy(*by_hash).limit(max_examples)))
     measured = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("features", features_of("text"))
     examples = measured.drop("text").orderBy(*by_hash, "features").limit(max_examples).toArrow()
+    examples = examples.filter(pc.list_value_length(examples["features"]).to_numpy() > 0)
     matrix = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, len(FEATURES))
     directions = np.array([direction for *_, direction in FEATURES])
     return fit_forest(matrix, examples["good"].to_numpy(), directions, settings or Boosting())
@@ -113,9 +126,7 @@ def train_quality_model(
 def _judgement(model: Forest, min_score: float) -> Column:
     def judge_slice(texts: pa.Array) -> pa.Array:
         statistics = text_statistics(texts)
-        n_words = statistics["n_words"]
-        failed = (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
-        score = model.probability(_features(statistics))
+        failed, score = _fails_rules(statistics), model.probability(_features(statistics))
         columns = [*(statistics[name] for name in REPORTED), failed, ~failed & (score >= min_score), score]
         return pa.StructArray.from_arrays(columns, [*REPORTED, "base_failed", "kept", "score"])
 
