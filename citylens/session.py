@@ -22,6 +22,11 @@ DEFAULT_SETTINGS = {
     # An archive response or extract is tens of kilobytes, and the default batch holds 4,096 of them.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and caches clone the session. With a class loader each, they would compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # A scan with less than this for each core may well be one row group, which only one task can read.
