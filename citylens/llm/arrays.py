@@ -118,3 +118,8 @@ def repeated(values: np.ndarray) -> np.ndarray:
 
 def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def as_binaries(byte_offsets: np.ndarray, content: np.ndarray | bytes) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(byte_offsets) - 1, buffers)

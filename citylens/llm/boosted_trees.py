@@ -87,7 +87,8 @@ def _grow(
                 feature[node], threshold[node] = column, edges[best]
                 # Under a constraint, all leaves of one side stay below the midpoint and all of the other above.
                 middle = (left_step[best] + right_step[best]) / 2
-                bounds = [(low, middle), (middle, high)][:: directions[column]] if directions[column] else [(low, high)] * 2
+                lower, upper, whole = (low, middle), (middle, high), (low, high)
+                bounds = {1: (lower, upper), -1: (upper, lower), 0: (whole, whole)}[directions[column]]
                 goes_right = columns[column] > edge
                 pending += [(2 * node + 1, rows[~goes_right], *bounds[0]), (2 * node + 2, rows[goes_right], *bounds[1])]
                 continue

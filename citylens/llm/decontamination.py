@@ -64,7 +64,8 @@ class _Windows:
         self.rule, self.vocabulary = rule, words.vocabulary
         n_windows = np.where(words.counts > 0, np.maximum(words.counts - rule.window + 1, 1), 0)
         item = owners(offsets_of(n_windows))
-        rows = sliding_window_view(np.pad(words.ids, (0, rule.window)), rule.window)[ranges(words.offsets[:-1], n_windows)]
+        starts = ranges(words.offsets[:-1], n_windows)
+        rows = sliding_window_view(np.pad(words.ids, (0, rule.window)), rule.window)[starts]
         rows[np.arange(rule.window) >= words.counts[item, None]] = _PADDING
         _, firsts, window = np.unique(rows.view(f"S{4 * rule.window}").ravel(), return_index=True, return_inverse=True)
         self.words = rows[firsts]
@@ -130,7 +131,8 @@ class _PrefixIndex:
         bounds = offsets_of(windows.n_shingles)
         window = owners(bounds)
         # Among shingles that are equally rare in the corpus, those that fewer windows have come first.
-        rarest_first = np.lexsort((np.bincount(windows.shingles)[windows.shingles], frequencies[windows.shingles], window))
+        in_windows = np.bincount(windows.shingles)
+        rarest_first = np.lexsort((in_windows[windows.shingles], frequencies[windows.shingles], window))
         prefix = rarest_first[ranges(bounds[:-1], windows.n_shingles - windows.needed + 1)]
         prefix = prefix[np.argsort(windows.shingles[prefix])]
         self.postings = np.searchsorted(windows.shingles[prefix], np.arange(len(frequencies) + 1))

@@ -30,7 +30,8 @@ class _Weights:
     def __init__(self, hidden: int, class_offsets: np.ndarray, vector: np.ndarray | None = None):
         n_tokens, n_classes = int(class_offsets[-1]), len(class_offsets) - 1
         gates, outputs = 3 * hidden, hidden + 1
-        shapes = [(n_tokens, hidden), (gates, hidden), (gates, hidden), (gates, 1), (n_classes, outputs), (n_tokens, outputs)]
+        shapes = [(n_tokens, hidden), (gates, hidden), (gates, hidden), (gates, 1)]
+        shapes += [(n_classes, outputs), (n_tokens, outputs)]
         bounds = offsets_of(np.prod(shapes, axis=1))
         self.vector = np.zeros(bounds[-1], np.float32) if vector is None else vector
         views = map(np.reshape, np.split(self.vector, bounds[1:-1]), shapes)

@@ -61,7 +61,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the texts' shingles, the same with occurrence labels, and their offsets. A shorter text is one shingle."""
+    """Shingle hashes, the same with occurrence labels, and their offsets. A shorter text is one shingle."""
     padded = np.insert(words, offsets[1:].repeat(size), 0)
     counts = np.maximum(np.diff(offsets) - size + 1, 1)
     hashes = window_hashes(mix(padded), size)[ranges(offsets[:-1] + size * np.arange(len(counts)), counts)]
@@ -131,8 +131,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _links(tiles: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
     """Align the texts of each ``tile``, given as rows with ``side``, ``node`` and ``class_id``."""
-    filled = join_stored(tiles, sequences, ["node"]).select("tile", "side", "class_id", "words")
-    return filled.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, similarity), "node bigint, component bigint")
+    filled = join_stored(tiles, sequences, ["node"]).select("tile", "side", "class_id", "words").groupBy("tile")
+    return filled.applyInArrow(lambda tile: _link_tile(tile, similarity), "node bigint, component bigint")
 
 
 def _n_parts(n_texts: Column, n_words: Column, tile_texts: int) -> Column:
@@ -146,8 +146,9 @@ def _part(n_parts: str) -> Column:
 def _leader_tiles(members: DataFrame, tile_texts: int) -> DataFrame:
     """Tiles that set the first text of each bucket against the others."""
     followers = members.where("node <> leader").select("leader", "node", "n_words").distinct()
-    sizes = materialise(followers.groupBy("leader").agg(_n_parts(F.count("*"), F.sum("n_words"), tile_texts).alias("n")))
-    left = sizes.select("leader", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("part"), F.col("leader").alias("node"))
+    n_parts = _n_parts(F.count("*"), F.sum("n_words"), tile_texts)
+    sizes = materialise(followers.groupBy("leader").agg(n_parts.alias("n")))
+    left = sizes.selectExpr("leader", "explode(sequence(0, n - 1)) AS part", "leader AS node")
     right = join_stored(followers, sizes, ["leader"]).select("leader", _part("n").alias("part"), "node")
     both = left.withColumn("side", F.lit(_LEFT)).unionByName(right.withColumn("side", F.lit(_RIGHT)))
     return both.select(F.struct("leader", "part").alias("tile"), "side", "node", F.col("node").alias("class_id"))
@@ -200,7 +201,9 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_texts: int) -> Dat
     return classified.select("doc_id", "rank", F.coalesce("component", "node").alias("class_id"))
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: Similarity | None = None, tile_texts: int = TILE_TEXTS) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, similarity: Similarity | None = None, tile_texts: int = TILE_TEXTS
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` and whether it is the class's ``representative``.
 
     A class holds the documents that any chain of links joins, and is named after its smallest id, which
@@ -213,7 +216,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity | None = None
     return classified.select("doc_id", "class_id", (F.col("rank") == F.col("class_id")).alias("representative"))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None, tile_texts: int = TILE_TEXTS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity | None = None, tile_texts: int = TILE_TEXTS
+) -> DataFrame:
     """One unchanged row of each class: its representative, or of several rows with that id the least text."""
     rank, fate = scratch_name(), scratch_name()
     classified = _classified(docs, similarity or Similarity(), tile_texts)

@@ -81,7 +81,8 @@ def pack(pieces: DataFrame, capacity: int, open_bins: int = OPEN_BINS) -> DataFr
         places = np.empty((len(rows), 2), np.int64)
         places[order] = list(best_fit(rows["length"].fill_null(0).take(order).to_pylist(), capacity, open_bins))
         sequence_ids = (rows[shard][0].as_py() << _SHARD_SHIFT) + places[:, 0]
-        return rows.drop_columns(shard).append_column("sequence_id", [sequence_ids]).append_column("offset", [places[:, 1]])
+        numbered = rows.drop_columns(shard).append_column("sequence_id", [sequence_ids])
+        return numbered.append_column("offset", [places[:, 1]])
 
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("*"), F.lit(n_shards)))

@@ -30,11 +30,41 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+# What ``benchmark_overlap`` returns, as plain DuckDB SQL without regard to scale. The tests compare the two.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), windows AS (
+    SELECT item_id, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN starts]) AS passage
+    FROM (SELECT *, least(len(words), 13) AS width, range(1, len(words) - width + 2) AS starts FROM texts)
+    WHERE doc_id IS NULL AND width > 0
+), stretches AS (
+    SELECT doc_id, unnest(starts) AS start,
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN starts]) AS passage
+    FROM (SELECT *, range(1, len(words) - width + 2) AS starts FROM texts, (SELECT DISTINCT width FROM windows))
+    WHERE doc_id IS NOT NULL
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT CAST(item_id AS VARCHAR))) AS items
+    FROM (SELECT *, unnest(range(start, start + width)) AS word FROM stretches JOIN windows USING (passage))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+WHERE doc_id IS NOT NULL
+"""
+
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` with ``ids_crc32``. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, by_word=True).withColumn("ids_crc32", F.crc32("token_ids"))
+    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +80,8 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return found.select(
         "doc_id",

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from citylens.llm.arrays import (
+    as_binaries,
     batches,
     changes,
     cover,
@@ -74,7 +75,8 @@ def key_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> R
     is_window = cover(offsets[:-1], np.maximum(offsets[1:] - length + 1, offsets[:-1]), len(data))
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))]
     for first in range(0, len(data) - length + 1, _HASHED_AT_ONCE):
-        grams = window_hashes(_BYTE_HASHES.take(data[first : first + _HASHED_AT_ONCE + length - 1]), gram).view(np.int64)
+        stretch = data[first : first + _HASHED_AT_ONCE + length - 1]
+        grams = window_hashes(_BYTE_HASHES.take(stretch), gram).view(np.int64)
         keys = _sliding_minimum(grams, width)
         valid = is_window[first : first + len(keys)]
         begins = changes(keys) | changes(valid)
@@ -95,8 +97,7 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     rows = sliding_window_view(np.pad(data, (0, longest)), longest)
     wanted = np.tri(longest + 1, longest, -1, bool)
     content = b"".join(rows[starts[part]][wanted[sizes[part]]].data for part in batches(sizes, _GATHERED_AT_ONCE))
-    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return as_binaries(offsets_of(sizes), content)
 
 
 def segment_table(

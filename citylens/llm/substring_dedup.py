@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from citylens.llm.arrays import as_lists, cover, equal_runs, merge_ranges, offsets_of, sums, true_runs
+from citylens.llm.arrays import as_binaries, as_lists, cover, equal_runs, merge_ranges, offsets_of, sums, true_runs
 from citylens.llm.frames import document_rank, task_count, text_or_empty
 from citylens.llm.segments import SEGMENT_FIELDS, Runs, divide, earliest_copies, first_windows, key_runs, segment_table
 from citylens.llm.words import joined_bytes
@@ -117,8 +117,7 @@ class _Search:
         span_offsets = np.searchsorted(starts, apart)
         base = apart[:-1].repeat(np.diff(span_offsets))
         spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
-        kept_offsets = offsets_of(np.diff(offsets) - sums(ends - starts, span_offsets)).astype(np.int32)
-        texts = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept)])
+        texts = as_binaries(offsets_of(np.diff(offsets) - sums(ends - starts, span_offsets)), kept)
         columns = [docs["doc_id"], np.diff(offsets), as_lists(span_offsets, spans), texts]
         return pa.table(columns, names=["doc_id", "n_bytes", "removed", "kept"])
 

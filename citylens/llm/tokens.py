@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citylens.llm.arrays import as_lists, batches, offsets_of, owners, ranges, sums
+from citylens.llm.arrays import as_binaries, as_lists, batches, offsets_of, owners, ranges, sums
 from citylens.llm.words import among, joined_bytes, split_words, text_slices
 from citylens.session import estimated_bytes
 
@@ -47,8 +47,7 @@ def _detach_stops(texts: pa.Array) -> pa.Array:
     joined, offsets = joined_bytes(texts, b" ")
     data, stops = np.frombuffer(joined, np.uint8), np.flatnonzero(among(joined, b".,"))
     stops = stops[among(data[stops - 1].tobytes(), string.ascii_letters.encode())]
-    buffers = [None, pa.py_buffer(offsets + np.searchsorted(stops, offsets)), pa.py_buffer(np.insert(data, stops, ord(" ")))]
-    return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
+    return as_binaries(offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" ")))
 
 
 class _WordEncoder:
@@ -95,8 +94,7 @@ def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -
     n_pieces = -(-totals // capacity)
     owner, piece = owners(offsets_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
     lengths = np.minimum(totals[owner] - piece * capacity, capacity)
-    bounds = offsets_of(lengths * TOKEN_TYPE.itemsize).astype(np.int32)
-    content = pa.Array.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+    content = as_binaries(offsets_of(lengths * TOKEN_TYPE.itemsize), ids)
     columns = [doc_ids.take(owner), piece.astype(np.int32), piece * capacity, lengths, content]
     return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "token_ids"])
 

@@ -64,9 +64,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Of equally long rules the first wins. Host and path are empty for a null URL or one without ``://``.
     """
-    pattern = r"://([^/?#]*+)([^?#]*+)"
-    host = F.translate(F.regexp_extract(text_or_empty("url"), pattern, 1), string.ascii_uppercase, string.ascii_lowercase)
-    parsed = pages.withColumns({"host": host, "path": F.regexp_extract(text_or_empty("url"), pattern, 2)})
+    host, path = (F.regexp_extract(text_or_empty("url"), r"://([^/?#]*+)([^?#]*+)", group) for group in (1, 2))
+    folded = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parsed = pages.withColumns({"host": folded, "path": path})
 
     def outcome(rule: Rule) -> Column:
         on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
@@ -109,8 +109,9 @@ def fit_ratio(examples: DataFrame, order: int) -> UrlModel:
     size = F.length("gram")
     suffixes = F.transform(F.sequence(F.lit(1), size), lambda length: F.substring("gram", -length, length))
     terms = counts.select("rejected", F.col("gram").alias("suffix"), F.struct(size, "own", "escape").alias("term"))
+    links = counts.select("rejected", "gram", F.explode(suffixes).alias("suffix"))
     chains = (
-        join_stored(counts.select("rejected", "gram", F.explode(suffixes).alias("suffix")), terms, ["rejected", "suffix"])
+        join_stored(links, terms, ["rejected", "suffix"])
         .groupBy("rejected", "gram")
         .agg(F.sort_array(F.collect_list("term")).alias("chain"))
     )

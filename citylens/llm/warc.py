@@ -2,7 +2,8 @@
 
 Each response gives a ``metadata`` record with a JSON envelope of its headers, digests and links (as in WAT files)
 and, if it is HTML or plain text, a ``conversion`` record with its text (as in WET files). Both refer to the
-response, and the first names the second. Their ids are computed from the response, so a task that runs again writes the same.
+response, and the first names the second. Their ids are computed from the response, so a task that runs again
+writes the same.
 """
 
 import base64
@@ -168,7 +169,8 @@ def serialise(fields: Mapping[str, Column], block: Column) -> Column:
         name: F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
         for name, value in {**fields, "Content-Length": F.octet_length(block).cast("string")}.items()
     }
-    header = F.concat_ws("\r\n", F.lit(VERSION), *(F.concat(F.lit(f"{name}: "), value) for name, value in escaped.items()))
+    lines = [F.concat(F.lit(f"{name}: "), value) for name, value in escaped.items()]
+    header = F.concat_ws("\r\n", F.lit(VERSION), *lines)
     return F.concat(header.cast("binary"), F.lit(b"\r\n\r\n"), block, F.lit(b"\r\n\r\n"))
 
 
