@@ -42,7 +42,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets with marks and count ``n_chars`` again. Every row stays, and a null text stays null."""
-    return redact_secrets(_documents(docs)).withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    redacted = redact_secrets(_documents(docs))
+    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
