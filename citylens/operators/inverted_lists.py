@@ -55,7 +55,8 @@ class InvertedLists:
                 found = {"square": np.take_along_axis(squares, best, axis=1).ravel(), "probes": np.ravel(probes)}
                 yield pd.DataFrame({"point": np.arange(len(sample)).repeat(best.shape[1]), **found})
 
-        true = top_per_key(placed.mapInPandas(nearest, "point long, square double, probes long"), ["point"], ["square"], k)
+        shortlist = placed.mapInPandas(nearest, "point long, square double, probes long")
+        true = top_per_key(shortlist, ["point"], ["square"], k)
         return math.ceil(true.where(F.col("rank") > 1).agg(F.percentile("probes", self.recall)).first()[0] or 1)
 
     def __call__(self, candidates: DataFrame, seekers: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +68,8 @@ class InvertedLists:
 
         placed = materialise(candidates.mapInPandas(place, "neighbour string, vector array<double>, cell long"))
         counts = dict(placed.groupBy("cell").count().collect())
-        sizes, probes = np.array([counts.get(cell, 0) for cell in range(len(centres))]), self._probes(placed, centres, k)
+        sizes = np.array([counts.get(cell, 0) for cell in range(len(centres))])
+        probes = self._probes(placed, centres, k)
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for some in in_slices(batches):

@@ -53,7 +53,8 @@ def _observed_days(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """Each day's ``snapshots``, at most one per run day, in their order of arrival."""
     snapshots = daily.latest_snapshots(stored.select(F.inline("snapshots")).unionByName(readings))
     dated = snapshots.select("ville", daily.observation_day().alias("date"), F.struct("*").alias("snapshot"))
-    return dated.where(has_key(DAY_KEY)).groupBy(*DAY_KEY).agg(F.sort_array(F.collect_list("snapshot")).alias("snapshots"))
+    in_order = F.sort_array(F.collect_list("snapshot"))
+    return dated.where(has_key(DAY_KEY)).groupBy(*DAY_KEY).agg(in_order.alias("snapshots"))
 
 
 def _decided(archived: DataFrame, observed: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ def test_names_too_long_for_storage_keep_their_spelling_and_order(spark, tmp_pat
     folder = str(write_tables(tmp_path, packed))
     for query in ("merge_current", "merge_history", "stream_merge_current"):
         assert values(QUERIES[query](spark, folder), "temp_max") == [(6,)]
-    listed = [(row["file_name"], "read" if row["content"] else "unreadable") for rows in packed.values() for row in rows]
+    everything = packed["current_files"] + packed["history_files"]
+    listed = [(row["file_name"], "read" if row["content"] else "unreadable") for row in everything]
     assert values(QUERIES["landing_file_audit"](spark, folder), "file_name", "status") == listed
 
 
@@ -186,22 +187,25 @@ def test_loading_leaves_untouched_years_out_of_the_comparison(spark, warehouse,
     first = frame(spark, schemas.HISTORY_ROWS, [history_row(year, "Oslo", f"{year}-01-01") for year in (2023, 2024)])
     publish.build_star(warehouse, frame(spark, schemas.READINGS, []), first, inputs.city_locations)
     compared, upsert = [], publish.star.upsert_fact
-    monkeypatch.setattr(publish.star, "upsert_fact", lambda *arguments: compared.append(arguments[0]) or upsert(*arguments))
+    monkeypatch.setattr(publish.star, "upsert_fact", lambda *given: compared.append(given[0]) or upsert(*given))
     batch = frame(spark, schemas.HISTORY_ROWS, [history_row(1, "Oslo", "2024-01-02")])
     fact = publish.load_history(warehouse, batch, inputs.city_locations)
     assert values(fact, "change") == [("inserted",), ("unchanged",), ("unchanged",)]
-    assert values(compared[0], "date_id") == [("20240101",)] and warehouse.latest().changed_since(tables.FACT, 1) == {"2024"}
+    assert values(compared[0], "date_id") == [("20240101",)]
+    assert warehouse.latest().changed_since(tables.FACT, 1) == {"2024"}
 
 
 def test_study_from_csv_tables_equals_that_of_the_published_star(spark, warehouse, inputs, tmp_path):
     # The faults in these tables are made up for the test.
     current, history = tmp_path / "current.csv", tmp_path / "history.csv"
-    current.write_bytes(b'date_donnees,note,timestamp_donnees,ville,temperature\n2025-01-01,"a\nb",1735689600.0,Oslo,7\n')
+    current.write_bytes(
+        b'date_donnees,note,timestamp_donnees,ville,temperature\n2025-01-01,"a\nb",1735689600.0,Oslo,7\n'
+    )
     history.write_bytes(
         b'temp_min,temp_max,date,"ville"\r\n1,3,2024-01-01,Oslo\r\nn/a,3,2024-01-02 00:00:00,Oslo\r\n'
         b'0,0,2025-01-01,Oslo\r\n4,8,2024-01-01," Rio, BR"\r\n1,1,never,Oslo\r\n1,1,2024-01-01,""\r\n'
     )
-    paths = csv_tables.star_from_csv(warehouse, str(current), str(history), inputs.city_locations, str(tmp_path / "star"))
+    paths = csv_tables.star_from_csv(warehouse, str(current), str(history), inputs.city_locations, f"{tmp_path}/star")
     star = csv_tables.CsvStar(spark, paths)
     assert values(star.coverage()) == [(" Rio, BR", 1, 0), ("Oslo", 3, 1)]
     assert values(warehouse.read(tables.REJECTED_CSV_HISTORY), "reason") == [("no date",), ("no ville",)]

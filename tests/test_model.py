@@ -121,7 +121,7 @@ def test_rolling_sums_equal_brute_force_after_extreme_values(spark):
 
 def test_forecasts_see_the_whole_history_and_report_their_errors(spark, monkeypatch):
     old, recent = history_of(spark, precipitation=[1.0] * 3, temp_max=[8.0] * 3, temp_min=[8.0] * 3), day("2030-01-01")
-    later = old.withColumns({"date": F.date_add("date", (recent - day("2024-01-01")).days), "precipitation": F.lit(0.0)})
+    later = old.withColumns({"date": F.add_months("date", 6 * 12), "precipitation": F.lit(0.0)})
     history = old.union(later.withColumn("temp_min", F.lit(0.0)))
 
     def backtest(forecast, weights):

@@ -167,7 +167,8 @@ def test_csv_export_loses_nothing(spark, tmp_path_factory, cells):
 def test_csv_export_keeps_every_short_awkward_text(spark, tmp_path):
     texts = spark.createDataFrame([(text, text) for text in all_texts('a",\r\n\x00\\ #', 4)], "a string, b string")
     path = export_csv(spark, str(tmp_path), {"texts": texts})["texts"]
-    assert values(read_export(spark, path, texts.schema)) == values(read_csv(spark, path, texts.schema)) == values(texts)
+    for read in (read_export, read_csv):
+        assert values(read(spark, path, texts.schema)) == values(texts)
 
 
 def test_export_takes_the_place_of_the_earlier_one_unless_it_fails(spark, tmp_path):
@@ -225,7 +226,7 @@ def fetch_current(warehouse, at, failing="", **options):
     """Fetch the cities a to h. Those in ``failing`` get an error or, for h, a body that is no snapshot."""
     body = current_body(at=at)
     answers = {ville: (200, "{}") if ville == "h" else (503, None) for ville in failing}
-    transport = SimpleNamespace(prepare=lambda rows: rows, send=lambda request: answers.get(request["ville"], (200, body)))
+    transport = SimpleNamespace(prepare=lambda rows: rows, send=lambda row: answers.get(row["ville"], (200, body)))
     cities = frame(warehouse.spark, schemas.CITY_LIST, [{"ville": ville} for ville in "abcdefgh"])
     nowhere = frame(warehouse.spark, schemas.CITY_LOCATIONS, [])
     return fetch_payloads(warehouse, cities, nowhere, transport, clock(at), rates=None, **options)

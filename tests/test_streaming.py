@@ -87,7 +87,8 @@ def test_batch_of_one_city_reads_and_rewrites_only_its_bucket(spark, tmp_path, h
     everything = [history_row(n, f"city {n}", f"{year}-01-01") for n in range(30) for year in (2024, 2025)]
     history.stream_city_stability(warehouse, history_rows.send(*everything)).awaitTermination()
     monkeypatch.setattr(Version, "_scan", lambda *arguments: opened.extend(arguments[-1]) or scan(*arguments))
-    history.stream_city_stability(warehouse, history_rows.send(history_row(99, "city 0", "2025-01-02"))).awaitTermination()
+    stream = history_rows.send(history_row(99, "city 0", "2025-01-02"))
+    history.stream_city_stability(warehouse, stream).awaitTermination()
 
     version = warehouse.latest()
     (rewritten,) = version.changed_since(tables.HISTORICAL_GLOBAL, 1)

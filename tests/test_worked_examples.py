@@ -54,7 +54,8 @@ def test_backfill_covers_both_ends_and_the_leap_day(run):
 def test_summary_counts_reruns_but_not_repeated_rows(run):
     good = response(1, "a", current_body())
     current = [good, good, response(2, "a", current_body()), response(3, "b", current_body(), status=500)]
-    found = run("ingest_summary", current_responses=current, archive_responses=[response(1, "a", archive_body([], [1]))])
+    archive = [response(1, "a", archive_body([], [1]))]
+    found = run("ingest_summary", current_responses=current, archive_responses=archive)
     today = day("2025-08-31")
     assert found == [("archive", today, 1, 0, 1, 1, 0, False), ("current", today, 3, 2, 1, 2, 1, True)]
 
@@ -68,7 +69,8 @@ def test_anomaly_counts_a_tie_as_at_or_below(run):
 
 def test_cube_subtotals_weigh_days_and_count_cities_once(run):
     history = days_from("2023-12-31", [12.0, 18.0], precipitation=1.0) + days_from("2024-01-01", [30.0], "b")
-    cube = {row[:4]: row[4:] for row in run("dashboard_cube", history_rows=history, city_locations=[place("a", pays="X")])}
+    found = run("dashboard_cube", history_rows=history, city_locations=[place("a", pays="X")])
+    cube = {row[:4]: row[4:] for row in found}
     assert cube[None, None, None, None] == (3, 2, 20, 2)
     assert cube["X", None, None, 3] == (2, 1, 15, 2)
     assert cube[None, 2024, 1, None] == (2, 2, 24, 1)
@@ -90,7 +92,8 @@ def test_normals_wrap_over_new_year_and_keep_a_place_for_29_february(run):
 
 
 def test_three_missing_days_are_filled_and_four_are_not(run):
-    history = days_from("2024-02-27", [0.0, None]) + days_from("2024-03-02", [8.0]) + days_from("2024-03-07", [1.0, None])
+    history = days_from("2024-02-27", [0.0, None]) + days_from("2024-03-02", [8.0])
+    history += days_from("2024-03-07", [1.0, None])
     filled = [(value, "interpolated") for value in (2, 4, 6)]
     expected = [(0, "observed"), *filled, (8, "observed"), *[(None, "missing")] * 4, (1, "observed")]
     assert [row[2:] for row in run("fill_short_gaps", history_rows=history)] == expected
@@ -115,7 +118,8 @@ def test_robust_trend_is_the_median_slope_of_full_months(run):
     months = {"2020-01-01": [0.0] * 20, "2021-01-01": [1.0] * 20, "2023-01-01": [9.0] * 20, "2024-01-01": [99.0] * 19}
     months |= {"2020-07-01": [20.0] * 20, "2021-07-01": [22.0] * 20}
     history = [row for first, temperatures in months.items() for row in days_from(first, temperatures)]
-    assert run("robust_trend", history_rows=history + days_from("2020-01-01", [1.0], "b")) == [("a", 4, 2.5), ("b", 0, None)]
+    history += days_from("2020-01-01", [1.0], "b")
+    assert run("robust_trend", history_rows=history) == [("a", 4, 2.5), ("b", 0, None)]
 
 
 def test_local_days_inherit_the_last_known_offset(run):
