@@ -85,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int, open_bins: int = OPEN_BINS) -> DataFr
         return numbered.append_column("offset", [places[:, 1]])
 
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("*"), F.lit(n_shards)))
+    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)))
     n_tasks = task_count(pieces.sparkSession, n_shards, SHARDS_PER_TASK)
     return dealt.repartition(n_tasks, shard).groupBy(shard).applyInArrow(place, schema)
 
