@@ -234,6 +234,8 @@ class Warehouse:
         if number == 0:
             return Version(self, 0, {"folders": {}, "marks": {}})
         manifest = json.loads(self._manifests.read(self._manifest_name(number)))
+        if "buckets" not in manifest:
+            raise ValueError(f"{self.root} was written by citylens 0.1; export its history there and import it anew")
         self.buckets = manifest["buckets"]
         return Version(self, number, manifest)
 
