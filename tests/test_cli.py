@@ -15,6 +15,10 @@ def citylens(*arguments):
     main([str(argument) for argument in arguments])
 
 
+def reported_cities(out):
+    return [ville for file in out.glob("overview.csv/*.csv") for ville in pd.read_csv(file, na_filter=False).ville]
+
+
 def test_daily_use(spark, warehouse, odd_data, no_data, tmp_path):
     earlier = tmp_path / "historical_global.csv"
     earlier.write_text(",".join(schemas.HISTORY.names) + "\r\nOslo,2020-01-01,1.0,-3.0,,,,2020-01-02 06:00:00\r\n")
@@ -27,12 +31,12 @@ def test_daily_use(spark, warehouse, odd_data, no_data, tmp_path):
     citylens("report", "--out", out, *where)
 
     assert read_export(spark, f"{out}/fact_weather.csv", schemas.FACT).count() == warehouse.read(tables.FACT).count()
-    overview = pd.concat(map(pd.read_csv, out.glob("overview.csv/*.csv")))
-    assert "Oslo" in set(overview.ville) and len(overview) == warehouse.read(tables.DIM_CITY).count()
+    cities = reported_cities(out)
+    assert "Oslo" in cities and len(cities) == warehouse.read(tables.DIM_CITY).count()
 
     merged = "--current-csv", out / "current_global.csv", "--history-csv", out / "historical_global.csv"
     citylens("study", *merged, "--data", odd_data, "--warehouse", tmp_path / "other", "--out", out)
-    assert set(pd.concat(map(pd.read_csv, out.glob("overview.csv/*.csv"))).ville) == set(overview.ville.dropna())
+    assert set(reported_cities(out)) == set(cities) - {""}
     with pytest.raises(SystemExit, match="any city from: current, archive"):
         citylens("refresh", "--data", no_data, "--run-time", "2025-09-02", *where)
 
