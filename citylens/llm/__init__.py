@@ -2,4 +2,5 @@
 
 Operators take a DataFrame with the columns that they name and add their results to it. An input column
 that has the name of a result is replaced; other columns pass through unless a docstring says otherwise.
+Those that send texts to Python lower the session's Arrow batch size; see ``frames.use_small_batches``.
 """

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylens.llm.arrays import as_lists, batches, merge_ranges, mix, offsets_of, owners, ranges, sums, window_hashes
-from citylens.llm.frames import scratch_name, with_fields
+from citylens.llm.frames import scratch_name, use_small_batches, with_fields
 from citylens.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words, text_slices
 from citylens.session import stage
 
@@ -216,6 +216,7 @@ def _join_block(docs: DataFrame, items: DataFrame, rule: Overlap, earlier: Colum
 
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, rule: Overlap, block_bytes: int, name: str) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     found = docs.withColumn(name, F.struct(F.array().cast(_RUNS).alias("hit_runs"), F.array().alias("item_ids")))
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         # Writing each block's outcome keeps one index at a time in a task's memory.

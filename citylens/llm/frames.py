@@ -14,6 +14,9 @@ CORPUS_TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<name>.parquet`` with its declared schema."""
@@ -25,6 +28,15 @@ def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load(spark, data_dir, "documents")).select("doc_id", "text")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless its owner has chosen one.
+
+    A batch exists several times outside the heap, in the JVM and in Python. Spark's default suits rows, not texts.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 

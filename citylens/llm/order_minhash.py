@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from citylens.llm.alignment import within_distance
 from citylens.llm.arrays import as_lists, equal_runs, mix, offsets_of, owners, ranges, repeated, window_hashes
-from citylens.llm.frames import document_rank, scratch_name
+from citylens.llm.frames import document_rank, scratch_name, use_small_batches
 from citylens.llm.words import joined_bytes, split_words, text_slices
 from citylens.operators.components import connected_components
 from citylens.operators.skew import join_lookup, join_stored
@@ -183,6 +183,7 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_texts: int) -> Dat
     def sketch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([sketch_texts(part, similarity) for part in text_slices(texts)])
 
+    use_small_batches(docs.sparkSession)
     ranked = docs.select("doc_id", document_rank().alias("rank"), "text")
     sketched = stage(ranked.withColumn("sketch", sketch("text")).select("doc_id", "rank", "sketch.*"))
     copies = sketched.groupBy("digest").agg(F.min("rank").alias("node"), F.count("*").alias("n")).where("n > 1")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citylens.llm.arrays import as_lists, changes, cover, mix, offsets_of, owners, repeated, sums, window_hashes
 from citylens.llm.boosted_trees import Boosting, Forest, fit_forest
-from citylens.llm.frames import with_fields
+from citylens.llm.frames import use_small_batches, with_fields
 from citylens.llm.words import Words, among, joined_bytes, split_words, text_slices
 from citylens.session import materialise
 
@@ -111,6 +111,7 @@ def train_quality_model(
     def features_of(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_example_features(part) for part in text_slices(texts)])
 
+    use_small_batches(docs.sparkSession)
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
     by_hash = [F.xxhash64("doc_id"), "doc_id"]
@@ -147,9 +148,11 @@ def judge_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     Texts of any length are read whole. Every row is judged alone, so repeated rows and rows without an id each
     get their result, and an empty table stays empty. Input columns with the names of the results are replaced.
     """
+    use_small_batches(docs.sparkSession)
     return with_fields(docs, _judgement(model, min_score))
 
 
 def keep_good(docs: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
+    use_small_batches(docs.sparkSession)
     return docs.where(_judgement(model, min_score)["kept"])

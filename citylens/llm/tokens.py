@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citylens.llm.arrays import as_binaries, as_lists, batches, offsets_of, owners, ranges, sums
+from citylens.llm.frames import use_small_batches
 from citylens.llm.words import among, joined_bytes, split_words, text_slices
 from citylens.session import estimated_bytes
 
@@ -114,6 +115,7 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def tokenize(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +128,9 @@ def token_pieces(
             for texts in text_slices(batch["text"], _SLICE_BYTES):
                 yield _cut(batch["doc_id"].slice(done, len(texts)), encode(texts), end_id, capacity)
                 done += len(texts)
+            # The remembered words outgrow their buffers all the time, and neither allocator would give those back.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     if by_word:
         cores = docs.sparkSession.sparkContext.defaultParallelism

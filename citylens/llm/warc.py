@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.llm.arrays import batches
-from citylens.llm.frames import with_fields
+from citylens.llm.frames import use_small_batches, with_fields
 from citylens.llm.web_pages import Headers, decoded, read_html, unchunked
 
 VERSION = "WARC/1.1"
@@ -152,6 +152,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     whole. Repeated records give the same derivatives again, and an empty table stays empty. Input columns with the
     names of the results are replaced.
     """
+    use_small_batches(records.sparkSession)
     row_type = pa.list_(pa.struct([(name, pa.string()) for name in DERIVATIVE_FIELDS]))
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: string' for name in DERIVATIVE_FIELDS)}>>")
