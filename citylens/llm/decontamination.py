@@ -25,7 +25,7 @@ from citylens.llm.frames import scratch_name, use_small_batches, with_fields
 from citylens.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words, text_slices
 from citylens.session import stage
 
-# The most benchmark text that one index holds, unless a single item is longer.
+# The most benchmark text that one index holds, besides its longest item.
 BLOCK_BYTES = 4 * 2**20
 
 _VERIFIED_AT_ONCE = 2**17
@@ -182,15 +182,15 @@ class _PrefixIndex:
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The items in one or more blocks, each measured to be within ``block_bytes`` or a single item."""
+    """The items in one or more blocks, each measured to be within ``block_bytes`` and one more item."""
     items = benchmark.select("item_id", "text").where("text <> ''").distinct()
-    n_blocks = 1
+    n_blocks, n_bytes = 1, F.octet_length("text")
     while True:
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        sizes = items.groupBy(block).agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
-        largest = max((size for _, n_items, size in sizes if n_items > 1), default=0)
+        sizes = items.groupBy(block).agg(F.sum(n_bytes) - F.max(n_bytes)).collect()
+        largest = max((size for _, size in sizes), default=0)
         if largest <= block_bytes:
-            return [items.where(block == number) for number, *_ in sorted(sizes)] or [items]
+            return [items.where(block == number) for number, _ in sorted(sizes)] or [items]
         n_blocks = -(-n_blocks * largest // block_bytes)
 
 

@@ -10,7 +10,6 @@ from citylens.session import spread
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
@@ -23,6 +22,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id``, of whatever type it is stored as, and ``text`` of all benchmark items."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text")
+
+
 def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id`` and ``text`` of all documents, with a share for every core."""
     return spread(load(spark, data_dir, "documents")).select("doc_id", "text")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citylens.llm import pii, secret_scan
 from citylens.llm.decontamination import find_contamination
-from citylens.llm.frames import load, load_texts
+from citylens.llm.frames import load, load_benchmark, load_texts
 from citylens.llm.lm_scoring import score_documents, train_language_model
 from citylens.llm.order_minhash import near_duplicate_classes
 from citylens.llm.packing import pack
@@ -121,7 +121,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which."""
-    found = find_contamination(load_texts(spark, data_dir), load(spark, data_dir, "benchmark"))
+    found = find_contamination(load_texts(spark, data_dir), load_benchmark(spark, data_dir))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items = F.size("item_ids").cast("bigint").alias("n_items")
     return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
