@@ -2,13 +2,17 @@
 
 Every stage is written as Parquet to the shared folder and read back, so a lost executor costs no more than
 its own tasks. All stages but the last return the columns of ``documents``.
+
+Every stage reads texts whole, however long, and ignores extra columns whatever their names. Nulls in ``lang`` and
+``source`` pass through, a row without an id is judged by its text, and an empty table stays empty. Repeated rows
+are each judged alone, except that near-dedup keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.llm.decontamination import drop_contaminated
-from citylens.llm.frames import load
+from citylens.llm.frames import load, load_benchmark
 from citylens.llm.order_minhash import drop_near_duplicates
 from citylens.llm.packing import pack
 from citylens.llm.quality import keep_good, train_quality_model
@@ -20,7 +24,6 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    """The stages' common input: extra columns go whatever their names, and an empty table stays empty."""
     return spread(docs).select(*DOCUMENT_COLUMNS)
 
 
@@ -37,7 +40,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with 5% or more of their words in ``benchmark`` passages. Null and empty texts stay."""
-    return drop_contaminated(_documents(docs), load(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_documents(docs), load_benchmark(spark, sf_dir))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
