@@ -52,3 +52,16 @@ def any_data(request) -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def lose_executors(spark):
+    """A function that drops all shuffle output and all cached blocks, as the death of their executor would."""
+    environment = spark._jsc.sc().env()
+
+    def lose():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(rdd_id, False)
+
+    return lose

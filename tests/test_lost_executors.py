@@ -8,19 +8,6 @@ from citylens.queries.catalog import QUERIES
 from tests.support import assert_same_table, defined
 
 
-@pytest.fixture
-def lose_executors(spark):
-    """A function that drops all shuffle output and all cached blocks, as the death of their executor would."""
-    environment = spark._jsc.sc().env()
-
-    def lose():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in list(spark._jsc.getPersistentRDDs()):
-            environment.blockManager().master().removeRdd(rdd_id, False)
-
-    return lose
-
-
 @pytest.mark.parametrize("name", ["merge_history", "annual_means", "climate_regions", "stream_response_ingest"])
 def test_query_survives_losses_while_it_runs_and_before_it_is_read(spark, odd_data, lose_executors, name):
     losses = [threading.Timer(seconds, lose_executors) for seconds in (0.4, 0.9, 1.4)]
