@@ -26,6 +26,12 @@ def trailing(days: int) -> Window:
 
 def rolling_weather(history: DataFrame) -> DataFrame:
     """Mean temperature over the last 7 and 365 calendar days, and precipitation over the last 30."""
+
+    def count_through(offset: int) -> Column:
+        return F.count("temperature").over(_timeline().rangeBetween(Window.unboundedPreceding, offset))
+
+    # Spark adds up a sliding frame afresh for every row. Counts, unlike sums, can be subtracted without loss.
+    n_365d = count_through(0) - count_through(-365)
     return (
         with_temperature(history)
         .withColumn("day", F.unix_date("date"))
@@ -33,8 +39,8 @@ def rolling_weather(history: DataFrame) -> DataFrame:
             "ville",
             "date",
             F.avg("temperature").over(trailing(7)).alias("temperature_7d"),
-            F.avg("temperature").over(trailing(365)).alias("temperature_365d"),
-            F.count("temperature").over(trailing(365)).alias("n_365d"),
+            F.try_divide(F.sum("temperature").over(trailing(365)), n_365d).alias("temperature_365d"),
+            n_365d.alias("n_365d"),
             F.zeroifnull(F.sum("precipitation").over(trailing(30))).alias("precipitation_30d"),
         )
     )

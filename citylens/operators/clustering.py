@@ -23,12 +23,14 @@ def squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column
 
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    """A struct with the ``index`` of the nearest centre and the ``squared`` distance to it."""
-    options = [
-        F.struct(squared_distance(features, centre).alias("squared"), F.lit(index).alias("index"))
-        for index, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(options))
+    """A struct with the ``index`` of the nearest centre and the ``squared`` distance to it.
+
+    The centres are one array, so that every iteration can use the same generated code.
+    """
+    listed = ", ".join(f"array({', '.join(f'{at!r}D' for at in centre)})" for centre in centres.tolist())
+    squared = " + ".join(f"pow(`{name}` - _centre[{axis}], 2)" for axis, name in enumerate(features))
+    option = f"named_struct('squared', {squared}, 'index', _index)"
+    return F.expr(f"array_min(transform(array({listed}), (_centre, _index) -> {option}))")
 
 
 def _seeds(rows: DataFrame, key: str, features: Sequence[str], k: int) -> np.ndarray:
