@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from citylens.llm.arrays import equal_runs, offsets_of
+from citylens.llm.arrays import equal_runs, offsets_of, owners, ranges
 
 # The token that ends a document. As an input it clears the state, and so also begins the next one.
 END = 0
 
-_TOKENS_AT_ONCE = 8_192
+_LEARNT_AT_ONCE = 8_192
+_SCORED_AT_ONCE = 16_384
 _MIN_UPDATES = 64
 _SAFE_EXPONENT = 70
 
@@ -38,29 +39,50 @@ class _Weights:
         self.embedding, self.from_input, self.from_state, self.gate_bias, self.to_class, self.to_token = views
 
 
-def _logistic(values: np.ndarray, steepness: int = 1) -> np.ndarray:
-    """``steepness`` / (1 + exp(-``steepness`` * values)), in place. With 2 it is tanh + 1, at half of tanh's cost."""
-    values *= -steepness
-    np.exp(np.minimum(values, _SAFE_EXPONENT, out=values), out=values)
-    values += 1
-    return np.divide(steepness, values, out=values)
+def _squash(negated: np.ndarray, height: int) -> None:
+    """``height`` / (1 + exp(``negated``)) in place: the logistic function of -x, or tanh + 1 of -2x."""
+    np.exp(negated, out=negated)
+    negated += 1
+    np.divide(height, negated, out=negated)
 
 
-def _softmax(matrix: np.ndarray, states: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None):
-    """ln P(target | state). With ``gradient``, the loss's is added to it and that of the states is returned too."""
-    chosen = targets * len(targets) + np.arange(len(targets))
-    scores = matrix @ states.T
+def _slices(offsets: np.ndarray) -> list[slice]:
+    return [slice(*bounds) for bounds in itertools.pairwise(offsets.tolist())]
+
+
+def _softmax(
+    matrix: np.ndarray, row_offsets: np.ndarray, states: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """ln P(target | state) among the rows of the target's block; ``targets`` come in the order of the blocks.
+
+    With ``gradient``, that of the loss is added to it, and that of the states is returned too.
+    """
+    heights = np.diff(row_offsets)
+    widths = np.bincount(owners(row_offsets)[targets], minlength=len(heights))
+    state_offsets, cell_offsets = offsets_of(widths), offsets_of(heights * widths)
+    scores, totals = np.empty(cell_offsets[-1], states.dtype), np.empty(len(states), states.dtype)
+    layout = zip(_slices(row_offsets), _slices(state_offsets), _slices(cell_offsets), heights, strict=True)
+    blocks = [(rows, part, scores[cells].reshape(height, -1)) for rows, part, cells, height in layout]
+    chosen = ranges(cell_offsets[:-1] - row_offsets[:-1] * widths, widths) + targets * widths.repeat(widths)
     # States lie within [-1, 1], so only large weights can take an exponential out of range.
-    if np.abs(matrix).sum(axis=1).max() > _SAFE_EXPONENT:
-        scores -= scores.max(axis=0)
-    picked = scores.take(chosen)
-    totals = np.ones(len(matrix), scores.dtype) @ np.exp(scores, out=scores)
+    must_shift = np.abs(matrix).sum(axis=1).max() > _SAFE_EXPONENT
+    for rows, part, block in blocks:
+        np.dot(matrix[rows], states[part].T, out=block)
+        if must_shift:
+            block -= block.max(axis=0)
+    picked = scores[chosen]
+    for _, part, block in blocks:
+        np.dot(np.ones(len(block), block.dtype), np.exp(block, out=block), out=totals[part])
+        if gradient is not None:
+            block /= totals[part]
     if gradient is None:
         return picked - np.log(totals), None
-    scores *= 1 / totals
-    scores.ravel()[chosen] -= 1
-    gradient += scores @ states
-    return picked - np.log(totals), scores.T @ matrix
+    scores[chosen] -= 1
+    slopes = np.empty_like(states)
+    for rows, part, block in blocks:
+        gradient[rows] += block @ states[part]
+        np.dot(block.T, matrix[rows], out=slopes[part])
+    return picked - np.log(totals), slopes
 
 
 @dataclass(frozen=True)
@@ -93,41 +115,42 @@ class Gru:
     def _recur(self, weights: _Weights, inputs: np.ndarray, state: np.ndarray):
         """Run over ``inputs`` (steps by lanes). Gives the state after each step, and what backpropagation needs."""
         size = self.hidden
-        embedded = weights.embedding.take(inputs, axis=0)
-        driven = weights.from_input @ embedded.transpose(0, 2, 1)
-        driven += weights.gate_bias
-        continues = (inputs != END).astype(state.dtype)
+        scale = np.repeat([-1, -1, -2], size).astype(state.dtype)[:, None]
+        embedded, from_state = weights.embedding.take(inputs, axis=0), scale * weights.from_state
+        driven = (scale * weights.from_input) @ embedded.transpose(0, 2, 1)
+        driven += scale * weights.gate_bias
+        continues, restarts = (inputs != END).astype(state.dtype), (inputs == END).any(axis=1).tolist()
         states, steps = np.ones((len(inputs), size + 1, inputs.shape[1]), state.dtype), []
-        for drive, goes_on, output in zip(driven, continues, states, strict=True):
-            state = state * goes_on
-            recalled = weights.from_state @ state
-            gates = _logistic(drive[: 2 * size] + recalled[: 2 * size])
-            proposal = _logistic(drive[2 * size :] + gates[:size] * recalled[2 * size :], 2) - 1
-            steps.append((state, recalled[2 * size :], gates, proposal, goes_on))
-            state = np.add(proposal, gates[size:] * (state - proposal), out=output[:size])
+        parts = driven[:, : 2 * size], driven[:, 2 * size :], continues, restarts, states[:, :size]
+        with np.errstate(over="ignore"):
+            for gates, proposal, goes_on, restart, output in zip(*parts, strict=True):
+                before = state * goes_on if restart else state
+                recalled = from_state.dot(before)
+                gates += recalled[: 2 * size]
+                _squash(gates, 1)
+                proposal += gates[:size] * recalled[2 * size :]
+                _squash(proposal, 2)
+                proposal -= 1
+                steps.append((before, recalled, gates, proposal, goes_on))
+                state = np.subtract(before, proposal, out=output)
+                state *= gates[size:]
+                state += proposal
         return states, embedded, steps
 
     def _predict(self, weights: _Weights, states: np.ndarray, targets: np.ndarray, gradient: _Weights | None = None):
         """ln P of ``targets`` (steps by lanes; -1 is padding) and, when training, the gradient of the states."""
         rows, wanted = states.transpose(0, 2, 1).reshape(targets.size, -1), targets.ravel()
-        class_of = np.append(np.arange(len(self.class_offsets) - 1).repeat(np.diff(self.class_offsets)), -1)
-        classes = class_of.astype(np.int16)[wanted]
+        classes = np.append(owners(self.class_offsets), -1).astype(np.int16)[wanted]
         order = np.argsort(classes, kind="stable")[np.count_nonzero(wanted < 0) :]
-        inputs, wanted, classes = rows.take(order, axis=0), wanted[order], classes[order].astype(np.int64)
-        found, slopes = _softmax(weights.to_class, inputs, classes, gradient and gradient.to_class)
-        for start, count in zip(*equal_runs(classes), strict=True):
-            part, tokens = slice(start, start + count), slice(*self.class_offsets[classes[start] : classes[start] + 2])
-            own = gradient and gradient.to_token[tokens]
-            within, slope = _softmax(weights.to_token[tokens], inputs[part], wanted[part] - tokens.start, own)
-            found[part] += within
-            if gradient:
-                slopes[part] += slope
+        inputs, all_classes = rows.take(order, axis=0), np.array([0, len(weights.to_class)])
+        of_class = _softmax(weights.to_class, all_classes, inputs, classes[order], gradient and gradient.to_class)
+        within = _softmax(weights.to_token, self.class_offsets, inputs, wanted[order], gradient and gradient.to_token)
         log_probabilities = np.zeros(targets.size)
-        log_probabilities[order] = found
+        log_probabilities[order] = of_class[0] + within[0]
         if not gradient:
             return log_probabilities.reshape(targets.shape), None
         state_slopes = np.zeros(rows.shape, rows.dtype)
-        state_slopes[order] = slopes
+        state_slopes[order] = of_class[1] + within[1]
         return log_probabilities.reshape(targets.shape), state_slopes.reshape(*targets.shape, -1).transpose(0, 2, 1)
 
     def window_gradient(
@@ -143,7 +166,7 @@ class Gru:
             slope = np.add(state_slopes[step, :size], carried, order="C")
             direct = slope * gates[size:]
             np.multiply(slope - direct, 1 - proposal * proposal, out=drive[2 * size :])
-            np.multiply(drive[2 * size :], recalled, out=drive[:size])
+            np.multiply(drive[2 * size :], recalled[2 * size :] / -2, out=drive[:size])
             np.multiply(slope, before - proposal, out=drive[size : 2 * size])
             drive[: 2 * size] *= gates - gates * gates
             recall = drive.copy()
@@ -162,7 +185,7 @@ class Gru:
         starts, lengths = offsets[:-1][longest_first], np.diff(offsets)[longest_first]
         state, totals, done = np.zeros((self.hidden, len(starts)), self.parameters.dtype), np.zeros(len(starts)), 0
         while n_lanes := np.count_nonzero(lengths > done):
-            steps = np.arange(done, min(done + max(_TOKENS_AT_ONCE // n_lanes, 1), lengths[0]))[:, None]
+            steps = np.arange(done, min(done + max(_SCORED_AT_ONCE // n_lanes, 1), lengths[0]))[:, None]
             places = starts[:n_lanes] + np.minimum(steps, lengths[:n_lanes] - 1)
             # Before a document's first token lies the end of another, or, at index -1, of the last.
             states = self._recur(weights, tokens[places - 1], state[:, :n_lanes])[0]
@@ -182,7 +205,7 @@ class Trainer:
 
     def learn(self, tokens: np.ndarray) -> None:
         """Pass once over documents that lie end to end. A short stream gets fewer lanes, to make enough updates."""
-        n_lanes = int(np.clip(len(tokens) // (self._window * _MIN_UPDATES), 1, max(_TOKENS_AT_ONCE // self._window, 1)))
+        n_lanes = int(np.clip(len(tokens) // (self._window * _MIN_UPDATES), 1, max(_LEARNT_AT_ONCE // self._window, 1)))
         padded = np.pad(tokens.astype(np.int64), (0, -len(tokens) % n_lanes), constant_values=-1)
         targets, inputs = (stream.reshape(n_lanes, -1).T for stream in (padded, np.maximum(np.roll(padded, 1), END)))
         state = np.zeros((self.model.hidden, n_lanes), np.float32)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylens.llm.arrays import as_lists, offsets_of, sums
+from citylens.llm.frames import use_small_batches
 from citylens.llm.gru import END, Gru, Trainer
 from citylens.llm.words import Words, split_words, text_slices
 from citylens.operators.skew import salted_join
@@ -37,6 +38,8 @@ MAX_WORD_BYTES = 64
 
 _SLICE_BYTES = 4 * 2**20
 _COUNTED_AT_ONCE = 2**20
+_COHORT_WORDS = 5_000_000
+_COHORT_DOCUMENTS = 20_000
 _PARAMETERS_PER_ROW = 1_024
 _SCORED = (
     "doc_id bigint, n_tokens bigint, n_known bigint, n_rare bigint, log_counts double, rare_log_counts double, "
@@ -153,15 +156,20 @@ def train_language_model(docs: DataFrame, training: Training | None = None) -> L
     The counts are exact. The network depends a little on how the rows are partitioned, as any data-parallel
     training does. An empty table gives a model that knows no word.
     """
+    use_small_batches(docs.sparkSession)
     training = training or Training()
     partial = docs.select("text").mapInArrow(_count_tokens, "word string, count bigint")
     # The tasks have merged their counts already, so Spark need not try that again before the shuffle.
     counts = stage(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
     is_end = F.col("word") == ""
-    totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
-    n_tokens, n_distinct, n_ends = (total or 0 for total in totals)
-    top = counts.where(~is_end).orderBy(F.desc("count"), "word").limit(max(training.listed_words, training.vocabulary))
-    top = top.toArrow()
+    # N tokens have at most sqrt(2 N) different counts. They say which words need not be sorted for the list.
+    spectrum = sorted(counts.groupBy("count", is_end).agg(F.count("*")).collect(), reverse=True)
+    n_tokens, n_distinct = sum(count * n for count, _, n in spectrum), sum(n for *_, n in spectrum)
+    n_ends = sum(count for count, ends, _ in spectrum if ends)
+    n_listed = max(training.listed_words, training.vocabulary)
+    reached = itertools.accumulate(n for *_, n in spectrum)
+    least = next((count for (count, *_), n_words in zip(spectrum, reached) if n_words > n_listed), 0)
+    top = counts.where(~is_end & (F.col("count") >= least)).orderBy(F.desc("count"), "word").limit(n_listed).toArrow()
     listed, listed_counts = top["word"].combine_chunks().cast(pa.string()), top["count"].to_numpy()
 
     modelled = listed_counts[listed_counts >= training.min_count][: training.vocabulary]
@@ -177,12 +185,30 @@ def train_language_model(docs: DataFrame, training: Training | None = None) -> L
     return LanguageModel(network, counts, listed, listed_counts, n_tokens, n_distinct, n_ends, rare_mass)
 
 
-def _score_listed(batch: pa.RecordBatch, network: Gru, listed: pa.Array, listed_counts: np.ndarray) -> pa.RecordBatch:
+def _cohorts(arriving: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[Words]]]:
+    """The ids and words of enough documents that the steps of the longest one do not dominate their scoring."""
+    doc_ids, slices = [], []
+    for batch in arriving:
+        doc_ids += batch["doc_id"].to_pylist()
+        slices += map(_words, text_slices(batch["text"], _SLICE_BYTES))
+        if len(doc_ids) >= _COHORT_DOCUMENTS or sum(len(words.ids) for words in slices) >= _COHORT_WORDS:
+            yield pa.array(doc_ids, pa.int64()), slices
+            doc_ids, slices = [], []
+    if doc_ids:
+        yield pa.array(doc_ids, pa.int64()), slices
+
+
+def _score_listed(
+    doc_ids: pa.Array, slices: list[Words], network: Gru, listed: pa.Array, listed_counts: np.ndarray
+) -> pa.RecordBatch:
     """All that can be said of some documents without the counts of unlisted words, and these words."""
     log_counts = np.append(np.log10(listed_counts + 1), 0)
     parts, streams = [], []
-    for words in map(_words, text_slices(batch["text"], _SLICE_BYTES)):
-        places = words.places_in(listed)
+    # One look-up for all slices, because each call hashes the whole list.
+    found = pc.index_in(pa.chunked_array([words.vocabulary for words in slices]), value_set=listed)
+    found, firsts = found.fill_null(-1).to_numpy(), offsets_of([len(words.vocabulary) for words in slices])
+    for words, first in zip(slices, firsts):
+        places = found[first:][words.ids]
         is_rare = (places < 0) | (places >= network.class_offsets[-1] - _FIRST_WORD)
         n_unlisted, logs = sums(places < 0, words.offsets), log_counts[places]
         columns = {
@@ -197,7 +223,7 @@ def _score_listed(batch: pa.RecordBatch, network: Gru, listed: pa.Array, listed_
         streams.append(_tokens(places, words.offsets, network))
     scored = pa.concat_batches(parts)
     scores = network.log_likelihoods(np.concatenate(streams), offsets_of(scored["n_tokens"].to_numpy())) / math.log(10)
-    return scored.add_column(0, "doc_id", batch["doc_id"]).append_column("network_score", pa.array(scores))
+    return scored.add_column(0, "doc_id", doc_ids).append_column("network_score", pa.array(scores))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -207,10 +233,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     of add-one unigram counts. A null or empty text is the end token alone. Repeated rows and rows without an id
     each get their result, and an empty table stays empty. Other input columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     network, listed, listed_counts = model.network, model.listed, model.listed_counts
 
     def score(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score_listed(batch, network, listed, listed_counts) for batch in arriving)
+        return (_score_listed(*cohort, network, listed, listed_counts) for cohort in _cohorts(arriving))
 
     scored = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(score, _SCORED)
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))

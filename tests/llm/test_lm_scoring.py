@@ -38,7 +38,7 @@ def token_by_token(network, tokens):
 
 @pytest.mark.parametrize("scale", [1, 40])
 def test_state_is_carried_across_windows_but_not_across_documents(network, monkeypatch, scale):
-    monkeypatch.setattr(gru, "_TOKENS_AT_ONCE", 9)
+    monkeypatch.setattr(gru, "_SCORED_AT_ONCE", 9)
     network._views(network.parameters).to_token[:] *= scale
     docs = [[*np.random.default_rng(length).integers(1, 7, length), END] for length in (3, 0, 41, 8, 8)]
     found = network.log_likelihoods(np.concatenate(docs), offsets_of(np.array(list(map(len, docs)))))
