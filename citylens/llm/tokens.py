@@ -1,6 +1,7 @@
 """Turning texts into token ids with a published tokenizer, and cutting them into pieces that fit a sequence."""
 
 import itertools
+import os
 import string
 from collections.abc import Iterator
 from pathlib import Path
@@ -107,7 +108,7 @@ def token_pieces(
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it), ``length`` and
     ``token_ids`` (see ``TOKEN_TYPE``). Other input columns are ignored. ``tokenizer_file`` is a JSON file of the
-    ``tokenizers`` package; it travels with the tasks. If that tokenizer drops white space, and never merges across it
+    ``tokenizers`` package; executors need no copy. If that tokenizer drops white space, and never merges across it
     or from a letter to a following full stop or comma, ``by_word`` gives the same ids several times faster.
 
     A null or empty text is one piece that holds ``end_id``. Every row is cut alone, so repeated rows and rows
@@ -116,12 +117,15 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     use_small_batches(docs.sparkSession)
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    loaded = Tokenizer.from_file(str(tokenizer_file))
+    loaded.no_truncation()
+    loaded.no_padding()
+    shared = docs.sparkSession.sparkContext.broadcast(loaded)
 
     def tokenize(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        # A task has one core, and the tokenizer's own threads would each keep memory after it has ended.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = shared.value
         encode = _WordEncoder(tokenizer) if by_word else lambda texts: _encode(tokenizer, texts)
         for batch in arriving:
             done = 0
