@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from citylens.llm.frames import scratch_name, task_count
+from citylens.operators.skew import join_lookup
 from citylens.session import stage
 
 OPEN_BINS = 4_096
@@ -22,6 +23,9 @@ SHARDS_PER_TASK = 4
 
 _SHARD_SHIFT = 32
 
+# Chance alone gives no shard, however small, this many pieces more than twice its share.
+_CROWDING_MARGIN = 100
+
 
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
@@ -61,14 +65,31 @@ def best_fit(lengths: Iterable[int], capacity: int, open_bins: int) -> Iterator[
             n_open += 1
 
 
+def _dealt(stored: DataFrame, shard: str, n_shards: int, share: int) -> DataFrame:
+    """Add ``shard``, a hash of what a piece is. Where equal pieces crowd a shard, hash where they are stored."""
+    size, place = scratch_name(), scratch_name()
+    by_content = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards))
+    sizes = stored.groupBy(by_content.alias(shard)).agg(F.count("*").alias(size))
+    crowded = sizes.where(F.col(size) > 2 * share + _CROWDING_MARGIN)
+    if crowded.isEmpty():
+        return stored.withColumn(shard, by_content)
+    # Unlike a random salt, a row's place in its file is the same when a lost task runs again.
+    file = stored.metadataColumn("_metadata")
+    by_place = F.pmod(F.xxhash64(file["file_name"], file["row_index"]), F.lit(n_shards))
+    marked = join_lookup(stored.withColumns({shard: by_content, place: by_place}), crowded, [shard], "left")
+    return marked.withColumn(shard, F.when(F.isnull(size), F.col(shard)).otherwise(F.col(place))).drop(size, place)
+
+
 def pack(pieces: DataFrame, capacity: int, open_bins: int = OPEN_BINS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to rows with ``doc_id``, ``piece`` and ``length``.
 
     A shard has about twice ``open_bins`` pieces and feeds them longest first, so that short ones still find
     the gaps open. Ties go by ``doc_id`` and ``piece``, so the layout does not depend on the input's order or
-    partitioning. Repeated rows are each placed, as are rows without an id. A null length takes no room, and
-    one above ``capacity`` is an error. An empty table stays empty. Input columns with the names of the results
-    are replaced. All others travel with their piece, so drop the token ids first if only the layout is needed.
+    partitioning, except where equal pieces would crowd one shard: that shard's pieces are spread over all.
+
+    Repeated rows are each placed, as are rows without an id. A null length takes no room, and one above
+    ``capacity`` is an error. An empty table stays empty. Input columns with the names of the results are
+    replaced. All others travel with their piece, so drop the token ids first if only the layout is needed.
     """
     if open_bins < 1:
         raise ValueError("at least one bin must be open")
@@ -85,7 +106,7 @@ def pack(pieces: DataFrame, capacity: int, open_bins: int = OPEN_BINS) -> DataFr
         return numbered.append_column("offset", [places[:, 1]])
 
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)))
+    dealt = _dealt(pieces, shard, n_shards, 2 * open_bins)
     n_tasks = task_count(pieces.sparkSession, n_shards, SHARDS_PER_TASK)
     return dealt.repartition(n_tasks, shard).groupBy(shard).applyInArrow(place, schema)
 

@@ -86,5 +86,14 @@ def test_layout_is_tight_and_independent_of_partitioning(spark):
     assert len({row[3] for row in layout}) <= 1.005 * math.ceil(sum(row[2] for row in layout) / 2048)
 
 
+@pytest.mark.parametrize("shared_id", ["7", "NULL"])
+def test_equal_pieces_do_not_crowd_one_shard(spark, shared_id):
+    columns = f"if(id % 3 = 0, {shared_id}, id) AS doc_id", "0 AS piece", "if(id % 3 = 0, 5, 1 + id % 60) AS length"
+    packed = pack(spark.range(6_000).selectExpr(*columns, "id AS _metadata"), 64, open_bins=100).collect()
+    assert sorted(row["_metadata"] for row in packed) == list(range(6_000))
+    assert max(sequence_lengths((row.sequence_id, row.offset, row.length) for row in packed).values()) == 64
+    assert max(collections.Counter(row.sequence_id >> 32 for row in packed).values()) < 400
+
+
 def test_empty_table(spark, tokenizer_file):
     assert pack(tokens.token_pieces(documents(spark, []), tokenizer_file, 8), 8).collect() == []
