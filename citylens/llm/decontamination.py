@@ -6,10 +6,11 @@ means word for word. To share t of n shingles it must have one of any n - t + 1,
 on: the rarest in the corpus (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data
 Cleaning", 2006). Length and positional bounds thin the candidates, and the words themselves verify the rest.
 
-The join runs on the map side, so the corpus is never shuffled. The benchmark is measured first, and one that is
-too large to send to every task is joined block by block.
+The set join runs on the map side. The benchmark is measured first, and one that is too large to send to every task
+is joined block by block. Only the hits are stored between blocks, never the texts.
 """
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylens.llm.arrays import as_lists, batches, merge_ranges, mix, offsets_of, owners, ranges, sums, window_hashes
-from citylens.llm.frames import scratch_name, use_small_batches, with_fields
+from citylens.llm.frames import scratch_name, text_key, use_small_batches, with_fields
 from citylens.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words, text_slices
+from citylens.operators.skew import join_lookup
 from citylens.session import stage
 
 # The most benchmark text that one index holds, besides its longest item.
@@ -162,7 +164,7 @@ class _PrefixIndex:
         # One spare position after each text keeps the runs of neighbours from touching.
         apart = offsets_of(words.counts + 1)
         base = apart[:-1].repeat(earlier.value_lengths().to_numpy())
-        starts, ends = (base + earlier.flatten().field(name).to_numpy() for name in ("start", "end"))
+        starts, ends = merge_ranges(*(base + earlier.flatten().field(name).to_numpy() for name in ("start", "end")))
         named = np.empty(0, np.int64)
         for text, window, start in self.occurrences(words):
             start = start + apart[text]
@@ -215,14 +217,32 @@ def _join_block(docs: DataFrame, items: DataFrame, rule: Overlap, earlier: Colum
     )
 
 
+def _no_hits() -> Column:
+    return F.struct(F.array().cast(_RUNS).alias("hit_runs"), F.array().alias("item_ids"))
+
+
+def _stored_hits(docs: DataFrame, blocks: list[DataFrame], rule: Overlap) -> DataFrame:
+    """The key of each distinct text that any of ``blocks`` hits, and a struct of its unmerged runs and items."""
+
+    def of_block(items: DataFrame) -> DataFrame:
+        if_any = F.filter(F.array(_join_block(docs, items, rule, _no_hits())), lambda hits: hits["n_hit"] > 0)
+        hit = docs.select("text", F.inline(if_any))
+        return stage(hit.select(text_key().alias("key"), "hit_runs", "item_ids").distinct())
+
+    # Copies are merged first, so a key has at most one row per block.
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_runs", "item_ids"))
+    return functools.reduce(DataFrame.union, map(of_block, blocks)).groupBy("key").agg(F.struct(*lists))
+
+
 def _with_hits(docs: DataFrame, benchmark: DataFrame, rule: Overlap, block_bytes: int, name: str) -> DataFrame:
     use_small_batches(docs.sparkSession)
-    found = docs.withColumn(name, F.struct(F.array().cast(_RUNS).alias("hit_runs"), F.array().alias("item_ids")))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        # Writing each block's outcome keeps one index at a time in a task's memory.
-        found = stage(found) if number else found
-        found = found.withColumn(name, _join_block(found, items, rule, F.col(name)))
-    return found
+    *others, last = _blocks(benchmark, block_bytes)
+    if not others:
+        return docs.withColumn(name, _join_block(docs, last, rule, _no_hits()))
+    key = scratch_name()
+    earlier = _stored_hits(docs, others, rule).toDF(key, name)
+    found = join_lookup(docs.withColumn(key, text_key()), earlier, [key], "left").drop(key)
+    return found.withColumn(name, _join_block(docs, last, rule, F.coalesce(name, _no_hits())))
 
 
 def find_contamination(

@@ -45,6 +45,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def text_key() -> Column:
+    """A short stand-in for ``text`` as a join key."""
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
 def document_rank() -> Column:
     """``doc_id``; for a row without one, a hash of its text that sorts after all ids below 2**62."""
     hashed = F.shiftrightunsigned(F.xxhash64(text_or_empty()), 2).bitwiseOR(1 << 62)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylens.llm.frames import scratch_name, text_or_empty
+from citylens.llm.frames import scratch_name, text_key
 from citylens.llm.spans import find_matches, let, redact
 from citylens.operators.skew import join_lookup
 from citylens.session import stage
@@ -110,16 +110,12 @@ def _spans(text: Column, parts: Sequence[Part], *, weak: bool) -> Column:
     return F.concat(F.array(), *(_spans_of(text, part, i) for i, part in enumerate(parts) if part.weak == weak))
 
 
-def _text_key() -> Column:
-    return F.unhex(F.sha2(text_or_empty(), 256))
-
-
 def _scoped_parts(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
     """``key``, ``scope`` and ``span`` of every part in the distinct texts that have a weak candidate."""
     text = F.col("text")
     others = F.concat(_spans(text, parts, weak=False), _spans_of(text, Part("", "", SCOPE_BREAK), -1))
     marks = let(_spans(text, parts, weak=True), lambda weak: F.when(F.size(weak) > 0, F.concat(weak, others)))
-    found = docs.select(_text_key().alias("key"), "text").select("key", F.explode(marks).alias("span")).distinct()
+    found = docs.select(text_key().alias("key"), "text").select("key", F.explode(marks).alias("span")).distinct()
     is_break = F.col("span.precedence") < 0
     scope = F.count_if(is_break).over(Window.partitionBy("key").orderBy("span.start"))
     return found.withColumn("scope", scope).where(~is_break)
@@ -162,7 +158,7 @@ def find_secrets(
     key, linked = scratch_name(), scratch_name()
     links = _linked_candidates(stage(_scoped_parts(docs, parts)), reach)
     by_text = links.groupBy(F.col("key").alias(key)).agg(F.collect_list("span").alias(linked))
-    joined = join_lookup(docs.withColumn(key, _text_key()), by_text, [key], "left")
+    joined = join_lookup(docs.withColumn(key, text_key()), by_text, [key], "left")
     spans = F.concat(_spans(F.col("text"), parts, weak=False), F.coalesce(linked, F.array()))
     return joined.withColumn(output, F.sort_array(spans)).drop(key, linked)
 

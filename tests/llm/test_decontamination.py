@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from citylens.llm import decontamination
 from citylens.llm.decontamination import Overlap, drop_contaminated, find_contamination
+from citylens.operators import skew
+from citylens.session import stage
 from tests.llm.corpus import documents, edited, in_any_order, prose, with_odd_rows
 
 
@@ -57,6 +60,21 @@ def test_prefix_filter_loses_nothing_among_few_words(spark, rule):
     assert_like_brute_force(spark, list(enumerate(texts[12:])), list(enumerate(texts[:12])), rule)
 
 
+def test_only_hits_are_stored_between_blocks(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(stage(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "stage", recorded)
+    monkeypatch.setattr(decontamination, "_blocks", lambda items, _: [items.where(f"item_id = {n}") for n in range(3)])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    rows = [(doc_id, "x a b c d" if doc_id % 3 else prose(doc_id, 20)) for doc_id in range(30)]
+    assert_like_brute_force(spark, rows, list(enumerate(["a b c", "b c d", "found nowhere"])), Overlap())
+    assert [(table.count(), "text" in table.columns) for table in stored] == [(1, False), (1, False)]
+
+
 def test_the_end_of_a_very_long_text_is_searched(spark):
     docs, items = documents(spark, [(1, f"{'so ' * 800_000}{prose(1, 20)}"), (2, prose(1, 20))]), [(7, prose(1, 20))]
     found = find_contamination(docs, benchmark(spark, items)).where("doc_id = 1").first()
