@@ -3,7 +3,7 @@
 ``history`` has one row per city and date, so the calendar bounds every window here.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylens.model.daily import with_temperature
@@ -24,25 +24,41 @@ def trailing(days: int) -> Window:
     return _timeline().rangeBetween(-(days - 1), 0)
 
 
-def rolling_weather(history: DataFrame) -> DataFrame:
-    """Mean temperature over the last 7 and 365 calendar days, and precipitation over the last 30."""
+def _with_long_frame(days: DataFrame, measure: str, span: int) -> DataFrame:
+    """Add ``frame_sum`` and ``frame_count`` of ``measure`` over ``trailing(span)``, in constant time per row.
 
-    def count_through(offset: int) -> Column:
-        return F.count("temperature").over(_timeline().rangeBetween(Window.unboundedPreceding, offset))
+    Spark adds up a sliding frame afresh for every row. But in blocks of ``span`` days, a frame is the head of its
+    own block and the tail of the block before. Both are running sums, and neither holds a value outside the frame.
+    """
+    carried = F.col("carried")
+    twice = days.withColumn("carried", F.explode(F.lit([False, True]))).withColumns(
+        {"block": F.floor(F.col("day") / span) + carried.cast("int"), "place": F.pmod("day", F.lit(span))}
+    )
+    block = Window.partitionBy("ville", "block")
+    head = block.orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    tail = block.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+    own, earlier = F.when(~carried, F.col(measure)), F.when(carried, F.col(measure))
+    totals = {
+        "frame_sum": F.zeroifnull(F.sum(own).over(head)) + F.zeroifnull(F.sum(earlier).over(tail)),
+        "frame_count": F.count(own).over(head) + F.count(earlier).over(tail),
+    }
+    return twice.withColumns(totals).where(~carried).select(*days.columns, *totals)
 
-    # Spark adds up a sliding frame afresh for every row. Counts, unlike sums, can be subtracted without loss.
-    n_365d = count_through(0) - count_through(-365)
-    return (
-        with_temperature(history)
-        .withColumn("day", F.unix_date("date"))
-        .select(
-            "ville",
-            "date",
-            F.avg("temperature").over(trailing(7)).alias("temperature_7d"),
-            F.try_divide(F.sum("temperature").over(trailing(365)), n_365d).alias("temperature_365d"),
-            n_365d.alias("n_365d"),
-            F.zeroifnull(F.sum("precipitation").over(trailing(30))).alias("precipitation_30d"),
-        )
+
+def rolling_weather(history: DataFrame) -> DataFrame:
+    """Mean temperature over the last 7 and 365 calendar days, and precipitation over the last 30."""
+    days = with_temperature(history).withColumn("day", F.unix_date("date"))
+    short_frames = {
+        "temperature_7d": F.avg("temperature").over(trailing(7)),
+        "precipitation_30d": F.zeroifnull(F.sum("precipitation").over(trailing(30))),
+    }
+    return _with_long_frame(days.withColumns(short_frames), "temperature", 365).select(
+        "ville",
+        "date",
+        "temperature_7d",
+        F.try_divide("frame_sum", "frame_count").alias("temperature_365d"),
+        F.col("frame_count").alias("n_365d"),
+        "precipitation_30d",
     )
 
 

@@ -119,6 +119,16 @@ def test_rolling_sums_equal_brute_force_after_extreme_values(spark):
     assert [total for _, total in totals] == [sum(falls[max(end - 29, 0) : end + 1]) for end in range(len(falls))]
 
 
+def test_yearly_mean_equals_brute_force_across_gaps_and_extreme_values(spark):
+    offsets = [*range(-400, 380), *range(744, 1500, 3), 1862, 2226]
+    known = {n: {-400: 9.97e36, -390: 1e300}.get(n, n % 17 / 4) for n in offsets if n % 11}
+    rows = [{"ville": "a", "date": day("1970-01-01") + dt.timedelta(n), "temperature": known.get(n)} for n in offsets]
+    found = values(series.rolling_weather(frame(spark, schemas.DAYS, rows)), "date", "n_365d", "temperature_365d")
+    frames = [[value for n, value in known.items() if end - 365 < n <= end] for end in offsets]
+    assert [n for _, n, _ in found] == [len(inside) for inside in frames]
+    assert [mean for *_, mean in found] == pytest.approx([sum(inside) / len(inside) for inside in frames], rel=1e-12)
+
+
 def test_forecasts_see_the_whole_history_and_report_their_errors(spark, monkeypatch):
     old, recent = history_of(spark, precipitation=[1.0] * 3, temp_max=[8.0] * 3, temp_min=[8.0] * 3), day("2030-01-01")
     later = old.withColumns({"date": F.add_months("date", 6 * 12), "precipitation": F.lit(0.0)})
