@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 MAX_ITERATIONS = 200
 
+# Every iteration starts its tasks anew, so smaller partitions are joined up to about this many rows.
+ROWS_PER_TASK = 50_000
+
 # Points and centres are compared at this many decimals, which hides the noise of summation order.
 _DECIMALS = 9
 
@@ -58,6 +61,7 @@ def k_means(
     There are fewer than ``k`` groups only if there are fewer distinct points. Iterations stop when at
     most the share ``tolerance`` of rows is nearer to another group's mean than to its own.
     """
+    rows = rows.coalesce(rows.count() // ROWS_PER_TASK + 1)
     centres = _seeds(rows, key, features, k)
     if len(centres) == 0:
         return F.lit(0), centres

@@ -194,7 +194,8 @@ def test_least_squares_recovers_the_weights(spark):
     assert fit_least_squares(rows, ["one", "x"], "y", ridge=0).weights == {"one": 2, "x": -3}
 
 
-def test_k_means_settles_alike_whatever_the_partitioning(spark):
+def test_k_means_settles_alike_whatever_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "ROWS_PER_TASK", 10)
     points = pd.DataFrame(np.random.default_rng(0).exponential(1, (300, 2)), columns=["x", "y"]).reset_index()
     groupings = []
     for rows in (spark.createDataFrame(points), spark.createDataFrame(points).repartition(3, "y")):
