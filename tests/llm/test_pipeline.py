@@ -55,7 +55,7 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, folder):
     assert {piece[0] for piece in pieces} == set(kept[-1])
 
 
-@pytest.mark.parametrize(("position", "n_rows"), enumerate([0, 1, 3, 3, 3]))
+@pytest.mark.parametrize(("position", "n_rows"), list(enumerate([0, 1, 3, 3, 3])))
 def test_stages_take_rows_of_nulls_and_empty_tables(spark, folder, position, n_rows):
     _, apply = corpus_pipeline.STAGES[position]
     blank = spark.createDataFrame([(None,) * 5] * 2 + [(1, "", "", "", 0)], load(spark, folder, "documents").schema)
