@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylens.llm.spans import find_matches, let, redact
+from citylens.llm.spans import Slicer, find_matches, let, redact, with_slicer
 
 CONTEXT_BEFORE = 48
 CONTEXT_AFTER = 24
@@ -18,6 +18,38 @@ CONTEXT_WEIGHT = 0.3
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 
+# The characters in an IBAN, by country (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An IBAN of a listed country ends at that country's length, so it takes in no following word or amount."""
+    listed = (
+        rf"(?<=(?:{'|'.join(countries.split())})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    )
+    any_length = r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<![A-Za-z0-9]{{2}})[A-Z][0-9]{{2}}(?:{'|'.join(listed)}|{any_length})(?![A-Za-z0-9])"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -119,7 +151,7 @@ CERTAIN = (
 CONTEXTUAL = (
     Recogniser(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         0.7,
         _is_iban,
         supporting=("iban", "account", "bank", "compte", "konto", "cuenta"),
@@ -155,17 +187,35 @@ CONTEXTUAL = (
 RECOGNISERS = CERTAIN + CONTEXTUAL
 
 
-def _mentions(match: Column, words: Sequence[str]) -> Column:
-    """1 if one of ``words`` stands near the match, else 0."""
+def _with_context(text: Column, matches: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body(match, context)`` for each match, where the context is the text around it, other matches included.
+
+    The context has one character to spare at either end, which tells a whole word from one that was cut.
+    """
+    lead, tail = CONTEXT_BEFORE + 1, CONTEXT_AFTER + 1
+
+    def of_all(between: Slicer) -> Column:
+        def of_one(match: Column) -> Column:
+            start, end = match["start"] + lead, match["end"] + lead
+            around = F.concat_ws(" ", between(start - lead, start), between(end, end + tail))
+            return let(around, lambda context: body(match, context))
+
+        return F.transform(matches, of_one)
+
+    padded = F.concat(F.lit(" " * lead), text, F.lit(" "))
+    return F.when(F.size(matches) > 0, with_slicer(padded, of_all)).otherwise(F.array())
+
+
+def _mentions(context: Column, words: Sequence[str]) -> Column:
+    """1 if the context has one of ``words``, else 0."""
     if not words:
         return F.lit(0)
-    before, after = F.right(match["before"], F.lit(CONTEXT_BEFORE)), F.left(match["after"], F.lit(CONTEXT_AFTER))
-    return F.concat_ws(" ", before, after).rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})").cast("int")
+    return context.rlike(rf"(?iu)\P{{L}}(?:{'|'.join(words)})\P{{L}}").cast("int")
 
 
 def _scored_spans(text: Column, recogniser: Recogniser, precedence: int) -> Column:
-    def scored(match: Column) -> Column:
-        evidence = _mentions(match, recogniser.supporting) - _mentions(match, recogniser.opposing)
+    def scored(match: Column, context: Column) -> Column:
+        evidence = _mentions(context, recogniser.supporting) - _mentions(context, recogniser.opposing)
         score = F.least(F.round(recogniser.score + CONTEXT_WEIGHT * evidence, 6), F.lit(1.0))
         return F.struct(
             match["start"].alias("start"),
@@ -176,7 +226,8 @@ def _scored_spans(text: Column, recogniser: Recogniser, precedence: int) -> Colu
         )
 
     proposed = find_matches(text, recogniser.pattern, recogniser.hint)
-    return F.transform(F.filter(proposed, lambda match: recogniser.confirm(match["value"])), scored)
+    confirmed = F.filter(proposed, lambda match: recogniser.confirm(match["value"]))
+    return let(confirmed, lambda matches: _with_context(text, matches, scored))
 
 
 def personal_spans(text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS, threshold: float = 0.5) -> Column:

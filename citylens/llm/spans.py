@@ -13,6 +13,9 @@ _SUM_BLOCK = 64
 _UTF32_WIDTH = 4
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
+# Gives the part of a text between a start and an end.
+Slicer = Callable[[Column, Column], Column]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often and in whatever lambda it is used."""
@@ -41,20 +44,13 @@ def _cumulative_sums(values: Column) -> Column:
 def find_matches(text: Column, pattern: str, hint: str = "") -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty string.
 
-    Each has ``start``, ``end``, its ``value``, and the text ``before`` and ``after`` it as far as the
-    neighbouring match. A null text has none. ``hint`` is a cheap pattern that every match contains or
-    adjoins; texts without it are not searched.
+    Each has ``start``, ``end`` and its ``value``. A null text has none. ``hint`` is a cheap pattern that every
+    match contains or adjoins; texts without it are not searched.
     """
 
     def located(values: Column, gaps: Column) -> Column:
         def described(end: Column, i: Column) -> Column:
-            return F.struct(
-                (end - F.length(values[i])).alias("start"),
-                end.alias("end"),
-                values[i].alias("value"),
-                gaps[i].alias("before"),
-                gaps[i + 1].alias("after"),
-            )
+            return F.struct((end - F.length(values[i])).alias("start"), end.alias("end"), values[i].alias("value"))
 
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(let(steps, _cumulative_sums), described)
@@ -67,17 +63,27 @@ def find_matches(text: Column, pattern: str, hint: str = "") -> Column:
     return let(F.when(text.rlike(hint), matched) if hint else matched, if_any)
 
 
+def with_slicer(text: Column, body: Callable[[Slicer], Column]) -> Column:
+    """``body(between)``, where ``between`` cuts any part out of ``text`` without reading what precedes it."""
+
+    def bound(wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, start * _UTF32_WIDTH + 1, (end - start) * _UTF32_WIDTH)
+            return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), piece), "UTF-32")
+
+        return body(between)
+
+    # A fixed-width encoding is cut in constant time, whereas UTF-8 is walked from its beginning.
+    return let(F.encode(text, "UTF-32"), bound)
+
+
 def redact(text: Column, spans: Column) -> Column:
     """Replace ``spans``, sorted by start, with ``[KIND]``. Spans that overlap or touch become one, of the first kind.
 
     A text without spans, null included, stays as it is.
     """
 
-    def rebuilt(wide: Column, ends: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(wide, start * _UTF32_WIDTH + 1, (end - start) * _UTF32_WIDTH)
-            return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), piece), "UTF-32")
-
+    def rebuilt(between: Slicer, ends: Column) -> Column:
         def up_to(span: Column, i: Column) -> Column:
             # With starts and ends sorted apart, no span is open here if the i-th end lies before this start.
             marked = F.concat(between(ends[i], span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
@@ -87,6 +93,5 @@ def redact(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     sorted_ends = F.array_prepend(F.sort_array(spans["end"]), 0)
-    # A fixed-width encoding is cut in constant time, whereas UTF-8 is walked from its beginning.
-    redacted = let(F.encode(text, "UTF-32"), lambda wide: let(sorted_ends, lambda ends: rebuilt(wide, ends)))
+    redacted = with_slicer(text, lambda between: let(sorted_ends, lambda ends: rebuilt(between, ends)))
     return F.when(F.size(spans) > 0, redacted).otherwise(text)

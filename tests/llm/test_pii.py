@@ -3,7 +3,7 @@
 import random
 import re
 
-from citylens.llm.pii import CERTAIN, find_personal_data, redact_personal_data
+from citylens.llm.pii import CERTAIN, CONTEXT_AFTER, CONTEXT_BEFORE, find_personal_data, redact_personal_data
 from tests.llm.corpus import documents, in_any_order, runs_python, with_odd_rows
 
 
@@ -70,6 +70,30 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert spans_by_text(spark, expected) == expected
 
 
+def test_an_iban_ends_at_the_length_of_its_country(spark):
+    ibans = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000", "NO93 8601 1117 947"]
+    ibans += ["AT611904300234573201", "SC18 SSCB 1101 0000 0000 0000 1497 USD", "FR14 2004 1010 0505 0001 3M02 606"]
+    expected = {f"{iban}{after}": [iban] for iban in ibans for after in ("", " BIC ABCDEFGH", " 2500 EUR")}
+    expected[" ".join(ibans)] = ibans
+    found = spans_by_text(spark, expected)
+    assert {text: [value for kind, value, _ in spans if kind == "iban"] for text, spans in found.items()} == expected
+
+
+def test_context_reaches_past_other_matches_and_takes_only_whole_words(spark):
+    first, second = ("local_phone", "212-555-0100", 0.6), ("local_phone", "212-555-0101", 0.6)
+    expected = {
+        "😀 call 212-555-0100 or 212-555-0101": [first, second],
+        "212-555-0100, 212-555-0101 (fax)": [first, second],
+        "tel".ljust(CONTEXT_BEFORE) + "212-555-0100": [first],
+        "tel".ljust(CONTEXT_BEFORE + 1) + "212-555-0100": [],
+        "hotel".ljust(CONTEXT_BEFORE + 2) + "212-555-0100": [],
+        "212-555-0100" + "tel".rjust(CONTEXT_AFTER): [first],
+        "212-555-0100" + "tel".rjust(CONTEXT_AFTER + 1): [],
+        "212-555-0100" + "telescope".rjust(CONTEXT_AFTER + 6): [],
+    }
+    assert spans_by_text(spark, expected) == expected
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     texts = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "a@b" + ".c" * 150_000, "😀 a@b.c " * 20_000]
     found = spans_by_text(spark, texts)
