@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 from urllib.parse import unquote
 
@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citylens.operators.reconcile import Order, best_per_key, upsert
+from citylens.operators.shuffles import shuffle
 from citylens.schemas import struct
 from citylens.session import no_rows
 from citylens.sources.control_files import ControlFolder
+from citylens.sources.parquet import compact_writer
 
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
@@ -43,6 +45,7 @@ class Layout(Enum):
     COMPACT = auto()  # rebalanced into well-sized files; Spark splits a partition that is too large
     SORTED = auto()  # range-partitioned and sorted on the key, so scans can skip files
     AS_COMPUTED = auto()  # no further shuffle, for rows that are already evenly spread
+    RANGED = auto()  # sorted without a further shuffle, for rows that come from Warehouse.in_ranges
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,12 @@ class Table:
         """Whether the table has several partitions."""
         return bool(self.partition or self.bucket_by)
 
+    @property
+    def ranged(self) -> "Table":
+        """The table as it takes rows from ``Warehouse.in_ranges``; their partition leads the key."""
+        parts = (PARTITION_COLUMN,) if self.is_partitioned else ()
+        return replace(self, key=(*parts, *self.key), layout=Layout.RANGED)
+
     def stored_columns(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the columns of the table's files; lineage that they lack is null."""
         unknown = [column for column in self.lineage if column.name not in rows.columns]
@@ -278,11 +287,20 @@ class Warehouse:
         bucket = [F.pmod(F.xxhash64(table.bucket_by), F.lit(self.buckets))] if table.bucket_by else []
         return F.concat_ws("_", *period, *bucket)
 
+    def with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition column, if the table has one."""
+        return rows.withColumn(PARTITION_COLUMN, self.partition_name(table)) if table.is_partitioned else rows
+
+    def in_ranges(self, table: Table, rows: DataFrame, n_rows: int) -> DataFrame:
+        """About ``n_rows`` rows in ranges of the key of ``table.ranged``: one shuffle to reconcile and write them."""
+        return shuffle(self.with_partition(table, rows), n_rows, *table.ranged.key, in_ranges=True)
+
     def arrange(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored columns of ``rows``, with the partition column, in the table's layout."""
-        rows, parts = table.stored_columns(rows), []
-        if table.is_partitioned:
-            rows, parts = rows.withColumn(PARTITION_COLUMN, self.partition_name(table)), [PARTITION_COLUMN]
+        parts = [PARTITION_COLUMN] if table.is_partitioned else []
+        if table.layout is Layout.RANGED:
+            return rows.select(*table.stored_schema.names, *parts).sortWithinPartitions(*table.key)
+        rows = self.with_partition(table, table.stored_columns(rows))
         if table.layout is Layout.SORTED:
             return rows.repartitionByRange(*parts, *table.key).sortWithinPartitions(*parts, *table.key)
         if table.layout is Layout.COMPACT:
@@ -291,4 +309,5 @@ class Warehouse:
 
     def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
         """Write rows of a table to a new folder."""
-        self.arrange(table, rows).write.parquet(path, partitionBy=PARTITION_COLUMN if table.is_partitioned else None)
+        writer = compact_writer(self.arrange(table, rows))
+        writer.parquet(path, partitionBy=PARTITION_COLUMN if table.is_partitioned else None)

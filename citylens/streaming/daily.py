@@ -2,6 +2,7 @@
 
 The table has one row per city and day. A rerun can still move a snapshot to another day, so a row's lineage
 keeps the candidates that it displaced. A batch reads and rewrites only the years and buckets that it touches.
+Of those, only the days near its own are shuffled and decided again; the others are copied as they are.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,12 @@ from citylens import schemas
 from citylens.functions.climate import climate_category, midpoint_temperature
 from citylens.model import daily
 from citylens.model.daily import FROM_HISTORY, FROM_SNAPSHOT, REVISION_ORDER
-from citylens.operators.reconcile import best_per_key, descending, finite_measures, has_key
+from citylens.operators.overlap import split_contested
+from citylens.operators.reconcile import finite_measures, has_key
 from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
 from citylens.schemas import CLOCK, DAY_KEY, HISTORY_MEASURES, LONG, SNAPSHOT_KEY, doubles, struct
 from citylens.session import cached, concurrently
+from citylens.sources.parquet import scan_in_splits
 from citylens.sources.warehouse import Draft, Table, Warehouse
 from citylens.streaming.sink import fold_into
 
@@ -42,11 +45,11 @@ UNIFIED_DAILY = Table(
 )
 
 
-def _archive_days(stored: DataFrame, history_rows: DataFrame) -> DataFrame:
+def _archive_revisions(stored: DataFrame, history_rows: DataFrame) -> DataFrame:
     measures = F.coalesce("displaced", F.struct(*HISTORY_MEASURES)).alias("measures")
     known = stored.where(F.isnotnull("displaced") | (F.col("source_type") == FROM_HISTORY))
     known = known.select(*DAY_KEY, *REVISION_ORDER, measures).select(*DAY_KEY, *REVISION_ORDER, "measures.*")
-    return best_per_key(known.unionByName(finite_measures(history_rows)), DAY_KEY, descending(*REVISION_ORDER))
+    return known.unionByName(finite_measures(daily.bounded_per_city(history_rows)))
 
 
 def _observed_days(stored: DataFrame, readings: DataFrame) -> DataFrame:
@@ -57,8 +60,8 @@ def _observed_days(stored: DataFrame, readings: DataFrame) -> DataFrame:
     return dated.where(has_key(DAY_KEY)).groupBy(*DAY_KEY).agg(in_order.alias("snapshots"))
 
 
-def _decided(archived: DataFrame, observed: DataFrame) -> DataFrame:
-    """One row per day, which shows its first snapshot if it has one."""
+def _decided(candidates: DataFrame) -> DataFrame:
+    """One row per day, which shows its first snapshot if it has one, and else the archive's newest revision."""
     is_observed, first = F.isnotnull("snapshots"), F.get("snapshots", 0)
     of_archive = {name: F.col(name) for name in HISTORY_MEASURES}
     of_archive |= {"temperature": midpoint_temperature(), "source_type": FROM_HISTORY}
@@ -68,7 +71,12 @@ def _decided(archived: DataFrame, observed: DataFrame) -> DataFrame:
         name: F.when(is_observed, of_snapshot.get(name)).otherwise(of_archive.get(name))
         for name in (*schemas.DAY_VALUES.names, "displaced")
     }
-    paired = archived.withColumn("displaced", F.struct(*HISTORY_MEASURES)).join(observed, list(DAY_KEY), "full")
+    revision = F.when(~is_observed, F.struct(*REVISION_ORDER, F.struct(*HISTORY_MEASURES).alias("displaced")))
+    paired = (
+        candidates.groupBy(*UNIFIED_DAILY.ranged.key)
+        .agg(F.max(revision).alias("newest"), F.first("snapshots", ignorenulls=True).alias("snapshots"))
+        .select(*UNIFIED_DAILY.ranged.key, "snapshots", "newest.*", "newest.displaced.*")
+    )
     return paired.withColumns(shown).withColumn("climat_id", climate_category(F.col("temperature")))
 
 
@@ -78,12 +86,19 @@ def _fold_days(draft: Draft, readings: DataFrame, history_rows: DataFrame) -> No
     rivals = draft.read(LATEST_SNAPSHOTS, months).join(run_days, list(SNAPSHOT_KEY), "left_semi").unionByName(readings)
 
     def decide() -> None:
-        touched = draft.touched(UNIFIED_DAILY, daily.observed_keys(rivals, history_rows))
-        stored = draft.read_with_lineage(UNIFIED_DAILY, touched)
-        days = _decided(_archive_days(stored, history_rows), _observed_days(stored, rivals))
-        draft.replace(UNIFIED_DAILY, days, touched)
+        table, keys = UNIFIED_DAILY, daily.observed_keys(rivals, history_rows)
+        touched = draft.touched(table, keys)
+        stored = scan_in_splits(draft.spark, table.stored_schema, draft.locations(table.name, touched))
+        contested, settled = split_contested(stored, keys) if touched else (stored, stored)
+        candidates = _archive_revisions(contested, history_rows).unionByName(
+            _observed_days(contested, rivals), allowMissingColumns=True
+        )
+        days = _decided(draft.warehouse.in_ranges(table, candidates, contested.count() + keys.count()))
+        copied = draft.warehouse.with_partition(table, settled)
+        draft.replace(table.ranged, days.select(copied.columns).union(copied), touched)
 
-    concurrently(draft.spark, decide, lambda: draft.keep_best(LATEST_SNAPSHOTS, readings, months))
+    with cached(rivals):
+        concurrently(draft.spark, decide, lambda: draft.keep_best(LATEST_SNAPSHOTS, readings, months))
 
 
 def _fold(draft: Draft, batch: DataFrame) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from citylens.session import concurrently
 from citylens.sources.control_files import ControlFolder
 from citylens.sources.folders import WHOLE_FILES, named_texts, small_file_session, write_files
+from citylens.sources.parquet import compact_writer
 
 _SOURCE_OPTIONS = {
     # By default Spark ignores a file that is stamped a week before the newest one. Nothing is too late here.
@@ -31,7 +32,7 @@ class ParquetInbox:
 
     def deliver(self, rows: DataFrame) -> None:
         """Let ``rows`` arrive."""
-        rows.write.mode("append").parquet(self.folder)
+        compact_writer(rows).mode("append").parquet(self.folder)
 
 
 class TextInbox:
