@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from citylens.operators.reconcile import Order, best_per_key, upsert
 from citylens.operators.shuffles import shuffle
+from citylens.operators.skew import shrink_large_groups
 from citylens.schemas import struct
 from citylens.session import no_rows
 from citylens.sources.control_files import ControlFolder
@@ -38,6 +39,9 @@ WHOLE_TABLE = "all"
 BUCKETS_SETTING = "spark.citylens.buckets"
 _CORES_PER_BUCKET = 4
 
+# So many incoming rows of one city are likely to repeat their keys.
+_LARGE_GROUP_ROWS = 10_000
+
 
 class Layout(Enum):
     """How rows are arranged before they are written."""
@@ -95,6 +99,10 @@ class Table:
         """One row per key. Without a precedence, rows with one key are taken to be copies."""
         return best_per_key(rows, self.key, [F.expr(term).desc() for term in self.precedence or self.key])
 
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """Keyed ``rows`` in which no key is hot. Only the large groups of the first key column are sorted for that."""
+        return shrink_large_groups(rows, self.key[0], self.winners, _LARGE_GROUP_ROWS)
+
 
 def bucket_of(partition: str) -> str:
     """The bucket that the name of a partition of a bucketed table ends in."""
@@ -211,8 +219,13 @@ class Draft(Version):
         """Like ``upsert``, but the table's precedence decides, so that stale and repeated rows change nothing."""
         if touched is None:
             touched = self.touched(table, rows)
-        contenders = self.read_with_lineage(table, touched).unionByName(table.stored_columns(rows))
-        self.replace(table, table.winners(contenders), touched)
+        stored, incoming = self.read_with_lineage(table, touched), table.stored_columns(rows)
+        if table.layout is Layout.SORTED:
+            n_rows = stored.count() + incoming.count()
+            contenders = self.warehouse.in_ranges(table, stored.unionByName(table.thinned(incoming)), n_rows)
+            self.replace(table.ranged, table.ranged.winners(contenders), touched)
+        else:
+            self.replace(table, table.winners(stored.unionByName(incoming)), touched)
 
 
 class Warehouse:

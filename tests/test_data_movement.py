@@ -3,14 +3,15 @@
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from citylens import schemas
+from citylens import schemas, tables
 from citylens.operators import overlap, shuffles
 from citylens.sources import parquet
 from citylens.sources.warehouse import Warehouse
-from citylens.streaming import daily
+from citylens.streaming import daily, history
 from citylens.streaming.inbox import ParquetInbox
 from tests.support import day, frame, history_row, reading, values
 
@@ -42,6 +43,17 @@ def history_inbox(spark, tmp_path):
     return ParquetInbox(spark, str(tmp_path / "history"), schemas.HISTORY_ROWS)
 
 
+def assert_history_in_key_order(version):
+    for folder in version.locations(tables.HISTORICAL_GLOBAL.name):
+        files = sorted(Path(folder).glob("*.parquet"))
+        keys = pa.concat_tables(pq.ParquetFile(file).read(["ville", "date"]) for file in files)
+        assert keys == keys.sort_by([("ville", "ascending"), ("date", "ascending")])
+
+
+def scattered_days(n, **others):
+    return [history_row(seq, f"city {seq % 20}", f"2025-01-{28 - seq // 20}", **others) for seq in range(n)]
+
+
 def exchanges(plan):
     return re.findall(r"\bExchange (\w+)partitioning", plan)
 
@@ -80,3 +92,15 @@ def test_scan_in_splits_stays_in_the_callers_session(spark, tmp_path, monkeypatc
     scan = parquet.scan_in_splits(spark, rows.schema, [folder])
     assert scan.sparkSession is spark and scan.rdd.getNumPartitions() > 10
     assert scan.count() == pq.read_table(Path(folder)).num_rows == 10_000
+
+
+def test_history_stream_reconciles_and_sorts_in_one_shuffle(
+    spark, warehouse, history_inbox, written, plan_of, monkeypatch
+):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 20)
+    for batch in (scattered_days(40, imported="2025-06-02", neige=2.0), scattered_days(100, neige=1.0)):
+        history_inbox.deliver(frame(spark, schemas.HISTORY_ROWS, batch))
+        history.stream_history_upsert(warehouse, history_inbox.stream).awaitTermination()
+    assert exchanges(plan_of(written["historical_global"])) == ["range"]
+    assert values(warehouse.read(tables.HISTORICAL_GLOBAL), "neige") == [(1,)] * 60 + [(2,)] * 40
+    assert_history_in_key_order(warehouse.latest())
