@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citylens import schemas
 from citylens.functions.climate import climate_category, midpoint_temperature
 from citylens.functions.dates import utc_day
+from citylens.operators.overlap import repeated_blocks, split_contested
 from citylens.operators.reconcile import best_per_key, conform, descending, finite_measures, has_key
 from citylens.operators.skew import shrink_large_groups
 from citylens.operators.versions import collapse_versions
@@ -119,6 +120,13 @@ def unified_daily(snapshots: DataFrame, history: DataFrame, first_by: str = "seq
     return best_per_key(candidates.repartition("ville"), DAY_KEY, order).select(schemas.DAYS.names)
 
 
+def unified_merged(snapshots: DataFrame, history: DataFrame, first_by: str = "seq") -> DataFrame:
+    """The rows of ``unified_daily``, for a history with few repeats: days without a rival are not shuffled."""
+    keyed = history.where(has_key(DAY_KEY))
+    contested, settled = split_contested(keyed, observed_keys(snapshots, repeated_blocks(keyed)))
+    return unified_daily(snapshots, contested, first_by).unionByName(conform_history(settled))
+
+
 def observed_keys(snapshots: DataFrame, history: DataFrame) -> DataFrame:
     """The cities and dates of ``unified_daily``, with repeats. No winner has to be chosen for these."""
     dated = snapshots.select("ville", observation_day().alias("date"))

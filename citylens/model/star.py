@@ -10,7 +10,7 @@ from citylens.functions.dates import date_key, month_name, season, weekday_name
 from citylens.model.cities import with_location
 from citylens.operators.numbering import number_rows
 from citylens.operators.reconcile import Order
-from citylens.operators.skew import join_lookup
+from citylens.operators.skew import broadcast_if_small, join_lookup
 
 FACT_KEY = ("ville_id", "date_id")
 UNKNOWN_KEY = -1
@@ -48,10 +48,10 @@ def climate_dimension(spark: SparkSession) -> DataFrame:
 def with_star_keys(days: DataFrame, cities: DataFrame) -> DataFrame:
     """``days`` with the fact's keys. A city that the dimension lacks keeps its days under key -1.
 
-    The city dimension grows with the data, so Spark decides from its size whether to broadcast it. The
+    The city dimension grows with the data, so its measured size decides whether it is broadcast. The
     date key is a function of the date and needs no join.
     """
-    return days.join(cities.select("ville", "ville_id"), "ville", "left").withColumns(
+    return days.join(broadcast_if_small(cities.select("ville", "ville_id")), "ville", "left").withColumns(
         {"ville_id": F.coalesce("ville_id", F.lit(UNKNOWN_KEY)), "date_id": date_key("date")}
     )
 

@@ -29,3 +29,10 @@ def split_contested(rows: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFr
     marked = rows.join(F.broadcast(taken), slot == F.col("_slot"), "left")
     contested = F.zeroifnull("_blocks").bitwiseAND(_bit(_block())) != 0
     return marked.where(contested).select(rows.columns), marked.where(~contested).select(rows.columns)
+
+
+def repeated_blocks(rows: DataFrame) -> DataFrame:
+    """For ``split_contested``: a ``ville`` and ``date`` from each block in which keyed ``rows`` have a day twice."""
+    n_days = F.bit_count(F.bit_or(_bit(F.unix_date("date"))))
+    blocks = rows.groupBy("ville", _block()).agg(F.min("date").alias("date"), (F.count("*") > n_days).alias("repeats"))
+    return blocks.where("repeats").select("ville", "date")

@@ -77,6 +77,15 @@ def _row_bytes(rows: DataFrame) -> Column:
     return size
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    return (lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A stored ``lookup``, marked for broadcast if its measured size allows that."""
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with a few rows per key (inner or left).
 
@@ -87,7 +96,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
 def join_stored(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_lookup`` for a lookup that is already stored, and so is cheap to read twice."""
-    if (lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, how)
 

@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citylens import schemas, tables
-from citylens.model.daily import FROM_SNAPSHOT, without_key
+from citylens.model.daily import FROM_SNAPSHOT, unified_merged, without_key
 from citylens.operators.reconcile import has_key
 from citylens.plans.merge import merge_and_analyse
 from citylens.plans.publish import write_star
 from citylens.plans.report import ClimateReport, star_report
 from citylens.schemas import DAY_KEY, SNAPSHOT_KEY
-from citylens.session import concurrently, stage
+from citylens.session import concurrently
 from citylens.sources.csv_export import export_csv, read_csv
+from citylens.sources.parquet import stage_in_splits
 from citylens.sources.warehouse import Layout, Table, Version, Warehouse
 from citylens.tables import DIM_CITY, DIM_DATE, FACT
 
 MERGED_TABLES = (tables.CURRENT_GLOBAL, tables.HISTORICAL_GLOBAL, tables.CLIMATE_ANALYSIS)
 
 
-def export_tables(version: Version, chosen: Iterable[Table], folder: str) -> dict[str, str]:
+def export_tables(version: Version, chosen: Iterable[Table], folder: str, gzip: bool = False) -> dict[str, str]:
     """Export tables of one version, and return their paths. A sorted table is exported in the order of its key."""
 
     def rows_of(table: Table) -> DataFrame:
         return version.read(table).orderBy(*table.key) if table.layout is Layout.SORTED else version.read(table)
 
-    return export_csv(version.spark, folder, {table.name: rows_of(table) for table in chosen})
+    return export_csv(version.spark, folder, {table.name: rows_of(table) for table in chosen}, gzip)
 
 
 def merge_and_export(
@@ -40,17 +41,17 @@ def merge_and_export(
 
 
 def star_from_csv(
-    warehouse: Warehouse, current_csv: str, history_csv: str, locations: DataFrame, folder: str
+    warehouse: Warehouse, current_csv: str, history_csv: str, locations: DataFrame, folder: str, gzip: bool = False
 ) -> dict[str, str]:
     """Publish the star of two merged CSV tables, export it to ``folder``, and return its four paths.
 
-    Each table is parsed once. Records without a city or a date are quarantined.
+    Each table is parsed once. Records without a city or a date are quarantined. ``gzip`` compresses the export.
     """
     spark = warehouse.spark
     with warehouse.update() as draft:
 
         def usable(path: str, schema: StructType, key: tuple[str, ...], quarantine: Table) -> DataFrame:
-            records = stage(read_csv(spark, path, schema))
+            records = stage_in_splits(read_csv(spark, path, schema))
             draft.overwrite(quarantine, without_key(records, key))
             return records.where(has_key(key))
 
@@ -59,8 +60,8 @@ def star_from_csv(
             lambda: usable(current_csv, schemas.SNAPSHOTS, SNAPSHOT_KEY, tables.REJECTED_CSV_SNAPSHOTS),
             lambda: usable(history_csv, schemas.HISTORY_ROWS, DAY_KEY, tables.REJECTED_CSV_HISTORY),
         )
-        write_star(draft, snapshots, history, locations, first_by="date_donnees")
-    return export_tables(draft, tables.STAR, folder)
+        write_star(draft, snapshots, history, locations, first_by="date_donnees", unify=unified_merged)
+    return export_tables(draft, tables.STAR, folder, gzip)
 
 
 class CsvStar:

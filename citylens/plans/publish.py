@@ -1,6 +1,6 @@
 """Publishing the star schema, loading into it, and reading it back."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,14 @@ from citylens.tables import DIM_CITY, DIM_CLIMATE, DIM_DATE, FACT
 
 
 def write_star(
-    draft: Draft, snapshots: DataFrame, history: DataFrame, locations: DataFrame, first_by: str = "seq"
+    draft: Draft,
+    snapshots: DataFrame,
+    history: DataFrame,
+    locations: DataFrame,
+    first_by: str = "seq",
+    unify: Callable[[DataFrame, DataFrame, str], DataFrame] = daily.unified_daily,
 ) -> None:
-    """Replace the fact and its three dimensions. The arguments are those of ``daily.unified_daily``.
+    """Replace the fact and its three dimensions. ``unify`` makes the days, as ``daily.unified_daily`` does.
 
     The dimensions need only the key columns of the inputs, so the days themselves are reconciled once,
     on their way into the fact.
@@ -30,7 +35,7 @@ def write_star(
     def cities_then_fact() -> None:
         days, _ = concurrently(
             draft.spark,
-            lambda: daily.unified_daily(snapshots, history, first_by),
+            lambda: unify(snapshots, history, first_by),
             lambda: draft.overwrite(DIM_CITY, star.city_dimension(keys, locations)),
         )
         draft.overwrite(FACT, star.with_star_keys(days, draft.read(DIM_CITY)))

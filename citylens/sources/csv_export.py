@@ -33,6 +33,9 @@ LINE_END = "\n"
 # A file with line breaks inside fields cannot be split between tasks, so none may grow large.
 RECORDS_PER_FILE = 1_000_000
 
+# The fastest level already saves about three quarters of the bytes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # The file by which an export is known as one of this library's. CSV readers pass over it.
 _SIGNATURE = "_citylens"
 
@@ -51,16 +54,18 @@ def _as_written(rows: DataFrame) -> DataFrame:
     return rows.withColumns(written)
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    _as_written(rows).write.options(**DIALECT, lineSep=LINE_END, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+def _write(rows: DataFrame, path: str, gzip: bool) -> None:
+    options = DIALECT | _GZIP if gzip else DIALECT
+    _as_written(rows).write.options(**options, lineSep=LINE_END, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
-def export_csv(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+def export_csv(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], gzip: bool = False) -> dict[str, str]:
     """Export each named table to ``<folder>/<name>.csv``, in place of its earlier export, and return these paths.
 
     Null, NaN and empty text become empty fields. All tables are first written under ``_pending``, so a failure
     leaves the earlier exports as they are. These are then kept under ``_superseded``. Anything else that has
-    an export's path is not touched, and raises ``FileExistsError``.
+    an export's path is not touched, and raises ``FileExistsError``. With ``gzip``, the part files hold the same
+    text as ``.csv.gz``.
     """
     folder, run = folder.rstrip("/"), uuid.uuid4().hex
     target, entries = ControlFolder(spark, folder), {name: f"{name}.csv" for name in tables}
@@ -68,7 +73,8 @@ def export_csv(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
         if target.exists(entry) and not target.exists(f"{entry}/{_SIGNATURE}"):
             raise FileExistsError(f"{folder}/{entry} is not an earlier export")
 
-    concurrently(spark, *[partial(_write, tables[name], f"{folder}/_pending/{run}/{entries[name]}") for name in tables])
+    pending = f"{folder}/_pending/{run}"
+    concurrently(spark, *[partial(_write, tables[name], f"{pending}/{entries[name]}", gzip) for name in tables])
     for entry in entries.values():
         target.write(f"_pending/{run}/{entry}/{_SIGNATURE}", "")
         if target.exists(entry):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from citylens.session import no_rows
+from citylens.session import no_rows, scratch_folder
 from citylens.sources.folders import small_file_session
 
 # Between one and two million days of weather.
@@ -29,3 +29,10 @@ def scan_in_splits(spark: SparkSession, schema: StructType, folders: Sequence[st
     strict = twin.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     # The union belongs to the caller's session, while the scan keeps the twin's size of splits.
     return no_rows(spark, schema).union(strict.schema(schema).parquet(*folders))
+
+
+def stage_in_splits(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, and read them back by ``scan_in_splits``."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    compact_writer(rows).parquet(folder)
+    return scan_in_splits(rows.sparkSession, rows.schema, [folder])

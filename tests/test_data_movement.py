@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from citylens import schemas, tables
+from citylens.model import daily as model
 from citylens.operators import overlap, shuffles
+from citylens.plans import csv_tables
 from citylens.sources import parquet
 from citylens.sources.warehouse import Warehouse
 from citylens.streaming import daily, history
@@ -104,3 +106,19 @@ def test_history_stream_reconciles_and_sorts_in_one_shuffle(
     assert exchanges(plan_of(written["historical_global"])) == ["range"]
     assert values(warehouse.read(tables.HISTORICAL_GLOBAL), "neige") == [(1,)] * 60 + [(2,)] * 40
     assert_history_in_key_order(warehouse.latest())
+
+
+def test_star_from_csv_reconciles_only_contested_days(spark, tmp_path, warehouse, monkeypatch):
+    current, archive = tmp_path / "current.csv", tmp_path / "history.csv"
+    current.write_text("ville,date_donnees,timestamp_donnees,temp_max\na,2025-01-01,1735689600,9\n")
+    archive.write_text(
+        "ville,date,seq,temp_max\na,2025-01-01,1,1\na,2024-01-01,3,3\na,2024-01-01,2,2\na,2023-01-01,4,4\n"
+    )
+    reconciled, unify = [], model.unified_daily
+    monkeypatch.setattr(model, "unified_daily", lambda *given: reconciled.append(given[1]) or unify(*given))
+    locations = frame(spark, schemas.CITY_LOCATIONS, [])
+    paths = csv_tables.star_from_csv(warehouse, str(current), str(archive), locations, f"{tmp_path}/star", gzip=True)
+    assert values(reconciled[0], "seq") == [(1,), (2,), (3,)]
+    assert values(warehouse.read(tables.FACT), "temp_max") == [(3,), (4,), (9,)]
+    assert {file.suffix for path in paths.values() for file in Path(path).glob("part-*")} == {".gz"}
+    assert values(csv_tables.CsvStar(spark, paths).coverage()) == [("a", 3, 1)]
