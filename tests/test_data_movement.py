@@ -122,3 +122,11 @@ def test_star_from_csv_reconciles_only_contested_days(spark, tmp_path, warehouse
     assert values(warehouse.read(tables.FACT), "temp_max") == [(3,), (4,), (9,)]
     assert {file.suffix for path in paths.values() for file in Path(path).glob("part-*")} == {".gz"}
     assert values(csv_tables.CsvStar(spark, paths).coverage()) == [("a", 3, 1)]
+
+
+def test_stability_stream_shuffles_the_history_once(spark, warehouse, history_inbox, written, plan_of):
+    for n_rows in (40, 100):
+        history_inbox.deliver(frame(spark, schemas.HISTORY_ROWS, scattered_days(n_rows, precipitation=1.0)))
+        history.stream_city_stability(warehouse, history_inbox.stream).awaitTermination()
+    assert exchanges(plan_of(written["historical_global"])) == ["range"]
+    assert values(warehouse.read(history.CITY_STABILITY), "n_days", "rainy_days") == [(5, 5)] * 20
