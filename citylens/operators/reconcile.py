@@ -1,6 +1,6 @@
 """Choosing among rows that compete for a key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,15 +41,25 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Or
     return best_per_key(both, key, [F.desc("_incoming"), *order]).select(stored.columns)
 
 
-def upsert_with_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An upsert of unique keys whose column ``change`` says 'inserted', 'replaced' or 'kept'."""
-    values = F.struct(*[name for name in stored.columns if name not in key])
-    paired = incoming.select(*key, values.alias("new")).join(
-        stored.select(*key, values.alias("old")), list(key), "full"
+def upsert_with_changes(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order: Order = (),
+    distribute: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """An ``upsert`` whose column ``change`` says 'inserted', 'replaced' or 'kept'.
+
+    ``distribute`` may shuffle the rows of both sides by the key, in a way that the caller can use again.
+    """
+    both = stored.withColumn("_incoming", F.lit(False)).unionByName(
+        incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True
     )
-    change = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), KEPT).otherwise(REPLACED)
-    winners = paired.select(*key, F.coalesce("new", "old").alias("row"), change.alias("change"))
-    return winners.select(*key, "row.*", "change")
+    in_order = Window.partitionBy(*key).orderBy(F.desc("_incoming"), *order)
+    is_new = F.bool_and("_incoming").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    change = F.when(is_new, INSERTED).when(F.col("_incoming"), REPLACED).otherwise(KEPT)
+    placed = distribute(both).withColumns({"_place": F.row_number().over(in_order), "change": change})
+    return placed.where("_place = 1").select(*key, *[name for name in stored.columns if name not in key], "change")
 
 
 def has_key(key: Sequence[str]) -> Column:

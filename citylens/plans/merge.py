@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from citylens.functions.dates import clock_literal
 from citylens.model.daily import latest_history, latest_snapshots, without_key
 from citylens.operators.reconcile import KEPT, descending, finite_measures, has_key, upsert_with_changes
 from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
-from citylens.session import cached, concurrently, stage
+from citylens.session import cached, concurrently
 from citylens.sources import landing_files
 from citylens.sources.folders import TextFolder
 from citylens.sources.landing_files import HISTORY_FILES, SNAPSHOT_FILES, FileKind
@@ -63,12 +64,15 @@ def upsert_history(draft: Draft, history_rows: DataFrame) -> DataFrame:
 
     def store() -> DataFrame:
         touched = draft.touched(table, history_rows)
-        untouched = draft.read(table, draft.partitions(table) - set(touched))
-        stored = draft.read_with_lineage(table, touched)
-        incoming = table.stored_columns(finite_measures(table.winners(history_rows.where(has_key(table.key)))))
-        merged = stage(upsert_with_changes(stored, incoming, table.key))
-        draft.replace(table, merged, touched)
-        return merged.drop(*table.lineage.names).unionByName(untouched.withColumn("change", F.lit(KEPT)))
+        untouched = draft.partitions(table) - set(touched)
+        stored = draft.read_with_lineage(table, touched).drop("change")
+        incoming = table.stored_columns(finite_measures(table.thinned(history_rows.where(has_key(table.key)))))
+        in_ranges = partial(draft.warehouse.in_ranges, table, n_rows=stored.count() + history_rows.count())
+        merged = upsert_with_changes(stored, incoming, table.ranged.key, descending(*table.precedence), in_ranges)
+        draft.replace(table.ranged, merged, touched)
+        rewritten = draft.read_with_lineage(table, draft.partitions(table) - untouched)
+        kept = draft.read(table, untouched).withColumn("change", F.lit(KEPT))
+        return rewritten.select(kept.columns).union(kept)
 
     changes, _ = concurrently(draft.spark, store, lambda: quarantine_history_rows(draft, history_rows))
     return changes

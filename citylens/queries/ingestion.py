@@ -111,4 +111,5 @@ def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accumulated history as recovered from all stored archive responses, with each day's response."""
     with inputs.new_warehouse(spark).update() as draft:
         extract.rebuild_history(draft, load(spark, data_dir, "archive_responses"))
-    return draft.read_with_lineage(tables.HISTORICAL_GLOBAL).drop("file_name").withColumnRenamed("seq", "response_id")
+    history = tables.HISTORICAL_GLOBAL
+    return draft.read_with_lineage(history).select(*history.schema.names, "seq").withColumnRenamed("seq", "response_id")

@@ -65,7 +65,7 @@ HISTORICAL_GLOBAL = Table(
     partition="year(date)",
     layout=Layout.SORTED,
     precedence=REVISION_ORDER,
-    lineage=struct(seq=LONG, file_name=TEXT),
+    lineage=struct(seq=LONG, file_name=TEXT, change=TEXT),
     bucket_by="ville",
 )
 CLIMATE_ANALYSIS = Table("climate_analysis", schemas.ANALYSIS, SNAPSHOT_KEY, layout=Layout.AS_COMPUTED)

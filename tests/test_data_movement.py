@@ -10,7 +10,7 @@ import pytest
 from citylens import schemas, tables
 from citylens.model import daily as model
 from citylens.operators import overlap, shuffles
-from citylens.plans import csv_tables
+from citylens.plans import csv_tables, merge
 from citylens.sources import parquet
 from citylens.sources.warehouse import Warehouse
 from citylens.streaming import daily, history
@@ -130,3 +130,15 @@ def test_stability_stream_shuffles_the_history_once(spark, warehouse, history_in
         history.stream_city_stability(warehouse, history_inbox.stream).awaitTermination()
     assert exchanges(plan_of(written["historical_global"])) == ["range"]
     assert values(warehouse.read(history.CITY_STABILITY), "n_days", "rainy_days") == [(5, 5)] * 20
+
+
+def test_upsert_compares_and_sorts_in_one_shuffle(spark, warehouse, written, plan_of, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 20)
+    first = [*scattered_days(40, imported="2025-06-02", neige=2.0), history_row(0, "a", "2020-01-01", neige=2.0)]
+    for batch in (first, scattered_days(100, neige=1.0)[10:]):
+        with warehouse.update() as draft:
+            changes = merge.upsert_history(draft, frame(spark, schemas.HISTORY_ROWS, batch))
+    assert values(changes, "change", "neige") == [("inserted", 1)] * 60 + [("kept", 2)] * 11 + [("replaced", 1)] * 30
+    assert exchanges(plan_of(written["historical_global"])) == ["range"]
+    assert set(changes.inputFiles()) == set(draft.read(tables.HISTORICAL_GLOBAL).inputFiles())
+    assert_history_in_key_order(draft)
