@@ -14,6 +14,9 @@ from citylens.operators.runs import consecutive_runs
 _LEAP_YEAR = 2000
 _POSITIONS = 366
 
+# How often the sorts and aggregates of an analysis hold each day, for ``latest_history`` to size its tasks by.
+ROLLING_COPIES = 6
+
 
 def _timeline() -> Window:
     return Window.partitionBy("ville").orderBy("day")

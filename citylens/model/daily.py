@@ -15,6 +15,7 @@ from citylens.functions.climate import climate_category, midpoint_temperature
 from citylens.functions.dates import utc_day
 from citylens.operators.overlap import repeated_blocks, split_contested
 from citylens.operators.reconcile import best_per_key, conform, descending, finite_measures, has_key
+from citylens.operators.shuffles import shuffle
 from citylens.operators.skew import shrink_large_groups
 from citylens.operators.versions import collapse_versions
 from citylens.schemas import DAY_KEY, SNAPSHOT_KEY
@@ -43,9 +44,9 @@ def latest_snapshots(readings: DataFrame) -> DataFrame:
     return finite_measures(best_per_key(keyed, SNAPSHOT_KEY, descending("seq")))
 
 
-def latest_history(rows: DataFrame) -> DataFrame:
-    """The newest revision of each city's day."""
-    return finite_measures(_newest_revisions(bounded_per_city(rows).repartition("ville")))
+def latest_history(rows: DataFrame, copies: int = 1) -> DataFrame:
+    """The newest revision of each city's day, in tasks with room to hold ``copies`` of each of their days."""
+    return finite_measures(_newest_revisions(shuffle(bounded_per_city(rows), rows.count() * copies, "ville")))
 
 
 def history_revisions(rows: DataFrame) -> DataFrame:

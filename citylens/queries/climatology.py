@@ -8,7 +8,7 @@ from citylens.queries import inputs
 
 def rolling_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily series smoothed over 7, 30 and 365 days."""
-    return series.rolling_weather(inputs.history(spark, data_dir))
+    return series.rolling_weather(inputs.history(spark, data_dir, series.ROLLING_COPIES))
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

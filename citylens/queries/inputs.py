@@ -21,9 +21,9 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.latest_snapshots(load(spark, data_dir, "current_readings"))
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One archive row per city and date."""
-    return daily.latest_history(load(spark, data_dir, "history_rows"))
+def history(spark: SparkSession, data_dir: str, copies: int = 1) -> DataFrame:
+    """One archive row per city and date, for a query that holds ``copies`` of each in memory."""
+    return daily.latest_history(load(spark, data_dir, "history_rows"), copies)
 
 
 def days(spark: SparkSession, data_dir: str) -> DataFrame:

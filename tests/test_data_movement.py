@@ -11,11 +11,13 @@ from citylens import schemas, tables
 from citylens.model import daily as model
 from citylens.operators import overlap, shuffles
 from citylens.plans import csv_tables, merge
+from citylens.queries.catalog import QUERIES
 from citylens.sources import parquet
 from citylens.sources.warehouse import Warehouse
 from citylens.streaming import daily, history
 from citylens.streaming.inbox import ParquetInbox
-from tests.support import day, frame, history_row, reading, values
+from tests.odd_data import write_tables
+from tests.support import assert_same_table, day, defined, frame, history_row, reading, values
 
 
 @pytest.fixture
@@ -142,3 +144,14 @@ def test_upsert_compares_and_sorts_in_one_shuffle(spark, warehouse, written, pla
     assert exchanges(plan_of(written["historical_global"])) == ["range"]
     assert set(changes.inputFiles()) == set(draft.read(tables.HISTORICAL_GLOBAL).inputFiles())
     assert_history_in_key_order(draft)
+
+
+@pytest.mark.parametrize(("name", "n_tasks"), [("rolling_weather", 12)])
+def test_tasks_multiply_with_the_history(spark, tmp_path_factory, monkeypatch, name, n_tasks):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 50)
+    for times in (1, 2):
+        rows = scattered_days(100 * times, temp_max=3.0, temp_min=1.0, precipitation=1.0)
+        folder = write_tables(tmp_path_factory.mktemp("days"), {"history_rows": rows})
+        result = QUERIES[name](spark, str(folder))
+        assert result.rdd.getNumPartitions() == n_tasks * times
+    assert_same_table(result.toArrow(), defined(name, folder))
