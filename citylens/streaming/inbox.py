@@ -21,6 +21,9 @@ _SOURCE_OPTIONS = {
     "maxFilesPerTrigger": 100_000,
 }
 
+# Storage that gives a file's status at once. On an object store that is a slow request, which executors share.
+_QUICK_STATUS = ("file:", "hdfs:")
+
 
 class ParquetInbox:
     """A folder that receives Parquet files of one schema."""
@@ -40,8 +43,12 @@ class TextInbox:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        ControlFolder(spark, folder).create()
-        reader = small_file_session(spark).readStream.options(**_SOURCE_OPTIONS)
+        session = small_file_session(spark)
+        if ControlFolder(spark, folder).create().startswith(_QUICK_STATUS):
+            # Spark has just listed the files of a batch, yet would run a job that collects each status again.
+            batch_size = _SOURCE_OPTIONS["maxFilesPerTrigger"]
+            session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", batch_size)
+        reader = session.readStream.options(**_SOURCE_OPTIONS)
         self.stream = named_texts(reader.load(folder, "binaryFile", WHOLE_FILES))
 
     def deliver(self, rows: DataFrame) -> None:

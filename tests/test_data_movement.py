@@ -15,7 +15,7 @@ from citylens.queries.catalog import QUERIES
 from citylens.sources import parquet
 from citylens.sources.warehouse import Warehouse
 from citylens.streaming import daily, history
-from citylens.streaming.inbox import ParquetInbox
+from citylens.streaming.inbox import ParquetInbox, TextInbox
 from tests.odd_data import write_tables
 from tests.support import assert_same_table, day, defined, frame, history_row, reading, values
 
@@ -155,3 +155,14 @@ def test_tasks_multiply_with_the_history(spark, tmp_path_factory, monkeypatch, n
         result = QUERIES[name](spark, str(folder))
         assert result.rdd.getNumPartitions() == n_tasks * times
     assert_same_table(result.toArrow(), defined(name, folder))
+
+
+def test_file_stream_runs_no_job_to_collect_file_statuses(spark, tmp_path):
+    inbox = TextInbox(spark, str(tmp_path / "current"))
+    for number in range(50):
+        Path(inbox.folder, f"2025-01-01_{number}.csv").write_text("ville\nOslo")
+    writer = inbox.stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "progress"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 50
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 1
