@@ -1,5 +1,7 @@
 """All-time statistics per city, and the snapshots set beside them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,12 +10,17 @@ from citylens.functions.climate import stability_scores
 from citylens.functions.numbers import total, varies
 from citylens.model.daily import REVISION_ORDER, with_temperature
 from citylens.operators.reconcile import best_per_key, descending, finite_measures, has_key
-from citylens.operators.skew import join_lookup
+from citylens.operators.shuffles import shuffle
+from citylens.operators.skew import join_lookup, split_by_size
 from citylens.schemas import DAY_KEY
+from citylens.session import stage
 
 EXTREMES = ("temp_max", "temp_min")
 FALLS = ("precipitation", "pluie", "neige")
 
+# A city with more rows than this may have too many imports to search them for each row.
+_MANY_IMPORTS_ROWS = 20_000
+
 
 def city_statistics(history: DataFrame) -> DataFrame:
     """Per city the span of its history, means, deviations and totals, and its stability score."""
@@ -35,27 +42,18 @@ def climate_analysis(snapshots: DataFrame, history: DataFrame) -> DataFrame:
     return joined.withColumns(stability_scores()).select(schemas.ANALYSIS.names)
 
 
-def analysis_as_of(snapshots: DataFrame, history_rows: DataFrame) -> DataFrame:
-    """Every snapshot beside its city's statistics as they were known when it was taken.
+def _first_turns(imports: DataFrame) -> DataFrame:
+    """For each import, the first snapshot that knew it, of those ``taken`` in its city. Later imports drop out."""
+    missed = F.size(F.filter("taken", lambda taken: taken < F.col("date_import")))
+    placed = imports.select("ville", "date_import", (missed + 1).alias("first_turn"), F.size("taken").alias("n_turns"))
+    return placed.where("first_turn <= n_turns")
 
-    A city's snapshots are numbered in time, and each revision of a day is in force for a span of those
-    turns. Revisions are summed per span before they meet the snapshots, so days and snapshots are never
-    paired. Imports between the same two snapshots collapse first, which bounds a much-fetched day.
-    """
-    rows = history_rows.where(has_key(DAY_KEY))
-    in_time = Window.partitionBy("ville").orderBy("date_extraction", "date_donnees")
-    turns = snapshots.select(*schemas.SNAPSHOT_KEY, "date_extraction", F.row_number().over(in_time).alias("turn"))
 
-    clocks = turns.groupBy("ville").agg(F.collect_list("date_extraction").alias("taken"))
-    missed = F.size(F.filter("taken", lambda taken: taken < F.col("date_import")))
-    imports = join_lookup(rows.select("ville", "date_import").distinct(), clocks, ["ville"]).select(
-        "ville", "date_import", (missed + 1).alias("first_turn"), F.size("taken").alias("n_turns")
-    )
-    seen = join_lookup(rows, imports.where("first_turn <= n_turns"), ["ville", "date_import"])
+def _spans(seen: DataFrame) -> DataFrame:
+    """The sums of a city's revisions per span of turns in which they are in force."""
     revisions = finite_measures(best_per_key(seen, [*DAY_KEY, "first_turn"], descending(*REVISION_ORDER)))
-
     superseded_at = F.lead("first_turn").over(Window.partitionBy(*DAY_KEY).orderBy("first_turn"))
-    spans = (
+    return (
         revisions.withColumn("last_turn", F.coalesce(superseded_at - 1, "n_turns"))
         .groupBy("ville", "first_turn", "last_turn")
         .agg(
@@ -65,6 +63,39 @@ def analysis_as_of(snapshots: DataFrame, history_rows: DataFrame) -> DataFrame:
             *[F.count(name).alias(f"{name}_count") for name in EXTREMES],
         )
     )
+
+
+def _spans_by_city(rows: DataFrame, clocks: DataFrame, n_rows: int) -> DataFrame:
+    """One shuffle and one sort, with each city and its imports in a single task."""
+    imports = _first_turns(rows.select("ville", "date_import").distinct().join(clocks, "ville"))
+    turn_of = F.map_from_entries(F.collect_list(F.struct("date_import", "first_turn")))
+    cities = imports.groupBy("ville").agg(turn_of.alias("turn_of"), F.max("n_turns").alias("n_turns"))
+    paired = shuffle(rows, n_rows, "ville").join(cities.hint("shuffle_hash"), "ville")
+    seen = paired.withColumn("first_turn", F.try_element_at("turn_of", "date_import")).drop("turn_of")
+    return _spans(seen.where(F.isnotnull("first_turn")))
+
+
+def _spans_by_day(rows: DataFrame, clocks: DataFrame) -> DataFrame:
+    """For much-fetched cities: their days are spread over the cluster, and reduced before each shuffle."""
+    imports = _first_turns(join_lookup(rows.select("ville", "date_import").distinct(), clocks, ["ville"]))
+    return _spans(join_lookup(rows, imports, ["ville", "date_import"]))
+
+
+def analysis_as_of(snapshots: DataFrame, history_rows: DataFrame) -> DataFrame:
+    """Every snapshot beside its city's statistics as they were known when it was taken.
+
+    A city's snapshots are numbered in time, and each revision of a day is in force for a span of those
+    turns. Revisions are summed per span before they meet the snapshots, so days and snapshots are never
+    paired. Imports between the same two snapshots collapse first, which bounds a much-fetched day.
+    """
+    rows = history_rows.where(has_key(DAY_KEY))
+    in_time = Window.partitionBy("ville").orderBy("date_extraction", "date_donnees")
+    turn = F.row_number().over(in_time).alias("turn")
+    turns = stage(snapshots.select(*schemas.SNAPSHOT_KEY, "date_extraction", turn))
+
+    clocks = turns.groupBy("ville").agg(F.collect_list("date_extraction").alias("taken"))
+    by_city = partial(_spans_by_city, clocks=clocks, n_rows=history_rows.count())
+    spans = split_by_size(rows, ["ville"], by_city, partial(_spans_by_day, clocks=clocks), _MANY_IMPORTS_ROWS)
     means = [
         F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"{name}_moyenne") for name in EXTREMES
     ]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from citylens import schemas, tables
+from citylens.analytics import statistics
 from citylens.model import daily as model
 from citylens.operators import overlap, shuffles
 from citylens.plans import csv_tables, merge
@@ -166,3 +167,14 @@ def test_file_stream_runs_no_job_to_collect_file_statuses(spark, tmp_path):
     query.awaitTermination()
     assert query.lastProgress.numInputRows == 50
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 1
+
+
+def test_past_analyses_shuffle_ordinary_cities_by_city_alone(spark, odd_data, plan_of):
+    plan = plan_of(QUERIES["analysis_as_of"](spark, str(odd_data)))
+    assert not re.search(r"Exchange hashpartitioning\(ville#\d+, date#", plan)
+
+
+@pytest.mark.parametrize("many_rows", [1, 20])
+def test_past_analyses_are_the_same_for_much_fetched_cities(spark, odd_data, monkeypatch, many_rows):
+    monkeypatch.setattr(statistics, "_MANY_IMPORTS_ROWS", many_rows)
+    assert_same_table(QUERIES["analysis_as_of"](spark, str(odd_data)).toArrow(), defined("analysis_as_of", odd_data))
