@@ -16,6 +16,7 @@ _POSITIONS = 366
 
 # How often the sorts and aggregates of an analysis hold each day, for ``latest_history`` to size its tasks by.
 ROLLING_COPIES = 6
+SPELL_COPIES = 4
 
 
 def _timeline() -> Window:

@@ -28,7 +28,7 @@ def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wet_and_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest wet and dry spell of each city and year."""
-    return series.wet_and_dry_spells(inputs.history(spark, data_dir))
+    return series.wet_and_dry_spells(inputs.history(spark, data_dir, series.SPELL_COPIES))
 
 
 def hottest_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def test_upsert_compares_and_sorts_in_one_shuffle(spark, warehouse, written, pla
     assert_history_in_key_order(draft)
 
 
-@pytest.mark.parametrize(("name", "n_tasks"), [("rolling_weather", 12)])
+@pytest.mark.parametrize(("name", "n_tasks"), [("rolling_weather", 12), ("wet_and_dry_spells", 8)])
 def test_tasks_multiply_with_the_history(spark, tmp_path_factory, monkeypatch, name, n_tasks):
     monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 50)
     for times in (1, 2):
