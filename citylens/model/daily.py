@@ -112,13 +112,22 @@ def unified_daily(snapshots: DataFrame, history: DataFrame, first_by: str = "seq
     hold revisions: the same shuffle that prefers snapshots also picks the newest of them.
     """
     revision = REVISION_ORDER if set(REVISION_ORDER) <= set(history.columns) else ()
+    n_rows = history.count()
     if revision:
         history = bounded_per_city(history)
-    candidates = conform_snapshots(snapshots.withColumn("_turn", F.col(first_by)), ["_turn"]).unionByName(
-        conform_history(history, revision), allowMissingColumns=True
+    # Archive days travel with their own columns only, and get the derived and the empty ones after the shuffle.
+    archived = conform_history(history, revision)
+    archived = archived.select([name for name in archived.columns if name in history.columns])
+    shown = [name for name in schemas.DAYS.names if name not in DAY_KEY]
+    observed = conform_snapshots(snapshots.withColumn("_turn", F.col(first_by)), ["_turn"])
+    candidates = observed.select(*DAY_KEY, "_turn", F.struct(*shown).alias("_snapshot")).unionByName(
+        archived, allowMissingColumns=True
     )
     order = [F.asc_nulls_last("_turn"), *descending(*revision)]
-    return best_per_key(candidates.repartition("ville"), DAY_KEY, order).select(schemas.DAYS.names)
+    days = conform_history(best_per_key(shuffle(candidates, n_rows, "ville"), DAY_KEY, order), ["_snapshot"])
+    snapshot = F.col("_snapshot")
+    values = [F.when(snapshot.isNull(), F.col(name)).otherwise(snapshot[name]).alias(name) for name in shown]
+    return days.select(*DAY_KEY, *values)
 
 
 def unified_merged(snapshots: DataFrame, history: DataFrame, first_by: str = "seq") -> DataFrame:

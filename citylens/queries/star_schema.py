@@ -99,6 +99,7 @@ def study_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact as a dashboard reads it, from a CSV export of all four star tables."""
-    paths = csv_tables.export_tables(_published(spark, data_dir), tables.STAR, scratch_folder(spark, "exports"))
+    """The fact as a dashboard reads it, from a gzipped CSV export of all four star tables."""
+    folder = scratch_folder(spark, "exports")
+    paths = csv_tables.export_tables(_published(spark, data_dir), tables.STAR, folder, gzip=True)
     return read_export(spark, paths[tables.FACT.name], schemas.FACT)

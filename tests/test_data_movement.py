@@ -178,3 +178,16 @@ def test_past_analyses_shuffle_ordinary_cities_by_city_alone(spark, odd_data, pl
 def test_past_analyses_are_the_same_for_much_fetched_cities(spark, odd_data, monkeypatch, many_rows):
     monkeypatch.setattr(statistics, "_MANY_IMPORTS_ROWS", many_rows)
     assert_same_table(QUERIES["analysis_as_of"](spark, str(odd_data)).toArrow(), defined("analysis_as_of", odd_data))
+
+
+def test_archive_days_are_shuffled_without_derived_or_empty_columns(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(model, "shuffle", lambda *given: sent.extend(given[0].columns) or shuffles.shuffle(*given))
+    archive = frame(spark, schemas.HISTORY_ROWS, [history_row(1, "a", "2025-01-01", temp_max=40.0, temp_min=20.0)])
+    days = model.unified_daily(frame(spark, schemas.READINGS, [reading(1, "b", "2025-01-01", humidite=5.0)]), archive)
+    assert values(days, "ville", "temperature", "humidite", "climat_id") == [("a", 30, None, 1), ("b", None, 5, 4)]
+    assert set(sent) & set(schemas.DAYS.names) == set(schemas.HISTORY_FILE.names)
+
+
+def test_star_export_is_compressed(spark, odd_data):
+    assert {Path(file).suffix for file in QUERIES["star_csv_export"](spark, str(odd_data)).inputFiles()} == {".gz"}
