@@ -102,9 +102,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block that reads them several times. Lost blocks are recomputed."""
+    """Cache ``rows`` for a block that reads them several times. Lost blocks are recomputed.
+
+    The cache is filled first. Concurrent readers would else each compute it, or hold cores while they wait for it.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

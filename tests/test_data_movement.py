@@ -13,6 +13,7 @@ from citylens.model import daily as model
 from citylens.operators import overlap, shuffles
 from citylens.plans import csv_tables, merge
 from citylens.queries.catalog import QUERIES
+from citylens.session import cached
 from citylens.sources import parquet
 from citylens.sources.warehouse import Warehouse
 from citylens.streaming import daily, history
@@ -191,3 +192,11 @@ def test_archive_days_are_shuffled_without_derived_or_empty_columns(spark, monke
 
 def test_star_export_is_compressed(spark, odd_data):
     assert {Path(file).suffix for file in QUERIES["star_csv_export"](spark, str(odd_data)).inputFiles()} == {".gz"}
+
+
+def test_cache_is_filled_before_its_readers_start(spark):
+    computed = spark.sparkContext.accumulator(0)
+    numbers = spark.sparkContext.parallelize(range(10), 2).map(lambda number: computed.add(1) or (number,))
+    with cached(numbers.toDF("number int")) as rows:
+        assert computed.value == 10
+        assert len(rows.collect()) == computed.value == 10
