@@ -105,6 +105,12 @@ def conform_history(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _classified(days, FROM_HISTORY)
 
 
+def bare_history(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``conform_history`` without the columns that it derives or leaves empty, which a shuffle need not carry."""
+    days = conform_history(history, keep).drop("source_type", "climat_id")
+    return days.select([name for name in days.columns if name in history.columns])
+
+
 def unified_daily(snapshots: DataFrame, history: DataFrame, first_by: str = "seq") -> DataFrame:
     """One classified row per city and day: a snapshot where there is one, else the archive's day.
 
@@ -115,9 +121,7 @@ def unified_daily(snapshots: DataFrame, history: DataFrame, first_by: str = "seq
     n_rows = history.count()
     if revision:
         history = bounded_per_city(history)
-    # Archive days travel with their own columns only, and get the derived and the empty ones after the shuffle.
-    archived = conform_history(history, revision)
-    archived = archived.select([name for name in archived.columns if name in history.columns])
+    archived = bare_history(history, revision)
     shown = [name for name in schemas.DAYS.names if name not in DAY_KEY]
     observed = conform_snapshots(snapshots.withColumn("_turn", F.col(first_by)), ["_turn"])
     candidates = observed.select(*DAY_KEY, "_turn", F.struct(*shown).alias("_snapshot")).unionByName(

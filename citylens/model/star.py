@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylens import schemas
-from citylens.functions.climate import CLIMATE_CATEGORIES, amplitude
+from citylens.functions.climate import CLIMATE_CATEGORIES, amplitude, climate_category, midpoint_temperature
 from citylens.functions.dates import date_key, month_name, season, weekday_name
 from citylens.model.cities import with_location
+from citylens.model.daily import FROM_HISTORY
 from citylens.operators.numbering import number_rows
 from citylens.operators.reconcile import Order
+from citylens.operators.shuffles import shuffle
 from citylens.operators.skew import broadcast_if_small, join_lookup
 
 FACT_KEY = ("ville_id", "date_id")
@@ -62,15 +64,16 @@ def weather_view(fact: DataFrame, cities: DataFrame, dates: DataFrame, city_key:
     return join_lookup(placed, dates, ["date_id"]).withColumn("amplitude_thermique", amplitude())
 
 
-def upsert_fact(stored: DataFrame, incoming: DataFrame, order: Order) -> DataFrame:
+def upsert_fact(stored: DataFrame, incoming: DataFrame, order: Order, n_incoming: int = 0) -> DataFrame:
     """``stored`` with the first ``incoming`` row of each key by ``order``, in one shuffle by city.
 
-    The column ``change`` says 'inserted', 'updated' (an archive measure differs) or 'unchanged'.
+    ``incoming`` has about ``n_incoming`` archive days with the fact's keys; the columns that they lack are derived
+    after the shuffle. ``change`` says 'inserted', 'updated' (an archive measure differs) or 'unchanged'.
     """
     is_new, measures = F.col("is_new"), F.struct(*schemas.HISTORY_MEASURES)
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
+    shared = *FACT_KEY, *schemas.HISTORY_MEASURES
+    others = [name for name in stored.columns if name not in shared]
+    both = stored.select(*shared, F.struct(*others).alias("others")).unionByName(incoming, allowMissingColumns=True)
     stored_first = Window.partitionBy(*FACT_KEY).orderBy(is_new, *order)
     earlier = F.lag(measures).over(stored_first)
     # Rows that lose get no change: a stored one that has a successor, and an incoming one that follows another.
@@ -78,5 +81,10 @@ def upsert_fact(stored: DataFrame, incoming: DataFrame, order: Order) -> DataFra
         ~F.lag(is_new, 1, False).over(stored_first),
         F.when(earlier.isNull(), "inserted").when(earlier.eqNullSafe(measures), UNCHANGED).otherwise("updated"),
     )
-    changed = both.repartition("ville_id").withColumn("change", change)
-    return changed.where(F.isnotnull("change")).select(*stored.columns, "change")
+    by_city = shuffle(both, stored.count() + n_incoming, "ville_id").withColumn("is_new", F.isnull("others"))
+    changed = by_city.withColumn("change", change).where(F.isnotnull("change"))
+    given = {name: F.col(name) for name in incoming.columns}
+    temperature = given.get("temperature", midpoint_temperature())
+    derived = {"temperature": temperature, "climat_id": climate_category(temperature), "source_type": FROM_HISTORY}
+    values = {name: F.when(is_new, (derived | given).get(name)).otherwise(F.col("others")[name]) for name in others}
+    return changed.withColumns(values).select(*stored.columns, "change")

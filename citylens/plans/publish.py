@@ -11,7 +11,8 @@ from citylens.model import daily, star
 from citylens.operators.reconcile import best_per_key, descending, has_key
 from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
 from citylens.schemas import DAY_KEY
-from citylens.session import concurrently, materialise, stage
+from citylens.session import concurrently, materialise
+from citylens.sources.parquet import stage_in_splits
 from citylens.sources.warehouse import Draft, Version, Warehouse
 from citylens.tables import DIM_CITY, DIM_CLIMATE, DIM_DATE, FACT
 
@@ -99,7 +100,7 @@ def load_history(warehouse: Warehouse, history_rows: DataFrame, locations: DataF
     with warehouse.update() as draft:
         days, years, *_ = concurrently(
             warehouse.spark,
-            lambda: daily.conform_history(daily.bounded_per_city(keyed), keep=daily.REVISION_ORDER),
+            lambda: daily.bare_history(daily.bounded_per_city(keyed), keep=daily.REVISION_ORDER),
             lambda: _append_dates(draft, keyed),
             lambda: _append_cities(draft, keyed, locations),
             lambda: draft.append_new(DIM_CLIMATE, star.climate_dimension(draft.spark)),
@@ -107,8 +108,9 @@ def load_history(warehouse: Warehouse, history_rows: DataFrame, locations: DataF
         )
         cities = draft.read(DIM_CITY).select("ville_id", "ville")
         incoming = star.with_star_keys(days, cities).drop("ville", "date")
-        merged = star.upsert_fact(draft.read(FACT, years), incoming, descending(*daily.REVISION_ORDER))
-        changes = stage(merged.join(cities, "ville_id", "left"))
+        newest_first = descending(*daily.REVISION_ORDER)
+        merged = star.upsert_fact(draft.read(FACT, years), incoming, newest_first, history_rows.count())
+        changes = stage_in_splits(merged.join(cities, "ville_id", "left"))
         untouched = draft.read(FACT, draft.partitions(FACT) - set(years)).withColumn("change", F.lit(star.UNCHANGED))
         draft.replace(FACT, changes, years)
     return changes.unionByName(untouched.join(cities, "ville_id", "left"))

@@ -11,7 +11,7 @@ from citylens import schemas, tables
 from citylens.analytics import statistics
 from citylens.model import daily as model
 from citylens.operators import overlap, shuffles
-from citylens.plans import csv_tables, merge
+from citylens.plans import csv_tables, merge, publish
 from citylens.queries.catalog import QUERIES
 from citylens.session import cached
 from citylens.sources import parquet
@@ -200,3 +200,18 @@ def test_cache_is_filled_before_its_readers_start(spark):
     with cached(numbers.toDF("number int")) as rows:
         assert computed.value == 10
         assert len(rows.collect()) == computed.value == 10
+
+
+def test_load_derives_fact_columns_after_its_shuffle(spark, warehouse, monkeypatch):
+    locations, nothing = frame(spark, schemas.CITY_LOCATIONS, []), frame(spark, schemas.HISTORY_ROWS, [])
+    readings = [reading(n, "a", f"2025-01-0{n}", temperature=-1.0, humidite=5.0) for n in (1, 2)]
+    publish.build_star(warehouse, frame(spark, schemas.READINGS, readings), nothing, locations)
+    sent, upsert = [], publish.star.upsert_fact
+    monkeypatch.setattr(publish.star, "upsert_fact", lambda *given: sent.extend(given[1].columns) or upsert(*given))
+    batch = frame(spark, schemas.HISTORY_ROWS, [history_row(1, "a", "2025-01-02", temp_max=40.0, temp_min=20.0)])
+    fact = publish.load_history(warehouse, batch, locations)
+    assert set(sent) & set(schemas.DAYS.names) == set(schemas.HISTORY_MEASURES)
+    assert values(fact, "temperature", "humidite", "climat_id", "source_type", "change") == [
+        (-1, 5, 5, "current", "unchanged"),
+        (30, None, 1, "historical", "updated"),
+    ]
