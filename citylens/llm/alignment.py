@@ -14,7 +14,7 @@ def banded_distance(left: Sequence[Hashable], right: Sequence[Hashable], band: i
     """The fewest insertions and deletions between the two if that is at most ``band``; otherwise some larger number."""
     surplus = len(right) - len(left)
     if abs(surplus) > band:
-        return abs(surplus)
+        return len(left) + len(right)
     below, above = (band - surplus) // 2, (band + surplus) // 2
     row = low = high = common = 0
     for first in range(0, len(left), _STRIP_ROWS):

@@ -76,3 +76,7 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_difference_in_length_alone_does_not_confirm_a_pair():
+    assert not alignment.within_distance([0] * 500, [1] * 600, 200)
