@@ -27,7 +27,7 @@ def split_contested(rows: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFr
     slot = F.pmod(F.xxhash64("ville"), F.lit(_SLOTS))
     taken = materialise(days.groupBy(slot.alias("_slot")).agg(F.bit_or(_bit(_block())).alias("_blocks")))
     marked = rows.join(F.broadcast(taken), slot == F.col("_slot"), "left")
-    contested = F.zeroifnull("_blocks").bitwiseAND(_bit(_block())) != 0
+    contested = F.isnull("date") | (F.zeroifnull("_blocks").bitwiseAND(_bit(_block())) != 0)
     return marked.where(contested).select(rows.columns), marked.where(~contested).select(rows.columns)
 
 

@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citylens.operators.overlap import split_contested
 from citylens.operators.reconcile import Order, best_per_key, upsert
 from citylens.operators.shuffles import shuffle
 from citylens.operators.skew import shrink_large_groups
-from citylens.schemas import struct
+from citylens.schemas import DAY_KEY, struct
 from citylens.session import no_rows
 from citylens.sources.control_files import ControlFolder
-from citylens.sources.parquet import compact_writer
+from citylens.sources.parquet import compact_writer, scan_in_splits
 
 PARTITION_COLUMN = "part"
 WHOLE_TABLE = "all"
@@ -49,7 +50,7 @@ class Layout(Enum):
     COMPACT = auto()  # rebalanced into well-sized files; Spark splits a partition that is too large
     SORTED = auto()  # range-partitioned and sorted on the key, so scans can skip files
     AS_COMPUTED = auto()  # no further shuffle, for rows that are already evenly spread
-    RANGED = auto()  # sorted without a further shuffle, for rows that come from Warehouse.in_ranges
+    RANGED = auto()  # sorted without a further shuffle, for rows from Warehouse.in_ranges or read in this layout
 
 
 @dataclass(frozen=True)
@@ -157,6 +158,8 @@ class Version:
         return self.read_with_lineage(table, partitions).drop(*table.lineage.names)
 
     def _scan(self, table: Table, locations: list[str]) -> DataFrame:
+        if table.layout is Layout.RANGED:
+            return scan_in_splits(self.spark, table.stored_schema, locations)
         if not locations:
             return no_rows(self.spark, table.stored_schema)
         strict = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
@@ -219,13 +222,22 @@ class Draft(Version):
         """Like ``upsert``, but the table's precedence decides, so that stale and repeated rows change nothing."""
         if touched is None:
             touched = self.touched(table, rows)
-        stored, incoming = self.read_with_lineage(table, touched), table.stored_columns(rows)
-        if table.layout is Layout.SORTED:
-            n_rows = stored.count() + incoming.count()
-            contenders = self.warehouse.in_ranges(table, stored.unionByName(table.thinned(incoming)), n_rows)
-            self.replace(table.ranged, table.ranged.winners(contenders), touched)
+        incoming = table.stored_columns(rows)
+        if table.layout is Layout.SORTED and table.key == DAY_KEY:
+            self.replace(table.ranged, self._best_days(table, incoming, touched), touched)
         else:
-            self.replace(table, table.winners(stored.unionByName(incoming)), touched)
+            self.replace(table, table.winners(self.read_with_lineage(table, touched).unionByName(incoming)), touched)
+
+    def _best_days(self, table: Table, incoming: DataFrame, touched: list[str]) -> DataFrame:
+        """The new rows of the ``touched`` partitions. Only the stored days near incoming ones are shuffled.
+
+        The others are copied by the task that reads them. So each file is sorted, but files may overlap in their keys.
+        """
+        stored = self.read_with_lineage(table.ranged, touched)
+        contested, settled = split_contested(stored, incoming) if touched else (stored, stored)
+        n_rows = contested.count() + incoming.count()
+        contenders = self.warehouse.in_ranges(table, contested.unionByName(table.thinned(incoming)), n_rows)
+        return table.ranged.winners(contenders).unionByName(self.warehouse.with_partition(table, settled))
 
 
 class Warehouse:

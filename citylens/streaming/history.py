@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citylens.analytics.dashboard import days_above
 from citylens.analytics.statistics import EXTREMES
 from citylens.functions.climate import stability_scores
+from citylens.functions.numbers import varies
 from citylens.operators.reconcile import finite_measures, has_key
 from citylens.plans.quarantine import quarantine_history_rows
 from citylens.schemas import DAY_KEY, DOUBLE, INT, LONG, TEXT, doubles, struct
@@ -58,12 +59,15 @@ def stream_history_upsert(warehouse: Warehouse, rows: DataFrame, interval: str |
 
 
 def _year_moments(days: DataFrame) -> DataFrame:
-    moments = [
-        F.struct(F.count(name).alias("n"), F.avg(name).alias("mean"), F.var_pop(name).alias("variance")).alias(name)
-        for name in EXTREMES
-    ]
+    """The moments of a constant year are exact, however its days are divided among files."""
+
+    def moments(name: str) -> Column:
+        mean = F.when(varies(name), F.avg(name)).otherwise(F.min(name))
+        variance = F.when(varies(name), F.var_pop(name)).otherwise(0.0)
+        return F.struct(F.count(name).alias("n"), mean.alias("mean"), variance.alias("variance")).alias(name)
+
     return days.groupBy("ville", F.year("date").alias("annee")).agg(
-        F.count("*").alias("n_days"), days_above("precipitation").alias("rainy_days"), *moments
+        F.count("*").alias("n_days"), days_above("precipitation").alias("rainy_days"), *map(moments, EXTREMES)
     )
 
 
@@ -74,7 +78,8 @@ def _scores(years: DataFrame) -> DataFrame:
     def scatter(name: str) -> Column:
         n, mean, variance = (F.col(name)[moment] for moment in _MOMENTS.names)
         overall = F.try_divide(F.sum(n * mean).over(city), F.sum(n).over(city))
-        return n * (variance + (mean - overall) ** 2)
+        years_differ = F.max(mean).over(city) > F.min(mean).over(city)
+        return n * (variance + (mean - F.when(years_differ, overall).otherwise(mean)) ** 2)
 
     def deviation(name: str) -> Column:
         return F.sqrt(F.try_divide(F.sum(f"{name}_scatter"), F.sum(f"{name}.n") - 1))

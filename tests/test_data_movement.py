@@ -136,6 +136,40 @@ def test_stability_stream_shuffles_the_history_once(spark, warehouse, history_in
     assert values(warehouse.read(history.CITY_STABILITY), "n_days", "rainy_days") == [(5, 5)] * 20
 
 
+@pytest.mark.parametrize("job", [history.stream_city_stability, history.stream_history_upsert])
+def test_history_streams_shuffle_only_the_days_near_their_batch(spark, warehouse, history_inbox, monkeypatch, job):
+    sent, in_ranges = [], Warehouse.in_ranges
+    monkeypatch.setattr(Warehouse, "in_ranges", lambda *args: sent.append(values(args[2], "seq")) or in_ranges(*args))
+    first = [history_row(month, "a", f"2025-{month:02d}-01", temp_max=1.0) for month in (1, 6, 12)]
+    other_city = history_row(13, "b", "2025-12-01", temp_max=9.0)
+    revised = history_row(20, "a", "2025-12-01", temp_max=5.0)
+    stale = history_row(21, "a", "2025-06-01", "2025-05-01", temp_max=7.0)
+    new = history_row(22, "a", "2025-12-02", temp_max=1.0)
+    for batch in ([*first, other_city], [revised, stale, new]):
+        history_inbox.deliver(frame(spark, schemas.HISTORY_ROWS, batch))
+        job(warehouse, history_inbox.stream).awaitTermination()
+
+    assert sent[-1] == [(6,), (12,), (20,), (21,), (22,)]
+    stored = warehouse.latest().read_with_lineage(tables.HISTORICAL_GLOBAL)
+    assert values(stored, "seq", "temp_max") == [(1, 1), (6, 1), (13, 9), (20, 5), (22, 1)]
+    for file in Path(warehouse.root).glob("historical_global/*/*/*.parquet"):
+        keys = pq.ParquetFile(file).read(["ville", "date"])
+        assert keys == keys.sort_by([("ville", "ascending"), ("date", "ascending")])
+    if job is history.stream_city_stability:
+        assert values(warehouse.read(history.CITY_STABILITY), "n_days", "temp_max_std") == [
+            (1, None),
+            (4, pytest.approx(2)),
+        ]
+
+
+def test_keep_best_loses_no_stored_day_with_a_null_in_its_key(spark, warehouse):
+    first = [history_row(1, "a", None), history_row(2, None, "2025-01-01"), history_row(3, None, "2025-12-01")]
+    for batch in (first, [history_row(0, "a", None), history_row(4, None, "2025-01-01")]):
+        with warehouse.update() as draft:
+            draft.keep_best(tables.HISTORICAL_GLOBAL, frame(spark, schemas.HISTORY_ROWS, batch))
+    assert values(draft.read_with_lineage(tables.HISTORICAL_GLOBAL), "seq") == [(1,), (3,), (4,)]
+
+
 def test_upsert_compares_and_sorts_in_one_shuffle(spark, warehouse, written, plan_of, monkeypatch):
     monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 20)
     first = [*scattered_days(40, imported="2025-06-02", neige=2.0), history_row(0, "a", "2020-01-01", neige=2.0)]

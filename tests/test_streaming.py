@@ -82,6 +82,18 @@ def test_revision_replaces_and_stale_rows_change_nothing(warehouse, history_rows
     assert deviation_after(*first) == [(3, 0)]
 
 
+def test_constant_temperatures_have_no_variability_at_all(warehouse, history_rows):
+    for months in (["2024-01", "2025-01"], ["2025-07"]):
+        rows = [
+            history_row(0, f"city {city}", f"{month}-{n:02d}", temp_max=20.1 + city, temp_min=0.7 * city)
+            for city in range(3, 13)
+            for month in months
+            for n in range(1, city + 1)
+        ]
+        history.stream_city_stability(warehouse, history_rows.send(*rows)).awaitTermination()
+    assert values(warehouse.read(history.CITY_STABILITY), "variabilite_climatique") == [(0,)] * 10
+
+
 def test_batch_of_one_city_reads_and_rewrites_only_its_bucket(spark, tmp_path, history_rows, monkeypatch):
     warehouse, opened, scan = Warehouse(spark, str(tmp_path / "warehouse"), buckets=4), [], Version._scan
     everything = [history_row(n, f"city {n}", f"{year}-01-01") for n in range(30) for year in (2024, 2025)]
