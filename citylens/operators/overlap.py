@@ -31,6 +31,15 @@ def split_contested(rows: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFr
     return marked.where(contested).select(rows.columns), marked.where(~contested).select(rows.columns)
 
 
+def counted_blocks(days: DataFrame) -> DataFrame:
+    """A ``ville`` and ``date`` from each block and year of keyed ``days``, with the ``n_rows`` that it stands for.
+
+    These few rows contest the same rows as ``days`` do, and fall in the same years.
+    """
+    blocks = days.groupBy("ville", F.year("date"), _block())
+    return blocks.agg(F.min("date").alias("date"), F.count("*").alias("n_rows")).select("ville", "date", "n_rows")
+
+
 def repeated_blocks(rows: DataFrame) -> DataFrame:
     """For ``split_contested``: a ``ville`` and ``date`` from each block in which keyed ``rows`` have a day twice."""
     n_days = F.bit_count(F.bit_or(_bit(F.unix_date("date"))))

@@ -3,6 +3,8 @@
 The table has one row per city and day. A rerun can still move a snapshot to another day, so a row's lineage
 keeps the candidates that it displaced. A batch reads and rewrites only the years and buckets that it touches.
 Of those, only the days near its own are shuffled and decided again; the others are copied as they are.
+
+Spark pushes neither filters nor column pruning into a batch, so each pass over it reads both streams whole.
 """
 
 from pyspark.sql import DataFrame
@@ -14,11 +16,11 @@ from citylens import schemas
 from citylens.functions.climate import climate_category, midpoint_temperature
 from citylens.model import daily
 from citylens.model.daily import FROM_HISTORY, FROM_SNAPSHOT, REVISION_ORDER
-from citylens.operators.overlap import split_contested
+from citylens.operators.overlap import counted_blocks, split_contested
 from citylens.operators.reconcile import finite_measures, has_key
 from citylens.plans.quarantine import quarantine_history_rows, quarantine_readings
 from citylens.schemas import CLOCK, DAY_KEY, HISTORY_MEASURES, LONG, SNAPSHOT_KEY, doubles, struct
-from citylens.session import cached, concurrently
+from citylens.session import cached, concurrently, materialise, stage
 from citylens.sources.parquet import scan_in_splits
 from citylens.sources.warehouse import Draft, Table, Warehouse
 from citylens.streaming.sink import fold_into
@@ -80,20 +82,30 @@ def _decided(candidates: DataFrame) -> DataFrame:
     return paired.withColumns(shown).withColumn("climat_id", climate_category(F.col("temperature")))
 
 
+def _stored_days(draft: Draft, touched: list[str], blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The days to decide again, staged so that their several readers skip the rest, and the days to copy."""
+    table = UNIFIED_DAILY
+    stored = scan_in_splits(draft.spark, table.stored_schema, draft.locations(table.name, touched))
+    if not touched:
+        return stored, stored
+    contested, settled = split_contested(stored, blocks)
+    return stage(contested.select(*DAY_KEY, *HISTORY_MEASURES, "source_type", *table.lineage.names)), settled
+
+
 def _fold_days(draft: Draft, readings: DataFrame, history_rows: DataFrame) -> None:
     months = draft.touched(LATEST_SNAPSHOTS, readings)
     run_days = readings.select(*SNAPSHOT_KEY).distinct()
     rivals = draft.read(LATEST_SNAPSHOTS, months).join(run_days, list(SNAPSHOT_KEY), "left_semi").unionByName(readings)
 
     def decide() -> None:
-        table, keys = UNIFIED_DAILY, daily.observed_keys(rivals, history_rows)
-        touched = draft.touched(table, keys)
-        stored = scan_in_splits(draft.spark, table.stored_schema, draft.locations(table.name, touched))
-        contested, settled = split_contested(stored, keys) if touched else (stored, stored)
+        table, blocks = UNIFIED_DAILY, materialise(counted_blocks(daily.observed_keys(rivals, history_rows)))
+        touched = draft.touched(table, blocks)
+        contested, settled = _stored_days(draft, touched, blocks)
         candidates = _archive_revisions(contested, history_rows).unionByName(
             _observed_days(contested, rivals), allowMissingColumns=True
         )
-        days = _decided(draft.warehouse.in_ranges(table, candidates, contested.count() + keys.count()))
+        n_rows = blocks.select("n_rows").union(contested.select(F.lit(1))).agg(F.sum("n_rows")).first()[0] or 0
+        days = _decided(draft.warehouse.in_ranges(table, candidates, n_rows))
         copied = draft.warehouse.with_partition(table, settled)
         draft.replace(table.ranged, days.select(copied.columns).union(copied), touched)
 
@@ -102,14 +114,16 @@ def _fold_days(draft: Draft, readings: DataFrame, history_rows: DataFrame) -> No
 
 
 def _fold(draft: Draft, batch: DataFrame) -> None:
-    readings = batch.where("is_reading").select(schemas.READINGS.names)
-    history_rows = batch.where("NOT is_reading").select(schemas.HISTORY_ROWS.names)
-    with cached(readings):
+    is_archive_day = ~F.col("is_reading") & has_key(DAY_KEY)
+    history_rows = batch.where(is_archive_day).select(schemas.HISTORY_ROWS.names)
+    with cached(batch.where(~is_archive_day)) as others:
+        readings = others.where("is_reading").select(schemas.READINGS.names)
+        keyless_history = others.where("NOT is_reading").select(schemas.HISTORY_ROWS.names)
         concurrently(
             draft.spark,
-            lambda: _fold_days(draft, readings.where(has_key(SNAPSHOT_KEY)), history_rows.where(has_key(DAY_KEY))),
+            lambda: _fold_days(draft, readings.where(has_key(SNAPSHOT_KEY)), history_rows),
             lambda: quarantine_readings(draft, readings),
-            lambda: quarantine_history_rows(draft, history_rows),
+            lambda: quarantine_history_rows(draft, keyless_history),
         )
 
 

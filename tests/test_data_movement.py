@@ -1,5 +1,6 @@
-"""How much the jobs shuffle, write and hold in one task."""
+"""How much the jobs read, shuffle, write and hold in one task."""
 
+import datetime as dt
 import re
 from pathlib import Path
 
@@ -44,6 +45,27 @@ def written(monkeypatch):
     return rows
 
 
+@pytest.fixture
+def rows_read(spark):
+    """A function that runs an action and returns how many rows its tasks read."""
+    context = spark._jsc.sc()
+
+    def by_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            stage = newest_first.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    def measure(action):
+        last_before, _ = next(by_stage(), (-1, 0))
+        action()
+        return sum(n_rows for stage, n_rows in by_stage() if stage > last_before)
+
+    return measure
+
+
 @pytest.fixture
 def history_inbox(spark, tmp_path):
     return ParquetInbox(spark, str(tmp_path / "history"), schemas.HISTORY_ROWS)
@@ -60,6 +82,11 @@ def scattered_days(n, **others):
     return [history_row(seq, f"city {seq % 20}", f"2025-01-{28 - seq // 20}", **others) for seq in range(n)]
 
 
+def whole_year(cities, first_seq=0, **others):
+    keys = [(city, str(day("2025-01-01") + dt.timedelta(n))) for city in cities for n in range(365)]
+    return [history_row(seq, *key, **others) for seq, key in enumerate(keys, first_seq)]
+
+
 def exchanges(plan):
     return re.findall(r"\bExchange (\w+)partitioning", plan)
 
@@ -78,6 +105,27 @@ def test_daily_stream_shuffles_only_the_days_near_its_batch(spark, tmp_path, war
     assert values(stored, "temp_max", "seq") == [(1, 6), (2, 20), (7, 1)]
 
 
+def test_daily_stream_reads_its_batch_and_its_table_few_times(spark, tmp_path, warehouse, history_inbox, rows_read):
+    readings = ParquetInbox(spark, str(tmp_path / "readings"), schemas.READINGS)
+
+    def read_for(batch):
+        history_inbox.deliver(frame(spark, schemas.HISTORY_ROWS, batch))
+        streams = readings.stream, history_inbox.stream
+        return rows_read(lambda: daily.stream_daily_fact(warehouse, *streams).awaitTermination())
+
+    year = whole_year("abcdefghijklmnopqrst", first_seq=1)
+    read_for([history_row(0, "a", "2025-01-01")])
+    assert len(year) <= read_for(year) < 5.5 * len(year)
+    assert len(year) <= read_for([history_row(len(year) + 1, "a", "2025-06-01")]) < 2.5 * len(year)
+    assert warehouse.read(daily.UNIFIED_DAILY).count() == len(year)
+
+
+def test_counted_blocks_keep_both_years_of_a_block(spark):
+    dates = "2024-12-30", "2024-12-31", "2024-12-31", "2025-01-01"
+    rows = frame(spark, schemas.HISTORY_ROWS, [history_row(seq, "a", date) for seq, date in enumerate(dates)])
+    assert values(overlap.counted_blocks(rows)) == [("a", day("2024-12-30"), 3), ("a", day("2025-01-01"), 1)]
+
+
 def test_cities_that_share_a_slot_lose_no_contested_row(spark, monkeypatch):
     monkeypatch.setattr(overlap, "_SLOTS", 1)
     days = [("a", "1969-12-31"), ("b", "1969-12-31"), ("a", "1970-01-01")]

@@ -147,6 +147,23 @@ def test_day_reverts_when_its_snapshot_moves_away(warehouse, readings, history_r
     assert days_after(3, None) == [(june, "historical")]
 
 
+def test_daily_stream_takes_keyless_and_repeated_rows(warehouse, readings, history_rows):
+    def days_after(*rows):
+        daily.stream_daily_fact(warehouse, readings.stream, history_rows.send(*rows, *rows)).awaitTermination()
+        return values(warehouse.read(daily.UNIFIED_DAILY), "ville", "date", "temp_max")
+
+    def new_year(seq, temp_max):
+        return [history_row(seq + n, "", date, temp_max=temp_max) for n, date in enumerate(dates)]
+
+    dates, keyless = ("2024-12-31", "2025-01-01"), [history_row(1, None, "2025-01-01"), history_row(2, "a", None)]
+    readings.send(reading(1, None, "2025-01-01"), reading(2, "a", "2025-01-01", timestamp_donnees=None))
+    assert days_after(*keyless, *new_year(3, 1.0)) == [("", day(date), 1) for date in dates]
+    for batch in (new_year(5, 2.0), keyless):
+        assert days_after(*batch) == [("", day(date), 2) for date in dates]
+    assert values(warehouse.read(tables.REJECTED_HISTORY_ROWS), "seq", "reason") == [(1, "no ville"), (2, "no date")]
+    assert values(warehouse.read(tables.REJECTED_READINGS), "seq", "reason") == [(1, "no ville")]
+
+
 def test_late_reading_splits_and_removes_outages(warehouse, readings):
     def outages_after(*times):
         stream = readings.send(*[reading(0, "a", at) for at in times])
