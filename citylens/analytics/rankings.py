Reuse the fact's summaries and the contested days in study_from_csv_tables

Symptom: study_from_csv_tables parsed the whole CSV fact twice and searched the whole history three times for the same few days.
Evidence: The report and the coverage each scanned 1,099,038 CSV rows; counting, sampling and shuffling 39,471 contested days each scanned 1,077,879 history rows.
Fix: Compute each once and reuse it: one aggregation of the fact serves the report and the coverage, and the contested days are staged for their readers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3869 -> 3342 s, shuffle 3.61 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 7.02 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 582 -> 582 MB; at 6 GB of input CPU 22132 -> 14620 s, shuffle 21.76 -> 21.83 GB, spill 0.00 -> 0.00 GB, read 51.89 -> 42.19 GB, longest task 73 -> 42 s, peak JVM execution memory of a task 603 -> 603 MB; with hot keys, at 1 GB of input CPU 4014 -> 2598 s, shuffle 3.07 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 6.62 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 582 -> 582 MB.

@@ -43,10 +43,13 @@ def yearly_summary(days: DataFrame) -> DataFrame:
     return days.groupBy("ville", F.year("date").alias("annee")).agg(*_figures()).drop("trend")
 
 
-def both_summaries(days: DataFrame, city: str = "ville") -> DataFrame:
-    """The two summaries in one pass, by the column ``city``. A city's own row has a null ``annee``."""
+def both_summaries(days: DataFrame, city: str = "ville", others: Sequence[Column] = ()) -> DataFrame:
+    """The two summaries in one pass, by the column ``city``. A city's own row has a null ``annee``.
+
+    ``others`` are further aggregates for the same pass.
+    """
     levels = days.withColumn("annee", F.year("date")).groupingSets([[city], [city, "annee"]], city, "annee")
-    return levels.agg(*_figures())
+    return levels.agg(*_figures(), *others)
 
 
 def across_years(years: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from citylens.operators.shuffles import shuffle
 from citylens.operators.skew import shrink_large_groups
 from citylens.operators.versions import collapse_versions
 from citylens.schemas import DAY_KEY, SNAPSHOT_KEY
+from citylens.session import stage
 
 FROM_SNAPSHOT, FROM_HISTORY = "current", "historical"
 
@@ -135,10 +136,13 @@ def unified_daily(snapshots: DataFrame, history: DataFrame, first_by: str = "seq
 
 
 def unified_merged(snapshots: DataFrame, history: DataFrame, first_by: str = "seq") -> DataFrame:
-    """The rows of ``unified_daily``, for a history with few repeats: days without a rival are not shuffled."""
+    """The rows of ``unified_daily``, for a history with few repeats: days without a rival are not shuffled.
+
+    The others are staged, so that counting, sampling and shuffling them does not scan the whole history each time.
+    """
     keyed = history.where(has_key(DAY_KEY))
     contested, settled = split_contested(keyed, observed_keys(snapshots, repeated_blocks(keyed)))
-    return unified_daily(snapshots, contested, first_by).unionByName(conform_history(settled))
+    return unified_daily(snapshots, stage(contested), first_by).unionByName(conform_history(settled))
 
 
 def observed_keys(snapshots: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,20 +1,20 @@
 """Jobs that deliver tables as CSV at fixed paths, or start from a caller's own CSV tables."""
 
 import datetime as dt
+import functools
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citylens import schemas, tables
-from citylens.model.daily import FROM_SNAPSHOT, unified_merged, without_key
+from citylens.model.daily import unified_merged, without_key
 from citylens.operators.reconcile import has_key
 from citylens.plans.merge import merge_and_analyse
 from citylens.plans.publish import write_star
-from citylens.plans.report import ClimateReport, star_report
+from citylens.plans.report import ClimateReport, fact_summaries, star_report
 from citylens.schemas import DAY_KEY, SNAPSHOT_KEY
-from citylens.session import concurrently
+from citylens.session import concurrently, materialise
 from citylens.sources.csv_export import export_csv, read_csv
 from citylens.sources.parquet import stage_in_splits
 from citylens.sources.warehouse import Layout, Table, Version, Warehouse
@@ -65,18 +65,22 @@ def star_from_csv(
 
 
 class CsvStar:
-    """A star that is kept as CSV tables, at ``paths`` by table name."""
+    """A star that is kept as CSV tables, at ``paths`` by table name. Its fact is parsed once, on first use."""
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str]):
         self._cities, self._dates = (read_csv(spark, paths[table.name], table.schema) for table in (DIM_CITY, DIM_DATE))
         self._fact = read_csv(spark, paths[FACT.name], FACT.schema)
 
+    @functools.cached_property
+    def _summaries(self) -> DataFrame:
+        return materialise(fact_summaries(self._fact, self._dates))
+
     def report(self) -> ClimateReport:
         """The tables of the study."""
-        return star_report(self._fact, self._cities, self._dates)
+        return star_report(self._fact, self._cities, self._dates, self._summaries)
 
     def coverage(self) -> DataFrame:
         """For each city, its ``n_days`` in the fact and how many of them are ``n_snapshot_days``."""
-        observed = F.count_if(F.col("source_type") == FROM_SNAPSHOT).alias("n_snapshot_days")
-        counts = self._fact.groupBy("ville_id").agg(F.count("*").alias("n_days"), observed)
+        totals = self._summaries.where("is_total")
+        counts = totals.selectExpr("ville_id", "n_rows AS n_days", "n_snapshot_rows AS n_snapshot_days")
         return self._cities.join(counts, "ville_id").select("ville", "n_days", "n_snapshot_days")

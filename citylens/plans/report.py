@@ -3,13 +3,15 @@
 import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylens.analytics import profiles, rankings
+from citylens.model.daily import FROM_SNAPSHOT
 from citylens.operators.numbering import RANK_DECIMALS
 from citylens.operators.reconcile import top_per_key
 from citylens.operators.skew import join_lookup
+from citylens.schemas import DAILY_MEASURES
 from citylens.session import concurrently, materialise
 from citylens.sources.warehouse import Version
 from citylens.tables import DIM_CITY, DIM_DATE, FACT
@@ -76,15 +78,41 @@ def study(summaries: DataFrame) -> ClimateReport:
     return ClimateReport(stability, annual, heat, trend, profile)
 
 
-def star_report(fact: DataFrame, cities: DataFrame, dates: DataFrame) -> ClimateReport:
+def _row_counts() -> dict[str, Column]:
+    """A fact row is one of ``n_rows`` whether the date dimension lacks its key, has it once or repeats it."""
+    is_first = F.isnull("copy") | (F.col("copy") == 1)
+    return {
+        "is_total": F.grouping("annee") == 1,
+        "n_dated": F.count("date"),
+        "n_rows": F.count_if(is_first),
+        "n_snapshot_rows": F.count_if(is_first & (F.col("source_type") == FROM_SNAPSHOT)),
+    }
+
+
+def fact_summaries(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Both summaries of a fact by its city key, with ``n_rows`` and ``n_snapshot_rows``; a city's own ``is_total``.
+
+    A row whose date does not resolve is counted, but its measures are left out.
+    """
+    copy = F.row_number().over(Window.partitionBy("date_id").orderBy("date"))
+    days = join_lookup(fact, dates.select("date_id", "date").dropna().withColumn("copy", copy), ["date_id"], "left")
+    measures = {name: F.when(F.isnotnull("date"), F.col(name)) for name in DAILY_MEASURES}
+    counts = [count.alias(name) for name, count in _row_counts().items()]
+    return rankings.both_summaries(days.withColumns(measures), "ville_id", counts)
+
+
+def star_report(
+    fact: DataFrame, cities: DataFrame, dates: DataFrame, summaries: DataFrame | None = None
+) -> ClimateReport:
     """Run the study on a fact and its dimensions, without the rows whose city or date does not resolve.
 
     The fact is summarised by its city key and only the summaries get their names, so it is scanned once
-    and never shuffled.
+    and never shuffled. A caller that has its ``fact_summaries`` saves that scan by giving them.
     """
-    days = join_lookup(fact, dates.select("date_id", "date").dropna(), ["date_id"])
-    names = cities.select("ville_id", "ville")
-    return study(names.join(rankings.both_summaries(days, "ville_id"), "ville_id").drop("ville_id"))
+    if summaries is None:
+        summaries = fact_summaries(fact, dates)
+    dated = summaries.where("n_dated > 0").drop(*_row_counts())
+    return study(cities.select("ville_id", "ville").join(dated, "ville_id").drop("ville_id"))
 
 
 def climate_report(version: Version) -> ClimateReport:

@@ -16,6 +16,7 @@ from citylens.plans import csv_tables, merge, publish
 from citylens.queries.catalog import QUERIES
 from citylens.session import cached
 from citylens.sources import parquet
+from citylens.sources.csv_export import export_csv
 from citylens.sources.warehouse import Warehouse
 from citylens.streaming import daily, history
 from citylens.streaming.inbox import ParquetInbox, TextInbox
@@ -176,6 +177,24 @@ def test_star_from_csv_reconciles_only_contested_days(spark, tmp_path, warehouse
     assert values(csv_tables.CsvStar(spark, paths).coverage()) == [("a", 3, 1)]
 
 
+def test_merged_history_is_searched_once_for_its_contested_days(spark, rows_read):
+    year = whole_year("abcdefghij")
+    archive = parquet.stage_in_splits(frame(spark, schemas.HISTORY_ROWS, year))
+    snapshots = frame(spark, schemas.READINGS, [reading(1, "a", "2025-06-01")])
+    assert len(year) <= rows_read(lambda: model.unified_merged(snapshots, archive).collect()) < 3.5 * len(year)
+
+
+def test_report_and_coverage_share_one_pass_over_the_csv_fact(spark, tmp_path, rows_read):
+    dates = [{"date_id": f"{row['date']:%Y%m%d}", "date": row["date"]} for row in whole_year("a")]
+    cities = [{"ville_id": number, "ville": f"city {number}"} for number in range(20)]
+    fact = [city | date for city in cities for date in dates]
+    given = (tables.FACT, fact), (tables.DIM_CITY, cities), (tables.DIM_DATE, dates)
+    paths = export_csv(spark, str(tmp_path), {table.name: frame(spark, table.schema, rows) for table, rows in given})
+    star = csv_tables.CsvStar(spark, paths)
+    n_read = rows_read(lambda: star.coverage().join(star.report().overview(), "ville").collect())
+    assert len(fact) <= n_read < 1.5 * len(fact)
+
+
 def test_stability_stream_shuffles_the_history_once(spark, warehouse, history_inbox, written, plan_of):
     for n_rows in (40, 100):
         history_inbox.deliver(frame(spark, schemas.HISTORY_ROWS, scattered_days(n_rows, precipitation=1.0)))

@@ -214,6 +214,23 @@ def test_study_from_csv_tables_equals_that_of_the_published_star(spark, warehous
     assert_same_table(overview.toArrow(), climate_report(warehouse.latest()).overview().toArrow())
 
 
+def test_csv_star_counts_each_fact_row_once_whatever_its_date_key(spark, tmp_path):
+    # The missing and repeated keys in these tables are made up for the test.
+    texts = {
+        "dim_ville": "ville_id,ville\n1,Oslo\n2,Bern\n3,Rome\n,Lima\n",
+        "dim_temps": "date_id,date\nx,2024-01-01\nx,2024-01-01\ny,2024-01-02\nz,\n,2024-01-03\n",
+        "fact_weather": "ville_id,date_id,temperature,source_type\n1,x,1,current\n1,y,4,\n1,z,50,current\n"
+        "1,,50,historical\n2,w,50,current\n2,w,50,current\n9,y,50,current\n,y,50,current\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    star = csv_tables.CsvStar(spark, {name: str(tmp_path / name) for name in texts})
+    assert values(star.coverage()) == [("Bern", 2, 2), ("Oslo", 4, 2)]
+    report = star.report()
+    assert values(report.stability, "ville", "n_days", "temperature_mean") == [("Oslo", 3, 2)]
+    assert values(report.annual) == [("Oslo", 2024, 3, 2, pytest.approx(3**0.5), None, None)]
+
+
 def test_strict_validation_names_the_tables_at_fault(spark, warehouse):
     with warehouse.update() as draft:
         draft.overwrite(tables.FACT, frame(spark, schemas.FACT, []))
