@@ -112,14 +112,18 @@ def bare_history(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return days.select([name for name in days.columns if name in history.columns])
 
 
-def unified_daily(snapshots: DataFrame, history: DataFrame, first_by: str = "seq") -> DataFrame:
+def unified_daily(
+    snapshots: DataFrame, history: DataFrame, first_by: str = "seq", n_rows: int | None = None
+) -> DataFrame:
     """One classified row per city and day: a snapshot where there is one, else the archive's day.
 
     Of two snapshots observed on one day, that with the lower ``first_by`` wins. ``history`` may still
-    hold revisions: the same shuffle that prefers snapshots also picks the newest of them.
+    hold revisions: the same shuffle that prefers snapshots also picks the newest of them. A caller that
+    knows the ``n_rows`` of both inputs saves the count that sizes this shuffle.
     """
     revision = REVISION_ORDER if set(REVISION_ORDER) <= set(history.columns) else ()
-    n_rows = history.count()
+    if n_rows is None:
+        n_rows = history.count()
     if revision:
         history = bounded_per_city(history)
     archived = bare_history(history, revision)

@@ -13,12 +13,20 @@ from citylens.operators.numbering import number_rows
 from citylens.operators.reconcile import Order
 from citylens.operators.shuffles import shuffle
 from citylens.operators.skew import broadcast_if_small, join_lookup
+from citylens.session import materialise
 
 FACT_KEY = ("ville_id", "date_id")
 UNKNOWN_KEY = -1
 UNCHANGED = "unchanged"
 
 
+def cities_and_dates(days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``ville`` and each ``date`` of keyed ``days`` with its ``n_rows``, both from one pass over them."""
+    levels = days.groupingSets([["ville"], ["date"]], "ville", "date")
+    counted = materialise(levels.agg(F.count("*").alias("n_rows")))
+    return counted.select("ville", "n_rows").dropna(), counted.select("date", "n_rows").dropna()
+
+
 def city_dimension(days: DataFrame, locations: DataFrame, after: int = 0) -> DataFrame:
     """The cities of ``days``, numbered from ``after`` + 1 in code-point order of their names."""
     cities = with_location(days.select("ville").distinct(), locations)

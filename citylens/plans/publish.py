@@ -23,28 +23,33 @@ def write_star(
     history: DataFrame,
     locations: DataFrame,
     first_by: str = "seq",
-    unify: Callable[[DataFrame, DataFrame, str], DataFrame] = daily.unified_daily,
+    unify: Callable[[DataFrame, DataFrame, str], DataFrame] | None = None,
 ) -> None:
-    """Replace the fact and its three dimensions. ``unify`` makes the days, as ``daily.unified_daily`` does.
+    """Replace the fact and its three dimensions. ``unify`` may make the days in place of ``daily.unified_daily``.
 
-    The dimensions need only the key columns of the inputs, so the days themselves are reconciled once,
-    on their way into the fact.
+    One pass over the key columns of the inputs gives the dimensions and the number of rows. The days themselves
+    are reconciled once, on their way into the fact.
     """
-    keys = daily.observed_keys(snapshots, history)
+    cities, dates = star.cities_and_dates(daily.observed_keys(snapshots, history))
     undated = daily.without_key(snapshots.withColumn("date", daily.observation_day()), ["date"])
 
+    def unified() -> DataFrame:
+        if unify:
+            return unify(snapshots, history, first_by)
+        return daily.unified_daily(snapshots, history, first_by, dates.agg(F.sum("n_rows")).first()[0] or 0)
+
     def cities_then_fact() -> None:
         days, _ = concurrently(
             draft.spark,
-            lambda: unify(snapshots, history, first_by),
-            lambda: draft.overwrite(DIM_CITY, star.city_dimension(keys, locations)),
+            unified,
+            lambda: draft.overwrite(DIM_CITY, star.city_dimension(cities, locations)),
         )
         draft.overwrite(FACT, star.with_star_keys(days, draft.read(DIM_CITY)))
 
     concurrently(
         draft.spark,
         cities_then_fact,
-        lambda: draft.overwrite(DIM_DATE, star.date_dimension(keys)),
+        lambda: draft.overwrite(DIM_DATE, star.date_dimension(dates)),
         lambda: draft.overwrite(DIM_CLIMATE, star.climate_dimension(draft.spark)),
         lambda: draft.overwrite(tables.UNDATED_SNAPSHOTS, undated),
     )

@@ -195,6 +195,15 @@ def test_report_and_coverage_share_one_pass_over_the_csv_fact(spark, tmp_path, r
     assert len(fact) <= n_read < 1.5 * len(fact)
 
 
+def test_star_reads_the_history_once_for_its_dimensions_and_once_for_its_fact(spark, warehouse, rows_read):
+    year = whole_year("abcdefghijklmnopqrst")
+    with warehouse.update() as draft:
+        draft.overwrite(tables.HISTORICAL_GLOBAL, frame(spark, schemas.HISTORY, year))
+        n_read = rows_read(lambda: publish.write_merged_star(draft, frame(spark, schemas.CITY_LOCATIONS, [])))
+    assert len(year) <= n_read < 2.5 * len(year)
+    assert [warehouse.read(table).count() for table in tables.STAR] == [20, 365, 5, len(year)]
+
+
 def test_stability_stream_shuffles_the_history_once(spark, warehouse, history_inbox, written, plan_of):
     for n_rows in (40, 100):
         history_inbox.deliver(frame(spark, schemas.HISTORY_ROWS, scattered_days(n_rows, precipitation=1.0)))

@@ -183,6 +183,16 @@ def test_star_keeps_its_city_ids_when_history_is_loaded(spark, warehouse, inputs
     assert values(spark.sql("SELECT ville, annee FROM weather_view")) == [("Bern", 2025), ("Oslo", 2024)]
 
 
+def test_dimensions_hold_each_key_of_the_fact_once_and_no_other(spark, warehouse, inputs):
+    readings = [reading(1, "Rome", "2024-01-03", timestamp_donnees=None), reading(2, "Oslo", "2024-01-02")]
+    keys = [("Oslo", "2024-01-01"), ("", "2024-01-01"), ("Bern", None), (None, "2024-01-04"), (None, None)]
+    rows = frame(spark, schemas.HISTORY_ROWS, [history_row(seq, *key) for seq, key in enumerate(keys)] * 2)
+    publish.build_star(warehouse, frame(spark, schemas.READINGS, readings * 2), rows, inputs.city_locations)
+    assert values(warehouse.read(tables.DIM_CITY), "ville_id", "ville") == [(1, ""), (2, "Oslo")]
+    assert values(warehouse.read(tables.DIM_DATE), "date_id") == [("20240101",), ("20240102",)]
+    assert values(warehouse.read(tables.FACT), *tables.FACT.key) == [(1, "20240101"), (2, "20240101"), (2, "20240102")]
+
+
 def test_loading_leaves_untouched_years_out_of_the_comparison(spark, warehouse, inputs, monkeypatch):
     first = frame(spark, schemas.HISTORY_ROWS, [history_row(year, "Oslo", f"{year}-01-01") for year in (2023, 2024)])
     publish.build_star(warehouse, frame(spark, schemas.READINGS, []), first, inputs.city_locations)
